@@ -1,0 +1,32 @@
+"""Map-side reduction for stateful operators, which Spark, unlike aggregates, feeds with every raw row of a key."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from itertools import islice
+
+import pandas as pd
+from pyspark.sql import DataFrame
+
+Reducer = Callable[[pd.DataFrame], pd.DataFrame]
+
+_CHUNKS_AT_ONCE = 100
+
+
+def reduce_before_shuffle(rows: DataFrame, reducer: Reducer) -> DataFrame:
+    """Let each input task drop the rows that cannot matter. `reducer` must be safe to apply to any subset of them."""
+    return rows.mapInPandas(lambda chunks: _reduced_runs(chunks, reducer), rows.schema)
+
+
+def reduce_group(chunks: Iterator[pd.DataFrame], reducer: Reducer) -> pd.DataFrame:
+    """Reduce one key's rows without ever holding all of them."""
+    runs = _reduced_runs(chunks, reducer)
+    kept = next(runs)
+    for run in runs:
+        kept = reducer(pd.concat([kept, run], ignore_index=True))
+    return kept
+
+
+def _reduced_runs(chunks: Iterator[pd.DataFrame], reducer: Reducer) -> Iterator[pd.DataFrame]:
+    while run := list(islice(chunks, _CHUNKS_AT_ONCE)):
+        yield reducer(run[0] if len(run) == 1 else pd.concat(run, ignore_index=True))
