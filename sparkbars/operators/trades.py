@@ -125,6 +125,7 @@ def replay_exits(
     first_exit = F.array_position(F.transform("bars", lambda bar: reason(bar).isNotNull()), True)
     closed = (
         entries.join(by_month, follows_entry, "left")
+        .withColumn("bars", F.filter("bars", lambda bar: bar["bar_date"] > F.col("day")))
         .withColumn("bars_held", first_exit)
         .withColumn("exit_bar", F.get("bars", F.col("bars_held").cast("int") - 1))
     )

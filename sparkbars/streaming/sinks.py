@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkbars.sources.filesystem import Location
+from sparkbars.sources.scratch import checkpointed
 
 
 class LiveTable(NamedTuple):
@@ -29,18 +30,15 @@ def appended_to(rows: DataFrame, folder: str) -> LiveTable:
 def for_each_batch(
     rows: DataFrame, folder: str, store: Callable[[DataFrame, int], None], output_mode: str = "append"
 ) -> DataStreamWriter:
-    """Hand each batch to `store`, which must tolerate getting the same batch again after a stop.
+    """Hand each non-empty batch to `store`, which must tolerate getting the same batch again after a stop.
 
     The batch is computed once, in full, whatever `store` does with it; Spark's state only advances if it is.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            if batch.count():
-                store(batch, batch_id)
-        finally:
-            batch.unpersist()
+        batch = checkpointed(batch)
+        if not batch.isEmpty():
+            store(batch, batch_id)
 
     return _checkpointing(rows, folder).outputMode(output_mode).foreachBatch(process)
 
