@@ -2,7 +2,7 @@
 WITH loads AS (
     SELECT *, epoch_us(fetched_at) >= epoch_us((max(bar_date) OVER () - 7)::TIMESTAMP) AS is_new FROM daily_bars
 ), known_before AS (
-    SELECT symbol, bar_date, NOT isnan(close) AND volume IS NOT NULL AS was_stored
+    SELECT symbol, bar_date, isfinite(close) AND volume IS NOT NULL AS was_stored
     FROM loads
     WHERE NOT is_new
     QUALIFY row_number() OVER (PARTITION BY symbol, bar_date ORDER BY fetched_at DESC, bar_id DESC) = 1

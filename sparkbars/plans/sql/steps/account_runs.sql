@@ -4,7 +4,7 @@ WITH issued AS (
     QUALIFY signal_id = max(signal_id) OVER (PARTITION BY account_id, symbol, bar_date)
 )
 SELECT default_runs.* REPLACE (
-    account_id AS variant, coalesce(if(isnan(signal), NULL, signal) > 0.5, false) AS enter,
+    account_id AS variant, coalesce(if(isfinite(signal), signal, NULL) > 0.5, false) AS enter,
     initial_capital AS capital, max_position_size AS fraction
 )
 FROM default_runs

@@ -7,4 +7,4 @@ FROM (FROM custom_signals QUALIFY signal_id = max(signal_id) OVER (PARTITION BY
 JOIN rolling USING (symbol, bar_date)
 JOIN accounts USING (account_id)
 JOIN valued_accounts USING (account_id)
-WHERE NOT isnan(signal)
+WHERE isfinite(signal)

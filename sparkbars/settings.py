@@ -21,8 +21,8 @@ SLIPPAGE = 0.0005
 class Thresholds:
     """The RSI levels and the two trend averages, in bars, that the signal rules test."""
 
-    rsi_oversold: float = 30
-    rsi_overbought: float = 70
+    rsi_oversold: float = 30.0
+    rsi_overbought: float = 70.0
     sma_short: int = 20
     sma_long: int = 50
 
