@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.clock import utc_day
 from sparkbars.operators.bars import as_bar_versions, merge_bar_versions, number_bars, tradable_bars
-from sparkbars.operators.feature_refresh import restart_dates, resumable_features, resume_features
+from sparkbars.operators.feature_refresh import from_restart, restart_dates, resumable_features, resume_features
 from sparkbars.operators.trades import as_mergeable, rejected_exits, trades_changed_by
 from sparkbars.sources.scratch import checkpointed
 from sparkbars.sources.stored_table import Once, StoredTable
@@ -50,13 +50,12 @@ class FeatureStore:
 
         stored, restarts = self._table.read(), checkpointed(restart_dates(load))
         recomputed = checkpointed(resume_features(stored, self._bars.read(), restarts))
-        outdated = stored.join(restarts, "symbol").where("bar_date >= restart_date").drop("restart_date")
 
         def restate(months: DataFrame, _: DataFrame) -> DataFrame:
             untouched = months.join(restarts, "symbol", "left").where("restart_date IS NULL OR bar_date < restart_date")
             return untouched.drop("restart_date").unionByName(recomputed)
 
-        self._table.merge(recomputed.unionByName(outdated), restate)
+        self._table.merge(recomputed.unionByName(from_restart(stored, restarts)), restate)
 
 
 class TradeStore:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparkbars.operators.bars import BAR_KEY
 from sparkbars.operators.indicators import FEATURES, with_features
 from sparkbars.operators.quantiles import percentile_name, quantile_profile
-from sparkbars.operators.series import DAILY, PER_FILE, Series
+from sparkbars.operators.series import CALENDAR, DAILY, PER_FILE, Series
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, running_sum, with_earlier
 
 SELECTED_FEATURES = 15
@@ -98,14 +98,12 @@ def cutoff_date(rows: DataFrame, order: Sequence[str] = CHRONOLOGICAL, share: Fr
     The rows are never sorted. Counts per value of each ordering column in turn narrow down where the position lies.
     """
     position = int(rows.count() * share)
-    for name in order[: order.index("bar_date") + 1]:
+    for name in order[: order.index("bar_date")]:
         counts = _with_rows_before(rows.groupBy(name).count(), [name], F.col("count"))
-        found = counts.where((F.lit(position) - F.col("row_no")).between(0, F.col("count") - 1)).first()
-        if found is None:
-            return None
-        position -= found["row_no"]
-        rows = rows.where(F.col(name) == found[name])
-    return found["bar_date"]
+        if found := counts.where((position - F.col("row_no")).between(0, F.col("count") - 1)).first():
+            position, rows = position - found["row_no"], rows.where(F.col(name) == found[name])
+    days = rows.groupBy("bar_date").count().withColumn("rows_so_far", F.sum("count").over(CALENDAR.so_far))
+    return days.where(F.col("rows_so_far") > position).agg(F.min("bar_date")).first()[0]
 
 
 def with_side(rows: DataFrame, cutoff: date | None) -> DataFrame:

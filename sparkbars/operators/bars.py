@@ -27,7 +27,9 @@ def without_nan_prices(landed: DataFrame) -> DataFrame:
 
 def current_bars(landed: DataFrame) -> DataFrame:
     """The latest version of each bar, whole: its gaps are not filled from older versions."""
-    return without_nan_prices(latest_rows(landed, BAR_KEY, VERSION_ORDER))
+    # Joins would push this filter down anyway. Stated here, all uses within a query scan alike and share a shuffle.
+    identified = landed.where("symbol IS NOT NULL AND bar_date IS NOT NULL")
+    return without_nan_prices(latest_rows(identified, BAR_KEY, VERSION_ORDER))
 
 
 def tradable_bars(bars: DataFrame) -> DataFrame:

@@ -47,8 +47,15 @@ DEFAULT_SEARCH = CorrelationSearch()
 
 def return_vectors(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) -> DataFrame:
     """Each eligible symbol's returns, 0 where it has none, as a centred unit `vector` of packed doubles."""
-    dates = bars.select(F.unix_date("bar_date").alias("day")).distinct().orderBy(F.desc("day")).limit(search.lookback)
-    calendar = np.sort([day for (day,) in dates.collect()])
+    # The market's last dates are among each symbol's own last dates, so one pass over the bars serves both.
+    steps = F.collect_list(F.struct(F.unix_date("bar_date").alias("day"), "return_1d"))
+    recent = checkpointed(
+        indicators.add_indicators(bars, DAILY, indicators.returns(1))
+        .groupBy("symbol")
+        .agg(F.slice(F.sort_array(steps, asc=False), 1, search.lookback).alias("steps"))
+    )
+    days = recent.select(F.explode("steps.day").alias("day")).distinct()
+    calendar = np.sort([day for (day,) in days.orderBy(F.desc("day")).limit(search.lookback).collect()])
 
     @F.pandas_udf("binary")
     def unit_vector(days: pd.Series, returns: pd.Series) -> pd.Series:
@@ -59,13 +66,12 @@ def return_vectors(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH)
         vectors -= vectors.mean(axis=1, keepdims=True)
         return pd.Series([(row / np.linalg.norm(row)).tobytes() if ok else None for row, ok in zip(vectors, varies)])
 
-    returns = indicators.add_indicators(bars, DAILY, indicators.returns(DAILY, 1)).withColumn("day", F.unix_date("bar_date"))
+    first_day = int(min(calendar, default=0))
+    known = F.filter("steps", lambda step: (step["day"] >= first_day) & step["return_1d"].isNotNull())
     return (
-        returns.where(F.isnotnull("return_1d") & (F.col("day") >= int(min(calendar, default=0))))
-        .groupBy("symbol")
-        .agg(F.collect_list(F.struct("day", "return_1d")).alias("known"))
+        recent.withColumn("known", known)
         .where(F.array_size("known") >= search.min_returns)
-        .select("symbol", F.explode(F.array(unit_vector("known.day", "known.return_1d"))).alias("vector"))
+        .select("symbol", unit_vector.asNondeterministic()("known.day", "known.return_1d").alias("vector"))
         .dropna()
     )
 

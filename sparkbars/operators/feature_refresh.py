@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.operators.bars import BAR_KEY, tradable_bars
 from sparkbars.operators.indicators import CARRIED, FEATURE_LOOKBACK, FEATURE_STATE, FEATURES, with_features
+from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import DAILY
 
 _INPUTS = ("high", "low", "close", "volume")
@@ -19,7 +20,12 @@ def resumable_features(bars: DataFrame) -> DataFrame:
 
 def restart_dates(load: DataFrame) -> DataFrame:
     """For each symbol in a load, the first date whose features the load can change."""
-    return load.groupBy("symbol").agg(F.min("bar_date").alias("restart_date"))
+    return lookup_side(load.groupBy("symbol").agg(F.min("bar_date").alias("restart_date")))
+
+
+def from_restart(rows: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The rows dated on or after their symbol's restart date; none of a symbol that has no such date."""
+    return rows.join(restarts, "symbol").where("bar_date >= restart_date").drop("restart_date")
 
 
 def resume_features(stored: DataFrame, current_bars: DataFrame, restarts: DataFrame) -> DataFrame:
@@ -28,17 +34,16 @@ def resume_features(stored: DataFrame, current_bars: DataFrame, restarts: DataFr
     The last stored bars fill the rolling windows again. Of those, the newest brings in the running state, and the
     others add nothing to it.
     """
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_date")))
+    kept = stored.join(restarts, "symbol").where("bar_date < restart_date")
+    last_kept = lookup_side(kept.groupBy("symbol").agg(F.max("bar_no").alias("last_kept")))
+    age = F.col("last_kept") - F.col("bar_no")
     nothing = F.struct(*(F.lit(0.0).alias(name) for name in FEATURE_STATE))
     context = (
-        stored.join(restarts, "symbol")
-        .where("bar_date < restart_date")
-        .withColumn("age", age)
-        .where(F.col("age") <= FEATURE_LOOKBACK)
-        .withColumn(CARRIED, F.when(F.col("age") == 1, F.col("state")).otherwise(nothing))
-        .select(*BAR_KEY, "bar_no", *_INPUTS, CARRIED)
+        stored.join(last_kept, "symbol")
+        .where(age.between(0, FEATURE_LOOKBACK - 1))
+        .select(*BAR_KEY, "bar_no", *_INPUTS, F.when(age == 0, F.col("state")).otherwise(nothing).alias(CARRIED))
     )
-    fresh = tradable_bars(current_bars).join(restarts, "symbol").where("bar_date >= restart_date")
+    fresh = from_restart(tradable_bars(current_bars), restarts)
     bars_left_out = F.coalesce(F.first("bar_no").over(DAILY.so_far) - 1, F.lit(0))
     together = context.unionByName(fresh.select(*BAR_KEY, *_INPUTS), allowMissingColumns=True)
     continued = with_features(together.withColumn("bar_no", bars_left_out + DAILY.row_number()))

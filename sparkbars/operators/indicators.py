@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.functions.numeric import nan_as_null, relative_change
-from sparkbars.operators.series import DAILY, Series, Smoothing, with_smoothed
+from sparkbars.operators.series import DAILY, Series, Smoothing, Windowed, cumulative, rolling, with_smoothed
 from sparkbars.settings import BARS_PER_YEAR
 
 # The inputs of the direction models, in column order.
@@ -45,7 +45,7 @@ FEATURE_STATE = (
     "running_ema_12",
     "running_ema_26",
     "running_macd_signal",
-    "running_atr",
+    "later_ranges",
     "seed_range_sum",
     "seed_range_count",
     "range_gaps",
@@ -62,13 +62,13 @@ BAND_DEVIATIONS = 2.0
 
 @dataclass(frozen=True)
 class Indicator:
-    """Named expressions in the order in which they are evaluated; each step may read the ones before it.
+    """The `columns` of an indicator, and the named values across bars that their formulas read.
 
     `windows` are helpers that are dropped afterwards. `totals` are terms to sum from the first bar, and `smoothings`
     are recursions; both stay in the result. Indicators that use the same name share the work.
     """
 
-    windows: dict[str, Column] = field(default_factory=dict)
+    windows: dict[str, Windowed] = field(default_factory=dict)
     totals: dict[str, Column] = field(default_factory=dict)
     smoothings: dict[str, Smoothing] = field(default_factory=dict)
     columns: dict[str, Column] = field(default_factory=dict)
@@ -86,15 +86,16 @@ def add_indicators(bars: DataFrame, series: Series, *indicators: Indicator) -> D
         windows |= indicator.windows
         columns |= indicator.columns
         for name, term in indicator.totals.items():
-            totals[name] = F.sum(resumed(name, term)).over(series.so_far)
+            totals[name] = cumulative(F.sum(resumed(name, term)))
         for name, (term, decay) in indicator.smoothings.items():
             smoothings[name] = Smoothing(resumed(name, term), decay)
 
     if "prev_close" not in bars.columns:
         bars = bars.withColumn("prev_close", series.previous("close"))
-    bars = bars.withColumns(windows | totals)
     if smoothings:
-        bars = with_smoothed(bars, series, "bar_no", smoothings)
+        bars = with_smoothed(bars, series, "bar_no", smoothings, windows | totals)
+    else:
+        bars = bars.withColumns({name: over(series) for name, over in (windows | totals).items()})
     return bars.withColumns(columns).drop(*windows)
 
 
@@ -103,43 +104,44 @@ def price_changes() -> Indicator:
     return Indicator(columns={"delta": _delta(), "gain": gain_of(_delta()), "loss": loss_of(_delta())})
 
 
-def returns(series: Series, bars_back: int) -> Indicator:
+def returns(bars_back: int) -> Indicator:
     """`return_<n>d`, the relative change of the close over `bars_back` bars."""
     base = f"_close_{bars_back}_back"
     return Indicator(
-        windows={base: series.previous("close", bars_back)},
+        windows={base: lambda series: series.previous("close", bars_back)},
         columns={f"return_{bars_back}d": relative_change("close", base)},
     )
 
 
-def sma(series: Series, length: int) -> Indicator:
+def sma(length: int) -> Indicator:
     """`sma_<length>`, the mean of the last closes."""
     mean = f"_mean_close_{length}"
     return Indicator(
-        windows={mean: F.avg("close").over(series.trailing(length))},
+        windows={mean: rolling(F.avg("close"), length)},
         columns={f"sma_{length}": _from_bar(length, F.col(mean))},
     )
 
 
-def simple_rsi(series: Series, period: int = RSI_PERIOD) -> Indicator:
+def simple_rsi(period: int = RSI_PERIOD) -> Indicator:
     """`rsi` from plain means of the last gains and losses; null while the close has not moved at all."""
-    frame = series.trailing(period)
     gains, losses = F.col("_gains"), F.col("_losses")
     return Indicator(
-        windows={"_gains": F.sum(gain_of(_delta())).over(frame), "_losses": F.sum(loss_of(_delta())).over(frame)},
+        windows={
+            "_gains": rolling(F.sum(gain_of(_delta())), period),
+            "_losses": rolling(F.sum(loss_of(_delta())), period),
+        },
         columns={"rsi": _from_bar(period, F.when(gains + losses > 0, strength_index(gains, losses)))},
     )
 
 
-def bollinger(series: Series, length: int = 20, deviations: float = BAND_DEVIATIONS) -> Indicator:
+def bollinger(length: int = 20, deviations: float = BAND_DEVIATIONS) -> Indicator:
     """`bb_middle`, `bb_upper` and `bb_lower` by population deviation, and `bb_width` relative to the close."""
-    frame = series.trailing(length)
     middle = _from_bar(length, F.col(f"_mean_close_{length}"))
     reach = _from_bar(length, F.col("_close_deviation") * deviations)
     return Indicator(
         windows={
-            f"_mean_close_{length}": F.avg("close").over(frame),
-            "_close_deviation": F.stddev_pop("close").over(frame),
+            f"_mean_close_{length}": rolling(F.avg("close"), length),
+            "_close_deviation": rolling(F.stddev_pop("close"), length),
         },
         columns={
             "bb_middle": middle,
@@ -150,22 +152,21 @@ def bollinger(series: Series, length: int = 20, deviations: float = BAND_DEVIATI
     )
 
 
-def vwap(series: Series, length: int = 20) -> Indicator:
+def vwap(length: int = 20) -> Indicator:
     """`typical_price` and `vwap`, its volume-weighted mean; null if a price is missing or nothing was traded."""
-    frame = series.trailing(length)
     typical = (F.col("high") + F.col("low") + F.col("close")) / 3
-    turnover = F.sum(_spoiling(typical * F.col("volume"))).over(frame)
+    turnover = rolling(F.sum(_spoiling(typical * F.col("volume"))), length)
     average = F.try_divide(nan_as_null("_turnover"), f"_volume_{length}")
     return Indicator(
-        windows={"_turnover": turnover, **_trailing_volume(series, length)},
+        windows={"_turnover": turnover, **_trailing_volume(length)},
         columns={"typical_price": typical, "vwap": _from_bar(length, average)},
     )
 
 
-def volume_ratio(series: Series, length: int = 20) -> Indicator:
+def volume_ratio(length: int = 20) -> Indicator:
     """`vol_ratio`, the volume relative to its recent mean, the current bar included."""
     ratio = F.try_divide("volume", F.col(f"_volume_{length}") / length)
-    return Indicator(windows=_trailing_volume(series, length), columns={"vol_ratio": _from_bar(length, ratio)})
+    return Indicator(windows=_trailing_volume(length), columns={"vol_ratio": _from_bar(length, ratio)})
 
 
 def on_balance_volume() -> Indicator:
@@ -173,9 +174,9 @@ def on_balance_volume() -> Indicator:
     return Indicator(totals={"obv": signed_volume(_delta())})
 
 
-def volatility(series: Series, length: int = 20) -> Indicator:
+def volatility(length: int = 20) -> Indicator:
     """`volatility_<length>d`, the annualized sample deviation of the last returns; null if one of them is."""
-    deviation = F.stddev_samp(_spoiling(relative_change("close", "prev_close"))).over(series.trailing(length))
+    deviation = rolling(F.stddev_samp(_spoiling(relative_change("close", "prev_close"))), length)
     return Indicator(
         windows={f"_return_deviation_{length}": deviation},
         columns={f"volatility_{length}d": nan_as_null(f"_return_deviation_{length}") * math.sqrt(BARS_PER_YEAR)},
@@ -213,41 +214,27 @@ def average_true_range(period: int = ATR_PERIOD) -> Indicator:
     high, low, prev_close, bar_no = (F.col(name) for name in ("high", "low", "prev_close", "bar_no"))
     true_range = F.greatest(high - low, F.abs(high - prev_close), F.abs(low - prev_close))
     is_seed = (bar_no <= period) & true_range.isNotNull()
-    step = wilder_smoothing(true_range, period)
-    seed = F.try_divide("seed_range_sum", "seed_range_count")
-    term = F.when(bar_no > period, step.term).when(bar_no == period, seed).otherwise(0.0)
-    is_intact = (F.col("seed_range_count") > 0) & (F.col("range_gaps") == 0)
+    later_ranges = wilder_smoothing(F.when(bar_no > period, true_range).otherwise(0.0), period)
+    faded_seed = F.try_divide("seed_range_sum", "seed_range_count") * F.pow(later_ranges.decay, bar_no - period)
+    atr = F.when(bar_no < period, 0.0).when(F.col("range_gaps") == 0, faded_seed + F.col("later_ranges"))
     return Indicator(
         totals={
             "seed_range_sum": F.when(is_seed, true_range).otherwise(0.0),
             "seed_range_count": is_seed.cast("double"),
             "range_gaps": ((bar_no > period) & true_range.isNull()).cast("double"),
         },
-        smoothings={"running_atr": Smoothing(term, step.decay)},
-        columns={"true_range": true_range, "atr": F.when(bar_no < period, 0.0).when(is_intact, F.col("running_atr"))},
+        smoothings={"later_ranges": later_ranges},
+        columns={"true_range": true_range, "atr": atr},
     )
 
 
 def with_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add all `FEATURES`, as doubles, and the `FEATURE_STATE` behind them."""
-    from_prices = add_indicators(
-        bars.withColumn("volume", F.col("volume").cast("double")),
-        series,
-        wilder_rsi(),
-        sma(series, 20),
-        sma(series, 50),
-        ema(12),
-        ema(26),
-        average_true_range(),
-        bollinger(series),
-        vwap(series),
-        on_balance_volume(),
-        volume_ratio(series),
-        returns(series, 1),
-        returns(series, 5),
-        volatility(series),
-    )
-    return add_indicators(from_prices, series, macd())
+    averaged = add_indicators(bars.withColumn("volume", F.col("volume").cast("double")), series, ema(12), ema(26))
+    momentum = (wilder_rsi(), macd(), sma(20), sma(50), returns(1), returns(5))
+    spread = (average_true_range(), bollinger(), volatility())
+    volume = (vwap(), on_balance_volume(), volume_ratio())
+    return add_indicators(averaged, series, *momentum, *spread, *volume)
 
 
 def gain_of(change: Column) -> Column:
@@ -285,8 +272,8 @@ def _exponential_average(name: str, value: Column, span: int, first_bar: int) ->
     )
 
 
-def _trailing_volume(series: Series, length: int) -> dict[str, Column]:
-    return {f"_volume_{length}": F.sum(F.col("volume").cast("double")).over(series.trailing(length))}
+def _trailing_volume(length: int) -> dict[str, Column]:
+    return {f"_volume_{length}": rolling(F.sum(F.col("volume").cast("double")), length)}
 
 
 def _delta() -> Column:

@@ -1,4 +1,4 @@
-"""A join for hot keys whose rows are cheap to shuffle but expensive to process."""
+"""Joins for the two cases that adaptive execution handles late or not at all."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.session import shuffle_partitions
+from sparkbars.sources.scratch import checkpointed
+
+MAX_BROADCAST_ROWS = 500_000
+
+
+def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Compute a narrow table once and mark it for broadcast if it has at most `max_rows`; else it is shuffled.
+
+    Adaptive execution would find out the same, but only after it has begun to shuffle the other, large side.
+    """
+    rows = checkpointed(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def salted_join(

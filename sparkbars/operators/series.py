@@ -7,7 +7,7 @@ Series that grow with activity are first cut up by `sparkbars.operators.slicing`
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -60,6 +60,12 @@ DAILY = Series(("symbol",), ("bar_date",))
 INTRADAY = Series(("symbol",), ("bar_start",))
 PER_FILE = Series(("file_name",), ("bar_no",))
 
+# For tables with one row per date, which are small enough for a window without keys.
+CALENDAR = Series((), ("bar_date",))
+
+# A window expression that has yet to be told which series it runs over.
+Windowed = Callable[[Series], Column]
+
 
 class Smoothing(NamedTuple):
     """The recursion `y[t] = decay * y[t-1] + term[t]`, starting from 0."""
@@ -68,6 +74,14 @@ class Smoothing(NamedTuple):
     decay: float
 
 
+def rolling(aggregate: Column, rows: int) -> Windowed:
+    return lambda series: aggregate.over(series.trailing(rows))
+
+
+def cumulative(aggregate: Column) -> Windowed:
+    return lambda series: aggregate.over(series.so_far)
+
+
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep, for each key, the one row that is last in `order`.
 
@@ -78,30 +92,50 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
     return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
 
 
-def with_smoothed(rows: DataFrame, series: Series, position: str, smoothings: Mapping[str, Smoothing]) -> DataFrame:
+def with_smoothed(
+    rows: DataFrame,
+    series: Series,
+    position: str,
+    smoothings: Mapping[str, Smoothing],
+    windows: Mapping[str, Windowed] | None = None,
+) -> DataFrame:
     """Add one column per recursion, using windows only. `position` numbers each series' rows without gaps.
 
     Unrolled, `y[t]` is `decay**t` times a running sum of `term[i] / decay**i`. Those weights would overflow on a long
-    series, so they restart in blocks of rows, and each block opens with the closing sums of all earlier blocks whose
-    weight a double can still tell from zero.
+    series, so the sum restarts in blocks of rows. Each row then adds what earlier blocks closed with, decayed by the
+    rows since, as far back as a double can tell such a weight from zero.
+
+    Any further `windows` over the series are added in that second pass, which saves them one of their own.
     """
-    if not all(0 < decay < 1 for _, decay in smoothings.values()):
+    decays = [decay for _, decay in smoothings.values()]
+    if not all(0 < decay < 1 for decay in decays):
         raise ValueError("every decay must lie strictly between 0 and 1")
-    block_rows = int(_BLOCK_GROWTH / -math.log10(min(decay for _, decay in smoothings.values())))
+    block_rows = int(_BLOCK_GROWTH / -math.log10(min(decays)))
+    blocks_back = math.ceil(_UNDERFLOW / -math.log10(max(decays)) / block_rows)
     in_block = Series((*series.keys, "_block"), series.order).so_far
-    across_blocks = Series(series.keys, ("_block", *series.order)).window
-    step = F.col(position) % block_rows
+    across_blocks = Series(series.keys, ("_block", *series.order))
+    here = F.col(position)
 
-    sums, openings, results = {}, {}, {}
+    own_sums = {}
     for name, (term, decay) in smoothings.items():
-        weight = F.pow(decay, step)
-        opening = F.lit(0.0)
-        for blocks_between in reversed(range(math.ceil(_UNDERFLOW / (-math.log10(decay) * block_rows)))):
-            closing = F.lag(name, 1 + blocks_between * block_rows, 0.0).over(across_blocks)
-            opening = (opening + closing) * decay**block_rows
-        sums[name] = F.sum(term / weight).over(in_block)
-        openings[f"_{name}_opening"] = opening
-        results[name] = (F.col(name) + F.first(f"_{name}_opening").over(in_block)) * weight
-
-    blocks = rows.withColumn("_block", F.floor(F.col(position) / block_rows))
-    return blocks.withColumns(sums).withColumns(openings).withColumns(results).drop("_block", *openings)
+        weight = F.pow(decay, here % block_rows)
+        own_sums[name] = F.sum(term / weight).over(in_block) * weight
+
+    # Blocks take turns among the slots, which therefore hold the closings of the last `blocks_back` blocks.
+    closing, turn = F.struct(position, *smoothings), (here + 1) % (block_rows * blocks_back)
+    slots = {
+        f"_closing_{slot}": F.last(F.when(turn == slot * block_rows, closing), True).over(across_blocks.earlier)
+        for slot in range(blocks_back)
+    }
+
+    def with_inherited(name: str, decay: float) -> Column:
+        parts = (f"coalesce({slot}.{name} * pow({decay!r}D, {position} - {slot}.{position}), 0D)" for slot in slots)
+        return F.expr(" + ".join((name, *parts)))
+
+    return (
+        rows.withColumn("_block", F.floor(here / block_rows))
+        .withColumns(own_sums)
+        .withColumns(slots | {name: over(across_blocks) for name, over in (windows or {}).items()})
+        .withColumns({name: with_inherited(name, decay) for name, (_, decay) in smoothings.items()})
+        .drop("_block", *slots)
+    )

@@ -86,7 +86,7 @@ def with_basic_signals(
     bars: DataFrame, series: Series = DAILY, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:
     """Add the plain `rsi`, both averages and the columns of `apply_basic_rule`."""
-    bars = indicators.add_indicators(bars, series, indicators.simple_rsi(series), *_averages(series, [thresholds]))
+    bars = indicators.add_indicators(bars, series, indicators.simple_rsi(), *_averages(series, [thresholds]))
     return apply_basic_rule(bars, thresholds)
 
 
@@ -101,7 +101,7 @@ def with_factor_indicators(
     bars: DataFrame, series: Series, candidates: Iterable[Thresholds], *extra: indicators.Indicator
 ) -> DataFrame:
     """Add all that `factor_flags` reads under any of `candidates`, and any `extra` indicators in the same pass."""
-    needed = (indicators.wilder_rsi(), indicators.bollinger(series), indicators.vwap(series))
+    needed = (indicators.wilder_rsi(), indicators.bollinger(), indicators.vwap())
     return indicators.add_indicators(bars, series, *needed, *_averages(series, candidates), *extra)
 
 
@@ -115,7 +115,7 @@ def with_multifactor_signals(
 
     The signal does not use the true range or volatility; `with_risk_indicators` adds them for stops and sizing.
     """
-    extra = (indicators.average_true_range(), indicators.volatility(series)) if with_risk_indicators else ()
+    extra = (indicators.average_true_range(), indicators.volatility()) if with_risk_indicators else ()
     bars = with_factor_indicators(bars, series, [thresholds], *extra)
     bars = bars.withColumns(factor_flags(bars, thresholds))
     return bars.withColumn("signal", F.when(is_long(bars), 1.0).when(is_short(bars), -1.0).otherwise(0.0))
@@ -150,4 +150,4 @@ def crossovers(bars: DataFrame, series: Series = DAILY, thresholds: Thresholds =
 
 def _averages(series: Series, candidates: Iterable[Thresholds]) -> list[indicators.Indicator]:
     lengths = {length for thresholds in candidates for length in (thresholds.sma_short, thresholds.sma_long)}
-    return [indicators.sma(series, length) for length in sorted(lengths)]
+    return [indicators.sma(length) for length in sorted(lengths)]

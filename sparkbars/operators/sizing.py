@@ -9,6 +9,7 @@ from sparkbars.functions.numeric import nan_as_null, relative_change, truncate_t
 from sparkbars.operators import indicators
 from sparkbars.operators.series import DAILY, latest_rows
 from sparkbars.operators.trades import direction, is_completed
+from sparkbars.session import shuffle_partitions
 from sparkbars.settings import DEFAULT_SIZING, MAX_POSITION_FRACTION, VolatilitySizing
 
 _POOLS_PER_LOG_UNIT = 1_000
@@ -32,7 +33,7 @@ def size_orders(
     `accounts` has account_id, max_position_size and account_value.
     """
     issued = latest_rows(custom_signals, ("account_id", "symbol", "bar_date"), ["signal_id"])
-    markets = indicators.add_indicators(bars, DAILY, indicators.volatility(DAILY)).select(
+    markets = indicators.add_indicators(bars, DAILY, indicators.volatility()).select(
         "symbol", "bar_date", F.col("close").alias("price"), F.col("volatility_20d").alias("volatility")
     )
     orders = issued.where(nan_as_null("signal").isNotNull()).join(markets, ["symbol", "bar_date"]).join(accounts, "account_id")
@@ -77,6 +78,7 @@ def _pooled_poles(returns: DataFrame) -> DataFrame:
     return (
         returns.groupBy("account_id", "ruin", pole < 0, F.floor(F.log(distance) * _POOLS_PER_LOG_UNIT))
         .agg(F.count("*").alias("trades"), F.avg(pole).alias("mean"), F.var_pop(pole).alias("variance"))
+        .repartition(shuffle_partitions(returns.sparkSession), "account_id")
         .groupBy("account_id", "ruin")
         .agg(F.sort_array(F.collect_list(F.struct("mean", "variance", "trades"))).alias("pools"))
     )

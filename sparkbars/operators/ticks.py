@@ -12,7 +12,7 @@ from sparkbars.functions.clock import MINUTE, interval_start, utc_day
 from sparkbars.functions.numeric import relative_change
 from sparkbars.operators import indicators
 from sparkbars.operators.quantiles import quantile_profile
-from sparkbars.operators.series import Series, Smoothing, with_smoothed
+from sparkbars.operators.series import Series, Smoothing, cumulative, with_smoothed
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, Slices
 
 TICKS = Series(("symbol",), ("ts", "tick_id"))
@@ -70,7 +70,8 @@ def running_indicators(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -
     Each slice of a series is first computed as if it started from nothing. All these recursions are linear, so adding
     the state at the slice's start, decayed by the prints since, gives what one pass over the whole series would.
     """
-    slices, steps = _sliced_steps(ticks, min_slice_rows)
+    priced = priced_ticks(ticks)
+    slices = Slices.plan(priced, TICKS, min_slice_rows)
     price, tick_no = F.col("price"), F.col("tick_no")
     change = price - F.col("prev_price")
     signed_volume = indicators.signed_volume(change)
@@ -80,15 +81,10 @@ def running_indicators(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -
         "mean_loss": indicators.wilder_smoothing(indicators.loss_of(change), indicators.RSI_PERIOD),
     }
 
-    counted = steps.withColumns(
-        {
-            "tick_no": slices.per_slice.row_number(),
-            "obv": F.sum(signed_volume).over(slices.per_slice.so_far),
-            "peak": F.max(price).over(slices.per_slice.so_far),
-        }
-    )
-    from_nothing = with_smoothed(counted, slices.per_slice, "tick_no", smoothings)
-    openings = _opening_states(slices, slices.only_cut_series(steps), smoothings, signed_volume)
+    counted = _steps(slices, priced).withColumn("tick_no", slices.per_slice.row_number())
+    totals = {"obv": cumulative(F.sum(signed_volume)), "peak": cumulative(F.max(price))}
+    from_nothing = with_smoothed(counted, slices.per_slice, "tick_no", smoothings, totals)
+    openings = _opening_states(slices, _steps(slices, slices.only_cut_series(priced)), smoothings, signed_volume)
 
     def opened(name: str, weight: Column | int = 1) -> Column:
         return F.col(name) + F.coalesce(F.col(f"opening.{name}") * weight, F.lit(0))
@@ -115,18 +111,17 @@ def running_indicators(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -
 
 def return_quantiles(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """Per symbol, the number of print-to-print returns within a UTC day and their `RETURN_PERCENTILES`."""
-    _, steps = _sliced_steps(ticks, min_slice_rows)
-    intraday = steps.where(utc_day("ts") == utc_day("prev_ts"))
-    periods = F.count("*").alias("periods")
-    return quantile_profile(intraday.groupBy("symbol"), relative_change("price", "prev_price"), RETURN_PERCENTILES, periods)
+    priced = priced_ticks(ticks)
+    steps = _steps(Slices.plan(priced, TICKS, min_slice_rows), priced)
+    symbols = steps.where(utc_day("ts") == utc_day("prev_ts")).groupBy("symbol")
+    ret, periods = relative_change("price", "prev_price"), F.count("*").alias("periods")
+    return quantile_profile(symbols, ret, RETURN_PERCENTILES, periods)
 
 
-def _sliced_steps(ticks: DataFrame, min_slice_rows: int) -> tuple[Slices, DataFrame]:
-    """The distinct priced prints with their `slice`, and the price and time of the print before each."""
-    priced = priced_ticks(ticks)
-    slices = Slices.plan(priced, TICKS, min_slice_rows)
+def _steps(slices: Slices, priced: DataFrame) -> DataFrame:
+    """The distinct prints with their `slice`, and the price and time of the print before each."""
     previous = {f"prev_{name}": slices.per_slice.previous(name) for name in ("price", "ts")}
-    return slices, slices.assign_with_overlap(priced.distinct()).withColumns(previous).where("NOT is_overlap")
+    return slices.assign_with_overlap(priced.distinct()).withColumns(previous).where("NOT is_overlap")
 
 
 def _opening_states(

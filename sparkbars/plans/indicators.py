@@ -9,7 +9,7 @@ from sparkbars.functions.clock import utc_midnight
 from sparkbars.jobs.merges import FeatureStore
 from sparkbars.operators import indicators, ticks
 from sparkbars.operators.bars import BAR_KEY
-from sparkbars.operators.feature_refresh import restart_dates
+from sparkbars.operators.feature_refresh import from_restart, restart_dates
 from sparkbars.operators.series import DAILY
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -21,36 +21,36 @@ _DAYS_IN_NEW_LOAD = 7
 
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's change, gain and loss, and its returns over one and five bars."""
-    wanted = (indicators.price_changes(), indicators.returns(DAILY, 1), indicators.returns(DAILY, 5))
+    wanted = (indicators.price_changes(), indicators.returns(1), indicators.returns(5))
     return _daily(spark, data_dir, *wanted).select(*BAR_KEY, "bar_no", "delta", "gain", "loss", "return_1d", "return_5d")
 
 
 def basic_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 14-bar RSI from plain means, and the 20-bar and 50-bar moving averages."""
-    wanted = (indicators.simple_rsi(DAILY), indicators.sma(DAILY, 20), indicators.sma(DAILY, 50))
+    wanted = (indicators.simple_rsi(), indicators.sma(20), indicators.sma(50))
     return _daily(spark, data_dir, *wanted).select(*BAR_KEY, "close", "rsi", "sma_20", "sma_50")
 
 
 def bollinger_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20-bar Bollinger bands and their width relative to the close."""
-    bars = _daily(spark, data_dir, indicators.bollinger(DAILY))
+    bars = _daily(spark, data_dir, indicators.bollinger())
     return bars.select(*BAR_KEY, "bb_middle", "bb_upper", "bb_lower", "bb_width")
 
 
 def rolling_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical price and its volume-weighted mean over 20 bars."""
-    return _daily(spark, data_dir, indicators.vwap(DAILY)).select(*BAR_KEY, "typical_price", "vwap")
+    return _daily(spark, data_dir, indicators.vwap()).select(*BAR_KEY, "typical_price", "vwap")
 
 
 def volume_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """On-balance volume, and volume relative to its 20-bar mean."""
-    wanted = (indicators.on_balance_volume(), indicators.volume_ratio(DAILY))
+    wanted = (indicators.on_balance_volume(), indicators.volume_ratio())
     return _daily(spark, data_dir, *wanted).select(*BAR_KEY, "obv", "vol_ratio")
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The annualized volatility of the last 20 returns."""
-    return _daily(spark, data_dir, indicators.volatility(DAILY)).select(*BAR_KEY, "volatility_20d")
+    return _daily(spark, data_dir, indicators.volatility()).select(*BAR_KEY, "volatility_20d")
 
 
 def ema_macd(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,10 +84,12 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
 
     store = FeatureStore(spark, new_scratch_folder(spark, "feature_store"))
     store.apply(landed.where(~is_new))
-    known_before = store.read().select(*BAR_KEY, F.lit("restated").alias("outcome"))
+    first_table = store.read()
     store.apply(landed.where(is_new))
 
-    refreshed = store.read().join(restart_dates(landed.where(is_new)), "symbol").where("bar_date >= restart_date")
+    restarts = restart_dates(landed.where(is_new))
+    outdated, refreshed = (from_restart(rows, restarts) for rows in (first_table, store.read()))
+    known_before = outdated.select(*BAR_KEY, F.lit("restated").alias("outcome"))
     labelled = refreshed.join(known_before, list(BAR_KEY), "left").fillna("new", "outcome")
     return labelled.select(*BAR_KEY, "outcome", *indicators.FEATURES)
 

@@ -25,13 +25,13 @@ def values_of(bars, indicator, name):
 
 def test_plain_and_smoothed_rsi_differ(spark):
     bars = bars_of(spark, [10, 12, 11, 13])
-    assert values_of(bars, indicators.simple_rsi(DAILY, 3), "rsi") == pytest.approx([None, None, 200 / 3, 80])
+    assert values_of(bars, indicators.simple_rsi(3), "rsi") == pytest.approx([None, None, 200 / 3, 80])
     assert values_of(bars, indicators.wilder_rsi(3), "rsi") == pytest.approx([None, None, 400 / 7, 81.25])
 
 
 def test_a_flat_series_has_no_plain_rsi_and_a_smoothed_one_of_100(spark):
     bars = bars_of(spark, [0.1] * 14)
-    assert values_of(bars, indicators.simple_rsi(DAILY), "rsi")[-1] is None
+    assert values_of(bars, indicators.simple_rsi(), "rsi")[-1] is None
     assert values_of(bars, indicators.wilder_rsi(), "rsi")[-2:] == [None, 100]
 
 
@@ -46,8 +46,8 @@ def test_true_range_is_seeded_by_its_mean_and_spoiled_by_a_later_gap(spark):
 
 def test_bands_use_the_population_deviation_and_close_up_on_equal_closes(spark):
     bars = bars_of(spark, [10, 14, 1e9, 0.1, 0.1])
-    assert values_of(bars, indicators.bollinger(DAILY, 2), "bb_upper")[:2] == [None, 16]
-    assert values_of(bars, indicators.bollinger(DAILY, 2), "bb_width")[-1] == 0
+    assert values_of(bars, indicators.bollinger(2), "bb_upper")[:2] == [None, 16]
+    assert values_of(bars, indicators.bollinger(2), "bb_width")[-1] == 0
 
 
 def test_unchanged_closes_add_to_on_balance_volume(spark):
@@ -57,7 +57,7 @@ def test_unchanged_closes_add_to_on_balance_volume(spark):
 
 def test_vwap_needs_volume_and_every_price_in_its_window(spark):
     bars = bars_of(spark, [3, 3, 6, 9, 9], highs=[3, 3, 6, 9, None], volumes=[0, 0, 1, 2, 0])
-    assert values_of(bars, indicators.vwap(DAILY, 2), "vwap") == [None, None, 6, 8, None]
+    assert values_of(bars, indicators.vwap(2), "vwap") == [None, None, 6, 8, None]
 
 
 def test_each_feature_appears_on_its_own_first_bar(spark):
