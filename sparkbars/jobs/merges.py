@@ -11,6 +11,7 @@ from sparkbars.operators.feature_refresh import from_restart, restart_dates, res
 from sparkbars.operators.trades import as_mergeable, rejected_exits, trades_changed_by
 from sparkbars.sources.scratch import checkpointed
 from sparkbars.sources.stored_table import Once, StoredTable
+from sparkbars.sources.tables import cut_into_loads
 
 
 class BarStore:
@@ -26,6 +27,11 @@ class BarStore:
         """Merge landed rows in. Any load may come twice or out of order; a known `load_id` is not even read."""
         self._table.merge(as_bar_versions(load), merge_bar_versions, Once(load_id) if load_id else None)
 
+    def apply_in_loads(self, landed: DataFrame, loads: int = 3) -> None:
+        """Merge a backlog in loads cut by download time. After a stop, this goes on with the remaining loads."""
+        for load_id, is_in_load in cut_into_loads(landed, F.unix_micros("fetched_at"), loads).items():
+            self.apply(landed.where(is_in_load), load_id)
+
 
 class FeatureStore:
     """The table `features` in a folder, which follows the `BarStore` beside it."""

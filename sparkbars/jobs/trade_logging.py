@@ -68,7 +68,7 @@ class TradeLog:
         return summary
 
     def _store(self, log_rows: DataFrame, once: Once | None) -> None:
-        """New ids exceed all earlier ones and rise with each symbol's trades. They have gaps, so tasks need not agree."""
+        """New ids exceed all earlier ones and rise with each symbol's trades. Gaps let each task number alone."""
         first_free_id = (self.read().agg(F.max("log_id")).first()[0] or 0) + 1
         ordered = log_rows.repartition("symbol").sortWithinPartitions("symbol", "seq", *LOG_FIELDS)
         log_id = F.monotonically_increasing_id() + first_free_id

@@ -75,7 +75,11 @@ def rank_features(rows: DataFrame, keep: int = SELECTED_FEATURES, features: Sequ
     classes = (
         rows.unpivot("target", list(features), "feature", "value")
         .groupBy("feature", "target")
-        .agg(F.count("*").cast("double").alias("size"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance"))
+        .agg(
+            F.count("*").cast("double").alias("size"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
+        )
     )
     size, gap = F.sum("size"), F.max("mean") - F.min("mean")
     between = F.max("size") * F.min("size") / size * gap * gap
@@ -191,6 +195,6 @@ def _with_rows_before(
     rows: DataFrame, order: Sequence[str], size: Column, min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:
     """Add `row_no`, the total `size` of all rows that come earlier in the whole table."""
-    one_series = Series(("_table",), tuple(order))
-    counted = with_earlier(rows.withColumn("_table", F.lit(0)), one_series, {"row_no": running_sum(size)}, min_slice_rows)
+    as_one_series, series = rows.withColumn("_table", F.lit(0)), Series(("_table",), tuple(order))
+    counted = with_earlier(as_one_series, series, {"row_no": running_sum(size)}, min_slice_rows)
     return counted.fillna(0, "row_no").drop("_table")

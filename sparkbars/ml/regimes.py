@@ -33,7 +33,7 @@ def find_regimes(rows: DataFrame, count: int = 4, restarts: int = 3) -> Regimes:
     scaling = scaling_sql(measure_scales(rows, REGIME_FEATURES))
     axes = {f"scaled_{name}": F.expr(sql) for name, sql in scaling.items()}
     points = rows.select(*BAR_KEY, *REGIME_FEATURES).withColumns(axes)
-    clustered = points.withColumn("cluster", F.lit(0)) if rows.isEmpty() else _cluster(points, list(axes), count, restarts)
+    clustered = _cluster(points, list(axes), count, restarts)
 
     means = clustered.groupBy("cluster").agg(
         F.count("*").alias("bars"), *(F.avg(name).alias(f"mean_{name}") for name in (*REGIME_FEATURES, *axes))
@@ -47,7 +47,10 @@ def find_regimes(rows: DataFrame, count: int = 4, restarts: int = 3) -> Regimes:
 
 def _cluster(points: DataFrame, axes: Sequence[str], count: int, restarts: int) -> DataFrame:
     """Add `cluster` from the best of several k-means runs, since a few outliers can lead a single run astray."""
+    if points.isEmpty():
+        return points.withColumn("cluster", F.lit(0))
     vectors = points.withColumn("features", array_to_vector(F.array(*axes)))
-    starts = [KMeans(k=count, predictionCol="cluster", maxIter=200, tol=1e-3, seed=SEED + run) for run in range(restarts)]
+    seeds = range(SEED, SEED + restarts)
+    starts = [KMeans(k=count, predictionCol="cluster", maxIter=200, tol=2e-3, seed=seed) for seed in seeds]
     models = side_by_side(points.sparkSession, [partial(start.fit, vectors) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)

@@ -69,7 +69,8 @@ def signal_table_backtest(
     `signals` has `owner`, symbol, bar_date and signal. `owner_rules` has one row per owner that may trade, and its
     other columns override the fields of `rules` with the same names.
 
-    Every series travels as one array and is unpacked after the join, so bars are not shuffled once per owner.
+    Every series travels as one array and is unpacked after the join, so bars are not shuffled once per owner. The idle
+    bars between a pair's first bar and its first entry are skipped, and so are absent from its equity curve.
     """
     entry_date = F.when(nan_as_null("signal") > ENTRY_SIGNAL, F.col("bar_date"))
     pairs = signals.groupBy(owner, "symbol").agg(F.collect_set(entry_date).alias("entry_dates"))
@@ -78,18 +79,25 @@ def signal_table_backtest(
         pairs = pairs.join(owner_rules, owner)
         rule_columns = [name for name in owner_rules.columns if name != owner]
 
-    bar = F.struct("bar_no", "bar_date", "close", "indicator_exit")
-    packed = with_exit_signals(bars, DAILY, thresholds).groupBy("symbol").agg(F.sort_array(F.collect_list(bar)).alias("bars"))
-    joined = salted_join(checkpointed(pairs), packed, ["symbol"], [owner], _SERIES_PER_SALT)
-    unpacked = joined.select(owner, "symbol", "entry_dates", *rule_columns, F.inline("bars"))
+    series = F.sort_array(F.collect_list(F.struct("bar_no", "bar_date", "close", "indicator_exit")))
+    packed = with_exit_signals(bars, DAILY, thresholds).groupBy("symbol").agg(series.alias("bars"))
+    unpacked = (
+        salted_join(checkpointed(pairs), packed, ["symbol"], [owner], _SERIES_PER_SALT)
+        .withColumns({"first_entry": F.array_min("entry_dates"), "last_bar_no": F.array_size("bars")})
+        .select("*", F.inline("bars"))
+        .where("bar_date >= first_entry OR bar_no = 1 OR bar_no = last_bar_no")
+    )
     trigger = Trigger(F.array_contains("entry_dates", F.col("bar_date")), F.col("indicator_exit"))
-    return Backtest(unpacked, Series((owner, "symbol"), DAILY.order), [trigger], [rules], rule_columns, is_arranged=True)
+    accounts = Series((owner, "symbol"), DAILY.order)
+    return Backtest(unpacked, accounts, [trigger], [rules], rule_columns, is_arranged=True)
 
 
 def account_signal_backtest(bars: DataFrame, custom_signals: DataFrame, accounts: DataFrame) -> Backtest:
     """Trade the signals that accounts last issued, each with its account's capital and position fraction."""
     signals = latest_rows(custom_signals, ("account_id", "symbol", "bar_date"), ["signal_id"])
-    own_rules = accounts.selectExpr("account_id", "initial_capital AS capital", "max_position_size AS position_fraction")
+    own_rules = accounts.select(
+        "account_id", F.col("initial_capital").alias("capital"), F.col("max_position_size").alias("position_fraction")
+    )
     return signal_table_backtest(bars, signals, "account_id", own_rules)
 
 

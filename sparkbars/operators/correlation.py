@@ -107,7 +107,7 @@ def likely_pairs(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) ->
     sizes = members.groupBy("band", "bucket").agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
     split = members.join(sizes.where("blocks > 1"), ["band", "bucket"], "left").fillna(1, "blocks")
     pairs = _tiles(split, "band", "bucket").applyInPandas(new_pairs, "one string, other string, correlation double")
-    return pairs.select(F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b"), "correlation")
+    return pairs.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
 
 
 def linked_groups(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) -> DataFrame:

@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.operators.bars import BAR_KEY, tradable_bars
-from sparkbars.operators.indicators import CARRIED, FEATURE_LOOKBACK, FEATURE_STATE, FEATURES, with_features
+from sparkbars.operators.indicators import (
+    CARRIED,
+    FEATURE_INPUTS,
+    FEATURE_LOOKBACK,
+    FEATURE_STATE,
+    FEATURES,
+    with_features,
+)
 from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import DAILY
 
-_INPUTS = ("high", "low", "close", "volume")
-
 
 def resumable_features(bars: DataFrame) -> DataFrame:
     """The features of numbered daily bars, with the inputs and the running `state` needed to continue after each."""
@@ -41,14 +46,14 @@ def resume_features(stored: DataFrame, current_bars: DataFrame, restarts: DataFr
     context = (
         stored.join(last_kept, "symbol")
         .where(age.between(0, FEATURE_LOOKBACK - 1))
-        .select(*BAR_KEY, "bar_no", *_INPUTS, F.when(age == 0, F.col("state")).otherwise(nothing).alias(CARRIED))
+        .select(*BAR_KEY, "bar_no", *FEATURE_INPUTS, F.when(age == 0, F.col("state")).otherwise(nothing).alias(CARRIED))
     )
     fresh = from_restart(tradable_bars(current_bars), restarts)
     bars_left_out = F.coalesce(F.first("bar_no").over(DAILY.so_far) - 1, F.lit(0))
-    together = context.unionByName(fresh.select(*BAR_KEY, *_INPUTS), allowMissingColumns=True)
+    together = context.unionByName(fresh.select(*BAR_KEY, *FEATURE_INPUTS), allowMissingColumns=True)
     continued = with_features(together.withColumn("bar_no", bars_left_out + DAILY.row_number()))
     return _stored_layout(continued.where(F.isnull(CARRIED)))
 
 
 def _stored_layout(features: DataFrame) -> DataFrame:
-    return features.select(*BAR_KEY, *FEATURES, "bar_no", *_INPUTS, F.struct(*FEATURE_STATE).alias("state"))
+    return features.select(*BAR_KEY, *FEATURES, "bar_no", *FEATURE_INPUTS, F.struct(*FEATURE_STATE).alias("state"))

@@ -37,7 +37,8 @@ FEATURES = (
     "volatility_20d",
 )
 
-# All that the features of later bars need from earlier ones: the last bars, and these running values.
+# All that the features of later bars need from earlier ones: the inputs of the last bars, and the running values.
+FEATURE_INPUTS = ("high", "low", "close", "volume")
 FEATURE_LOOKBACK = 50
 FEATURE_STATE = (
     "mean_gain",

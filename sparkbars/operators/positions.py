@@ -20,7 +20,8 @@ from sparkbars.settings import DEFAULT_THRESHOLDS, RISK_RULES, Thresholds, Tradi
 
 def last_closes(bars: DataFrame) -> DataFrame:
     """Each symbol's latest close as `price`, with its `price_date`."""
-    return bars.groupBy("symbol").agg(F.max("bar_date").alias("price_date"), F.max_by("close", "bar_date").alias("price"))
+    price = F.max_by("close", "bar_date").alias("price")
+    return bars.groupBy("symbol").agg(F.max("bar_date").alias("price_date"), price)
 
 
 def mark_holdings(holdings: DataFrame, prices: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def value_accounts(accounts: DataFrame, marked: DataFrame) -> DataFrame:
 
 
 def value_at_ticks(holdings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Per account, the totals of the holdings that have a price. `prices` has one (symbol, price, ts) row per symbol."""
+    """Per account, the totals of the holdings that have a price. `prices` has a price and a ts per symbol."""
     return (
         mark_holdings(holdings, prices)
         .dropna(subset="price")

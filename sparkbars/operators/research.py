@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.functions.formatting import round_half_even
+from sparkbars.functions.numeric import relative_change
 from sparkbars.operators.backtests import portfolio_totals, signal_table_backtest, with_market_total
 from sparkbars.operators.ledger import Backtest, Trigger
 from sparkbars.operators.series import DAILY, Series
@@ -77,7 +78,8 @@ def walk_forward(
     """
     candidates = [Thresholds(rsi_oversold=level) for level in oversold_levels]
     quarters = bars.withColumn("quarter_start", F.trunc("bar_date", "quarter"))
-    results = _threshold_backtest(quarters, Series(("symbol", "quarter_start"), DAILY.order), candidates, [rules]).results()
+    accounts = Series(("symbol", "quarter_start"), DAILY.order)
+    results = _threshold_backtest(quarters, accounts, candidates, [rules]).results()
     profits = results.groupBy("quarter_start", _setting(candidates, "trigger_no", "rsi_oversold")).agg(
         F.sum(F.col("final_value") - rules.capital).alias("profit")
     )
@@ -86,7 +88,8 @@ def walk_forward(
         F.max_by(outcome, F.struct(round_half_even(F.col("profit"), 2), -F.col("rsi_oversold"))).alias("best"),
         F.map_from_entries(F.collect_list(outcome)).alias("profit_at"),
     )
-    tested = per_quarter.withColumn("chosen", F.lag("best").over(Window.orderBy("quarter_start"))).dropna(subset="chosen")
+    previous_best = F.lag("best").over(Window.orderBy("quarter_start"))
+    tested = per_quarter.withColumn("chosen", previous_best).dropna(subset="chosen")
     return tested.select(
         "quarter_start",
         "chosen.rsi_oversold",
@@ -110,6 +113,27 @@ def compare_costs(
     )
 
 
+def compare_exits(trades: DataFrame, accounts: Sequence[str] = DAILY.keys) -> DataFrame:
+    """Per exit reason of `Backtest.trades`: its sales, their win rate, profit and mean return, and the bars held."""
+    in_order = Series(tuple(accounts), ("seq",))
+    since_entry = {
+        "bars_held": F.col("bar_no") - in_order.previous("bar_no"),
+        "ret": relative_change("price", in_order.previous("price")),
+    }
+    return (
+        trades.withColumns(since_entry)
+        .where("action = 'SELL'")
+        .groupBy("exit_reason")
+        .agg(
+            F.count("*").alias("sales"),
+            (F.count_if(F.col("pnl") > 0) / F.count("*")).alias("win_rate"),
+            F.sum("pnl").alias("total_pnl"),
+            F.avg("ret").alias("mean_return"),
+            F.avg("bars_held").alias("mean_bars_held"),
+        )
+    )
+
+
 def compare_forecasters(bars: DataFrame, scores: DataFrame, rules: TradingRules = RISK_RULES) -> DataFrame:
     """Buy whenever a model's current `p_up` favours a rise, and total the outcome per model."""
     backtest = signal_table_backtest(bars, scores.withColumnRenamed("p_up", "signal"), "model_name", rules=rules)
@@ -132,12 +156,12 @@ def attribute_returns(
     subsets = [frozenset(names) for size in range(len(factors)) for names in combinations(factors, size + 1)]
     triggers = [Trigger(reduce(operator.and_, map(factors.get, sorted(names))), exit_reason) for names in subsets]
 
-    profit = F.col("final_value") - rules.capital
+    def profit(number: int) -> Column:
+        value = F.sum(F.when(F.col("trigger_no") == number, F.col("final_value")))
+        return (value - rules.capital).alias(f"profit_{number}")
+
     results = Backtest(signals, DAILY, triggers, [rules]).results()
-    profits = results.groupBy("symbol").agg(
-        F.lit(rules.capital).alias("invested"),
-        *(F.sum(F.when(F.col("trigger_no") == number, profit)).alias(f"profit_{number}") for number in range(len(subsets))),
-    )
+    profits = results.groupBy("symbol").agg(F.lit(rules.capital).alias("invested"), *map(profit, range(len(subsets))))
     earned = {names: F.try_divide(f"profit_{number}", "invested") for number, names in enumerate(subsets)}
     earned[frozenset()] = F.lit(0.0)
 

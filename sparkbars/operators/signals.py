@@ -136,6 +136,14 @@ def buy_alerts(signals: DataFrame) -> DataFrame:
     return signals.where("signal = 1").select("symbol", "bar_date", "close", message.alias("message"))
 
 
+def last_bar_alerts(bars: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """The `buy_alerts` of each symbol's last daily bar. Only the bars that its windows reach are evaluated."""
+    reach = max(thresholds.sma_long, indicators.RSI_PERIOD + 1)
+    aged = bars.withColumn("bars_after", F.count("*").over(DAILY.whole) - F.col("bar_no"))
+    recent = with_basic_signals(aged.where(F.col("bars_after") < reach), DAILY, thresholds)
+    return buy_alerts(recent.where("bars_after = 0"))
+
+
 def crossovers(bars: DataFrame, series: Series = DAILY, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """The bars on which the short average ends up on the other side of the long one, with `direction` up or down."""
     short, long = F.col(f"sma_{thresholds.sma_short}"), F.col(f"sma_{thresholds.sma_long}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkbars.functions.numeric import nan_as_null, relative_change, truncate_to_long
+from sparkbars.functions.numeric import relative_change, truncate_to_long
 from sparkbars.operators import indicators
 from sparkbars.operators.series import DAILY, latest_rows
 from sparkbars.operators.trades import direction, is_completed
@@ -36,7 +36,7 @@ def size_orders(
     markets = indicators.add_indicators(bars, DAILY, indicators.volatility()).select(
         "symbol", "bar_date", F.col("close").alias("price"), F.col("volatility_20d").alias("volatility")
     )
-    orders = issued.where(nan_as_null("signal").isNotNull()).join(markets, ["symbol", "bar_date"]).join(accounts, "account_id")
+    orders = issued.dropna(subset="signal").join(markets, ["symbol", "bar_date"]).join(accounts, "account_id")
     fraction = volatility_fraction(F.col("signal"), F.col("volatility"), F.col("max_position_size"), sizing)
     affordable = F.try_divide(F.col("account_value") * F.col("fraction"), F.col("price") * (1 + sizing.fee_rate))
     shares = F.when(F.col("fraction") == 0, 0).otherwise(truncate_to_long(affordable))

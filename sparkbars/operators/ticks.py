@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from sparkbars.operators.series import Series, Smoothing, cumulative, with_smoot
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, Slices
 
 TICKS = Series(("symbol",), ("ts", "tick_id"))
+INTRADAY_MINUTES = (5, 15, 30, 60)
 EMA_SPANS = (12, 26)
 RETURN_PERCENTILES = (1, 5, 50, 95, 99)
 
@@ -35,6 +37,15 @@ def interval_bars(ticks: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     return finish_bars(combine_bars(single_tick_bars(priced_ticks(ticks).distinct(), length)))
 
 
+def bars_at_intervals(ticks: DataFrame, minutes: Sequence[int] = INTRADAY_MINUTES) -> DataFrame:
+    """Bars of several lengths, named like '15m' in `bar_interval`. Prints are read once, into bars that all share."""
+    finest = combine_bars(single_tick_bars(priced_ticks(ticks).distinct(), MINUTE * math.gcd(*minutes)))
+    periods = [F.struct(F.lit(f"{count}m"), interval_start("bar_start", MINUTE * count)) for count in minutes]
+    period = F.inline(F.array(*periods)).alias("bar_interval", "bar_start")
+    copies = finest.select(*finest.drop("bar_start").columns, period)
+    return finish_bars(combine_bars(copies, "bar_interval"), "bar_interval")
+
+
 def single_tick_bars(ticks: DataFrame, length: timedelta) -> DataFrame:
     """Each priced print as an unfinished bar of its own."""
     return ticks.select(
@@ -49,19 +60,19 @@ def single_tick_bars(ticks: DataFrame, length: timedelta) -> DataFrame:
     )
 
 
-def combine_bars(unfinished: DataFrame) -> DataFrame:
+def combine_bars(unfinished: DataFrame, *extra_keys: str) -> DataFrame:
     """Merge the unfinished bars of each symbol and interval into one."""
     aggregates = {"first_tick": F.min, "last_tick": F.max, "high": F.max, "low": F.min, "volume": F.sum}
-    return unfinished.groupBy("symbol", "bar_start").agg(
+    return unfinished.groupBy("symbol", *extra_keys, "bar_start").agg(
         *(aggregate(name).alias(name) for name, aggregate in aggregates.items()),
         F.sum("tick_count").alias("tick_count"),
     )
 
 
-def finish_bars(unfinished: DataFrame) -> DataFrame:
+def finish_bars(unfinished: DataFrame, *extra_keys: str) -> DataFrame:
     """Replace the first and last print of each bar by their prices."""
     first, last = F.col("first_tick.price").alias("open"), F.col("last_tick.price").alias("close")
-    return unfinished.select("symbol", "bar_start", first, "high", "low", last, "volume", "tick_count")
+    return unfinished.select("symbol", *extra_keys, "bar_start", first, "high", "low", last, "volume", "tick_count")
 
 
 def running_indicators(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:

@@ -30,23 +30,24 @@ def not_yet_logged(log_rows: DataFrame, log: DataFrame) -> DataFrame:
     return log_rows.join(log.select(*TRADE_IDENTITY).distinct(), list(TRADE_IDENTITY), "left_anti")
 
 
+def with_profit(log: DataFrame) -> DataFrame:
+    """Add `profit`, the pnl text as a number: 0 when blank and null when unreadable."""
+    return log.withColumn("profit", parse_logged_profit(F.col("pnl")))
+
+
 def overall_summary(log: DataFrame) -> DataFrame:
     """Row counts, profit, wins, losses and win ratio of a whole log, at rest or streaming; no row if it is empty."""
-    return _with_profit(log).agg(*_summary_figures()).where("log_rows > 0")
+    return with_profit(log).agg(*_summary_figures()).where("log_rows > 0")
 
 
 def summary_by_symbol(log: DataFrame) -> DataFrame:
     """The summary per symbol (scope 'symbol') and overall (scope 'all'), in one pass. A missing symbol shows as ''."""
-    named = _with_profit(log).fillna("", "symbol")
+    named = with_profit(log).fillna("", "symbol")
     scope = F.when(F.grouping("symbol") == 1, "all").otherwise("symbol")
     summary = named.rollup("symbol").agg(scope.alias("scope"), *_summary_figures()).fillna("", "symbol")
     return summary.select("scope", *(name for name in summary.columns if name != "scope"))
 
 
-def _with_profit(log: DataFrame) -> DataFrame:
-    return log.withColumn("profit", parse_logged_profit(F.col("pnl")))
-
-
 def _summary_figures() -> list[Column]:
     profit = F.col("profit")
     wins, losses = F.count_if(profit > 0), F.count_if(profit < 0)

@@ -163,7 +163,8 @@ def open_exposure(trades: DataFrame, bars: DataFrame) -> DataFrame:
     pieces = (
         spans.where("first_day <= last_day")
         .withColumn("month", _each_month("first_day", "last_day"))
-        .withColumns({"first_day": F.greatest("first_day", "month"), "last_day": F.least("last_day", F.last_day("month"))})
+        .withColumn("first_day", F.greatest("first_day", "month"))
+        .withColumn("last_day", F.least("last_day", F.last_day("month")))
         .groupBy("account_id", "symbol", "month", "first_day", "last_day")
         .agg(
             F.count("*").alias("trades"),

@@ -22,7 +22,8 @@ _DAYS_IN_NEW_LOAD = 7
 def bar_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar's change, gain and loss, and its returns over one and five bars."""
     wanted = (indicators.price_changes(), indicators.returns(1), indicators.returns(5))
-    return _daily(spark, data_dir, *wanted).select(*BAR_KEY, "bar_no", "delta", "gain", "loss", "return_1d", "return_5d")
+    bars = _daily(spark, data_dir, *wanted)
+    return bars.select(*BAR_KEY, "bar_no", "delta", "gain", "loss", "return_1d", "return_5d")
 
 
 def basic_indicators(spark: SparkSession, data_dir: str) -> DataFrame:

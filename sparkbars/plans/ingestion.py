@@ -3,19 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sparkbars.jobs import ingest
 from sparkbars.jobs.merges import BarStore
+from sparkbars.operators import ticks
 from sparkbars.operators.bars import calendar_bars
 from sparkbars.operators.cleaning import TEXT_COLUMNS, scan_lines
-from sparkbars.operators.ticks import interval_bars
 from sparkbars.plans.inputs import load_series, restore_bar_folder
 from sparkbars.sources.bar_folder import read_files
 from sparkbars.sources.scratch import new_scratch_folder
-from sparkbars.sources.tables import load_number, load_table
-
-_LOADS = 3
+from sparkbars.sources.tables import load_table
 
 
 def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,17 +52,19 @@ def bar_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current bar table, built by merging the downloads load by load."""
-    landed = load_table(spark, data_dir, "daily_bars")
-    load_of_row = load_number(landed, F.unix_micros("fetched_at"), _LOADS)
     store = BarStore(spark, new_scratch_folder(spark, "bar_store"))
-    for load in range(_LOADS):
-        store.apply(landed.where(load_of_row == load), f"load-{load}")
+    store.apply_in_loads(load_table(spark, data_dir, "daily_bars"))
     return store.read()
 
 
 def ticks_to_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute bars from trade prints."""
-    return interval_bars(load_table(spark, data_dir, "ticks"))
+    return ticks.interval_bars(load_table(spark, data_dir, "ticks"))
+
+
+def bars_at_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bars of 5, 15, 30 and 60 minutes from trade prints."""
+    return ticks.bars_at_intervals(load_table(spark, data_dir, "ticks"))
 
 
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:

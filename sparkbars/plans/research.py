@@ -26,6 +26,11 @@ def backtest_with_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     return research.compare_costs(load_series(spark, data_dir))
 
 
+def exit_reason_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each of the multi-factor strategy's exits closes a position, after how long, and at what profit."""
+    return research.compare_exits(multifactor_backtest(load_series(spark, data_dir)).trades())
+
+
 def model_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """What trading each model's stored forecasts under the risk exits would have earned."""
     scores = current_scores(load_table(spark, data_dir, "model_scores"))

@@ -12,7 +12,7 @@ from sparkbars.jobs.daily_run import run_daily
 from sparkbars.jobs.full_run import run_everything
 from sparkbars.jobs.trade_logging import LogSummaries, TradeLog, log_folder_trades
 from sparkbars.jobs.training import train_models
-from sparkbars.operators.trade_log import as_log_rows, summary_by_symbol
+from sparkbars.operators.trade_log import as_log_rows, summary_by_symbol, with_profit
 from sparkbars.plans import strategies
 from sparkbars.plans.inputs import restore_bar_folder
 from sparkbars.sources.scratch import checkpointed, new_scratch_folder
@@ -88,6 +88,11 @@ def append_trade_log_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("symbol", "old_rows", "appended", "offered - appended AS skipped", "log_rows")
 
 
+def scan_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every log row with the number that the summaries read from its profit text, or null where they cannot."""
+    return with_profit(load_table(spark, data_dir, "trade_log"))
+
+
 def trade_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit, wins, losses and win ratio of the hand-edited trade log, per symbol and overall."""
     summary = checkpointed(summary_by_symbol(load_table(spark, data_dir, "trade_log")))

@@ -7,7 +7,8 @@ WITH profits AS (
 ), chosen AS (
     SELECT lead(quarter_start) OVER (ORDER BY quarter_start) AS quarter_start, level, profit FROM best
 )
-SELECT quarter_start, level AS rsi_oversold, chosen.profit AS train_profit, profits.profit AS test_profit, default_profit
+SELECT quarter_start, level AS rsi_oversold, chosen.profit AS train_profit, profits.profit AS test_profit,
+    default_profit
 FROM chosen
 JOIN profits USING (quarter_start, level)
 JOIN (SELECT quarter_start, profit AS default_profit FROM profits WHERE level = 30) USING (quarter_start)

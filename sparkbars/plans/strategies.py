@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkbars.operators import backtests, signals
-from sparkbars.operators.bars import BAR_KEY, last_bars
+from sparkbars.operators.bars import BAR_KEY
 from sparkbars.operators.ticks import interval_bars
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -20,8 +20,7 @@ def basic_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_buy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored alerts for all symbols whose most recent bar carries a basic buy signal."""
-    alerts = signals.buy_alerts(last_bars(signals.with_basic_signals(load_series(spark, data_dir))))
-    return publish(alerts, new_scratch_folder(spark, "alerts"))
+    return publish(signals.last_bar_alerts(load_series(spark, data_dir)), new_scratch_folder(spark, "alerts"))
 
 
 def sma_crossovers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,10 +40,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def load_number(table: DataFrame, arrival: Column, loads: int) -> Column:
-    """Number the rows' loads from 0 when `table` is cut into `loads` parts of similar size by `arrival`.
+def cut_into_loads(table: DataFrame, arrival: Column, count: int) -> dict[str, Column]:
+    """Cut `table` into up to `count` consecutive loads of similar size: a name and a row condition for each.
 
-    `arrival` is an integer that never decreases as rows arrive. Rows that arrive together stay in one load.
+    `arrival` is an integer that never decreases as rows arrive, and rows that arrive together stay together. A name
+    states the load's borders and the table's size, so for a table that only grows it always means the same rows.
     """
-    borders = table.agg(F.percentile_approx(arrival, [part / loads for part in range(loads)], 1000)).first()[0]
-    return sum(((arrival > border).cast("int") for border in (borders or [])[1:]), F.lit(0))
+    quantiles = F.percentile_approx(arrival, [part / count for part in range(count)], 1000)
+    rows, first, last, inner = table.agg(F.count("*"), F.min(arrival), F.max(arrival), quantiles).first()
+    ends = sorted({*inner[1:], last}) if rows else [0]
+    starts = [first or 0, *(end + 1 for end in ends[:-1])]
+    return {f"{start} to {end} of {rows} rows": arrival.between(start, end) for start, end in zip(starts, ends)}

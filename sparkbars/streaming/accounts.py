@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkbars.functions.numeric import relative_change
 from sparkbars.jobs.trade_logging import LogSummaries
 from sparkbars.operators.trade_log import overall_summary
 from sparkbars.settings import DRAWDOWN_LIMIT
-from sparkbars.streaming.combining import reduce_before_shuffle, reduce_group
+from sparkbars.streaming.keyed_state import Records, Update, apply_with_state
 from sparkbars.streaming.sinks import LiveTable, for_each_batch
 
+_ACCOUNT_STATE = "last_day int, peak double, in_breach boolean"
+_ALERT_FIELDS = "day int, equity double, peak double"
+
 
 def live_drawdown_alerts(feed: DataFrame, limit: float = DRAWDOWN_LIMIT) -> DataFrame:
     """One row whenever an account's equity falls more than `limit` below its peak, having been within it before.
@@ -24,28 +23,20 @@ def live_drawdown_alerts(feed: DataFrame, limit: float = DRAWDOWN_LIMIT) -> Data
     The peak is never reset. A mark that is not newer than the account's last one is ignored.
     """
 
-    def update(key: tuple[int], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_day, last_peak, was_in_breach = state.get if state.exists else (-np.inf, 0.0, False)
-        marks = reduce_group(chunks, _distinct_marks)
-        is_new = marks["day"].to_numpy() > last_day
-        if not is_new.any():
-            return
-        days, equity = marks["day"].to_numpy()[is_new], marks["equity"].to_numpy()[is_new]
+    def update(marks: Records, state: tuple | None) -> Update:
+        last_day, last_peak, was_in_breach = state or (-np.inf, 0.0, False)
+        marks = marks[marks["day"] > last_day]
+        if not len(marks):
+            return state, {}
+        days, equity = marks["day"], marks["equity"]
         peak = np.maximum(np.maximum.accumulate(equity), last_peak)
         in_breach = equity < peak * (1 - limit)
         falls = in_breach & ~np.concatenate(([was_in_breach], in_breach[:-1]))
-        state.update((int(days[-1]), float(peak[-1]), bool(in_breach[-1])))
-        if falls.any():
-            yield pd.DataFrame({"account_id": key[0], "day": days[falls], "equity": equity[falls], "peak": peak[falls]})
-
-    marks = feed.where("equity > 0").select("account_id", F.unix_date("mark_date").alias("day"), "equity")
-    alerts = reduce_before_shuffle(marks, _distinct_marks).groupBy("account_id").applyInPandasWithState(
-        update,
-        "account_id bigint, day int, equity double, peak double",
-        "last_day int, peak double, in_breach boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+        alerts = {"day": days[falls], "equity": equity[falls], "peak": peak[falls]}
+        return (int(days[-1]), float(peak[-1]), bool(in_breach[-1])), alerts
+
+    valued = feed.where("equity > 0").select("account_id", F.unix_date("mark_date").alias("day"), "equity")
+    alerts = apply_with_state(valued, "account_id", _one_per_day, update, _ACCOUNT_STATE, _ALERT_FIELDS)
     day, drawdown = F.date_from_unix_date("day"), relative_change("equity", "peak")
     return alerts.select("account_id", day.alias("mark_date"), "equity", "peak", drawdown.alias("drawdown"))
 
@@ -57,7 +48,5 @@ def live_log_summary(feed: DataFrame, folder: str) -> LiveTable:
     return LiveTable(writer, summaries.read)
 
 
-def _distinct_marks(marks: pd.DataFrame) -> pd.DataFrame:
-    """One row per account and day, each account's in date order."""
-    accounts = pd.factorize(marks["account_id"].to_numpy())[0]
-    return marks.take(np.unique((accounts << 32) + marks["day"].to_numpy(), return_index=True)[1])
+def _one_per_day(marks: Records) -> Records:
+    return marks[np.unique(marks["day"], return_index=True)[1]]

@@ -6,26 +6,25 @@ per day and model, and a batch emits only how it changes the counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkbars.functions.numeric import nan_as_null
 from sparkbars.ml.evaluation import prediction
 from sparkbars.sources.stored_table import Once, StoredTable
 from sparkbars.streaming.bars import advancing_bars, candidate_bars
-from sparkbars.streaming.combining import reduce_before_shuffle, reduce_group
+from sparkbars.streaming.keyed_state import Records, Update, apply_with_state
 from sparkbars.streaming.sinks import LiveTable, for_each_batch
 
 _NO_CALL = -1
-_STATE_SCHEMA = "closes map<int, double>, scores map<string, map<int, struct<score_id bigint, call int>>>"
+_SYMBOL_STATE = "closes map<int, double>, scores map<string, map<int, struct<score_id bigint, call int>>>"
 _CHANGE_COLUMNS = ("model_name", "day", "settled", "correct")
-_CHANGE_SCHEMA = "model_name string, day int, settled bigint, correct bigint"
+_CHANGE_FIELDS = "model_name string, day int, settled bigint, correct bigint"
 
 
 def live_accuracy(score_feed: DataFrame, bar_feed: DataFrame, folder: str) -> LiveTable:
@@ -43,11 +42,9 @@ def live_accuracy(score_feed: DataFrame, bar_feed: DataFrame, folder: str) -> Li
     )
     bars = candidate_bars(bar_feed).select("symbol", "fetched", "day", "bar_id", "close")
     # With a null among them, pandas would hold the 64-bit ids as inexact floats.
-    events = bars.unionByName(reduce_before_shuffle(scores, _newest_scores), allowMissingColumns=True).fillna(0)
-    changes = (
-        events.groupBy("symbol")
-        .applyInPandasWithState(_settle, _CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-        .select("model_name", F.date_from_unix_date("day").alias("bar_date"), "settled", "correct")
+    events = bars.unionByName(scores, allowMissingColumns=True).fillna(0)
+    changes = apply_with_state(events, "symbol", _relevant_events, _settle, _SYMBOL_STATE, _CHANGE_FIELDS).select(
+        "model_name", F.date_from_unix_date("day").alias("bar_date"), "settled", "correct"
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -69,16 +66,15 @@ def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 @dataclass
-class _SymbolRecord:
+class _SymbolHistory:
     """A symbol's accepted close per day, and each model's newest (score_id, call) per day."""
 
     closes: dict[int, float] = field(default_factory=dict)
     scores: dict[str, dict[int, tuple[int, int]]] = field(default_factory=dict)
 
-    def take_in(self, events: pd.DataFrame) -> None:
-        last_day = max(self.closes, default=float("-inf"))
-        columns = (events[name].tolist() for name in ("model_name", "day", "close", "score_id", "call"))
-        for model, day, close, score_id, call in zip(*columns):
+    def take_in(self, events: Records) -> None:
+        last_day = max(self.closes, default=-np.inf)
+        for model, day, close, score_id, call in events[["model_name", "day", "close", "score_id", "call"]].tolist():
             if isinstance(model, str):
                 known = self.scores.setdefault(model, {})
                 known[day] = max(known.get(day, ()), (score_id, call))
@@ -96,22 +92,19 @@ class _SymbolRecord:
         }
 
 
-def _settle(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    record = _SymbolRecord(*state.get) if state.exists else _SymbolRecord()
-    before = record.verdicts()
-    record.take_in(reduce_group(chunks, _relevant_events))
-    state.update((record.closes, record.scores))
-    after = record.verdicts()
+def _settle(events: Records, state: tuple | None) -> Update:
+    history = _SymbolHistory(*(state or ()))
+    before = history.verdicts()
+    history.take_in(events)
+    after = history.verdicts()
     changes = [(model, day, 1, int(correct)) for model, day, correct in after - before]
     changes += [(model, day, -1, -int(correct)) for model, day, correct in before - after]
-    if changes:
-        yield pd.DataFrame(changes, columns=_CHANGE_COLUMNS)
+    return (history.closes, history.scores), dict(zip(_CHANGE_COLUMNS, zip(*changes)))
 
 
-def _relevant_events(events: pd.DataFrame) -> pd.DataFrame:
-    is_bar = events["model_name"].isna().to_numpy()
-    return pd.concat([advancing_bars(events[is_bar]), _newest_scores(events[~is_bar])])
-
-
-def _newest_scores(scores: pd.DataFrame) -> pd.DataFrame:
-    return scores.sort_values("score_id").drop_duplicates(["symbol", "model_name", "day"], keep="last")
+def _relevant_events(events: Records) -> Records:
+    """The advancing bars, and the newest score per model and day."""
+    is_bar = pd.isna(events["model_name"])
+    scores = events[~is_bar][np.argsort(events["score_id"][~is_bar])]
+    newest = {subject: index for index, subject in enumerate(scores[["model_name", "day"]].tolist())}
+    return np.concatenate([advancing_bars(events[is_bar]), scores[list(newest.values())]])

@@ -6,58 +6,49 @@ volume and is dated after its symbol's last accepted bar. That drops repeats, co
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sparkbars.ml.models import DirectionModel
 from sparkbars.operators.account import Account, Trade
 from sparkbars.operators.backtests import RISK_LEDGER_COLUMNS
 from sparkbars.operators.bars import BAR_KEY, tradable_bars, without_nan_prices
+from sparkbars.operators.indicators import FEATURE_INPUTS
 from sparkbars.operators.ledger import TRADE_FIELDS
 from sparkbars.operators.signals import EXIT_REASONS, apply_basic_rule, buy_alerts, factor_flags, is_long
 from sparkbars.settings import DEFAULT_THRESHOLDS, RISK_RULES, Thresholds, TradingRules
-from sparkbars.streaming.combining import reduce_before_shuffle, reduce_group
-from sparkbars.streaming.indicator_state import STATE_SCHEMA, IndicatorState, Values, is_below
+from sparkbars.streaming.indicator_state import STATE_FIELDS, IndicatorState, Values, is_below
+from sparkbars.streaming.keyed_state import Records, Update, apply_with_state
 
-_INPUTS = ("high", "low", "close", "volume")
 _SYMBOL_STATE = (
-    f"last_day int, indicators struct<{STATE_SCHEMA}>, "
+    f"last_day int, indicators struct<{STATE_FIELDS}>, "
     "account struct<cash double, held bigint, entry_price double, trade_count bigint>"
 )
 
-# Takes the indicators of a symbol's new bars and its saved account, if any; gives output columns and the account.
-_Step = Callable[[Values, tuple | None], tuple[dict[str, Sequence], tuple | None]]
-
 
 def candidate_bars(feed: DataFrame) -> DataFrame:
-    """The usable rows of a `daily_bars` feed, with dates as `day` numbers, less those that their own task rules out."""
-    usable = tradable_bars(without_nan_prices(feed)).select(
-        "symbol", F.unix_micros("fetched_at").alias("fetched"), F.unix_date("bar_date").alias("day"), "bar_id", *_INPUTS
-    )
-    return reduce_before_shuffle(usable, advancing_bars)
+    """The rows of a `daily_bars` feed that have a close and a volume, with `fetched` and `day` as plain numbers."""
+    fetched, day = F.unix_micros("fetched_at").alias("fetched"), F.unix_date("bar_date").alias("day")
+    return tradable_bars(without_nan_prices(feed)).select("symbol", fetched, day, "bar_id", *FEATURE_INPUTS)
 
 
-def advancing_bars(bars: pd.DataFrame) -> pd.DataFrame:
-    """The candidates that are dated after everything that arrived before them for their symbol, in date order."""
-    symbols, days = pd.factorize(bars["symbol"].to_numpy())[0], bars["day"].to_numpy()
-    arrival = np.lexsort((bars["bar_id"].to_numpy(), days, bars["fetched"].to_numpy(), symbols))
-    # With the symbol in the high bits, one running maximum serves all symbols.
-    progress = np.maximum.accumulate(((symbols << 32) + days)[arrival])
-    return bars.take(arrival[np.unique(progress, return_index=True)[1]])
+def advancing_bars(bars: Records) -> Records:
+    """Those of one symbol's candidates that are dated after all that arrived before them, in date order."""
+    arrived = bars[np.lexsort((bars["bar_id"], bars["day"], bars["fetched"]))]
+    _, first_to_reach = np.unique(np.maximum.accumulate(arrived["day"]), return_index=True)
+    return arrived[first_to_reach]
 
 
 def live_indicators(feed: DataFrame, names: Sequence[str], thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """One row per accepted bar with the named values of `IndicatorState.advance`."""
 
-    def step(values: Values, account: tuple | None) -> tuple[Values, None]:
-        return {name: values[name] for name in ("day", *names)}, None
+    def report(values: Values, account: tuple | None) -> Update:
+        return account, {name: values[name] for name in ("day", *names)}
 
-    return _per_symbol(feed, thresholds, step, ", ".join(f"{name} double" for name in names))
+    return _per_symbol(feed, thresholds, report, ", ".join(f"{name} double" for name in names))
 
 
 def live_buy_alerts(feed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -76,36 +67,34 @@ def live_ledger(
     feed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, rules: TradingRules = RISK_RULES
 ) -> DataFrame:
     """The multi-factor strategy's trades, made as the bars arrive, with one account per symbol."""
+    logged = [name for name in Trade._fields if name in RISK_LEDGER_COLUMNS]
 
-    def step(values: Values, saved: tuple | None) -> tuple[dict[str, Sequence], tuple]:
-        account = Account(rules, *(saved or [float(rules.capital)]))
+    def trade(values: Values, saved: tuple | None) -> Update:
+        account = Account(rules, *saved) if saved else Account(rules, float(rules.capital))
         flags = factor_flags(values, thresholds, is_below)
         reasons = np.select([flags[flag] for flag in EXIT_REASONS], list(EXIT_REASONS.values()), "")
-        trades = account.trade(values["close"].tolist(), is_long(flags).tolist(), reasons.tolist())
-        columns = {name: [getattr(trade, name) for trade in trades] for name in Trade._fields if name in RISK_LEDGER_COLUMNS}
-        columns["day"] = [values["day"][trade.bar] for trade in trades]
-        return columns, (account.cash, account.held, account.entry_price, account.trade_count)
+        fills = account.trade(values["close"].tolist(), is_long(flags).tolist(), reasons.tolist())
+        columns = {name: [getattr(fill, name) for fill in fills] for name in logged}
+        columns["day"] = [values["day"][fill.bar] for fill in fills]
+        return (account.cash, account.held, account.entry_price, account.trade_count), columns
 
-    return _per_symbol(feed, thresholds, step, TRADE_FIELDS).select(*RISK_LEDGER_COLUMNS)
+    return _per_symbol(feed, thresholds, trade, TRADE_FIELDS).select(*RISK_LEDGER_COLUMNS)
 
 
-def _per_symbol(feed: DataFrame, thresholds: Thresholds, step: _Step, fields: str) -> DataFrame:
-    """Accept each symbol's new bars, advance its indicators, and emit symbol, bar_date and the `fields` of `step`."""
+def _per_symbol(
+    feed: DataFrame, thresholds: Thresholds, act: Callable[[Values, tuple | None], Update], fields: str
+) -> DataFrame:
+    """Accept each symbol's new bars, and `act` on their indicators and its account to emit `fields` by bar_date."""
 
-    def update(key: tuple[str], chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last_day, saved_indicators, account = state.get if state.exists else (-np.inf, (), None)
-        bars = reduce_group(chunks, advancing_bars)
-        is_new = bars["day"].to_numpy() > last_day
-        if not is_new.any():
-            return
-        accepted = {name: bars[name].to_numpy()[is_new] for name in ("day", *_INPUTS)}
+    def update(bars: Records, state: tuple | None) -> Update:
+        last_day, saved_indicators, account = state or (-np.inf, (), None)
+        accepted = bars[bars["day"] > last_day]
+        if not len(accepted):
+            return state, {}
         indicators = IndicatorState(*saved_indicators)
-        columns, account = step(accepted | indicators.advance(accepted, thresholds), account)
-        state.update((int(accepted["day"][-1]), tuple(vars(indicators).values()), account))
-        if len(columns["day"]):
-            yield pd.DataFrame({"symbol": key[0], **columns})
-
-    output = candidate_bars(feed).groupBy("symbol").applyInPandasWithState(
-        update, f"symbol string, day int, {fields}", _SYMBOL_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    return output.withColumn("bar_date", F.date_from_unix_date("day")).drop("day")
+        account, columns = act({"day": accepted["day"]} | indicators.advance(accepted, thresholds), account)
+        return (int(accepted["day"][-1]), tuple(vars(indicators).values()), account), columns
+
+    output = f"day int, {fields}"
+    emitted = apply_with_state(candidate_bars(feed), "symbol", advancing_bars, update, _SYMBOL_STATE, output)
+    return emitted.withColumn("bar_date", F.date_from_unix_date("day")).drop("day")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sparkbars.sources.filesystem import Location
-from sparkbars.sources.tables import SCHEMAS, load_number
+from sparkbars.sources.tables import SCHEMAS, cut_into_loads
 
 # For each table that arrives over time, an integer that grows as its rows arrive.
 ARRIVAL = {
@@ -25,13 +27,20 @@ def read_feed(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 
 class Replay:
-    """Cuts the rows of the table `name` into deliveries by arrival, and lands them in `stream` one at a time."""
+    """Cuts the rows of the table `name` into deliveries by arrival, and lands them in `stream` one at a time.
+
+    In a folder that was used before, it goes on with the deliveries that are still waiting.
+    """
 
     def __init__(self, rows: DataFrame, name: str, folder: str, deliveries: int = 3) -> None:
         self._spark = rows.sparkSession
         self._waiting, self._landed = f"{folder}/waiting", f"{folder}/landed"
-        numbered = rows.withColumn("delivery", load_number(rows, F.expr(ARRIVAL[name]), deliveries))
-        numbered.write.partitionBy("delivery").parquet(self._waiting)
+        if "waiting" not in Location(self._spark, folder).names():
+            loads = cut_into_loads(rows, F.expr(ARRIVAL[name]), deliveries).values()
+            delivery = F.coalesce(*(F.when(is_in_load, number) for number, is_in_load in enumerate(loads)))
+            draft = f"{folder}/draft-{uuid.uuid4().hex}"
+            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
+            Location(self._spark, draft).rename_to(Location(self._spark, self._waiting))
         Location(self._spark, self._landed).make_folder()
         self.stream = read_feed(self._spark, name, self._landed)
 

@@ -12,12 +12,13 @@ from itertools import accumulate
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from sparkbars.operators.indicators import ATR_PERIOD, BAND_DEVIATIONS, FEATURE_LOOKBACK, RSI_PERIOD
+from sparkbars.operators.indicators import ATR_PERIOD, BAND_DEVIATIONS, FEATURE_INPUTS, FEATURE_LOOKBACK, RSI_PERIOD
 from sparkbars.settings import BARS_PER_YEAR, EQUALITY_TOLERANCE, Thresholds
+from sparkbars.streaming.keyed_state import Records
 
 Values = dict[str, np.ndarray]
 
-STATE_SCHEMA = (
+STATE_FIELDS = (
     "bars bigint, high array<double>, low array<double>, close array<double>, volume array<double>, "
     "running map<string, double>"
 )
@@ -34,11 +35,11 @@ class IndicatorState:
     volume: list[float] = field(default_factory=list)
     running: dict[str, float] = field(default_factory=dict)
 
-    def advance(self, new_bars: Values, thresholds: Thresholds) -> Values:
+    def advance(self, new_bars: Records, thresholds: Thresholds) -> Values:
         """Take in the next bars and return their features, `simple_rsi` and the averages that `thresholds` names."""
         count, lookback = len(new_bars["close"]), max(FEATURE_LOOKBACK, thresholds.sma_long)
         windows = {}
-        for name in ("high", "low", "close", "volume"):
+        for name in FEATURE_INPUTS:
             known = np.concatenate((np.full(lookback, np.nan), getattr(self, name), new_bars[name]))
             windows[name] = sliding_window_view(known, lookback)[-count:]
             setattr(self, name, known[-lookback:].tolist())

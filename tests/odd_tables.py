@@ -45,7 +45,13 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "ticks": _repeat_some(rng, _numbered(_ticks(rng))),
         "bar_files": _bar_files(rng),
         "watchlist": [(1, symbol) for symbol in (*ALL_SYMBOLS[:7], "A.X", "UNKNOWN.X", "gaps.x", " FLAT.X", "", None)],
-        "accounts": [(1, 1e5, 0.2, 5e4), (2, 2e6, 1.0, None), (3, 0.0, 0.1, -9e5), (4, 50.0, 0.25, 0.0), (9, 1e5, 0.0, 1.0)],
+        "accounts": [
+            (1, 1e5, 0.2, 5e4),
+            (2, 2e6, 1.0, None),
+            (3, 0.0, 0.1, -9e5),
+            (4, 50.0, 0.25, 0.0),
+            (9, 1e5, 0.0, 1.0),
+        ],
         "holdings": [
             (account, symbol, rng.choice([-5, 0, 7, 120]), rng.choice([None, 0.0, 100.0, rng.uniform(80, 115)]))
             for account in ACCOUNTS
@@ -56,7 +62,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
         "trade_log": _numbered([_log_row(rng) for _ in range(600)]),
         "equity_marks": _repeat_some(rng, _equity_marks(rng)),
         "custom_signals": _numbered(_opinions(rng, ACCOUNTS, [None, math.nan, -1.0, 0.05, 0.1, 0.5, 0.51, 1.0])),
-        "model_scores": _numbered(_opinions(rng, ["forest", "logistic", "other"], [None, math.nan, 0.0, 0.3, 0.5, 0.7])),
+        "model_scores": _numbered(_opinions(rng, ["forest", "logistic", "x"], [None, math.nan, 0.0, 0.3, 0.5, 0.7])),
     }
     for rows in tables.values():
         rng.shuffle(rows)
@@ -168,7 +174,8 @@ def _exit(rng: random.Random) -> tuple:
 
 
 def _log_row(rng: random.Random) -> tuple:
-    pnl = rng.choice([None, "", "  ", "0", " 12.5 ", "-1e2", "NaN", "1e999", "1,000", "(3)", "\t", repr(rng.gauss(0, 99))])
+    edited = [None, "", "  ", "0", " 12.5 ", "-1e2", "NaN", "1e999", "1,000", "(3)", "\t"]
+    pnl = rng.choice([*edited, repr(rng.gauss(0, 99))])
     day = rng.choice([None, "05/01/2024", *[str(rng.choice(DAYS))] * 8])
     return rng.choice([None, "", "A.X", "A.X", "a.x"]), day, rng.choice(["BUY", "SELL", "buy", None]), 1, 2.5, pnl
 
@@ -184,4 +191,4 @@ def _equity_marks(rng: random.Random) -> list[tuple]:
 
 def _opinions(rng: random.Random, owners: range | list[str], values: list[float | None]) -> list[tuple]:
     """Signals or scores, dense enough that many bars get more than one."""
-    return [(rng.choice(owners), rng.choice(ALL_SYMBOLS), rng.choice(DAYS[::-7]), rng.choice(values)) for _ in range(2500)]
+    return [tuple(map(rng.choice, (owners, ALL_SYMBOLS, DAYS[::-7], values))) for _ in range(2500)]

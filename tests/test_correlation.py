@@ -52,7 +52,8 @@ def test_groups_follow_every_pair(bars, returns, true_pairs):
     for one, other in true_pairs:
         merged = groups[one] | groups[other]
         groups.update(dict.fromkeys(merged, merged))
-    expected = [(name, min(group), len(group), sum(name in pair for pair in true_pairs)) for name, group in groups.items()]
+    partners = {name: sum(name in pair for pair in true_pairs) for name in groups}
+    expected = [(name, min(group), len(group), partners[name]) for name, group in groups.items()]
     assert linked_groups(bars, SEARCH).orderBy("symbol").collect() == expected
 
 

@@ -26,10 +26,10 @@ EVENTS = Series(("key",), ("moment", "id"))
 def events(spark):
     """Half of the rows have key 0, and half of those the same moment."""
     rng = random.Random(3)
-    rows = [
-        (rng.choice([0, rng.randrange(300)]), rng.choice([50, rng.randrange(100)]), number, rng.choice([None, number % 97]))
-        for number in range(6_000)
-    ]
+    rows = []
+    for number in range(6_000):
+        key, moment = rng.choice([0, rng.randrange(300)]), rng.choice([50, rng.randrange(100)])
+        rows.append((key, moment, number, rng.choice([None, number % 97])))
     return table(spark, rows, "key int, moment int, id bigint, value bigint")
 
 

@@ -36,7 +36,8 @@ def test_a_flat_series_has_no_plain_rsi_and_a_smoothed_one_of_100(spark):
 
 
 def test_exponential_average_starts_at_the_first_close(spark):
-    assert values_of(bars_of(spark, [10, 12, 14, 12]), indicators.ema(3), "ema_3") == pytest.approx([None, None, 12.5, 12.25])
+    bars = bars_of(spark, [10, 12, 14, 12])
+    assert values_of(bars, indicators.ema(3), "ema_3") == pytest.approx([None, None, 12.5, 12.25])
 
 
 def test_true_range_is_seeded_by_its_mean_and_spoiled_by_a_later_gap(spark):
@@ -62,7 +63,7 @@ def test_vwap_needs_volume_and_every_price_in_its_window(spark):
 
 def test_each_feature_appears_on_its_own_first_bar(spark):
     features = indicators.with_features(bars_of(spark, [100 + bar % 7 for bar in range(55)]))
-    firsts = features.agg(*(F.min(F.when(F.isnotnull(name), F.col("bar_no"))).alias(name) for name in indicators.FEATURES))
+    firsts = features.selectExpr(*(f"min(if({name} IS NULL, NULL, bar_no)) AS {name}" for name in indicators.FEATURES))
     expected = {"rsi": 14, "macd": 26, "macd_signal": 34, "sma_50": 50, "ema_12": 12, "ema_26": 26, "atr": 1, "obv": 1}
     expected |= {"return_1d": 2, "return_5d": 6, "volatility_20d": 21}
     assert firsts.first().asDict() == dict.fromkeys(indicators.FEATURES, 20) | expected
@@ -75,7 +76,8 @@ def test_recursions_hold_over_a_very_long_series_with_a_very_long_halt(spark):
     gain, loss = (side.clip(lower=0).ewm(alpha=1 / 14, adjust=False).mean() for side in (change, -change))
 
     wanted = (indicators.ema(2), indicators.ema(200), indicators.wilder_rsi())
-    got = indicators.add_indicators(bars_of(spark, list(closes)), DAILY, *wanted).orderBy("bar_no").toArrow().to_pandas()
+    computed = indicators.add_indicators(bars_of(spark, list(closes)), DAILY, *wanted)
+    got = computed.orderBy("bar_no").toArrow().to_pandas()
 
     assert list(got["rsi"][13:]) == pytest.approx(list(100 - 100 / (1 + gain / loss))[13:], rel=1e-9)
     for span in (2, 200):
@@ -93,7 +95,7 @@ def test_later_bars_and_other_symbols_change_no_feature(spark, odd_dir):
 
 
 def test_a_missing_vwap_allows_a_short_but_no_long(spark):
-    fields = ", ".join(f"{name} double" for name in ("rsi", "sma_20", "sma_50", "close", "bb_lower", "bb_upper", "vwap"))
+    fields = "rsi double, sma_20 double, sma_50 double, close double, bb_lower double, bb_upper double, vwap double"
     values = table(spark, [(25, 2, 1, 1, 0, 2, None), (75, 1, 2, 1, 0, 2, None)], fields)
     flags = factor_flags(values, DEFAULT_THRESHOLDS)
     assert values.orderBy("rsi").select(is_long(flags), is_short(flags)).collect() == [(False, False), (False, True)]

@@ -62,7 +62,8 @@ def test_the_quarantine_holds_every_dropped_line(spark, bar_folder, tmp_path):
 def test_the_basic_backtest_reports_rejected_files_and_writes_a_line_per_trade(spark, bar_folder, tmp_path):
     total = file_backtests.run_basic_backtest(spark, bar_folder, str(tmp_path)).where("status = 'total'").first()
     assert read_stored(spark, f"{tmp_path}/rejected_files").collect() == [("BAD_DATE.csv", 3, " 2024-01-05")]
-    assert read_stored(spark, f"{tmp_path}/ledger").where("line LIKE '% @ ₹%'").count() == total.buys + total.sells > 0
+    lines = read_stored(spark, f"{tmp_path}/ledger").where("line LIKE '% @ ₹%'")
+    assert lines.count() == total.buys + total.sells > 0
 
 
 def test_the_portfolio_report_is_written_with_its_totals(spark, bar_folder, tmp_path):

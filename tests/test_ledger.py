@@ -28,8 +28,9 @@ def test_going_all_in_buys_only_what_the_cash_exactly_pays_for(close, shares):
 
 
 def test_one_bar_can_stop_out_and_buy_again():
-    fills = [(fill.action, fill.shares, fill.pnl, fill.exit_reason) for fill in trade(RISK_RULES, [100, 94], [True, True])]
-    assert fills == [("BUY", 2_000, None, None), ("SELL", 2_000, -12_000, "stop"), ("BUY", 2_102, None, None)]
+    fills = trade(RISK_RULES, [100, 94], [True, True])
+    logged = [(fill.action, fill.shares, fill.pnl, fill.exit_reason) for fill in fills]
+    assert logged == [("BUY", 2_000, None, None), ("SELL", 2_000, -12_000, "stop"), ("BUY", 2_102, None, None)]
 
 
 def test_a_close_exactly_at_the_stop_does_not_sell():

@@ -118,7 +118,8 @@ def test_each_saved_bundle_replaces_the_last_and_predicts_the_same(spark, plante
     for model in models:
         ModelBundle(model, 0.6, 0.7).save(spark, str(tmp_path))
         loaded = ModelBundle.load(spark, str(tmp_path))
-        assert (loaded.model.name, loaded.model.features, loaded.accuracy, loaded.auc) == (model.name, model.features, 0.6, 0.7)
+        assert (loaded.model.name, loaded.model.features) == (model.name, model.features)
+        assert (loaded.accuracy, loaded.auc) == (0.6, 0.7)
         assert_same_rows(loaded.model.predict(planted.test), model.predict(planted.test))
 
 
@@ -132,7 +133,7 @@ def test_validation_trains_each_fold_on_earlier_rows_only(planted):
     train, features = planted.train.toArrow().to_pandas().sort_values(["bar_date", "symbol"]), list(planted.features)
     size = len(train) // 6
     starts = range(len(train) - 5 * size, len(train), size)
-    folds = [(exact_logistic(train[:start], features, standardize=False), train[start : start + size]) for start in starts]
+    folds = [(exact_logistic(train[:start], features, standardize=False), train[start:][:size]) for start in starts]
     accuracies = [((model(rows) > 0.5) == rows["target"]).mean() for model, rows in folds]
 
     result = cross_validate(planted, [Logistic(standardize=False)]).orderBy("fold").toArrow().to_pydict()

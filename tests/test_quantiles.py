@@ -15,8 +15,9 @@ from sparkbars.sources.tables import load_table
 from tests.comparing import run_sql
 
 INTRADAY_RETURNS = """
-    SELECT symbol, price / lag(price) OVER (PARTITION BY symbol, epoch_us(ts) // 86400000000 ORDER BY ts, tick_id) - 1 AS ret
+    SELECT symbol, price / lag(price) OVER day - 1 AS ret
     FROM (SELECT DISTINCT * FROM ticks WHERE price > 0 AND volume IS NOT NULL)
+    WINDOW day AS (PARTITION BY symbol, epoch_us(ts) // 86400000000 ORDER BY ts, tick_id)
 """
 
 

@@ -16,7 +16,9 @@ from sparkbars.sources.stored_table import read_stored
 from sparkbars.sources.tables import load_table
 from tests.comparing import assert_same_rows, column, run_sql
 
-SHORT_CURRICULUM = Curriculum([Forest(trees=3, depth=2)], [Logistic(), Forest(trees=8, depth=4), Boosting(trees=3, depth=2)])
+SHORT_CURRICULUM = Curriculum(
+    validation=[Forest(trees=3, depth=2)], final=[Logistic(), Forest(trees=8, depth=4), Boosting(trees=3, depth=2)]
+)
 
 
 def run(spark, folder, output, curriculum, bars_in=None):
@@ -32,7 +34,8 @@ def test_a_full_run_saves_the_best_model_and_all_that_led_to_it(spark, data_dir,
     summary = run(spark, data_dir, tmp_path, SHORT_CURRICULUM)
 
     files = run_sql(statement("refresh_bar_folder"), data_dir).to_pandas()
-    assert (summary.files_written, summary.files_tested) == ((files["status"] != "kept").sum(), (files["bars"] > 0).sum())
+    assert summary.files_written == (files["status"] != "kept").sum()
+    assert summary.files_tested == (files["bars"] > 0).sum()
     assert summary.train_rows + summary.test_rows == stored("profile").first().samples
     assert summary.best_auc == max(column(stored("comparison"), "auc")) > 0.5
     assert [stored(name).count() for name in ("feature_scores", "validation", "classification_report")] == [17, 5, 12]
