@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 _BLOCK_GROWTH = 200
 _UNDERFLOW = 324
 
+# How many times faster than the slowest one a recursion may decay and still share its blocks.
+_SPEED_RATIO = 4
+
 
 @dataclass(frozen=True)
 class Series:
@@ -110,6 +113,12 @@ def with_smoothed(
     decays = [decay for _, decay in smoothings.values()]
     if not all(0 < decay < 1 for decay in decays):
         raise ValueError("every decay must lie strictly between 0 and 1")
+    # Very fast recursions need blocks so short that very slow ones would have to look back over hundreds of them.
+    fast = {name: recursion for name, recursion in smoothings.items() if recursion.decay < max(decays) ** _SPEED_RATIO}
+    if fast:
+        slow = {name: recursion for name, recursion in smoothings.items() if name not in fast}
+        return with_smoothed(with_smoothed(rows, series, position, fast), series, position, slow, windows)
+
     block_rows = int(_BLOCK_GROWTH / -math.log10(min(decays)))
     blocks_back = math.ceil(_UNDERFLOW / -math.log10(max(decays)) / block_rows)
     in_block = Series((*series.keys, "_block"), series.order).so_far
