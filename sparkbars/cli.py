@@ -58,7 +58,7 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backtest the multi-factor strategy on the CSV files and report the portfolio."""
     thresholds, rules = _settings(Thresholds, args), _settings(TradingRules, args)
     backtest = file_backtests.run_multifactor_backtest(spark, args.bar_folder, args.output, thresholds, rules)
-    return file_backtests.report_portfolio(backtest, args.output).drop("report")
+    return file_backtests.report_portfolio(backtest, args.output)
 
 
 def _log_trades(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -99,6 +99,7 @@ def _settings(kind: type, args: argparse.Namespace) -> Thresholds | TradingRules
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job. Optional settings take their names, types and defaults from the library's."""
     parser = argparse.ArgumentParser(prog="sparkbars", description="Market time-series analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     thresholds = vars(DEFAULT_THRESHOLDS)
@@ -132,5 +133,6 @@ def _flag(option: str) -> str:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command and print the first rows of its result."""
     args = build_parser().parse_args(argv)
     args.run(build_session(), args).show(truncate=False)

@@ -19,7 +19,8 @@ def fixed_point(value: Column, places: int) -> Column:
     """A double as text with `places` decimals, no grouping and no exponent.
 
     Ties are judged on the exact binary value and go to the even digit, so 2.675 shows as 2.67. Spark's `bround` and
-    `format_string` judge the shortest decimal form instead and give 2.68.
+    `format_string` judge the shortest decimal form instead and give 2.68. Digits beyond the 17 that a double holds
+    show as zeros.
     """
     digits = F.call_function("format_number", value, F.lit("0." + "0" * places))
     return F.when(value == math.inf, "inf").when(value == -math.inf, "-inf").otherwise(digits)

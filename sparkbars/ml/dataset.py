@@ -28,6 +28,8 @@ ORDERINGS = {"stacked": ("symbol", "bar_date"), "chronological": CHRONOLOGICAL}
 
 
 class Scale(NamedTuple):
+    """Where a feature is centred and what it is divided by."""
+
     mean: float
     deviation: float
 
@@ -161,6 +163,7 @@ def scaling_sql(scales: Mapping[str, Scale]) -> dict[str, str]:
 
 
 def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
+    """Replace each feature of `scales` by its standardized value."""
     return rows.withColumns({name: F.expr(sql) for name, sql in scaling_sql(scales).items()})
 
 

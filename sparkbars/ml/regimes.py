@@ -28,7 +28,7 @@ class Regimes(NamedTuple):
     means: DataFrame
 
 
-def find_regimes(rows: DataFrame, count: int = 4, restarts: int = 3) -> Regimes:
+def find_regimes(rows: DataFrame, count: int = 4, restarts: int = 2) -> Regimes:
     """Cluster the standardized `REGIME_FEATURES` of all symbols' bars, numbering the regimes from calm to volatile."""
     scaling = scaling_sql(measure_scales(rows, REGIME_FEATURES))
     axes = {f"scaled_{name}": F.expr(sql) for name, sql in scaling.items()}

@@ -22,6 +22,7 @@ CALENDAR_INTERVALS = {"1wk": "week", "1mo": "month", "3mo": "quarter"}
 
 
 def without_nan_prices(landed: DataFrame) -> DataFrame:
+    """Providers mark a missing price with NaN; make it null."""
     return landed.withColumns({name: nan_as_null(name) for name in PRICES})
 
 

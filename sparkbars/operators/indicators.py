@@ -239,14 +239,17 @@ def with_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
 
 
 def gain_of(change: Column) -> Column:
+    """The size of a rise; 0 for a fall or an unknown change."""
     return F.greatest(F.lit(0.0), change)
 
 
 def loss_of(change: Column) -> Column:
+    """The size of a fall; 0 for a rise or an unknown change."""
     return F.greatest(F.lit(0.0), -change)
 
 
 def signed_volume(change: Column) -> Column:
+    """The volume, negated only if the price fell."""
     return F.when(change < 0, -F.col("volume")).otherwise(F.col("volume"))
 
 

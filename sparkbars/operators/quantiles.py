@@ -12,6 +12,7 @@ SKETCH_ACCURACY = 5_000
 
 
 def percentile_name(percentile: int) -> str:
+    """The column that holds a percentile, such as 'p05'."""
     return f"p{percentile:02d}"
 
 

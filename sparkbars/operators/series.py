@@ -76,12 +76,19 @@ class Smoothing(NamedTuple):
     term: Column
     decay: float
 
+    @property
+    def reach(self) -> int:
+        """After this many rows, a term's weight is too small for a double to tell from zero."""
+        return math.ceil(_UNDERFLOW / -math.log10(self.decay))
+
 
 def rolling(aggregate: Column, rows: int) -> Windowed:
+    """`aggregate` over the last `rows` rows, or over fewer at the start of a series."""
     return lambda series: aggregate.over(series.trailing(rows))
 
 
 def cumulative(aggregate: Column) -> Windowed:
+    """`aggregate` over all rows so far."""
     return lambda series: aggregate.over(series.so_far)
 
 
@@ -106,7 +113,7 @@ def with_smoothed(
 
     Unrolled, `y[t]` is `decay**t` times a running sum of `term[i] / decay**i`. Those weights would overflow on a long
     series, so the sum restarts in blocks of rows. Each row then adds what earlier blocks closed with, decayed by the
-    rows since, as far back as a double can tell such a weight from zero.
+    rows since, as far back as the recursions reach.
 
     Any further `windows` over the series are added in that second pass, which saves them one of their own.
     """
@@ -120,7 +127,7 @@ def with_smoothed(
         return with_smoothed(with_smoothed(rows, series, position, fast), series, position, slow, windows)
 
     block_rows = int(_BLOCK_GROWTH / -math.log10(min(decays)))
-    blocks_back = math.ceil(_UNDERFLOW / -math.log10(max(decays)) / block_rows)
+    blocks_back = math.ceil(max(recursion.reach for recursion in smoothings.values()) / block_rows)
     in_block = Series((*series.keys, "_block"), series.order).so_far
     across_blocks = Series(series.keys, ("_block", *series.order))
     here = F.col(position)

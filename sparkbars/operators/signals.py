@@ -57,11 +57,13 @@ def long_factors(flags: Mapping[str, Flag] | DataFrame) -> dict[str, Flag]:
 
 
 def is_long(flags: Mapping[str, Flag] | DataFrame) -> Flag:
+    """All three factors agree on a long position."""
     mean_reversion, trend, volume = long_factors(flags).values()
     return mean_reversion & trend & volume
 
 
 def is_short(flags: Mapping[str, Flag] | DataFrame) -> Flag:
+    """Stretched upward in a downtrend without volume support. An unknown VWAP counts as no support."""
     return (flags["overbought"] | flags["above_band"]) & flags["bearish"] & ~flags["above_vwap"]
 
 

@@ -2,7 +2,7 @@
 
 A long series is cut into consecutive slices of similar size. Windows run per slice, and what a slice needs from its
 predecessors is handed over through a table with one row per cut. The number of cuts follows the session's shuffle
-partitions and not the data, which makes that table safe to broadcast.
+partitions, up to `MAX_SLICES`, and not the data, which makes that table safe to broadcast.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from sparkbars.session import shuffle_partitions
 from sparkbars.sources.scratch import checkpointed
 
 MIN_SLICE_ROWS = 10_000
+MAX_SLICES = 200_000
 _SLICES_PER_PARTITION = 4
 _PROBES_PER_SLICE = 20
 _SEARCH_FAN_OUT = 16
@@ -37,7 +38,8 @@ class Slices:
     def plan(cls, rows: DataFrame, series: Series, min_slice_rows: int = MIN_SLICE_ROWS) -> Slices:
         """Choose cuts from a random probe of `rows`. They decide how work is shared out, never what comes of it."""
         total = rows.count()
-        slice_rows = max(min_slice_rows, total / (_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+        wanted_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+        slice_rows = max(min_slice_rows, total / wanted_slices)
         if total <= slice_rows:
             return cls(series, rows.limit(0).withColumn("slice", F.lit(0)), 0)
         most_cuts = 2 * math.ceil(total / slice_rows)
@@ -93,14 +95,17 @@ class Running(NamedTuple):
 
 
 def running_sum(value: Column) -> Running:
+    """The sum of `value`, for `with_earlier`."""
     return Running(value, F.sum, lambda before, here: F.coalesce(before + here, before, here))
 
 
 def running_min(value: Column) -> Running:
+    """The least `value`, for `with_earlier`."""
     return Running(value, F.min, F.least)
 
 
 def running_max(value: Column) -> Running:
+    """The greatest `value`, for `with_earlier`."""
     return Running(value, F.max, F.greatest)
 
 

@@ -6,7 +6,7 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.functions.clock import MINUTE, interval_start, utc_day
@@ -156,11 +156,15 @@ def _opening_states(
         return F.aggregate("history", F.lit(0.0), lambda state, end: state * F.pow(decay, end["ticks"]) + end[name])
 
     so_far = slices.across_slices.so_far
+    reach = max(smoothing.reach for smoothing in smoothings.values())
+    within_reach = Window.partitionBy(*slices.series.keys).orderBy("tick_no").rangeBetween(-reach, Window.currentRow)
     opening = F.struct(
-        F.sum("ticks").over(so_far).alias("tick_no"),
-        F.sum("obv").over(so_far).alias("obv"),
-        F.max("peak").over(so_far).alias("peak"),
-        *(folded(name, decay).alias(name) for name, (_, decay) in smoothings.items()),
+        "tick_no", "obv", "peak", *(folded(name, decay).alias(name) for name, (_, decay) in smoothings.items())
+    )
+    totals = {"tick_no": F.sum("ticks"), "obv": F.sum("obv"), "peak": F.max("peak")}
+    return (
+        closings.withColumns({name: total.over(so_far) for name, total in totals.items()})
+        .withColumn("history", F.collect_list(F.struct("ticks", *smoothings)).over(within_reach))
+        .select(*keys, opening.alias("opening"))
+        .withColumn("slice", F.col("slice") + 1)
     )
-    with_history = closings.withColumn("history", F.collect_list(F.struct("ticks", *smoothings)).over(so_far))
-    return with_history.select(*keys, opening.alias("opening")).withColumn("slice", F.col("slice") + 1)

@@ -23,10 +23,12 @@ def is_long_trade() -> Column:
 
 
 def direction() -> Column:
+    """1 for a long trade and -1 for a short one."""
     return F.when(is_long_trade(), 1).otherwise(-1)
 
 
 def is_completed() -> Column:
+    """Whether both the date and the price of the exit are known."""
     return F.isnotnull("exit_date") & F.isnotnull("exit_price")
 
 

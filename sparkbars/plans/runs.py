@@ -35,7 +35,7 @@ def portfolio_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame
     """The pooled return and risk figures and the total value of the multi-factor backtest of all CSV files."""
     output = new_scratch_folder(spark, "backtest")
     backtest = file_backtests.run_multifactor_backtest(spark, restore_bar_folder(spark, data_dir), output)
-    return file_backtests.report_portfolio(backtest, output).drop("report")
+    return file_backtests.report_portfolio(backtest, output)
 
 
 def train_direction_models(spark: SparkSession, data_dir: str) -> DataFrame:

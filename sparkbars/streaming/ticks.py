@@ -36,11 +36,24 @@ def live_interval_bars(
         on_time = single_tick_bars(priced_ticks(ticks.where(~is_late)), length)
         bars.merge(on_time, lambda stored, new: combine_bars(stored.unionByName(new)), once)
 
-    first_deliveries = feed.withWatermark("received_at", f"{micros(allowed_delay)} microseconds").dropDuplicates(
-        ["tick_id", "received_at"]
-    )
+    writer = for_each_batch(first_deliveries(feed, allowed_delay), folder, store, "update")
     layout = single_tick_bars(feed, length).schema
-    return LiveTable(for_each_batch(first_deliveries, folder, store), lambda: finish_bars(bars.read(layout)))
+    return LiveTable(writer, lambda: finish_bars(bars.read(layout)))
+
+
+def first_deliveries(feed: DataFrame, memory: timedelta) -> DataFrame:
+    """For update mode: each print once, in the first batch that holds it. State is kept for `memory` of arrival time.
+
+    `dropDuplicates` would shuffle every copy of a print to one task, whereas an aggregate merges them beforehand.
+    """
+    return (
+        feed.withWatermark("received_at", f"{micros(memory)} microseconds")
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*feed.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
+        .where("is_first")
+        .drop("is_first")
+    )
 
 
 def live_account_values(feed: DataFrame, holdings: DataFrame, folder: str) -> LiveTable:

@@ -18,7 +18,7 @@ def test_ingested_files_can_be_backtested_with_other_settings(spark, odd_dir, tm
     bars = ["--bar-folder", f"{tmp_path}/bars"]
     main(["ingest", "--data-dir", odd_dir, *bars, "--tickers", "A.X,ONE.X", "--period", "1y"])
     main(["backtest", *bars, "--output", str(tmp_path), "--capital", "5000", "--rsi-oversold", "45.5"])
-    assert read_stored(spark, f"{tmp_path}/portfolio_report").first().total_invested == 10_000
+    assert read_stored(spark, f"{tmp_path}/portfolio").first().total_invested == 10_000
 
 
 def test_an_unknown_query_is_refused():

@@ -68,10 +68,10 @@ def test_the_basic_backtest_reports_rejected_files_and_writes_a_line_per_trade(s
 
 def test_the_portfolio_report_is_written_with_its_totals(spark, bar_folder, tmp_path):
     backtest = file_backtests.run_multifactor_backtest(spark, bar_folder, str(tmp_path))
-    file_backtests.report_portfolio(backtest, str(tmp_path))
-    saved = read_stored(spark, f"{tmp_path}/portfolio_report").first()
-    assert saved.report.startswith("=== Portfolio Performance Report ===")
-    assert all(f"₹{amount:,.0f}" in saved.report for amount in (saved.total_value, saved.total_invested))
+    summary = file_backtests.report_portfolio(backtest, str(tmp_path)).first()
+    report = (tmp_path / "portfolio_report.txt").read_text(encoding="utf-8")
+    assert report.startswith("=== Portfolio Performance Report ===")
+    assert all(f"₹{amount:,.0f}" in report for amount in (summary.total_value, summary.total_invested))
     assert backtest.ledger.where("action = 'SELL'").count() == backtest.totals().first().total_trades > 0
 
 

@@ -10,9 +10,10 @@ from sparkbars.operators.indicators import FEATURES
 from sparkbars.plans.sql import statement
 from sparkbars.sources.stored_table import StoredTable, read_stored
 from sparkbars.sources.tables import load_table
+from sparkbars.streaming.accounts import live_drawdown_alerts
 from sparkbars.streaming.accuracy import live_accuracy
 from sparkbars.streaming.bars import live_indicators, live_ledger
-from sparkbars.streaming.feeds import Replay, play
+from sparkbars.streaming.feeds import Replay, catch_up, play, read_feed
 from sparkbars.streaming.sinks import appended_to
 from sparkbars.streaming.ticks import live_interval_bars
 from tests.comparing import assert_same_rows, run_sql
@@ -64,3 +65,25 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, replay, od
 
     assert_same_rows(live.read(), run_sql(statement("stream_minute_bars"), odd_dir))
     assert_same_rows(read_stored(spark, f"{tmp_path}/late_ticks"), run_sql(LATE_TICKS, odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("name", "job", "query"),
+    [
+        ("ticks", live_interval_bars, "stream_minute_bars"),
+        ("equity_marks", lambda feed, path: appended_to(live_drawdown_alerts(feed), path), "stream_drawdown_alerts"),
+    ],
+)
+def test_rows_that_come_again_in_a_later_batch_count_once(spark, odd_dir, tmp_path, name, job, query):
+    rows, landing = load_table(spark, odd_dir, name), f"{tmp_path}/landing"
+    for _ in range(2):
+        rows.write.mode("append").parquet(landing)
+        live = job(read_feed(spark, name, landing), str(tmp_path))
+        catch_up(live.writer)
+    assert_same_rows(live.read(), run_sql(statement(query), odd_dir))
+
+
+def test_a_replay_goes_on_with_the_deliveries_that_are_still_waiting(spark, replay, odd_dir, tmp_path):
+    assert [replay("trade_log", 2).deliver_next() for _ in range(3)] == [True, True, False]
+    landed = spark.read.parquet(f"{tmp_path}/trade_log/landed").drop("delivery")
+    assert_same_rows(landed, load_table(spark, odd_dir, "trade_log"))
