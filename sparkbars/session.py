@@ -1,4 +1,4 @@
-"""A Spark session with the settings that suit this library. No result depends on them."""
+"""A Spark session with the settings that suit this library. They affect only its speed."""
 
 from __future__ import annotations
 
@@ -6,14 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the next operator then has to shuffle again.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Windows cost far more time per shuffled byte than Spark assumes when it merges small partitions.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+STARTUP_SETTINGS = {
     # One feature query generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark drop a checkpoint that nothing refers to any more, such as that of a finished micro-batch.
@@ -24,11 +17,35 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# These give way to whatever the cluster, spark-submit or the caller has set.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Split a hot join key even when the next operator then has to shuffle again.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Windows cost far more time per shuffled byte than Spark assumes when it merges small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the running session or start one. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("sparkbars").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Return the running session as it is, or start one. Without `master`, spark-submit decides where it runs."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("sparkbars").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in defaults.items():
+        if not spark.sparkContext.getConf().contains(name):
+            spark.conf.set(name, value)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from sparkbars.settings import BENCHMARK_SYMBOL
 from sparkbars.sources.tables import SCHEMAS
 
 # The first two share a file name. Others would be hidden, or no valid path, as a plain file name.
-SYMBOLS = ("A.X", "A_X", "_LEAD.X", "b lower.x", "Ünï.X", "P%2F+Q/R:S*.X", BENCHMARK_SYMBOL, "NEGATIVE.X", "GAPS.X")
+SYMBOLS = ("A.X", "A_X", "_LEAD.X", "b, lower.x", "Ünï.X", "P%2F+Q/R:S*.X", BENCHMARK_SYMBOL, "NEGATIVE.X", "GAPS.X")
 ALL_SYMBOLS = (*SYMBOLS, "FLAT.X", "ONE.X", "UNKNOWN.X")
 DAYS = tuple(date(2023, 7, 29) + timedelta(days=offset) for offset in range(400))
 ACCOUNTS = range(1, 9)
