@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparkbars.operators.joins import lookup_side
 from sparkbars.sources.scratch import checkpointed
 
 
@@ -24,7 +25,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("least"))
+    return lookup_side(edges.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("least")))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.operators import indicators
 from sparkbars.operators.components import component_roots
+from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import DAILY
 from sparkbars.settings import BARS_PER_YEAR
 from sparkbars.sources.scratch import checkpointed
@@ -105,7 +106,7 @@ def likely_pairs(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) ->
     hashed = checkpointed(vectors.withColumn("buckets", bucket_per_band("vector")))
     members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
     sizes = members.groupBy("band", "bucket").agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
-    split = members.join(sizes.where("blocks > 1"), ["band", "bucket"], "left").fillna(1, "blocks")
+    split = members.join(lookup_side(sizes.where("blocks > 1")), ["band", "bucket"], "left").fillna(1, "blocks")
     pairs = _tiles(split, "band", "bucket").applyInPandas(new_pairs, "one string, other string, correlation double")
     return pairs.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
 
@@ -134,7 +135,7 @@ def linked_groups(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) -
         vectors.join(roots, "symbol", "left")
         .join(found.groupBy("symbol").agg(F.sum("partners").alias("partners")), "symbol", "left")
         .withColumn("group_symbol", F.coalesce("group_symbol", "symbol"))
-        .join(sizes, "group_symbol", "left")
+        .join(lookup_side(sizes), "group_symbol", "left")
         .fillna({"group_size": 1, "partners": 0})
         .select("symbol", "group_symbol", "group_size", "partners")
     )

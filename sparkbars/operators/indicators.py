@@ -66,7 +66,7 @@ class Indicator:
     """The `columns` of an indicator, and the named values across bars that their formulas read.
 
     `windows` are helpers that are dropped afterwards. `totals` are terms to sum from the first bar, and `smoothings`
-    are recursions; both stay in the result. Indicators that use the same name share the work.
+    are recursions; both stay in the result. Indicators that name the same such value share its work.
     """
 
     windows: dict[str, Windowed] = field(default_factory=dict)
@@ -84,6 +84,8 @@ def add_indicators(bars: DataFrame, series: Series, *indicators: Indicator) -> D
 
     windows, totals, smoothings, columns = {}, {}, {}, {}
     for indicator in indicators:
+        if clashing := columns.keys() & indicator.columns.keys():
+            raise ValueError(f"more than one indicator would be named {sorted(clashing)}")
         windows |= indicator.windows
         columns |= indicator.columns
         for name, term in indicator.totals.items():

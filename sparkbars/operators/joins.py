@@ -1,4 +1,4 @@
-"""Joins for the two cases that adaptive execution handles late or not at all."""
+"""Joins in which one key may hold a large share of the rows."""
 
 from __future__ import annotations
 
@@ -14,9 +14,10 @@ MAX_BROADCAST_ROWS = 500_000
 
 
 def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow table once and mark it for broadcast if it has at most `max_rows`; else it is shuffled.
+    """Compute the narrow, one-row-per-key side of a join, and mark it for broadcast if it has at most `max_rows`.
 
-    Adaptive execution would find out the same, but only after it has begun to shuffle the other, large side.
+    A larger one is shuffled afresh, and that lets adaptive execution split the other side's hot keys. It cannot do so
+    while this side is an aggregate or a window that is already partitioned by the key.
     """
     rows = checkpointed(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows
@@ -31,7 +32,8 @@ def salted_join(
     each key gets as many salts as its row count calls for, and only hot keys' rows of `one` are copied.
     """
     on = list(on)
-    hot_keys = many.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    needed = many.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+    hot_keys = lookup_side(needed.where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
     salted = many.join(hot_keys, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*salt_by), salts))
     copies = one.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

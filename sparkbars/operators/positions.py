@@ -1,7 +1,6 @@
 """Open holdings: their value, their accounts' value, and the exits that they have hit.
 
-Prices are reduced to one row per symbol before they meet the holdings. Those joins add no rows, so adaptive execution
-can broadcast the prices when they are few and split a widely held symbol when they are not.
+Prices are reduced to one row per symbol before they meet the holdings, so a widely held symbol multiplies nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.numeric import sum_or_zero
 from sparkbars.operators.bars import last_bars
+from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import DAILY, Series
 from sparkbars.operators.signals import EXIT_REASONS, exit_levels, price_exits, with_exit_signals
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, running_min, with_earlier
@@ -29,7 +29,7 @@ def mark_holdings(holdings: DataFrame, prices: DataFrame) -> DataFrame:
     price, quantity = F.col("price"), F.col("quantity")
     values = {"market_value": quantity * price, "unrealized_pnl": (price - F.col("avg_price")) * quantity}
     marked = {name: F.when(price.isNull(), 0.0).otherwise(value) for name, value in values.items()}
-    return holdings.join(prices, "symbol", "left").withColumns(marked)
+    return holdings.join(lookup_side(prices), "symbol", "left").withColumns(marked)
 
 
 def value_accounts(accounts: DataFrame, marked: DataFrame) -> DataFrame:
@@ -65,7 +65,8 @@ def check_exits(
     hits = price_exits(F.col("close"), F.col("avg_price"), rules)
     tests = {f"{name}_hit": is_hit for name, is_hit in hits.items()}
     tests |= {f"{reason}_exit": F.col(flag) for flag, reason in EXIT_REASONS.items()}
-    longs = holdings.where("quantity > 0").join(last_bars(with_exit_signals(bars, DAILY, thresholds)), "symbol")
+    latest = last_bars(with_exit_signals(bars, DAILY, thresholds)).select("symbol", "bar_date", "close", *EXIT_REASONS)
+    longs = holdings.where("quantity > 0").join(lookup_side(latest), "symbol")
     return longs.withColumns(tests).select(
         "account_id", "symbol", "bar_date", "close", *tests, F.greatest(*tests).alias("should_exit")
     )

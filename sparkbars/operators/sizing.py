@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.numeric import relative_change, truncate_to_long
 from sparkbars.operators import indicators
+from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import DAILY, latest_rows
 from sparkbars.operators.trades import direction, is_completed
 from sparkbars.session import shuffle_partitions
 from sparkbars.settings import DEFAULT_SIZING, MAX_POSITION_FRACTION, VolatilitySizing
+from sparkbars.sources.scratch import checkpointed
 
 _POOLS_PER_LOG_UNIT = 1_000
 _BISECTIONS = 60
@@ -36,7 +38,8 @@ def size_orders(
     markets = indicators.add_indicators(bars, DAILY, indicators.volatility()).select(
         "symbol", "bar_date", F.col("close").alias("price"), F.col("volatility_20d").alias("volatility")
     )
-    orders = issued.dropna(subset="signal").join(markets, ["symbol", "bar_date"]).join(accounts, "account_id")
+    funds = lookup_side(accounts.select("account_id", "max_position_size", "account_value"))
+    orders = issued.dropna(subset="signal").join(markets, ["symbol", "bar_date"]).join(funds, "account_id")
     fraction = volatility_fraction(F.col("signal"), F.col("volatility"), F.col("max_position_size"), sizing)
     affordable = F.try_divide(F.col("account_value") * F.col("fraction"), F.col("price") * (1 + sizing.fee_rate))
     shares = F.when(F.col("fraction") == 0, 0).otherwise(truncate_to_long(affordable))
@@ -58,7 +61,9 @@ def kelly_stakes(trades: DataFrame, cap: float = MAX_POSITION_FRACTION) -> DataF
         (F.sum("ret") > 0).alias("has_edge"),
         F.when(F.min("ret") < 0, -1 / F.min("ret")).alias("ruin"),
     )
-    solvable = returns.where("ret <> 0").join(accounts.where("has_edge AND ruin IS NOT NULL"), "account_id")
+    accounts = checkpointed(accounts)
+    with_optimum = lookup_side(accounts.where("has_edge AND ruin IS NOT NULL"))
+    solvable = returns.where("ret <> 0").join(with_optimum, "account_id")
     optima = _pooled_poles(solvable).select("account_id", _zero_of_slope().alias("optimum"))
     kelly = F.when(F.col("has_edge"), F.col("optimum")).otherwise(0.0)
     return accounts.join(optima, "account_id", "left").select(

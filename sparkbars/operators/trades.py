@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.clock import utc_day
 from sparkbars.functions.numeric import ratio_or_zero, sum_or_zero
-from sparkbars.operators.joins import salted_join
+from sparkbars.operators.joins import lookup_side, salted_join
 from sparkbars.operators.series import DAILY, latest_rows
 from sparkbars.operators.signals import price_exits, with_exit_signals
 from sparkbars.settings import DEFAULT_THRESHOLDS, RISK_RULES, Thresholds, TradingRules
@@ -115,7 +115,7 @@ def replay_exits(
         )
     )
     first_days = stretches.where(F.isnull("last_exit")).select("symbol", F.col("since").alias("first_day"))
-    entries = trades.where(is_long_trade()).join(first_days, "symbol", "left")
+    entries = trades.where(is_long_trade()).join(lookup_side(first_days), "symbol", "left")
     entries = entries.withColumn("day", F.greatest(utc_day("entry_date"), "first_day"))
     by_month = stretches.withColumnRenamed("symbol", "bars_of").withColumn("month", _each_month("since", "until"))
     follows_entry = F.expr("symbol = bars_of AND trunc(day, 'month') = month AND since <= day AND day < until")
@@ -155,7 +155,7 @@ def open_exposure(trades: DataFrame, bars: DataFrame) -> DataFrame:
     listings = months.groupBy("symbol").agg(
         F.min("month").alias("listed_from"), F.last_day(F.max("month")).alias("listed_to")
     )
-    spans = trades.join(listings, "symbol").withColumns(
+    spans = trades.join(lookup_side(listings), "symbol").withColumns(
         {
             "first_day": F.greatest(utc_day("entry_date"), "listed_from"),
             "last_day": F.least(F.date_sub(utc_day("exit_date"), 1), "listed_to"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.functions.clock import HOUR, MINUTE, interval_number, micros
+from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.positions import value_at_ticks
 from sparkbars.operators.ticks import combine_bars, finish_bars, priced_ticks, single_tick_bars, tick_point
 from sparkbars.sources.scratch import checkpointed
@@ -66,8 +67,8 @@ def live_account_values(feed: DataFrame, holdings: DataFrame, folder: str) -> Li
 
     def store(new_prices: DataFrame, batch_id: int) -> None:
         prices.upsert(new_prices, ["symbol"])
-        affected = holdings.join(new_prices, "symbol", "left_semi").select("account_id").distinct()
-        revalued = value_at_ticks(holdings.join(affected, "account_id"), prices.read())
+        affected = holdings.join(lookup_side(new_prices), "symbol", "left_semi").select("account_id").distinct()
+        revalued = value_at_ticks(holdings.join(lookup_side(affected), "account_id"), prices.read())
         values.upsert(checkpointed(revalued), ["account_id"])
 
     latest = priced_ticks(feed).groupBy("symbol").agg(F.max(tick_point()).alias("tick")).select("symbol", "tick.*")

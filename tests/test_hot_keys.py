@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.ml import dataset, evaluation
 from sparkbars.operators import positions, sizing, ticks
-from sparkbars.operators.joins import salted_join
+from sparkbars.operators.joins import lookup_side, salted_join
 from sparkbars.operators.series import Series
 from sparkbars.operators.slicing import Slices, running_max, running_min, running_sum, with_earlier
 from sparkbars.plans.inputs import load_series
@@ -80,6 +80,17 @@ def test_a_salted_join_spreads_its_hot_key_and_loses_nothing(spark, events):
     assert max(column(joined.groupBy(F.spark_partition_id()).count(), "count")) < joined.count() / 4
 
 
+@pytest.mark.parametrize(("max_rows", "strategy"), [(1_000, "BroadcastHashJoin"), (10, "SortMergeJoin(skew=true)")])
+def test_a_lookup_is_broadcast_or_else_lets_the_hot_key_be_split(events, set_conf, max_rows, strategy):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionFactor", 2)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    joined = events.repartition(8).join(lookup_side(events.groupBy("key").count(), max_rows), "key", "left")
+    assert len(joined.collect()) == events.count()
+    assert strategy in joined._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("worst", [-0.05, -0.6])
 def test_pooling_a_busy_accounts_trades_keeps_its_kelly_stake(spark, worst):
     returns = np.append(np.random.default_rng(5).normal(0.004, 0.02, 60_000).clip(-0.05), worst)

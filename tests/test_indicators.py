@@ -29,6 +29,11 @@ def test_plain_and_smoothed_rsi_differ(spark):
     assert values_of(bars, indicators.wilder_rsi(3), "rsi") == pytest.approx([None, None, 400 / 7, 81.25])
 
 
+def test_two_indicators_cannot_share_a_column(spark):
+    with pytest.raises(ValueError, match="rsi"):
+        indicators.add_indicators(bars_of(spark, [1]), DAILY, indicators.simple_rsi(), indicators.wilder_rsi())
+
+
 def test_a_flat_series_has_no_plain_rsi_and_a_smoothed_one_of_100(spark):
     bars = bars_of(spark, [0.1] * 14)
     assert values_of(bars, indicators.simple_rsi(), "rsi")[-1] is None
