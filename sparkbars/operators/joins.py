@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,14 +25,22 @@ def lookup_side(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFram
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, on: Sequence[str], salt_by: Sequence[str], rows_per_salt: int
+    many: DataFrame,
+    one: DataFrame,
+    on: Sequence[str],
+    salt_by: Sequence[str],
+    rows_per_salt: int | None = None,
+    how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Inner-join `many` to `one`, which has one row per key, giving no task much over `rows_per_salt` rows of a key.
+    """Join `many` to `one`, which has one row per key, giving no task much over `rows_per_salt` rows of a key.
 
     Adaptive execution splits a hot key by its shuffled bytes, so it overlooks rows that multiply after the join. Here
-    each key gets as many salts as its row count calls for, and only hot keys' rows of `one` are copied.
+    each key gets as many salts as its row count calls for, and only hot keys' rows of `one` are copied. By default a
+    salt takes half of a task's even share of `many`.
     """
     on = list(on)
+    tasks = shuffle_partitions(many.sparkSession)
+    rows_per_salt = rows_per_salt or many.count() // (2 * tasks) + 1
     needed = many.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
     hot_keys = lookup_side(needed.where("_salts > 1"))
     salts = F.coalesce("_salts", F.lit(1))
@@ -39,6 +48,5 @@ def salted_join(
     copies = one.join(hot_keys, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
     # A fixed partition count keeps adaptive execution from merging the small inputs into a few busy tasks.
-    tasks = shuffle_partitions(many.sparkSession)
     left, right = (side.drop("_salts").repartition(tasks, *on, "_salt") for side in (salted, copies))
-    return left.join(right.hint("merge"), [*on, "_salt"]).drop("_salt")
+    return left.join(right.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -7,10 +7,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkbars.session import is_local
+from sparkbars.session import changed_settings, is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a table is written, nothing needs the shuffle files that led to it, and Spark may release them at once.
+_WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+# Rows may be megabytes each, so the writer has to look at its buffers after every one.
+_TABLE_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset, and then gets a temporary one."""
@@ -34,3 +40,12 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, reliably, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """As `checkpointed`, for large results: compressed Parquet, of which a reader loads only the columns it needs."""
+    spark = rows.sparkSession
+    folder = new_scratch_folder(spark, purpose)
+    with changed_settings(spark, _WHILE_WRITING):
+        rows.write.options(**_TABLE_OPTIONS).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
