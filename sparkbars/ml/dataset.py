@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import date
 from fractions import Fraction
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from sparkbars.operators.bars import BAR_KEY
 from sparkbars.operators.indicators import FEATURES, with_features
 from sparkbars.operators.quantiles import percentile_name, quantile_profile
-from sparkbars.operators.series import CALENDAR, DAILY, PER_FILE, Series
+from sparkbars.operators.series import DAILY, PER_FILE, Series
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, running_sum, with_earlier
 
 SELECTED_FEATURES = 15
@@ -47,6 +48,12 @@ def training_rows(bars: DataFrame, series: Series = DAILY, last_bar: int | None
     return rows.dropna()
 
 
+def dated_training_rows(bars: DataFrame) -> DataFrame:
+    """The `training_rows` of daily bars with `settled_date`, on which the target became known; null on a last bar."""
+    labelled = with_target(bars).withColumn("settled_date", F.lead("bar_date").over(DAILY.window))
+    return with_features(labelled).select(*BAR_KEY, *FEATURES, "target", "settled_date").dropna(subset=list(FEATURES))
+
+
 def profile(rows: DataFrame) -> DataFrame:
     """One row with the size, date range and class balance of training rows."""
     per_symbol = rows.groupBy("symbol").agg(
@@ -103,13 +110,15 @@ def cutoff_date(rows: DataFrame, order: Sequence[str] = CHRONOLOGICAL, share: Fr
 
     The rows are never sorted. Counts per value of each ordering column in turn narrow down where the position lies.
     """
-    position = int(rows.count() * share)
-    for name in order[: order.index("bar_date")]:
+    leading = order[: order.index("bar_date")]
+    position = int(rows.count() * share) if leading else None
+    for name in leading:
         counts = _with_rows_before(rows.groupBy(name).count(), [name], F.col("count"))
         if found := counts.where((position - F.col("row_no")).between(0, F.col("count") - 1)).first():
             position, rows = position - found["row_no"], rows.where(F.col(name) == found[name])
-    days = rows.groupBy("bar_date").count().withColumn("rows_so_far", F.sum("count").over(CALENDAR.so_far))
-    return days.where(F.col("rows_so_far") > position).agg(F.min("bar_date")).first()[0]
+    days = dict(sorted(rows.groupBy("bar_date").count().collect()))
+    position = position if leading else int(sum(days.values()) * share)
+    return next((day for day, so_far in zip(days, accumulate(days.values())) if so_far > position), None)
 
 
 def with_side(rows: DataFrame, cutoff: date | None) -> DataFrame:
@@ -151,10 +160,16 @@ def with_folds(
     )
 
 
+def measure_rows(rows: DataFrame, features: Sequence[str]) -> tuple[tuple[int, int], dict[str, Scale]]:
+    """In one pass: how many rows have target 0 and target 1, and the `measure_scales` of the features."""
+    sizes = (F.count_if(F.col("target") == target) for target in (0, 1))
+    downs, ups, *moments = rows.agg(*sizes, *_moments(features)).first()
+    return (downs, ups), dict(zip(features, map(Scale._make, moments)))
+
+
 def measure_scales(rows: DataFrame, features: Sequence[str]) -> dict[str, Scale]:
     """Each feature's mean and population deviation. A constant feature gets a deviation of 1."""
-    moments = rows.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
-    return {name: Scale(mean or 0.0, deviation or 1.0) for name, (mean, deviation) in zip(features, moments)}
+    return dict(zip(features, map(Scale._make, rows.agg(*_moments(features)).first())))
 
 
 def scaling_sql(scales: Mapping[str, Scale]) -> dict[str, str]:
@@ -167,9 +182,9 @@ def standardize(rows: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     return rows.withColumns({name: F.expr(sql) for name, sql in scaling_sql(scales).items()})
 
 
-def class_sizes(rows: DataFrame) -> tuple[int, int]:
-    """How many rows have target 0 and target 1."""
-    return tuple(rows.agg(*(F.count_if(F.col("target") == target) for target in (0, 1))).first())
+def has_both_targets(rows: DataFrame) -> bool:
+    """Whether a classifier has anything to learn from `rows`, or to be tested on."""
+    return all(measure_rows(rows, ())[0])
 
 
 def balanced_weight(sizes: tuple[int, int]) -> Column:
@@ -181,8 +196,8 @@ def balanced_weight(sizes: tuple[int, int]) -> Column:
 def scale_and_weigh(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Standardize both sides by the training side's statistics, and give the training rows a balanced `weight`."""
     is_train = F.col("side") == "train"
-    weight = F.when(is_train, balanced_weight(class_sizes(rows.where(is_train))))
-    return standardize(rows, measure_scales(rows.where(is_train), features)).withColumn("weight", weight)
+    sizes, scales = measure_rows(rows.where(is_train), features)
+    return standardize(rows, scales).withColumn("weight", F.when(is_train, balanced_weight(sizes)))
 
 
 def feature_distributions(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -194,6 +209,14 @@ def feature_distributions(rows: DataFrame, features: Sequence[str] = FEATURES) -
     )
 
 
+def _moments(features: Sequence[str]) -> list[Column]:
+    def moments(name: str) -> Column:
+        deviation = F.nullif(F.stddev_pop(name), F.lit(0.0))
+        return F.struct(F.coalesce(F.avg(name), F.lit(0.0)), F.coalesce(deviation, F.lit(1.0)))
+
+    return list(map(moments, features))
+
+
 def _with_rows_before(
     rows: DataFrame, order: Sequence[str], size: Column, min_slice_rows: int = MIN_SLICE_ROWS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.jobs.training import forecast_next_moves
+from sparkbars.jobs.training import forecast_next_moves, retrain_periodically
 from sparkbars.ml import dataset, evaluation
 from sparkbars.ml.bundle import ModelBundle
 from sparkbars.ml.models import Boosting, Forest, Learner, Logistic
@@ -109,6 +109,11 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_next_moves(load_series(spark, data_dir), f"{output}/model", output)
 
 
+def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quarter's forecasts by a logistic model that was fitted, and saved, on the outcomes known before it."""
+    return retrain_periodically(load_series(spark, data_dir), new_scratch_folder(spark, "retraining"))
+
+
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar labelled with one of four market conditions, whose means are stored."""
     regimes = find_regimes(training_table(spark, data_dir))

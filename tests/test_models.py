@@ -7,19 +7,23 @@ import dataclasses
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from sparkbars.jobs.training import retrain_periodically
 from sparkbars.ml.bundle import ModelBundle
 from sparkbars.ml.evaluation import accuracy_and_auc, with_best
-from sparkbars.ml.models import Boosting, Forest, Logistic
+from sparkbars.ml.models import Boosting, Examples, Forest, Logistic
 from sparkbars.ml.regimes import REGIME_FEATURES, find_regimes
 from sparkbars.ml.training import TrainingSet, cross_validate, ensemble_predictions, fit_models, stacked_predictions
 from sparkbars.operators.bars import BAR_KEY
 from sparkbars.operators.indicators import FEATURES
 from sparkbars.plans import learning
+from sparkbars.plans.inputs import load_series
 from sparkbars.plans.sql import statement
 from sparkbars.plans.streams import stream_direction_scores
 from sparkbars.sources.scratch import checkpointed
+from sparkbars.sources.stored_table import read_stored
 from tests.builders import day, table
 from tests.comparing import assert_same_rows, column, run_sql
 
@@ -88,6 +92,35 @@ def test_the_logistic_model_reaches_the_exact_optimum(spark, odd_dir, optimum):
     optimum.assert_scored(learning.fit_logistic(spark, odd_dir), optimum.rows)
 
 
+def test_the_unscaled_logistic_model_reaches_the_exact_optimum_on_real_features(spark, data_dir):
+    training = TrainingSet.prepare(learning.training_table(spark, data_dir))
+    (model,) = fit_models(training, [Logistic(standardize=False)])
+    rows = model.predict(training.rows).toArrow().to_pandas()
+    exact = exact_logistic(rows.query("side == 'train'"), list(training.features), standardize=False)
+    np.testing.assert_allclose(rows["p_up"], exact(rows), rtol=0, atol=1e-7)
+
+
+def test_each_period_is_forecast_from_the_outcomes_known_before_it(spark, odd_dir, optimum, tmp_path):
+    bars = by_key(run_sql(statement("ml_features"), odd_dir))
+    bars["settled"] = pd.to_datetime(bars.groupby("symbol")["bar_date"].shift(-1))
+    rows = optimum.rows.merge(bars[[*KEY, "settled"]])
+    got = by_key(retrain_periodically(load_series(spark, odd_dir), str(tmp_path), feature_count=9).toArrow())
+
+    forecast = []
+    for quarter, own in rows.groupby(pd.to_datetime(rows["bar_date"]).dt.to_period("Q")):
+        history = rows[rows["settled"] < quarter.start_time]
+        if history["target"].nunique() == 2:
+            # With two classes, the F statistic grows with the squared correlation.
+            features = list((history[list(FEATURES)].corrwith(history["target"]) ** 2).nlargest(9).index)
+            scored = got[got["quarter_start"] == quarter.start_time.date()]
+            assert set(scored["train_rows"]) == {len(history)}
+            np.testing.assert_allclose(scored["p_up"], exact_logistic(history, features)(own), atol=1e-6)
+            saved = ModelBundle.load(spark, f"{tmp_path}/versions/{quarter.start_time.date()}")
+            assert list(saved.model.features) == features
+            forecast.append(len(own))
+    assert column(read_stored(spark, f"{tmp_path}/quality"), "scored", "quarter_start") == forecast != []
+
+
 def test_the_saved_model_scores_only_last_bars_that_have_its_features(spark, odd_dir, optimum):
     last_bars = by_key(run_sql(statement("ml_features"), odd_dir)).groupby("symbol").tail(1)
     optimum.assert_scored(learning.score_with_saved_model(spark, odd_dir), last_bars.dropna(subset=optimum.features))
@@ -110,10 +143,31 @@ def test_every_model_learns_a_planted_signal(planted, models):
 
 
 def test_a_forest_does_not_depend_on_how_its_rows_are_laid_out(planted, models):
-    refitted = SMALL_LEARNERS[1].fit(planted.train.repartition(3), planted.features)
+    refitted = SMALL_LEARNERS[1].fit(Examples(planted.train.repartition(3), planted.features))
     assert_same_rows(refitted.predict(planted.test), models[1].predict(planted.test))
 
 
+def test_a_forest_changes_with_its_seed_but_not_with_the_number_of_cores(spark, monkeypatch, set_conf):
+    rows = spark.range(20_000).select(*(F.rand(seed).alias(name) for seed, name in enumerate("abc")))
+    rows = checkpointed(rows.withColumn("target", (F.col("a") > F.col("c")).cast("int")))
+
+    def chances(cores, seed):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        set_conf("spark.sql.shuffle.partitions", cores)
+        model = Forest(trees=5, depth=4).fit(Examples(rows.repartition(cores), "ab", seed))
+        return column(model.predict(rows), "p_up", "a")
+
+    assert chances(1, 42) == pytest.approx(four_cores := chances(4, 42), abs=1e-12)
+    assert chances(4, 43) != pytest.approx(four_cores, abs=1e-3)
+
+
+def test_a_deep_forest_is_bounded_by_its_rows_and_not_by_its_leaves(planted):
+    examples = Examples(planted.train, planted.features)
+    (bounded,), (free,) = (Forest(1, 30, rows).fit(examples).pipeline.stages[-1].trees for rows in (100, None))
+    assert bounded.numNodes < 200 < free.numNodes
+    assert Forest(1, 30, 100).fit(examples).predict(planted.test).count() == planted.test.count()
+
+
 def test_each_saved_bundle_replaces_the_last_and_predicts_the_same(spark, planted, models, tmp_path):
     for model in models:
         ModelBundle(model, 0.6, 0.7).save(spark, str(tmp_path))

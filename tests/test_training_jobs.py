@@ -12,6 +12,7 @@ from sparkbars.ml.bundle import ModelBundle
 from sparkbars.ml.models import Boosting, Forest, Logistic
 from sparkbars.plans.inputs import restore_bar_folder
 from sparkbars.plans.sql import statement
+from sparkbars.settings import Thresholds, TradingRules
 from sparkbars.sources.stored_table import read_stored
 from sparkbars.sources.tables import load_table
 from tests.comparing import assert_same_rows, column, run_sql
@@ -21,10 +22,10 @@ SHORT_CURRICULUM = Curriculum(
 )
 
 
-def run(spark, folder, output, curriculum, bars_in=None):
+def run(spark, folder, output, curriculum, bars_in=None, **settings):
     fetch = partial(load_table, spark, bars_in or folder, "daily_bars")
     watchlist, bar_folder = load_table(spark, folder, "watchlist"), restore_bar_folder(spark, folder)
-    return run_everything(spark, fetch, watchlist, bar_folder, str(output), curriculum=curriculum).first()
+    return run_everything(spark, fetch, watchlist, bar_folder, str(output), curriculum=curriculum, **settings).first()
 
 
 def test_a_full_run_saves_the_best_model_and_all_that_led_to_it(spark, data_dir, tmp_path):
@@ -48,6 +49,21 @@ def test_a_full_run_saves_the_best_model_and_all_that_led_to_it(spark, data_dir,
     assert_same_rows(*(rows.select("file_name", "bar_no", "p_up") for rows in (again, first)))
 
 
+def test_settings_reach_every_stage_of_a_full_run(spark, odd_dir, tmp_path):
+    def outcome(name, seed, **settings):
+        curriculum = Curriculum([Forest(1, 1)], [Forest(2, 3)], folds=2, feature_count=4, seed=seed)
+        summary = run(spark, odd_dir, tmp_path / name, curriculum, **settings)
+        assert read_stored(spark, f"{tmp_path}/{name}/models/validation").count() == 2
+        assert len(ModelBundle.load(spark, f"{tmp_path}/{name}/models/best").model.features) == 4
+        return summary
+
+    usual = outcome("usual", 1)
+    other = outcome("other", 2, thresholds=Thresholds(rsi_oversold=60), rules=TradingRules(capital=50_000.0))
+    assert other.total_trades > usual.total_trades
+    assert other.total_value == pytest.approx(50_000 * other.files_tested * (1 + other.portfolio_return))
+    assert other.best_auc != usual.best_auc
+
+
 def test_a_full_run_outlives_a_failed_fetch_and_a_failed_training(spark, odd_dir, tmp_path):
     unusable = Curriculum([], [Forest(depth=-1)])
     summary = run(spark, odd_dir, tmp_path, unusable, bars_in=str(tmp_path / "missing"))
