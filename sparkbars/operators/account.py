@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -48,8 +48,12 @@ class Account:
         entries: Iterable[bool],
         exit_reasons: Iterable[str | None],
         trailing_stops: Iterable[float] | None = None,
+        wanted_shares: Callable[[int, float], float | None] | None = None,
     ) -> list[Trade]:
-        """Trade the next bars at their closes. Exits come first, so a bar can sell and buy again."""
+        """Trade the next bars at their closes. Exits come first, so a bar can sell and buy again.
+
+        `wanted_shares(bar, cash)` sizes a buy in place of the rules' position fraction.
+        """
         trades = []
         bars = zip(closes, entries, exit_reasons, trailing_stops or itertools.repeat(math.nan))
         for bar, (close, enter, exit_reason, trailing_stop) in enumerate(bars):
@@ -57,7 +61,7 @@ class Account:
                 continue
             if self.held and (reason := self._price_exit(close) or exit_reason):
                 trades.append(self._fill(bar, close, -self.held, reason))
-            if enter and not self.held and (shares := self._affordable_shares(close)):
+            if enter and not self.held and (shares := self._shares_to_buy(bar, close, wanted_shares)):
                 self.entry_price, self.trailing_stop = close, -math.inf
                 trades.append(self._fill(bar, close, shares, None))
             if trailing_stop > self.trailing_stop:
@@ -72,13 +76,16 @@ class Account:
             return "take"
         return "trail" if close < self.trailing_stop else None
 
-    def _affordable_shares(self, close: float) -> int:
+    def _shares_to_buy(self, bar: int, close: float, wanted_shares: Callable[[int, float], float | None] | None) -> int:
         if close <= 0:
             return 0
         fraction = self.rules.position_fraction
         share_cost = close * (1 + self.rules.slippage) * (1 + self.rules.fee_rate)
-        # Floor division is exact, so going all in never spends more than the cash.
-        shares = self.cash // share_cost if fraction is None else self.cash * fraction / share_cost
+        if wanted_shares:
+            shares = wanted_shares(bar, self.cash) or 0
+        else:
+            # Floor division is exact, so going all in never spends more than the cash.
+            shares = self.cash // share_cost if fraction is None else self.cash * fraction / share_cost
         return int(shares) if 0 < shares < LONG_LIMIT else 0
 
     def _fill(self, bar: int, close: float, change: int, exit_reason: str | None) -> Trade:

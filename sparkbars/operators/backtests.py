@@ -11,9 +11,14 @@ from sparkbars.functions.formatting import round_half_even
 from sparkbars.functions.numeric import nan_as_null, ratio_or_zero, relative_change, sum_or_zero
 from sparkbars.operators.bars import number_bars
 from sparkbars.operators.joins import salted_join
-from sparkbars.operators.ledger import ENTRY_SIGNAL, Backtest, Trigger
+from sparkbars.operators.ledger import ENTRY_SIGNAL, Backtest, SizingRule, Trigger
 from sparkbars.operators.series import DAILY, INTRADAY, Series, latest_rows
-from sparkbars.operators.signals import with_basic_signals, with_exit_signals, with_multifactor_signals
+from sparkbars.operators.signals import (
+    with_basic_signals,
+    with_custom_signals,
+    with_exit_signals,
+    with_multifactor_signals,
+)
 from sparkbars.settings import BASIC_RULES, DEFAULT_THRESHOLDS, RISK_RULES, Thresholds, TradingRules
 from sparkbars.sources.scratch import checkpointed
 
@@ -50,10 +55,10 @@ def signal_rule_backtest(
     series: Series = DAILY,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     rules: TradingRules = RISK_RULES,
+    sizing: SizingRule | None = None,
 ) -> Backtest:
-    """The multi-factor exits with your own entries: `rule` turns bars with indicators and flags into a signal."""
-    signals = with_multifactor_signals(bars, series, thresholds, with_risk_indicators=True)
-    return Backtest.of_signals(signals.withColumn("signal", rule(signals).cast("double")), series, rules)
+    """The multi-factor exits with your own entries and, optionally, sizes. See `with_custom_signals` for `rule`."""
+    return Backtest.of_signals(with_custom_signals(bars, rule, series, thresholds), series, rules, sizing)
 
 
 def signal_table_backtest(
@@ -69,8 +74,7 @@ def signal_table_backtest(
     `signals` has `owner`, symbol, bar_date and signal. `owner_rules` has one row per owner that may trade, and its
     other columns override the fields of `rules` with the same names.
 
-    Every series travels as one array and is unpacked after the join, so bars are not shuffled once per owner. The idle
-    bars between a pair's first bar and its first entry are skipped, and so are absent from its equity curve.
+    Every series travels as one array and is unpacked after the join, so bars are not shuffled once per owner.
     """
     entry_date = F.when(nan_as_null("signal") > ENTRY_SIGNAL, F.col("bar_date"))
     pairs = signals.groupBy(owner, "symbol").agg(F.collect_set(entry_date).alias("entry_dates"))
@@ -85,11 +89,11 @@ def signal_table_backtest(
         salted_join(checkpointed(pairs), packed, ["symbol"], [owner], _SERIES_PER_SALT)
         .withColumns({"first_entry": F.array_min("entry_dates"), "last_bar_no": F.array_size("bars")})
         .select("*", F.inline("bars"))
-        .where("bar_date >= first_entry OR bar_no = 1 OR bar_no = last_bar_no")
     )
+    is_idle = F.expr("bar_no > 1 AND bar_no < last_bar_no AND (first_entry IS NULL OR bar_date < first_entry)")
     trigger = Trigger(F.array_contains("entry_dates", F.col("bar_date")), F.col("indicator_exit"))
     accounts = Series((owner, "symbol"), DAILY.order)
-    return Backtest(unpacked, accounts, [trigger], [rules], rule_columns, is_arranged=True)
+    return Backtest(unpacked, accounts, [trigger], [rules], rule_columns, is_arranged=True, is_idle=is_idle)
 
 
 def account_signal_backtest(bars: DataFrame, custom_signals: DataFrame, accounts: DataFrame) -> Backtest:

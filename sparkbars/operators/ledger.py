@@ -10,6 +10,7 @@ import dataclasses
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,9 @@ EQUITY_FIELDS = (
     "cash double, shares bigint, equity double, ret double, drawdown double, bought boolean, pnl double, fees double"
 )
 
+# The parts of a trigger, by the names under which `Account.trade` takes them.
+_CONDITIONS = ("entries", "exit_reasons", "trailing_stops")
+
 Report = dict[str, np.ndarray]
 
 
@@ -49,13 +53,25 @@ class Trigger:
         return cls((signals["signal"] > ENTRY_SIGNAL) & ~F.isnan("signal"), indicator_exit(signals))
 
 
+@dataclass(frozen=True)
+class SizingRule:
+    """How many shares to buy: `shares(cash, *values)` of the cash at hand and the bar's `columns`, None where null.
+
+    The answer is truncated, and nothing is bought unless it is positive. It is not limited to what the cash pays for.
+    """
+
+    columns: Sequence[str]
+    shares: Callable[..., float | None]
+
+
 @dataclass(frozen=True)
 class Backtest:
     """Trades every series of numbered `bars` under every combination of `triggers` and `rules`, in one pass.
 
     Results name their combination by `trigger_no` and `rules_no`. `rule_columns` are columns, constant within a
     series, that override the fields of `TradingRules` with the same names. `is_arranged` promises that each series
-    already lies in one partition, in order from bar 1, and saves the sort.
+    already lies in one partition, in order from bar 1, and saves the sort. `is_idle` marks inner bars on which no
+    position can be open or opened; only the equity curve needs them. `sizing` replaces the rules' position fraction.
     """
 
     bars: DataFrame
@@ -64,26 +80,33 @@ class Backtest:
     rules: Sequence[TradingRules]
     rule_columns: Sequence[str] = ()
     is_arranged: bool = False
+    is_idle: Column | None = None
+    sizing: SizingRule | None = None
 
     @classmethod
-    def of_signals(cls, signals: DataFrame, series: Series, rules: TradingRules) -> Backtest:
+    def of_signals(
+        cls, signals: DataFrame, series: Series, rules: TradingRules, sizing: SizingRule | None = None
+    ) -> Backtest:
         """The backtest of bars that carry a strategy's `signal` and flags."""
-        return cls(signals, series, [Trigger.on_signal(signals)], [rules])
+        return cls(signals, series, [Trigger.on_signal(signals)], [rules], sizing=sizing)
 
     def trades(self, *keep: str) -> DataFrame:
         """One row per trade: seq, action, price, shares, the cash left, and on sales exit_reason and gross pnl."""
-        return self._scan(_Book.trades, f"{TRADE_FIELDS}, cash double", keep)
+        return self._scan(self._active_bars(), _Book.trades, f"{TRADE_FIELDS}, cash double", keep)
 
     def equity(self, *keep: str) -> DataFrame:
         """One row per bar, after its trades: cash, shares, equity, ret, drawdown, bought, pnl and fees."""
-        return self._scan(_Book.equity, EQUITY_FIELDS, keep)
+        return self._scan(self.bars, _Book.equity, EQUITY_FIELDS, keep)
 
     def results(self) -> DataFrame:
         """One row per series and combination, as `summarize_equity` describes it."""
-        changes = self._scan(_Book.equity_changes, EQUITY_FIELDS, ())
+        changes = self._scan(self._active_bars(), _Book.equity_changes, EQUITY_FIELDS, ())
         return summarize_equity(changes, (*self.series.keys, "trigger_no", "rules_no"))
 
-    def _scan(self, report: Callable[..., Report], fields: str, keep: Sequence[str]) -> DataFrame:
+    def _active_bars(self) -> DataFrame:
+        return self.bars if self.is_idle is None else self.bars.where(~self.is_idle)
+
+    def _scan(self, bars: DataFrame, report: Callable[..., Report], fields: str, keep: Sequence[str]) -> DataFrame:
         passed = list(dict.fromkeys((*self.series.keys, *self.series.order, "bar_no", "close", *keep)))
         conditions = [
             F.struct(
@@ -93,14 +116,17 @@ class Backtest:
             ).alias(f"trigger_{number}")
             for number, trigger in enumerate(self.triggers)
         ]
+        if self.sizing:
+            conditions += [F.col(name).alias(f"sizing_{number}") for number, name in enumerate(self.sizing.columns)]
         place = F.col("bar_no") if self.is_arranged else self.series.row_number()
-        narrow = self.bars.select(*passed, *self.rule_columns, *conditions).withColumn("opens_series", place == 1)
+        narrow = bars.select(*passed, *self.rule_columns, *conditions).withColumn("opens_series", place == 1)
         if not self.is_arranged:
             narrow = narrow.sortWithinPartitions(*self.series.keys, *self.series.order)
 
         added = StructType.fromDDL(f"trigger_no int, rules_no int, {fields}")
         types = {field.name: to_arrow_type(field.dataType) for field in added}
-        scan = _Scan(report, len(self.triggers), tuple(self.rules), tuple(self.rule_columns), passed, types)
+        settings = (tuple(self.rules), tuple(self.rule_columns), self.sizing)
+        scan = _Scan(report, len(self.triggers), *settings, passed, types)
         return narrow.mapInArrow(scan.run, StructType(narrow.select(*passed).schema.fields + added.fields))
 
 
@@ -144,15 +170,15 @@ class _Book:
     last_equity: float = math.nan
     peak: float = -math.inf
 
-    def trades(self, closes: np.ndarray, *conditions: list) -> Report:
-        trades = self.account.trade(closes.tolist(), *conditions)
+    def trades(self, closes: np.ndarray, **conditions) -> Report:
+        trades = self.account.trade(closes.tolist(), **conditions)
         return dict(zip(Trade._fields, np.array(trades, dtype=object).reshape(-1, len(Trade._fields)).T))
 
-    def equity(self, closes: np.ndarray, *conditions: list) -> Report:
+    def equity(self, closes: np.ndarray, **conditions) -> Report:
         count = len(closes)
         balances, holdings, changed_at = [self.account.cash], [self.account.held], [0]
         bought, pnl, fees = np.zeros(count, bool), np.full(count, np.nan), np.zeros(count)
-        for trade in self.account.trade(closes.tolist(), *conditions):
+        for trade in self.account.trade(closes.tolist(), **conditions):
             balances.append(trade.cash)
             holdings.append(trade.held)
             changed_at.append(trade.bar)
@@ -180,8 +206,8 @@ class _Book:
             "fees": fees,
         }
 
-    def equity_changes(self, closes: np.ndarray, *conditions: list) -> Report:
-        curve = self.equity(closes, *conditions)
+    def equity_changes(self, closes: np.ndarray, **conditions) -> Report:
+        curve = self.equity(closes, **conditions)
         matters = (curve["ret"] != 0) | curve["bought"] | ~np.isnan(curve["pnl"])
         matters[-1] = True
         return {name: values[matters] for name, values in curve.items()}
@@ -195,6 +221,7 @@ class _Scan:
     trigger_count: int
     rules: tuple[TradingRules, ...]
     rule_columns: tuple[str, ...]
+    sizing: SizingRule | None
     passed: list[str]
     added: dict[str, pa.DataType]
 
@@ -210,14 +237,20 @@ class _Scan:
             for start, stop in pairwise(sorted({0, *np.flatnonzero(opens_series).tolist(), len(closes)})):
                 if opens_series[start]:
                     books = self._open_books({name: batch[name][start].as_py() for name in self.rule_columns})
+                wanted_shares = self.sizing and partial(self._wanted_shares, batch[start:stop])
                 for (trigger_no, rules_no), book in books.items():
-                    report = self.report(book, closes[start:stop], *(part[start:stop] for part in triggers[trigger_no]))
+                    conditions = dict(zip(_CONDITIONS, (part[start:stop] for part in triggers[trigger_no])))
+                    report = self.report(book, closes[start:stop], **conditions, wanted_shares=wanted_shares)
                     rows = report["bar"].astype(np.int64) + start
                     labels = {"trigger_no": np.full(len(rows), trigger_no), "rules_no": np.full(len(rows), rules_no)}
                     reports.append(report | labels | {"row": rows})
             if reports:
                 yield self._assemble(batch, reports)
 
+    def _wanted_shares(self, bars: pa.RecordBatch, bar: int, cash: float) -> float | None:
+        values = (bars[f"sizing_{number}"][bar].as_py() for number in range(len(self.sizing.columns)))
+        return self.sizing.shares(cash, *values)
+
     def _open_books(self, overrides: dict[str, float]) -> dict[tuple[int, int], _Book]:
         own_rules = [dataclasses.replace(rules, **overrides) if overrides else rules for rules in self.rules]
         return {

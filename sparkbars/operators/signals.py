@@ -123,6 +123,23 @@ def with_multifactor_signals(
     return bars.withColumn("signal", F.when(is_long(bars), 1.0).when(is_short(bars), -1.0).otherwise(0.0))
 
 
+def with_custom_signals(
+    bars: DataFrame,
+    rule: Callable[[DataFrame], Column],
+    series: Series = DAILY,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+) -> DataFrame:
+    """Add `signal` by your own `rule`, which may read all model features, the `FACTOR_FLAGS` and the built-in signal.
+
+    Spark computes only the indicators that end up being read.
+    """
+    averaged = indicators.add_indicators(bars, series, indicators.ema(12), indicators.ema(26))
+    further = (indicators.macd(), indicators.on_balance_volume(), indicators.volume_ratio())
+    described = indicators.add_indicators(averaged, series, *further, indicators.returns(1), indicators.returns(5))
+    flagged = with_multifactor_signals(described, series, thresholds, with_risk_indicators=True)
+    return flagged.withColumn("signal", rule(flagged).cast("double"))
+
+
 def with_exit_signals(
     bars: DataFrame, series: Series = DAILY, thresholds: Thresholds = DEFAULT_THRESHOLDS
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,16 @@ def volatility_fraction(
 
 
 def size_orders(
-    custom_signals: DataFrame, bars: DataFrame, accounts: DataFrame, sizing: VolatilitySizing = DEFAULT_SIZING
+    custom_signals: DataFrame,
+    bars: DataFrame,
+    accounts: DataFrame,
+    sizing: VolatilitySizing = DEFAULT_SIZING,
+    rule: Callable[[Column, Column, Column, VolatilitySizing], Column] = volatility_fraction,
 ) -> DataFrame:
     """The fraction and the shares for each signal last issued on a bar, after fees. Orders do not affect each other.
 
-    `accounts` has account_id, max_position_size and account_value.
+    `accounts` has account_id, max_position_size and account_value. Your own `rule` for the fraction takes the same
+    arguments as `volatility_fraction`.
     """
     issued = latest_rows(custom_signals, ("account_id", "symbol", "bar_date"), ["signal_id"])
     markets = indicators.add_indicators(bars, DAILY, indicators.volatility()).select(
@@ -40,7 +47,7 @@ def size_orders(
     )
     funds = lookup_side(accounts.select("account_id", "max_position_size", "account_value"))
     orders = issued.dropna(subset="signal").join(markets, ["symbol", "bar_date"]).join(funds, "account_id")
-    fraction = volatility_fraction(F.col("signal"), F.col("volatility"), F.col("max_position_size"), sizing)
+    fraction = rule(F.col("signal"), F.col("volatility"), F.col("max_position_size"), sizing)
     affordable = F.try_divide(F.col("account_value") * F.col("fraction"), F.col("price") * (1 + sizing.fee_rate))
     shares = F.when(F.col("fraction") == 0, 0).otherwise(truncate_to_long(affordable))
     return orders.withColumn("fraction", fraction).select(

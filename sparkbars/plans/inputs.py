@@ -17,6 +17,10 @@ def load_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restore_bar_folder(spark: SparkSession, data_dir: str) -> str:
     """Unpack the archived files of `bar_files`, unchanged, into a new folder and return its path."""
+    return restore_listed_bar_folder(spark, data_dir)[0]
+
+
+def restore_listed_bar_folder(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
+    """As `restore_bar_folder`, and also return the table of the folder's file names."""
     folder = new_scratch_folder(spark, "bar_folder")
-    write_files(load_table(spark, data_dir, "bar_files"), folder)
-    return folder
+    return folder, write_files(load_table(spark, data_dir, "bar_files"), folder)

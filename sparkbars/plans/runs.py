@@ -7,22 +7,25 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbars.functions.numeric import is_below, sum_or_zero
 from sparkbars.jobs import file_backtests
 from sparkbars.jobs.daily_run import run_daily
 from sparkbars.jobs.full_run import run_everything
 from sparkbars.jobs.trade_logging import LogSummaries, TradeLog, log_folder_trades
 from sparkbars.jobs.training import train_models
+from sparkbars.operators.ledger import SizingRule
 from sparkbars.operators.trade_log import as_log_rows, summary_by_symbol, with_profit
 from sparkbars.plans import strategies
-from sparkbars.plans.inputs import restore_bar_folder
+from sparkbars.plans.inputs import restore_bar_folder, restore_listed_bar_folder
+from sparkbars.settings import Thresholds, TradingRules
 from sparkbars.sources.scratch import checkpointed, new_scratch_folder
 from sparkbars.sources.tables import load_table
 
 
 def basic_backtest_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic strategy's trades and profit per CSV file and in total."""
-    bar_folder = restore_bar_folder(spark, data_dir)
-    return file_backtests.run_basic_backtest(spark, bar_folder, new_scratch_folder(spark, "backtest"))
+    bar_folder, files = restore_listed_bar_folder(spark, data_dir)
+    return file_backtests.run_basic_backtest(spark, bar_folder, new_scratch_folder(spark, "backtest"), files=files)
 
 
 def multifactor_backtest_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +34,27 @@ def multifactor_backtest_from_files(spark: SparkSession, data_dir: str) -> DataF
     return file_backtests.run_multifactor_backtest(spark, bar_folder, new_scratch_folder(spark, "backtest")).metrics
 
 
+def custom_strategy_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per CSV file, the performance of a user's strategy: buy on rising MACD in an uptrend, sized by the true range."""
+
+    def risk_one_percent(cash: float, close: float, atr: float | None) -> float | None:
+        return min(cash * 0.01 / (2 * atr), cash / close) if atr else None
+
+    backtest = file_backtests.run_custom_backtest(
+        spark,
+        restore_bar_folder(spark, data_dir),
+        new_scratch_folder(spark, "backtest"),
+        signal_rule=lambda bars: bars["bullish"] & is_below(bars["macd_signal"], bars["macd"]),
+        sizing=SizingRule(("close", "atr"), risk_one_percent),
+        thresholds=Thresholds(rsi_overbought=75.0),
+        rules=TradingRules(capital=500_000.0, stop_loss=0.04, take_profit=0.15),
+    )
+    buys = backtest.ledger.where("action = 'BUY'").groupBy("file_name")
+    bought = buys.agg(F.count("*").alias("buys"), sum_or_zero("shares").alias("shares_bought"))
+    figures = backtest.metrics.join(bought, "file_name", "left").fillna(0, ["buys", "shares_bought"])
+    return figures.select(*dict.fromkeys(["file_name", "symbol", "bars", *bought.columns, *figures.columns]))
+
+
 def portfolio_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled return and risk figures and the total value of the multi-factor backtest of all CSV files."""
     output = new_scratch_folder(spark, "backtest")
