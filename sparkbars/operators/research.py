@@ -5,7 +5,7 @@ from __future__ import annotations
 import dataclasses
 import math
 import operator
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, product
@@ -147,23 +147,38 @@ def attribute_returns(
     """Split the strategy's return among its three factors, per symbol and for the market, by their Shapley values.
 
     An entry needs all factors at once, so no trade belongs to a single one. Instead the strategy is rerun on every
-    subset of the factors with unchanged exits, the empty subset earning nothing. A factor's `contribution` is the
-    return that it adds, averaged over all orders of adding factors, and the three sum to `strategy_return`.
+    subset of the factors with unchanged exits. Factors only filter entries, so the empty subset enters whenever it can,
+    and what that earns is reported as the factor 'baseline'. A factor's `contribution` is the return that it adds,
+    averaged over all orders of adding factors, and the three sum with the baseline to `strategy_return`.
     `standalone_return` is what entering on that factor alone earns.
     """
     signals = with_multifactor_signals(bars, DAILY, thresholds)
-    factors, exit_reason = long_factors(signals), indicator_exit(signals)
-    subsets = [frozenset(names) for size in range(len(factors)) for names in combinations(factors, size + 1)]
-    triggers = [Trigger(reduce(operator.and_, map(factors.get, sorted(names))), exit_reason) for names in subsets]
+    return attribute_to_filters(signals, long_factors(signals), indicator_exit(signals), rules)
+
+
+def attribute_to_filters(
+    bars: DataFrame, factors: Mapping[str, Column], exit_reason: Column, rules: TradingRules = RISK_RULES
+) -> DataFrame:
+    """`attribute_returns` for any strategy that enters when all of the named conditions hold."""
+    subsets = [frozenset(names) for size in range(len(factors) + 1) for names in combinations(factors, size)]
+    entries = (reduce(operator.and_, map(factors.get, sorted(names)), F.lit(True)) for names in subsets)
+    triggers = [Trigger(enter, exit_reason) for enter in entries]
 
     def profit(number: int) -> Column:
         value = F.sum(F.when(F.col("trigger_no") == number, F.col("final_value")))
         return (value - rules.capital).alias(f"profit_{number}")
 
-    results = Backtest(signals, DAILY, triggers, [rules]).results()
+    results = Backtest(bars, DAILY, triggers, [rules]).results()
     profits = results.groupBy("symbol").agg(F.lit(rules.capital).alias("invested"), *map(profit, range(len(subsets))))
     earned = {names: F.try_divide(f"profit_{number}", "invested") for number, names in enumerate(subsets)}
-    earned[frozenset()] = F.lit(0.0)
+
+    def row(name: str, contribution: Column, standalone: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("factor"),
+            contribution.alias("contribution"),
+            standalone.alias("standalone_return"),
+            earned[frozenset(factors)].alias("strategy_return"),
+        )
 
     def share(factor: str) -> Column:
         contribution = sum(
@@ -171,14 +186,10 @@ def attribute_returns(
             for names in subsets
             if factor in names
         )
-        return F.struct(
-            F.lit(factor).alias("factor"),
-            contribution.alias("contribution"),
-            earned[frozenset([factor])].alias("standalone_return"),
-            earned[frozenset(factors)].alias("strategy_return"),
-        )
+        return row(factor, contribution, earned[frozenset([factor])])
 
-    return with_market_total(profits).select("scope", "symbol", F.inline(F.array(*map(share, factors))))
+    baseline = row("baseline", earned[frozenset()], earned[frozenset()])
+    return with_market_total(profits).select("scope", "symbol", F.inline(F.array(baseline, *map(share, factors))))
 
 
 def _threshold_backtest(

@@ -38,7 +38,7 @@ def model_signal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of mean reversion, trend and volume in the strategy's return, per symbol and overall."""
+    """What entering without a filter earns, and what mean reversion, trend and volume add, per symbol and overall."""
     return research.attribute_returns(load_series(spark, data_dir))
 
 
