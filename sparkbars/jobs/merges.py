@@ -1,28 +1,45 @@
-"""Stored tables that are kept current by merging loads into them. Each is partitioned by month."""
+"""Stored tables that are kept current by merging loads into them.
+
+Trades are partitioned by month. Bars and features are also split into buckets of symbols, so that a late bar rewrites
+only its own bucket. More symbols call for more `buckets`, and a store must always be opened with the same number.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.functions.clock import utc_day
 from sparkbars.operators.bars import as_bar_versions, merge_bar_versions, number_bars, tradable_bars
-from sparkbars.operators.feature_refresh import from_restart, restart_dates, resumable_features, resume_features
+from sparkbars.operators.feature_refresh import (
+    before_restart,
+    beyond_tails,
+    from_restart,
+    last_rows,
+    restart_dates,
+    resumable_features,
+    resume_features,
+)
 from sparkbars.operators.trades import as_mergeable, rejected_exits, trades_changed_by
 from sparkbars.sources.scratch import checkpointed
-from sparkbars.sources.stored_table import Once, StoredTable
+from sparkbars.sources.stored_table import BUCKETS, Once, StoredTable, bucket_of
 from sparkbars.sources.tables import cut_into_loads
 
 
 class BarStore:
     """The table `bars` in a folder: the current version of every daily bar, also one that lacks a close."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = StoredTable(spark, f"{folder}/bars", _month(F.col("bar_date")))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        self._table = StoredTable(spark, f"{folder}/bars", _bucket_and_month(buckets))
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        return self._table.read_partitions(is_wanted)
+
     def apply(self, load: DataFrame, load_id: str | None = None) -> None:
         """Merge landed rows in. Any load may come twice or out of order; a known `load_id` is not even read."""
         self._table.merge(as_bar_versions(load), merge_bar_versions, Once(load_id) if load_id else None)
@@ -34,34 +51,71 @@ class BarStore:
 
 
 class FeatureStore:
-    """The table `features` in a folder, which follows the `BarStore` beside it."""
+    """The table `features` in a folder, which follows the `BarStore` beside it. `tails` has the symbols' last rows."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._bars = BarStore(spark, folder)
-        self._table = StoredTable(spark, f"{folder}/features", _month(F.col("bar_date")))
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
+        self._bucket = bucket_of("symbol", buckets)
+        self._bars = BarStore(spark, folder, buckets)
+        self._table = StoredTable(spark, f"{folder}/features", _bucket_and_month(buckets))
+        self._tails = StoredTable(spark, f"{folder}/tails", self._bucket)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def read_from(self, restarts: DataFrame) -> DataFrame:
+        """The rows on or after their symbol's restart date. Earlier months are not read."""
+        return from_restart(self._table.read_partitions(self._reached_by(restarts)), restarts)
+
     def apply(self, load: DataFrame) -> None:
         """Merge landed rows in, and recompute each of their symbols from its earliest date in the load.
 
-        Corrections and late bars carry through to all later bars, and a bar that lost its close disappears. After a
+        Corrections and late bars carry through to all later bars, and a bar that lost its close disappears. Months
+        before the load are read only for the buckets of symbols that restart too far back for their tails. After a
         stop, applying the same load again completes the refresh.
         """
         self._bars.apply(load)
-        if not self._table.exists():
-            self._table.replace(resumable_features(number_bars(tradable_bars(self._bars.read()))))
+        if not self._tails.exists():
+            features = self._table.replace(resumable_features(number_bars(tradable_bars(self._bars.read()))))
+            self._tails.replace(last_rows(features))
             return
 
-        stored, restarts = self._table.read(), checkpointed(restart_dates(load))
-        recomputed = checkpointed(resume_features(stored, self._bars.read(), restarts))
+        restarts = restart_dates(load)
+        is_reached = self._reached_by(restarts)
+        earlier = checkpointed(self._rows_before(restarts))
+        recomputed = checkpointed(resume_features(earlier, self._bars.read_partitions(is_reached), restarts))
+
+        def restate(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return before_restart(stored, restarts).unionByName(recomputed)
 
-        def restate(months: DataFrame, _: DataFrame) -> DataFrame:
-            untouched = months.join(restarts, "symbol", "left").where("restart_date IS NULL OR bar_date < restart_date")
-            return untouched.drop("restart_date").unionByName(recomputed)
+        def renew(stored: DataFrame, _: DataFrame) -> DataFrame:
+            return stored.join(restarts, "symbol", "left_anti").unionByName(last_rows(earlier.unionByName(recomputed)))
 
-        self._table.merge(recomputed.unionByName(from_restart(stored, restarts)), restate)
+        outdated = from_restart(self._table.read_partitions(is_reached), restarts)
+        self._table.merge(recomputed.unionByName(outdated), restate)
+        self._tails.merge(restarts, renew)
+
+    def _rows_before(self, restarts: DataFrame) -> DataFrame:
+        """Each restarting symbol's last rows before its restart date, from its tail if that has enough of them."""
+        tails = self._tails.read_beside(restarts)
+        distant = checkpointed(beyond_tails(tails, restarts))
+        buckets = self._first_months(distant)
+        history = self._table.read_partitions(lambda label: label.partition("-")[0] in buckets)
+        rows = tails.join(distant, "symbol", "left_anti").unionByName(history.join(distant, "symbol", "left_semi"))
+        return last_rows(rows.join(restarts, "symbol").where("bar_date < restart_date").drop("restart_date"))
+
+    def _first_months(self, restarts: DataFrame) -> dict[str, str]:
+        """For each bucket in which a symbol restarts, the earliest month in which one does."""
+        first_month = _month(F.min("restart_date")).cast("string")
+        return dict(restarts.groupBy(self._bucket.cast("string")).agg(first_month).collect())
+
+    def _reached_by(self, restarts: DataFrame) -> Callable[[str], bool]:
+        first_months = self._first_months(restarts)
+
+        def is_reached(label: str) -> bool:
+            bucket, _, month = label.partition("-")
+            return bucket in first_months and month >= first_months[bucket]
+
+        return is_reached
 
 
 class TradeStore:
@@ -91,3 +145,7 @@ class TradeStore:
 
 def _month(day: Column) -> Column:
     return F.trunc(day, "month")
+
+
+def _bucket_and_month(buckets: int) -> Column:
+    return F.concat_ws("-", bucket_of("symbol", buckets), _month(F.col("bar_date")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.operators.bars import BAR_KEY, tradable_bars
@@ -17,6 +17,9 @@ from sparkbars.operators.indicators import (
 from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import DAILY
 
+# How many of a symbol's last rows are kept at hand: enough to restart at any of its last fifty bars.
+TAIL_BARS = 2 * FEATURE_LOOKBACK
+
 
 def resumable_features(bars: DataFrame) -> DataFrame:
     """The features of numbered daily bars, with the inputs and the running `state` needed to continue after each."""
@@ -33,21 +36,37 @@ def from_restart(rows: DataFrame, restarts: DataFrame) -> DataFrame:
     return rows.join(restarts, "symbol").where("bar_date >= restart_date").drop("restart_date")
 
 
+def before_restart(rows: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The rows that `from_restart` leaves out."""
+    dated = rows.join(restarts, "symbol", "left")
+    return dated.where("restart_date IS NULL OR bar_date < restart_date").drop("restart_date")
+
+
+def last_rows(features: DataFrame, count: int = TAIL_BARS) -> DataFrame:
+    """Each symbol's last `count` rows."""
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_date")))
+    return features.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+
+
+def beyond_tails(tails: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The restarts that lie so far back that a symbol's `last_rows` cannot fill the rolling windows before them."""
+    reach = tails.join(restarts, "symbol").groupBy("symbol", "restart_date").agg(
+        F.count_if(F.col("bar_date") < F.col("restart_date")).alias("at_hand"), F.min("bar_no").alias("first_no")
+    )
+    return reach.where((F.col("at_hand") < FEATURE_LOOKBACK) & (F.col("first_no") > 1)).select(restarts.columns)
+
+
 def resume_features(stored: DataFrame, current_bars: DataFrame, restarts: DataFrame) -> DataFrame:
     """New `resumable_features` from each symbol's restart date on, continuing from the stored rows before that date.
 
     The last stored bars fill the rolling windows again. Of those, the newest brings in the running state, and the
     others add nothing to it.
     """
-    kept = stored.join(restarts, "symbol").where("bar_date < restart_date")
-    last_kept = lookup_side(kept.groupBy("symbol").agg(F.max("bar_no").alias("last_kept")))
-    age = F.col("last_kept") - F.col("bar_no")
+    kept = last_rows(stored.join(restarts, "symbol").where("bar_date < restart_date"), FEATURE_LOOKBACK)
+    is_newest = F.col("bar_no") == F.max("bar_no").over(DAILY.whole)
     nothing = F.struct(*(F.lit(0.0).alias(name) for name in FEATURE_STATE))
-    context = (
-        stored.join(last_kept, "symbol")
-        .where(age.between(0, FEATURE_LOOKBACK - 1))
-        .select(*BAR_KEY, "bar_no", *FEATURE_INPUTS, F.when(age == 0, F.col("state")).otherwise(nothing).alias(CARRIED))
-    )
+    carried = F.when(is_newest, F.col("state")).otherwise(nothing)
+    context = kept.select(*BAR_KEY, "bar_no", *FEATURE_INPUTS, carried.alias(CARRIED))
     fresh = from_restart(tradable_bars(current_bars), restarts)
     bars_left_out = F.coalesce(F.first("bar_no").over(DAILY.so_far) - 1, F.lit(0))
     together = context.unionByName(fresh.select(*BAR_KEY, *FEATURE_INPUTS), allowMissingColumns=True)

@@ -8,11 +8,15 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sparkbars.sources.filesystem import Location
 from sparkbars.sources.tables import no_rows
 
+# How many partitions a table that is hashed by a key has, unless its job is told otherwise. It must never change.
+BUCKETS = 8
+
 _PARTITION = "part"
 _WHOLE_TABLE = ""
 
@@ -63,6 +67,16 @@ class StoredTable:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return no_rows(self._spark, empty_schema)
 
+    def read_partitions(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the partitions whose label `is_wanted`. No other partition is even listed."""
+        version = self._current()
+        return self._rows(version, list(filter(is_wanted, version.folders)))
+
+    def read_beside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that `rows` fall into. An unwritten table looks like `rows`."""
+        version = self._current()
+        return self._rows(version, self._labels(rows)) if version.number else rows.limit(0)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table and return them as stored."""
         version = self._commit(self._current(), rows.schema, self._write(rows), None)
@@ -81,7 +95,7 @@ class StoredTable:
     ) -> None:
         """Replace the partitions that `changes` fall into by `combine(their stored rows, changes)`.
 
-        `changes` has the table's columns. A partitioned table evaluates it more than once.
+        The first `changes` of a table give it its columns. A partitioned table evaluates them more than once.
         """
         version = self._current()
         if version.includes(once):
@@ -134,6 +148,11 @@ class StoredTable:
         return Location(self._spark, f"{self.path}/{name}")
 
 
+def bucket_of(key: str, buckets: int = BUCKETS) -> Column:
+    """A partition label that spreads the values of a key evenly."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Replace the stored table at `path` by `rows` and return them as read back."""
     return StoredTable(rows.sparkSession, path).replace(rows)

@@ -1,30 +1,26 @@
 """Daily accuracy of forecasts, from a feed of scores and the feed of bars that settles them.
 
-A score may be replaced at any later time, which a watermarked join would miss. So each symbol's state keeps one entry
-per day and model, and a batch emits only how it changes the counts.
+A score may be replaced at any later time, which a watermarked join would miss. So scores and outcomes are appended to
+a table by date, and a batch counts anew just the dates that it touches. The only state is each symbol's last accepted
+bar, which turns the next one into an outcome.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-from itertools import pairwise
-
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.functions.numeric import nan_as_null
 from sparkbars.ml.evaluation import prediction
+from sparkbars.operators.bars import BAR_KEY
 from sparkbars.sources.stored_table import Once, StoredTable
 from sparkbars.streaming.bars import advancing_bars, candidate_bars
 from sparkbars.streaming.keyed_state import Records, Update, apply_with_state
 from sparkbars.streaming.sinks import LiveTable, for_each_batch
 
-_NO_CALL = -1
-_SYMBOL_STATE = "closes map<int, double>, scores map<string, map<int, struct<score_id bigint, call int>>>"
-_CHANGE_COLUMNS = ("model_name", "day", "settled", "correct")
-_CHANGE_FIELDS = "model_name string, day int, settled bigint, correct bigint"
+_LAST_BAR = "day int, close double"
+_ACCURACY = "model_name string, bar_date date, settled bigint, correct bigint, accuracy double"
 
 
 def live_accuracy(score_feed: DataFrame, bar_feed: DataFrame, folder: str) -> LiveTable:
@@ -32,79 +28,45 @@ def live_accuracy(score_feed: DataFrame, bar_feed: DataFrame, folder: str) -> Li
 
     A score is settled once its symbol has an accepted bar on its date and a later one. Either feed may run ahead.
     """
-    table = StoredTable(score_feed.sparkSession, f"{folder}/accuracy")
-    scores = score_feed.withColumn("p_up", nan_as_null("p_up")).select(
-        "symbol",
-        "model_name",
-        F.unix_date("bar_date").alias("day"),
-        "score_id",
-        F.coalesce(prediction(), F.lit(_NO_CALL)).alias("call"),
-    )
-    bars = candidate_bars(bar_feed).select("symbol", "fetched", "day", "bar_id", "close")
-    # With a null among them, pandas would hold the 64-bit ids as inexact floats.
-    events = bars.unionByName(scores, allowMissingColumns=True).fillna(0)
-    changes = apply_with_state(events, "symbol", _relevant_events, _settle, _SYMBOL_STATE, _CHANGE_FIELDS).select(
-        "model_name", F.date_from_unix_date("day").alias("bar_date"), "settled", "correct"
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, _add_counts, Once("score_feed", batch_id))
+    spark, month = score_feed.sparkSession, F.trunc("bar_date", "month")
+    history, table = (StoredTable(spark, f"{folder}/{name}", month) for name in ("events", "accuracy"))
 
-    layout = f"{changes.schema.toDDL()}, accuracy double"
-    return LiveTable(for_each_batch(changes, folder, store), lambda: table.read(layout))
-
-
-def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    scores = score_feed.withColumn("p_up", nan_as_null("p_up"))
+    scores = scores.select(*BAR_KEY, "model_name", "score_id", prediction().alias("call"))
+    bars = candidate_bars(bar_feed).select("symbol", "fetched", "day", "bar_id", "close")
+    outcomes = apply_with_state(bars, "symbol", advancing_bars, _outcomes, _LAST_BAR, "day int, target int")
+    outcomes = outcomes.select("symbol", F.date_from_unix_date("day").alias("bar_date"), "target")
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        once = Once("score_feed", batch_id)
+        history.append(events, once)
+        is_touched = F.col("bar_date").isin([day for (day,) in events.select("bar_date").distinct().collect()])
+        counts = _count(history.read_beside(events).where(is_touched))
+        # A date whose last settled score was withdrawn has no count, yet its stored row must go.
+        touched = counts.limit(0).unionByName(events.select("bar_date"), allowMissingColumns=True)
+        table.merge(touched, lambda stored, _: stored.where(~is_touched).unionByName(counts), once)
+
+    writer = for_each_batch(outcomes.unionByName(scores, allowMissingColumns=True), folder, store)
+    return LiveTable(writer, lambda: table.read(_ACCURACY))
+
+
+def _outcomes(bars: Records, last_bar: tuple | None) -> Update:
+    """Whether the close rose after each accepted bar that now has a successor."""
+    days, closes = bars["day"], bars["close"]
+    if last_bar:
+        is_accepted = days > last_bar[0]
+        days, closes = np.append(last_bar[0], days[is_accepted]), np.append(last_bar[1], closes[is_accepted])
+    return (int(days[-1]), float(closes[-1])), {"day": days[:-1], "target": (closes[1:] > closes[:-1]).astype(int)}
+
+
+def _count(events: DataFrame) -> DataFrame:
+    scores = events.dropna(subset="score_id")
+    calls = scores.groupBy(*BAR_KEY, "model_name").agg(F.max_by("call", "score_id").alias("call"))
+    outcomes = events.dropna(subset="target").select(*BAR_KEY, "target")
+    settled, correct = F.count("*"), F.count_if(F.col("call") == F.col("target"))
     return (
-        stored.select(*changes.columns)
-        .unionByName(changes)
+        calls.dropna(subset="call")
+        .join(outcomes, list(BAR_KEY))
         .groupBy("model_name", "bar_date")
-        .agg(F.sum("settled").alias("settled"), F.sum("correct").alias("correct"))
-        .where("settled > 0")
-        .withColumn("accuracy", F.col("correct") / F.col("settled"))
+        .agg(settled.alias("settled"), correct.alias("correct"), (correct / settled).alias("accuracy"))
     )
-
-
-@dataclass
-class _SymbolHistory:
-    """A symbol's accepted close per day, and each model's newest (score_id, call) per day."""
-
-    closes: dict[int, float] = field(default_factory=dict)
-    scores: dict[str, dict[int, tuple[int, int]]] = field(default_factory=dict)
-
-    def take_in(self, events: Records) -> None:
-        last_day = max(self.closes, default=-np.inf)
-        for model, day, close, score_id, call in events[["model_name", "day", "close", "score_id", "call"]].tolist():
-            if isinstance(model, str):
-                known = self.scores.setdefault(model, {})
-                known[day] = max(known.get(day, ()), (score_id, call))
-            elif day > last_day:
-                self.closes[day] = close
-
-    def verdicts(self) -> set[tuple[str, int, bool]]:
-        """(model, day, was correct) for every settled score."""
-        rose = {day: self.closes[after] > self.closes[day] for day, after in pairwise(sorted(self.closes))}
-        return {
-            (model, day, call == rose[day])
-            for model, known in self.scores.items()
-            for day, (_, call) in known.items()
-            if call != _NO_CALL and day in rose
-        }
-
-
-def _settle(events: Records, state: tuple | None) -> Update:
-    history = _SymbolHistory(*(state or ()))
-    before = history.verdicts()
-    history.take_in(events)
-    after = history.verdicts()
-    changes = [(model, day, 1, int(correct)) for model, day, correct in after - before]
-    changes += [(model, day, -1, -int(correct)) for model, day, correct in before - after]
-    return (history.closes, history.scores), dict(zip(_CHANGE_COLUMNS, zip(*changes)))
-
-
-def _relevant_events(events: Records) -> Records:
-    """The advancing bars, and the newest score per model and day."""
-    is_bar = pd.isna(events["model_name"])
-    scores = events[~is_bar][np.argsort(events["score_id"][~is_bar])]
-    newest = {subject: index for index, subject in enumerate(scores[["model_name", "day"]].tolist())}
-    return np.concatenate([advancing_bars(events[is_bar]), scores[list(newest.values())]])

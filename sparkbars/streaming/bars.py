@@ -16,7 +16,7 @@ from sparkbars.ml.models import DirectionModel
 from sparkbars.operators.account import Account, Trade
 from sparkbars.operators.backtests import RISK_LEDGER_COLUMNS
 from sparkbars.operators.bars import BAR_KEY, tradable_bars, without_nan_prices
-from sparkbars.operators.indicators import FEATURE_INPUTS
+from sparkbars.operators.indicators import FEATURE_INPUTS, FEATURES
 from sparkbars.operators.ledger import TRADE_FIELDS
 from sparkbars.operators.signals import EXIT_REASONS, apply_basic_rule, buy_alerts, factor_flags, is_long
 from sparkbars.settings import DEFAULT_THRESHOLDS, RISK_RULES, Thresholds, TradingRules
@@ -48,7 +48,7 @@ def live_indicators(feed: DataFrame, names: Sequence[str], thresholds: Threshold
     def report(values: Values, account: tuple | None) -> Update:
         return account, {name: values[name] for name in ("day", *names)}
 
-    return _per_symbol(feed, thresholds, report, ", ".join(f"{name} double" for name in names))
+    return _per_symbol(feed, thresholds, names, report, ", ".join(f"{name} double" for name in names))
 
 
 def live_buy_alerts(feed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -78,11 +78,15 @@ def live_ledger(
         columns["day"] = [values["day"][fill.bar] for fill in fills]
         return (account.cash, account.held, account.entry_price, account.trade_count), columns
 
-    return _per_symbol(feed, thresholds, trade, TRADE_FIELDS).select(*RISK_LEDGER_COLUMNS)
+    return _per_symbol(feed, thresholds, FEATURES, trade, TRADE_FIELDS).select(*RISK_LEDGER_COLUMNS)
 
 
 def _per_symbol(
-    feed: DataFrame, thresholds: Thresholds, act: Callable[[Values, tuple | None], Update], fields: str
+    feed: DataFrame,
+    thresholds: Thresholds,
+    wanted: Sequence[str],
+    act: Callable[[Values, tuple | None], Update],
+    fields: str,
 ) -> DataFrame:
     """Accept each symbol's new bars, and `act` on their indicators and its account to emit `fields` by bar_date."""
 
@@ -92,7 +96,7 @@ def _per_symbol(
         if not len(accepted):
             return state, {}
         indicators = IndicatorState(*saved_indicators)
-        account, columns = act({"day": accepted["day"]} | indicators.advance(accepted, thresholds), account)
+        account, columns = act({"day": accepted["day"]} | indicators.advance(accepted, thresholds, wanted), account)
         return (int(accepted["day"][-1]), tuple(vars(indicators).values()), account), columns
 
     output = f"day int, {fields}"

@@ -6,13 +6,21 @@ Streams have no row windows, so the state holds the last bars and the running va
 from __future__ import annotations
 
 import math
+from collections.abc import Collection
 from dataclasses import dataclass, field
 from itertools import accumulate
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from sparkbars.operators.indicators import ATR_PERIOD, BAND_DEVIATIONS, FEATURE_INPUTS, FEATURE_LOOKBACK, RSI_PERIOD
+from sparkbars.operators.indicators import (
+    ATR_PERIOD,
+    BAND_DEVIATIONS,
+    FEATURE_INPUTS,
+    FEATURE_LOOKBACK,
+    FEATURES,
+    RSI_PERIOD,
+)
 from sparkbars.settings import BARS_PER_YEAR, EQUALITY_TOLERANCE, Thresholds
 from sparkbars.streaming.keyed_state import Records
 
@@ -35,8 +43,11 @@ class IndicatorState:
     volume: list[float] = field(default_factory=list)
     running: dict[str, float] = field(default_factory=dict)
 
-    def advance(self, new_bars: Records, thresholds: Thresholds) -> Values:
-        """Take in the next bars and return their features, `simple_rsi` and the averages that `thresholds` names."""
+    def advance(self, new_bars: Records, thresholds: Thresholds, wanted: Collection[str] = FEATURES) -> Values:
+        """Take in the next bars and return their close, `simple_rsi`, plain averages and, if any is `wanted`, features.
+
+        Every call for a symbol must want the same values, since recursions advance only while they are wanted.
+        """
         count, lookback = len(new_bars["close"]), max(FEATURE_LOOKBACK, thresholds.sma_long)
         windows = {}
         for name in FEATURE_INPUTS:
@@ -48,7 +59,10 @@ class IndicatorState:
 
         lengths = {20, 50, thresholds.sma_short, thresholds.sma_long}
         averages = {f"sma_{length}": windows["close"][:, -length:].mean(axis=1) for length in lengths}
-        return averages | _rolling(bar_no, **windows) | self._recursive(bar_no, **windows)
+        values = averages | {"close": new_bars["close"], "simple_rsi": _simple_rsi(bar_no, windows["close"])}
+        if values.keys() >= set(wanted):
+            return values
+        return values | _rolling(**windows) | self._recursive(bar_no, **windows)
 
     def _recursive(
         self, bar_no: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray
@@ -89,17 +103,19 @@ def is_below(left: np.ndarray | float, right: np.ndarray | float) -> np.ndarray:
     return right - left > np.maximum(abs(left), abs(right)) * EQUALITY_TOLERANCE
 
 
-def _rolling(bar_no: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray) -> Values:
-    """Each price argument has one row per new bar, holding the bars up to and including it."""
-    last, closes, volumes = close[:, -1], close[:, -20:], volume[:, -20:]
+def _simple_rsi(bar_no: np.ndarray, close: np.ndarray) -> np.ndarray:
     changes = np.diff(close[:, -RSI_PERIOD - 1 :])
     gains, losses = np.fmax(changes, 0).sum(axis=1), np.fmax(-changes, 0).sum(axis=1)
+    return np.where((bar_no >= RSI_PERIOD) & (gains + losses > 0), _strength_index(gains, losses), np.nan)
+
+
+def _rolling(high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray) -> Values:
+    """Each price argument has one row per new bar, holding the bars up to and including it."""
+    last, closes, volumes = close[:, -1], close[:, -20:], volume[:, -20:]
     middle, reach = closes.mean(axis=1), (closes - last[:, None]).std(axis=1) * BAND_DEVIATIONS
     returns = _divide(closes, close[:, -21:-1]) - 1
     turnover = (high[:, -20:] + low[:, -20:] + closes) / 3 * volumes
     return {
-        "close": last,
-        "simple_rsi": np.where((bar_no >= RSI_PERIOD) & (gains + losses > 0), _strength_index(gains, losses), np.nan),
         "bb_upper": middle + reach,
         "bb_lower": middle - reach,
         "bb_width": _divide(reach * 2, last),

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.clock import HOUR, MINUTE, interval_number, micros
 from sparkbars.operators.joins import lookup_side
-from sparkbars.operators.positions import value_at_ticks
+from sparkbars.operators.positions import add_account_values, value_changes
 from sparkbars.operators.ticks import combine_bars, finish_bars, priced_ticks, single_tick_bars, tick_point
 from sparkbars.sources.scratch import checkpointed
-from sparkbars.sources.stored_table import Once, StoredTable
+from sparkbars.sources.stored_table import BUCKETS, Once, StoredTable, bucket_of
 from sparkbars.streaming.sinks import LiveTable, for_each_batch
 
 ALLOWED_DELAY = timedelta(minutes=10)
@@ -23,54 +23,52 @@ def live_interval_bars(
 ) -> LiveTable:
     """Keep `<folder>/bars` current, and set prints that arrive over `allowed_delay` late aside in `late_ticks`.
 
-    Lateness is judged per print and the watermark follows arrival time, so a print with a wrong clock cannot push out
-    good ones. Each batch is merged into the stored hours that it touches, which shows the newest bars at once.
+    Lateness is judged per print, and repeats are recognized among the stored `seen_ticks` of the hours that a batch
+    touches. There is no watermark, so a file may land however late without losing a print. Each batch is merged into
+    those same hours of the bars, which shows the newest bars at once.
     """
     spark = feed.sparkSession
     bars = StoredTable(spark, f"{folder}/bars", interval_number("bar_start", HOUR))
+    seen = StoredTable(spark, f"{folder}/seen_ticks", interval_number("ts", HOUR))
     late_ticks = StoredTable(spark, f"{folder}/late_ticks")
     is_late = F.unix_micros("received_at") - F.unix_micros("ts") > micros(allowed_delay)
 
-    def store(ticks: DataFrame, batch_id: int) -> None:
+    def store(delivered: DataFrame, batch_id: int) -> None:
         once = Once("tick_feed", batch_id)
+        known = seen.read_beside(delivered.select("tick_id", "ts"))
+        ticks = checkpointed(delivered.distinct().join(known, "tick_id", "left_anti"))
         late_ticks.append(ticks.where(is_late), once)
         on_time = single_tick_bars(priced_ticks(ticks.where(~is_late)), length)
         bars.merge(on_time, lambda stored, new: combine_bars(stored.unionByName(new)), once)
+        # Last, so that a batch repeated after a stop finds the same prints new.
+        seen.append(ticks.select("tick_id", "ts"), once)
 
-    writer = for_each_batch(first_deliveries(feed, allowed_delay), folder, store, "update")
     layout = single_tick_bars(feed, length).schema
-    return LiveTable(writer, lambda: finish_bars(bars.read(layout)))
+    return LiveTable(for_each_batch(feed, folder, store), lambda: finish_bars(bars.read(layout)))
 
 
-def first_deliveries(feed: DataFrame, memory: timedelta) -> DataFrame:
-    """For update mode: each print once, in the first batch that holds it. State is kept for `memory` of arrival time.
+def live_account_values(feed: DataFrame, holdings: DataFrame, folder: str, buckets: int = BUCKETS) -> LiveTable:
+    """Keep `<folder>/account_values` at the latest prices, for the `holdings` as they are at the first start.
 
-    `dropDuplicates` would shuffle every copy of a print to one task, whereas an aggregate merges them beforehand.
+    The state is one print per symbol, the last by trade time, which a late or repeated print cannot displace. A batch
+    joins the changed prices once to their holdings and adds the differences to the accounts. Holdings, prices and
+    values are stored in `buckets` by their keys, so it reads and writes only the buckets that it touches.
     """
-    return (
-        feed.withWatermark("received_at", f"{micros(memory)} microseconds")
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*feed.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_first"))
-        .where("is_first")
-        .drop("is_first")
-    )
-
-
-def live_account_values(feed: DataFrame, holdings: DataFrame, folder: str) -> LiveTable:
-    """Keep `<folder>/account_values` at the latest prices, revaluing only accounts that hold a symbol that traded.
-
-    The state is one print per symbol, the last by trade time, which a late or repeated print cannot displace.
-    """
-    spark = feed.sparkSession
-    prices, values = StoredTable(spark, f"{folder}/prices"), StoredTable(spark, f"{folder}/account_values")
+    spark, by_symbol = feed.sparkSession, bucket_of("symbol", buckets)
+    held, prices = (StoredTable(spark, f"{folder}/{name}", by_symbol) for name in ("holdings", "prices"))
+    values = StoredTable(spark, f"{folder}/account_values", bucket_of("account_id", buckets))
+    if not held.exists():
+        held.replace(holdings)
 
     def store(new_prices: DataFrame, batch_id: int) -> None:
+        old_prices = prices.read_beside(new_prices).select("symbol", F.col("price").alias("old_price"))
+        moves = lookup_side(new_prices.join(old_prices, "symbol", "left"))
+        changes = checkpointed(value_changes(held.read_beside(new_prices), moves))
+        once = Once("tick_feed", batch_id)
+        values.merge(changes, lambda stored, new: add_account_values(stored.unionByName(new)), once)
+        # Last, so that a batch repeated after a stop finds the same old prices.
         prices.upsert(new_prices, ["symbol"])
-        affected = holdings.join(lookup_side(new_prices), "symbol", "left_semi").select("account_id").distinct()
-        revalued = value_at_ticks(holdings.join(lookup_side(affected), "account_id"), prices.read())
-        values.upsert(checkpointed(revalued), ["account_id"])
 
     latest = priced_ticks(feed).groupBy("symbol").agg(F.max(tick_point()).alias("tick")).select("symbol", "tick.*")
-    layout = value_at_ticks(holdings, prices.read(latest.schema)).schema
+    layout = value_changes(holdings, prices.read(latest.schema).withColumn("old_price", F.col("price"))).schema
     return LiveTable(for_each_batch(latest, folder, store, "update"), lambda: values.read(layout))

@@ -45,3 +45,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 def column(rows: DataFrame, name: str, *order: str) -> list:
     """The values of one column, sorted by `order`."""
     return [row[name] for row in (rows.orderBy(*order) if order else rows).collect()]
+
+
+def partition_folders(table_folder: Path) -> set[Path]:
+    """Every partition that was ever written to a stored table. What a step adds to this set, it has rewritten."""
+    return set(table_folder.glob("data-*/part=*"))

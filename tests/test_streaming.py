@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,14 +11,15 @@ from sparkbars.operators.bars import BAR_KEY
 from sparkbars.operators.indicators import FEATURES
 from sparkbars.plans.sql import statement
 from sparkbars.sources.stored_table import StoredTable, read_stored
-from sparkbars.sources.tables import load_table
+from sparkbars.sources.tables import SCHEMAS, load_table
 from sparkbars.streaming.accounts import live_drawdown_alerts
 from sparkbars.streaming.accuracy import live_accuracy
 from sparkbars.streaming.bars import live_indicators, live_ledger
 from sparkbars.streaming.feeds import Replay, catch_up, play, read_feed
 from sparkbars.streaming.sinks import appended_to
-from sparkbars.streaming.ticks import live_interval_bars
-from tests.comparing import assert_same_rows, run_sql
+from sparkbars.streaming.ticks import live_account_values, live_interval_bars
+from tests.builders import day, table
+from tests.comparing import assert_same_rows, column, partition_folders, run_sql
 
 LATE_TICKS = "SELECT DISTINCT * FROM ticks WHERE epoch_us(received_at) - epoch_us(ts) > 600e6"
 
@@ -26,6 +29,61 @@ def replay(spark, odd_dir, tmp_path):
     return lambda name, deliveries: Replay(load_table(spark, odd_dir, name), name, f"{tmp_path}/{name}", deliveries)
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Lands rows of a table as new files, and returns the feed that they arrive in."""
+
+    def land_rows(name, rows):
+        table(spark, rows, SCHEMAS[name]).write.mode("append").parquet(f"{tmp_path}/{name}")
+        return read_feed(spark, name, f"{tmp_path}/{name}")
+
+    return land_rows
+
+
+def print_at(tick_id, minute, symbol="S", price=1.0, delay=0):
+    traded = datetime(2024, 9, 13, 10) + timedelta(minutes=minute)
+    return tick_id, symbol, traded, price, 1, traded + timedelta(minutes=delay)
+
+
+def test_a_delayed_file_loses_no_print_and_counts_none_twice(spark, land, tmp_path):
+    late = print_at(4, -90, delay=11)
+    for prints in ([print_at(1, 0)], [print_at(2, 30)], [print_at(3, 5), print_at(1, 0), late], [late]):
+        live = live_interval_bars(land("ticks", prints), str(tmp_path))
+        catch_up(live.writer)
+    assert column(live.read(), "tick_count") == [1, 1, 1]
+    assert column(read_stored(spark, f"{tmp_path}/late_ticks"), "tick_id") == [4]
+
+
+def test_one_print_revalues_only_its_holders_bucket_and_only_once(spark, land, tmp_path, monkeypatch):
+    holdings = table(spark, [(n, f"S{n}", 10, 1.0) for n in range(20)], SCHEMAS["holdings"])
+    feed = land("ticks", [print_at(n, 0, f"S{n}", 2.0) for n in range(20)])
+    live = live_account_values(feed, holdings, str(tmp_path))
+    catch_up(live.writer)
+    before = {name: partition_folders(tmp_path / name) for name in ("prices", "account_values")}
+
+    land("ticks", [print_at(99, 1, "S0", 5.0)])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.delattr(StoredTable, "upsert")
+        catch_up(live.writer)
+    catch_up(live.writer)
+    assert all(len(partition_folders(tmp_path / name) - old) == 1 < len(old) for name, old in before.items())
+    assert column(live.read(), "unrealized_pnl", "account_id") == [40.0] + [10.0] * 19
+
+
+def test_one_score_recounts_only_its_date_and_the_state_is_one_bar(spark, land, tmp_path):
+    bars = [(n, "S", day(n), 1.0, 1.0, 1.0, 1.0 + n, 1, datetime(2020, 1, 1)) for n in range(70)]
+    scores = [(n, "model", "S", day(n), 0.9) for n in range(70)]
+    live = live_accuracy(land("model_scores", scores), land("daily_bars", bars), str(tmp_path))
+    catch_up(live.writer)
+    before = partition_folders(tmp_path / "accuracy")
+
+    land("model_scores", [(70, "model", "S", day(40), 0.1), (71, "model", "S", day(41), None)])
+    catch_up(live.writer)
+    assert [folder.name for folder in partition_folders(tmp_path / "accuracy") - before] == ["part=2001-02-01"]
+    assert column(live.read(), "correct", "bar_date") == [1] * 40 + [0] + [1] * 27
+    assert column(spark.read.format("statestore").load(f"{tmp_path}/checkpoint"), "value") == [((11_392, 70.0),)]
+
+
 def test_live_features_equal_batch_features_of_the_accepted_bars(replay, accepted_dir, tmp_path):
     bars = replay("daily_bars", 6)
     live = appended_to(live_indicators(bars.stream, FEATURES), str(tmp_path))
