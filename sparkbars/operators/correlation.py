@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from sparkbars.operators import indicators
@@ -23,7 +23,13 @@ from sparkbars.sources.scratch import checkpointed
 
 _BUCKET_SIZE = 512
 _MIN_HASH_BITS = 2
-_MIN_BLOCKS = 4
+_MAX_CELLS = 1_024
+_SAMPLE_PER_CELL = 32
+_LLOYD_STEPS = 8
+_CODE_LIMIT = 127
+
+# Widens the bounds that rule pairs out by far more than their rounding error.
+_SAFETY = 1e-9
 
 
 @dataclass(frozen=True)
@@ -81,53 +87,67 @@ def likely_pairs(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) ->
     """Nearly all pairs at or above the threshold, each once and with its exact correlation.
 
     Only symbols on the same side of a band of random hyperplanes are compared (Charikar, STOC 2002). Bands lengthen
-    with the market, which keeps buckets small, and there are as many as `miss_rate` requires.
+    with the market, which keeps buckets small, and there are as many as `miss_rate` requires. Buckets hold only
+    one byte per return and find candidates with a margin for that rounding. Each candidate is then checked exactly.
     """
     vectors = checkpointed(return_vectors(bars, search))
     bits = max(_MIN_HASH_BITS, (vectors.count() // _BUCKET_SIZE).bit_length())
     same_bucket = (1 - math.acos(search.threshold) / math.pi) ** bits
     bands = math.ceil(math.log(search.miss_rate) / math.log1p(-same_bucket)) if same_bucket < 1 else 1
 
-    @F.pandas_udf("array<bigint>")
-    def bucket_per_band(packed: pd.Series) -> pd.Series:
+    @F.pandas_udf("buckets array<bigint>, code binary, error float")
+    def sketch(packed: pd.Series) -> pd.DataFrame:
         matrix = _unpack(packed)
         planes = np.random.default_rng(search.seed).standard_normal((matrix.shape[1], bands * bits))
-        return pd.Series(list((matrix @ planes > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))))
-
-    def new_pairs(tile: pd.DataFrame) -> pd.DataFrame:
-        left, right, correlation = _matches(tile, search.threshold)
-        buckets, symbols = np.stack(tile["buckets"]), tile["symbol"].to_numpy()
-        # A pair is reported by the first band in which it shares a bucket.
-        for band in range(tile["band"].iat[0]):
-            is_new = buckets[left, band] != buckets[right, band]
-            left, right, correlation = left[is_new], right[is_new], correlation[is_new]
-        return pd.DataFrame({"one": symbols[left], "other": symbols[right], "correlation": correlation})
-
-    hashed = checkpointed(vectors.withColumn("buckets", bucket_per_band("vector")))
-    members = hashed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+        buckets = (matrix @ planes > 0).reshape(-1, bands, bits) @ (1 << np.arange(bits))
+        codes = np.rint(matrix * (_CODE_LIMIT / np.abs(matrix).max(axis=1, keepdims=True))).astype(np.int8)
+        errors = np.linalg.norm(matrix - _unit_rows(codes), axis=1)
+        return pd.DataFrame({"buckets": list(buckets), "code": [code.tobytes() for code in codes], "error": errors})
+
+    def candidates(tile: pd.DataFrame) -> pd.DataFrame:
+        # Rounding moves a dot product by no more than it moves the two vectors.
+        threshold = search.threshold - 2 * float(tile["error"].max()) - _SAFETY
+        left, right = _matches(tile, _unit_rows(_unpack(tile["code"], np.int8)), threshold)
+        symbols = tile["symbol"].to_numpy()
+        return pd.DataFrame({"one": symbols[left], "other": symbols[right]})
+
+    @F.pandas_udf("double")
+    def correlation(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series(np.minimum(np.einsum("ij,ij->i", _unpack(one), _unpack(other)), 1.0))
+
+    hashed = checkpointed(vectors.select("symbol", sketch("vector").alias("sketch")).select("symbol", "sketch.*"))
+    members = hashed.select("symbol", "code", "error", F.posexplode("buckets").alias("band", "bucket"))
     sizes = members.groupBy("band", "bucket").agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
     split = members.join(lookup_side(sizes.where("blocks > 1")), ["band", "bucket"], "left").fillna(1, "blocks")
-    pairs = _tiles(split, "band", "bucket").applyInPandas(new_pairs, "one string, other string, correlation double")
-    return pairs.selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b", "correlation")
+    dealt = split.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+    tiles = _tiles(dealt, F.sequence(F.lit(0), F.col("blocks") - 1), "band", "bucket")
+    pairs = (
+        tiles.applyInPandas(candidates, "one string, other string")
+        .selectExpr("least(one, other) AS symbol_a", "greatest(one, other) AS symbol_b")
+        .distinct()
+        .join(vectors.toDF("symbol_a", "vector_a"), "symbol_a")
+        .join(vectors.toDF("symbol_b", "vector_b"), "symbol_b")
+        .select("symbol_a", "symbol_b", correlation.asNondeterministic()("vector_a", "vector_b").alias("correlation"))
+    )
+    return pairs.where(F.col("correlation") >= search.threshold)
 
 
 def linked_groups(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) -> DataFrame:
     """Each eligible symbol's group under chains of pairs, the group's size, and the symbol's own number of partners.
 
-    No pair may be missed here, which hashing cannot promise, so every two blocks meet in a tile. A tile returns at
-    most one row per symbol, its partner count and a link to its local group, however many pairs it finds.
+    No pair may be missed here, which hashing cannot promise, so symbols are compared in `exhaustive_tiles`. A tile
+    returns at most one row per symbol, its partner count and a link to its local group, however many pairs it finds.
     """
     vectors = checkpointed(return_vectors(bars, search))
-    blocks = max(_MIN_BLOCKS, math.ceil(vectors.count() / search.block_size))
 
     def local_groups(tile: pd.DataFrame) -> pd.DataFrame:
-        left, right, _ = _matches(tile, search.threshold)
+        left, right = _matches(tile, _unpack(tile["vector"]), search.threshold)
         symbols = tile["symbol"].to_numpy()
         partners = np.bincount(left, minlength=len(tile)) + np.bincount(right, minlength=len(tile))
         links = symbols[_local_roots(len(tile), left, right)]
         return pd.DataFrame({"symbol": symbols, "link": links, "partners": partners})[partners > 0]
 
-    tiles = _tiles(vectors.withColumn("blocks", F.lit(blocks)))
+    tiles = exhaustive_tiles(vectors, search)
     found = checkpointed(tiles.applyInPandas(local_groups, "symbol string, link string, partners bigint"))
     roots = component_roots(found.select("symbol", "link")).toDF("symbol", "group_symbol")
     sizes = roots.groupBy("group_symbol").agg((F.count("*") + 1).alias("group_size"))
@@ -141,24 +161,81 @@ def linked_groups(bars: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) -
     )
 
 
-def _tiles(members: DataFrame, *bucket: str) -> GroupedData:
-    """Deal each bucket's members into `blocks` blocks, and group them once per unordered pair of blocks."""
-    dealt = members.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-    copies = dealt.withColumn("opposite", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+def exhaustive_tiles(vectors: DataFrame, search: CorrelationSearch = DEFAULT_SEARCH) -> GroupedData:
+    """Pairs of blocks among which every pair of symbols at or above the threshold meets exactly once.
+
+    Each symbol belongs to the cell of its nearest centre. The vectors of such a pair lie within a known distance, so if
+    they are in different cells, one of them lies within half that distance of its cell's border. The other symbols form
+    the cores of the cells, and blocks of different cores never meet. How much that saves depends on how clearly the
+    market falls into sectors; the result does not.
+    """
+    centres = _cell_centres(vectors, search)
+    half_distance = math.sqrt(2 - 2 * search.threshold) / 2 + _SAFETY
+
+    @F.pandas_udf("int")
+    def core_cell(packed: pd.Series) -> pd.Series:
+        closeness = _unpack(packed) @ centres.T
+        cells = closeness.argmax(axis=1)
+        spacing = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0)) + _SAFETY
+        near_borders = closeness.max(axis=1, keepdims=True) - closeness <= half_distance * spacing[cells]
+        return pd.Series(np.where(near_borders.sum(axis=1) == 1, cells, -1))
+
+    located = checkpointed(vectors.withColumn("cell", core_cell("vector")))
+    sizes = dict(located.groupBy("cell").count().collect())
+
+    # The border's blocks come first. Small cores share a block, and a large one has several that all meet.
+    border_blocks = math.ceil(sizes.pop(-1, 0) / search.block_size)
+    layout, blocks, room = [(-1, 0, border_blocks)], border_blocks, 0
+    for cell, size in sorted(sizes.items()):
+        if size > room:
+            first, count = blocks, math.ceil(size / search.block_size)
+            blocks, room = blocks + count, search.block_size
+        layout.append((cell, first, count))
+        room -= size
+    layout = vectors.sparkSession.createDataFrame(layout, "cell int, first_block int, blocks int")
+
+    def block_range(first: Column, count: Column) -> Column:
+        return F.slice(F.sequence(first, first + count), 1, count)
+
+    dealt = located.join(F.broadcast(layout), "cell")
+    dealt = dealt.withColumn("block", F.col("first_block") + F.pmod(F.xxhash64("symbol"), "blocks"))
+    nearby = F.concat(block_range(F.lit(0), F.lit(border_blocks)), block_range(F.col("first_block"), F.col("blocks")))
+    return _tiles(dealt, F.when(F.col("cell") < 0, block_range(F.lit(0), F.lit(blocks))).otherwise(nearby))
+
+
+def _cell_centres(vectors: DataFrame, search: CorrelationSearch) -> np.ndarray:
+    """Unit vectors at the densest places of a bounded sample, by spherical k-means from far-apart starting points."""
+    sample = vectors.orderBy(F.xxhash64(F.lit(search.seed), "symbol")).limit(_MAX_CELLS * _SAMPLE_PER_CELL).toArrow()
+    if not len(sample):
+        return np.zeros((0, search.lookback))
+    points = _unpack(sample["vector"].to_pandas())
+    centres, closeness = [points[0]], points @ points[0]
+    # A centre near another one would only cut a sector in two, and leave both halves without a core.
+    while len(centres) < min(_MAX_CELLS, 4 * math.sqrt(len(points))) and closeness.min() < search.threshold**3:
+        centres.append(points[closeness.argmin()])
+        closeness = np.maximum(closeness, points @ centres[-1])
+    for _ in range(_LLOYD_STEPS):
+        cells = np.concatenate([(part @ np.transpose(centres)).argmax(axis=1) for part in np.array_split(points, 16)])
+        sums = pd.DataFrame(points).groupby(cells).sum().to_numpy()
+        centres = _unit_rows(sums[np.abs(sums).max(axis=1) > 0])
+    return centres
+
+
+def _tiles(members: DataFrame, opposites: Column, *bucket: str) -> GroupedData:
+    """Group each bucket's members once per unordered pair of their own `block` and one of their `opposites`."""
+    copies = members.withColumn("opposite", F.explode(opposites))
     sides = {"low_block": F.least("block", "opposite"), "high_block": F.greatest("block", "opposite")}
     return copies.withColumns(sides).drop("blocks", "opposite").groupBy(*bucket, *sides)
 
 
-def _matches(tile: pd.DataFrame, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row numbers and correlations of a tile's pairs at or above `threshold`, each pair once."""
-    matrix = _unpack(tile["vector"])
+def _matches(tile: pd.DataFrame, matrix: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The row numbers of a tile's pairs whose rows of `matrix` have a product of `threshold` or more, once each."""
     low, high = (np.flatnonzero(tile["block"] == tile[side]) for side in ("low_block", "high_block"))
-    correlations = matrix[low] @ matrix[high].T
-    is_match = correlations >= threshold
+    is_match = matrix[low] @ matrix[high].T >= threshold
     if tile["low_block"].iat[0] == tile["high_block"].iat[0]:
         is_match = np.triu(is_match, 1)
     rows, columns = np.nonzero(is_match)
-    return low[rows], high[columns], np.minimum(correlations[rows, columns], 1.0)
+    return low[rows], high[columns]
 
 
 def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -173,5 +250,9 @@ def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _unpack(packed: pd.Series) -> np.ndarray:
-    return np.frombuffer(b"".join(packed)).reshape(len(packed), -1)
+def _unit_rows(matrix: np.ndarray) -> np.ndarray:
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def _unpack(packed: pd.Series, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(b"".join(packed), kind).reshape(len(packed), -1)

@@ -7,9 +7,10 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sparkbars.operators.components import component_roots
-from sparkbars.operators.correlation import CorrelationSearch, likely_pairs, linked_groups
+from sparkbars.operators.correlation import CorrelationSearch, exhaustive_tiles, likely_pairs, linked_groups
 from tests.builders import market_of, table
 
 SEARCH = CorrelationSearch(lookback=80, min_returns=40, block_size=16)
@@ -57,6 +58,22 @@ def test_groups_follow_every_pair(bars, returns, true_pairs):
     assert linked_groups(bars, SEARCH).orderBy("symbol").collect() == expected
 
 
+def test_blocks_of_different_sectors_do_not_meet_but_every_pair_does(spark):
+    """Twelve sectors, and a few symbols that lie on the way from one to another."""
+    rng = np.random.default_rng(5)
+    sectors = rng.normal(size=(12, 80))
+    between = np.linspace(sectors[0], sectors[1], 15)
+    points = np.vstack([sectors.repeat(30, axis=0) + 0.45 * rng.normal(size=(360, 80)), between])
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    vectors = table(spark, list(enumerate(point.tobytes() for point in points)), "symbol int, vector binary")
+
+    tiles = exhaustive_tiles(vectors, SEARCH).agg(F.collect_set("symbol")).collect()
+    blocks = len({tile.high_block for tile in tiles})
+    assert len(tiles) < blocks * (blocks + 1) / 2 / 3
+    met = {(one, other) for *_, symbols in tiles for one in symbols for other in symbols}
+    assert met >= set(zip(*np.nonzero(points @ points.T >= SEARCH.threshold)))
+
+
 def test_long_chains_collapse_to_their_least_node(spark):
     nodes = random.Random(4).sample(range(200), 200)
     chains = (nodes[:150], nodes[150:])
