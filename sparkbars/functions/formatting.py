@@ -14,21 +14,31 @@ SELL_LINE = "%s SELL %d @ ₹%s → P&L: ₹%s"
 BUY_ALERT = "📈 BUY signal for %s at ₹%s"
 RUN_SUMMARY = "📊 Strategy run complete. Net P&L: ₹%s"
 
+# From here on, Spark's `format_number` may pad a double's shortest decimal form with zeros.
+_MANY_DIGITS = 1e12
+
+# Whole numbers beyond 64 bits are held as limbs of this many digits, the lowest first. No double needs more limbs.
+_LIMB_DIGITS = 18
+_LIMBS = 18
+
 
 def fixed_point(value: Column, places: int) -> Column:
     """A double as text with `places` decimals, no grouping and no exponent.
 
     Ties are judged on the exact binary value and go to the even digit, so 2.675 shows as 2.67. Spark's `bround` and
-    `format_string` judge the shortest decimal form instead and give 2.68. Digits beyond the 17 that a double holds
-    show as zeros.
+    `format_string` judge the shortest decimal form instead and give 2.68. Large values show all their exact digits.
     """
-    digits = F.call_function("format_number", value, F.lit("0." + "0" * places))
-    return F.when(value == math.inf, "inf").when(value == -math.inf, "-inf").otherwise(digits)
+    size = F.abs(value)
+    exact = F.concat(F.when(value < 0, "-").otherwise(""), _exact_digits(size, places))
+    # Java misjudges one tie: the value that reads as half a unit of the last place.
+    half_unit = float(f"5e-{places + 1}")
+    settled = F.when(size == half_unit, F.signum(value) * round(half_unit, places)).otherwise(value)
+    return F.when((size >= _MANY_DIGITS) & (size < math.inf), exact).otherwise(_short_digits(settled, places))
 
 
 def round_half_even(value: Column, places: int) -> Column:
     """The double that `fixed_point` shows."""
-    return fixed_point(value, places).cast("double") + 0.0
+    return _short_digits(value, places).cast("double") + 0.0
 
 
 def rounded_share(part: Column, whole: Column, places: int) -> Column:
@@ -67,3 +77,25 @@ def buy_alert(symbol: Column, price: Column) -> Column:
 def run_summary(net_pnl: Column) -> Column:
     """The message that closes a daily run."""
     return F.format_string(RUN_SUMMARY, fixed_point(net_pnl, 2))
+
+
+def _short_digits(value: Column, places: int) -> Column:
+    digits = F.call_function("format_number", value, F.lit("0." + "0" * places))
+    return F.when(value == math.inf, "inf").when(value == -math.inf, "-inf").otherwise(digits)
+
+
+def _exact_digits(size: Column, places: int) -> Column:
+    """A large, finite, positive double in full: halved until it fits a limb, then doubled again in decimal."""
+    base = 10**_LIMB_DIGITS
+
+    def doubled(limbs: Column, _: Column) -> Column:
+        carry = F.transform(limbs, lambda limb: (limb * 2 >= base).cast("long"))
+        return F.zip_with(limbs, F.slice(F.array_prepend(carry, 0), 1, _LIMBS), lambda limb, one: limb * 2 % base + one)
+
+    fraction = F.call_function("format_number", size % 1, F.lit("0." + "0" * places))
+    halvings = F.greatest(F.floor(F.log2(size)) - 57, F.lit(0)).cast("int")
+    whole = F.floor(size / F.pow(2, halvings)) + fraction.startswith("1").cast("long")
+    limbs = F.array_prepend(F.array_repeat(F.lit(0).cast("long"), _LIMBS - 1), whole)
+    limbs = F.reverse(F.aggregate(F.array_repeat(F.lit(0), halvings), limbs, doubled))
+    digits = F.array_join(F.transform(limbs, lambda limb: F.lpad(limb.cast("string"), _LIMB_DIGITS, "0")), "")
+    return F.concat(F.ltrim(digits, F.lit("0")), F.substring(fraction, 2, places + 1))

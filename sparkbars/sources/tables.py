@@ -41,13 +41,18 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def cut_into_loads(table: DataFrame, arrival: Column, count: int) -> dict[str, Column]:
-    """Cut `table` into up to `count` consecutive loads of similar size: a name and a row condition for each.
+    """Cut `table` into `count` consecutive loads of similar size: a name and a row condition for each.
 
     `arrival` is an integer that never decreases as rows arrive, and rows that arrive together stay together. A name
     states the load's borders and the table's size, so for a table that only grows it always means the same rows.
+    There are fewer loads only if there are fewer arrivals.
     """
     quantiles = F.percentile_approx(arrival, [part / count for part in range(count)], 1000)
     rows, first, last, inner = table.agg(F.count("*"), F.min(arrival), F.max(arrival), quantiles).first()
     ends = sorted({*inner[1:], last}) if rows else [0]
+    if rows and len(ends) < count:
+        # One arrival holds so many rows that cuts coincide. Other arrivals supply the missing ones.
+        others = table.select(arrival.alias("arrival")).where(~F.col("arrival").isin(ends)).distinct()
+        ends = sorted([*ends, *(end for (end,) in others.orderBy(F.xxhash64("arrival")).take(count - len(ends)))])
     starts = [first or 0, *(end + 1 for end in ends[:-1])]
     return {f"{start} to {end} of {rows} rows": arrival.between(start, end) for start, end in zip(starts, ends)}

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sparkbars.sources.bar_folder import list_files, read_files, write_files
 from sparkbars.sources.scratch import CHECKPOINT_SETTING, new_scratch_folder, shared_folder
 from sparkbars.sources.stored_table import Once, StoredTable
-from sparkbars.sources.tables import load_table
+from sparkbars.sources.tables import cut_into_loads, load_table
 from tests.builders import table
 from tests.comparing import assert_same_rows, column
 
@@ -80,3 +80,10 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.mark.parametrize("dominant", [0, 100, 199])
+def test_one_dominant_arrival_still_leaves_three_loads(spark, dominant):
+    rows = table(spark, [(arrival, "") for arrival in [*range(200), *[dominant] * 5000]], FIELDS)
+    sizes = [rows.where(is_in_load).count() for is_in_load in cut_into_loads(rows, F.col("id"), 3).values()]
+    assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == 5200
