@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkbars.session import changed_settings, is_local
+from sparkbars.session import changed_settings, is_local, shuffle_partitions
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,3 +49,16 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     with changed_settings(spark, _WHILE_WRITING):
         rows.write.options(**_TABLE_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def bucketed_scratch_table(rows: DataFrame, purpose: str, key: str) -> DataFrame:
+    """A `scratch_table` that a join on `key` does not shuffle. Each task should hold only a few keys."""
+    spark, name = rows.sparkSession, f"sparkbars_{uuid.uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    writer = rows.write.format("parquet").options(path=new_scratch_folder(spark, purpose), **_TABLE_OPTIONS)
+    with changed_settings(spark, _WHILE_WRITING):
+        writer.bucketBy(buckets, key).saveAsTable(name)
+    table = spark.table(name)
+    # Only writing needs the catalog. The table is external, so dropping its name leaves the files to the plan above.
+    spark.sql(f"DROP TABLE {name}")
+    return table
