@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 from collections.abc import Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkbars.jobs import daily_run, file_backtests, full_run, ingest, trade_logging, training
+from sparkbars.jobs import daily_run, file_backtests, full_run, ingest, risk_report, trade_logging, training
 from sparkbars.plans.catalog import QUERIES
 from sparkbars.plans.inputs import load_series
 from sparkbars.session import build_session
-from sparkbars.settings import DEFAULT_THRESHOLDS, RISK_RULES, Thresholds, TradingRules
+from sparkbars.settings import BARS_PER_YEAR, BASIC_RULES, DEFAULT_THRESHOLDS, RISK_RULES
 from sparkbars.sources.stored_table import publish, read_stored
 from sparkbars.sources.tables import load_table
 
+Settings = TypeVar("Settings")
+
 _REQUIRED = {
     "name": "the query to run",
     "data_dir": "folder of the input tables",
@@ -39,8 +43,8 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write one CSV file per ticker from the landed daily bars."""
-    landed = load_table(spark, args.data_dir, "daily_bars")
+    """Write one CSV file per ticker from the landed daily bars, or at an intraday interval from the trade prints."""
+    landed = load_table(spark, args.data_dir, "ticks" if args.interval in ingest.INTRADAY_INTERVALS else "daily_bars")
     return ingest.ingest_bars(landed, _tickers(spark, args), args.bar_folder, args.period, args.interval)
 
 
@@ -51,12 +55,13 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _basic_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backtest the basic strategy on the CSV files."""
-    return file_backtests.run_basic_backtest(spark, args.bar_folder, args.output, _settings(Thresholds, args))
+    thresholds, rules = _settings(DEFAULT_THRESHOLDS, args), _settings(BASIC_RULES, args)
+    return file_backtests.run_basic_backtest(spark, args.bar_folder, args.output, thresholds, rules)
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backtest the multi-factor strategy on the CSV files and report the portfolio."""
-    thresholds, rules = _settings(Thresholds, args), _settings(TradingRules, args)
+    thresholds, rules = _settings(DEFAULT_THRESHOLDS, args), _settings(RISK_RULES, args)
     backtest = file_backtests.run_multifactor_backtest(spark, args.bar_folder, args.output, thresholds, rules)
     return file_backtests.report_portfolio(backtest, args.output)
 
@@ -76,7 +81,21 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the direction models on the CSV files and save the best."""
-    return training.train_models(spark, args.bar_folder, args.model_folder)
+    curriculum = _settings(training.DEFAULT_CURRICULUM, args)
+    return training.train_models(spark, args.bar_folder, args.model_folder, curriculum)
+
+
+def _retrain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Refit the logistic model for every calendar period on what was known before it, and forecast that period."""
+    bars = load_series(spark, args.data_dir)
+    return training.retrain_periodically(bars, args.model_folder, args.period, args.feature_count)
+
+
+def _risk_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report each account's value at risk and its positions over the size limit."""
+    accounts, holdings = (load_table(spark, args.data_dir, name) for name in ("accounts", "holdings"))
+    bars = load_series(spark, args.data_dir)
+    return risk_report.report_holdings_risk(accounts, holdings, bars, args.output, args.lookback, args.confidence)
 
 
 def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -87,15 +106,18 @@ def _forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _full_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Refresh the CSV files, backtest them, report the portfolio and train the models."""
     fetch = partial(load_table, spark, args.data_dir, "daily_bars")
-    return full_run.run_everything(spark, fetch, _tickers(spark, args), args.bar_folder, args.output, args.period)
+    settings = (_settings(defaults, args) for defaults in (training.DEFAULT_CURRICULUM, DEFAULT_THRESHOLDS, RISK_RULES))
+    tickers = _tickers(spark, args)
+    return full_run.run_everything(spark, fetch, tickers, args.bar_folder, args.output, args.period, *settings)
 
 
 def _tickers(spark: SparkSession, args: argparse.Namespace) -> DataFrame | list[str]:
     return args.tickers.split(",") if args.tickers else load_table(spark, args.data_dir, "watchlist")
 
 
-def _settings(kind: type, args: argparse.Namespace) -> Thresholds | TradingRules:
-    return kind(**{name: getattr(args, name) for name in vars(kind())})
+def _settings(defaults: Settings, args: argparse.Namespace) -> Settings:
+    """`defaults`, changed by those of the command's options that have the name of one of its fields."""
+    return dataclasses.replace(defaults, **{name: getattr(args, name) for name in vars(defaults) if name in args})
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -103,18 +125,22 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sparkbars", description="Market time-series analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     thresholds = vars(DEFAULT_THRESHOLDS)
+    trading = thresholds | vars(RISK_RULES)
+    learning = {name: getattr(training.DEFAULT_CURRICULUM, name) for name in ("folds", "feature_count", "seed")}
     for run, required, optional in (
         (_query, "name data_dir output", {}),
         (_show, "table", {}),
         (_ingest, "data_dir bar_folder", {"tickers": "", "period": "6mo", "interval": ingest.DAILY_INTERVAL}),
         (_audit, "bar_folder output", {}),
-        (_basic_backtest, "bar_folder output", thresholds),
-        (_backtest, "bar_folder output", thresholds | vars(RISK_RULES)),
+        (_basic_backtest, "bar_folder output", thresholds | {"capital": BASIC_RULES.capital}),
+        (_backtest, "bar_folder output", trading),
         (_log_trades, "bar_folder log_folder run_id", {}),
         (_daily, "data_dir bar_folder log_folder output run_id", {"tickers": "", "period": "6mo"}),
-        (_train, "bar_folder model_folder", {}),
+        (_risk_report, "data_dir output", {"lookback": BARS_PER_YEAR, "confidence": risk_report.CONFIDENCE}),
+        (_train, "bar_folder model_folder", learning),
+        (_retrain, "data_dir model_folder", {"period": "quarter", "feature_count": learning["feature_count"]}),
         (_forecast, "data_dir model_folder output", {}),
-        (_full_run, "data_dir bar_folder output", {"tickers": "", "period": "1y"}),
+        (_full_run, "data_dir bar_folder output", {"tickers": "", "period": "1y"} | learning | trading),
     ):
         name = run.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

@@ -39,6 +39,13 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * micros(DAY))
 
 
+def utc_text(instant: Column | str) -> Column:
+    """A timestamp, to the second, as text like '2024-09-13 09:05:00+00:00'."""
+    second = F.pmod(interval_number(instant, timedelta(seconds=1)), F.lit(86_400))
+    clock = (F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)
+    return F.format_string("%s %02d:%02d:%02d+00:00", utc_day(instant).cast("string"), *clock)
+
+
 def in_trailing_period(day: Column, period: str, end: Column) -> Column:
     """Whether `day` lies in the calendar `period` that ends on `end`: '5d', '6mo', '1y' and so on, 'ytd' or 'max'."""
     if period == "max":

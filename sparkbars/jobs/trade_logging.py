@@ -78,7 +78,7 @@ class TradeLog:
 def log_folder_trades(spark: SparkSession, bar_folder: str, log: TradeLog, run_id: str | None = None) -> DataFrame:
     """Backtest the folder with the basic strategy, log its trades, rebuild the summaries and describe the result."""
     bars = strict_bars(read_lines(spark, bar_folder))
-    rows_before = log.read().count()
-    log.append(basic_backtest(bars, PER_FILE).trades("symbol", "bar_date"), run_id)
-    appended = F.col("log_rows") - rows_before
+    ledger = checkpointed(basic_backtest(bars, PER_FILE).trades("symbol", "bar_date"))
+    log.append(ledger, run_id)
+    appended = F.lit(ledger.count()).cast("long")
     return log.refresh_summaries().select(appended.alias("appended_rows"), "*").drop("unreadable")

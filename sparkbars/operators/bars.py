@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.clock import in_trailing_period
 from sparkbars.functions.numeric import nan_as_null
+from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import DAILY, Series, latest_rows
 
 PRICES = ("open", "high", "low", "close")
@@ -63,8 +64,12 @@ def requested_bars(landed: DataFrame, tickers: DataFrame, period: str, as_of: da
     """
     end = F.lit(as_of or landed.agg(F.max("bar_date")).first()[0]).cast("date")
     recent = landed.where(in_trailing_period(F.col("bar_date"), period, end))
-    complete = current_bars(recent).select(*BAR_KEY, *BAR_VALUES).dropna()
-    return complete.join(tickers.select("symbol").distinct(), "symbol")
+    return current_bars(of_tickers(recent, tickers)).select(*BAR_KEY, *BAR_VALUES).dropna()
+
+
+def of_tickers(rows: DataFrame, tickers: DataFrame) -> DataFrame:
+    """The rows whose symbol is in `tickers`. Applied first, it keeps a short list from costing the whole market."""
+    return rows.join(lookup_side(tickers.select("symbol").distinct()), "symbol", "left_semi")
 
 
 def as_bar_versions(landed: DataFrame) -> DataFrame:

@@ -58,7 +58,9 @@ CARRIED = "carried"
 
 RSI_PERIOD = 14
 ATR_PERIOD = 14
+ADX_PERIOD = 14
 BAND_DEVIATIONS = 2.0
+STRONG_TREND = 25.0
 
 
 @dataclass(frozen=True)
@@ -214,8 +216,7 @@ def average_true_range(period: int = ATR_PERIOD) -> Indicator:
 
     A missing range after the warm-up leaves `atr` null for the rest of the series.
     """
-    high, low, prev_close, bar_no = (F.col(name) for name in ("high", "low", "prev_close", "bar_no"))
-    true_range = F.greatest(high - low, F.abs(high - prev_close), F.abs(low - prev_close))
+    true_range, bar_no = _true_range(), F.col("bar_no")
     is_seed = (bar_no <= period) & true_range.isNotNull()
     later_ranges = wilder_smoothing(F.when(bar_no > period, true_range).otherwise(0.0), period)
     faded_seed = F.try_divide("seed_range_sum", "seed_range_count") * F.pow(later_ranges.decay, bar_no - period)
@@ -231,6 +232,40 @@ def average_true_range(period: int = ATR_PERIOD) -> Indicator:
     )
 
 
+def with_trend_strength(
+    bars: DataFrame, series: Series = DAILY, period: int = ADX_PERIOD, strong: float = STRONG_TREND
+) -> DataFrame:
+    """Add `plus_di` and `minus_di`, the average directional index `adx`, and whether it shows a `strong_trend`.
+
+    A bar moves up or down by whichever of its high and low reaches further beyond the previous bar's. A missing price
+    counts as no move and no range. Every average starts as the plain mean of its first `period` inputs.
+    """
+
+    def averaged(value: Column, first_bar: int) -> Smoothing:
+        term, decay = wilder_smoothing(F.coalesce(_from_bar(first_bar, value), F.lit(0.0)), period)
+        # Early inputs are enlarged by the decay that lies ahead of them, so that they weigh alike in the first mean.
+        return Smoothing(term * F.pow(decay, F.least(F.col("bar_no") - (first_bar + period - 1), F.lit(0))), decay)
+
+    def percent(part: Column, whole: Column) -> Column:
+        return F.when(whole > 0, 100 * part / whole).otherwise(0.0)
+
+    high, low = F.col("high"), F.col("low")
+    moved = bars.withColumns({"_up": high - series.previous(high), "_down": series.previous(low) - low})
+    up, down, plus, minus = (F.col(name) for name in ("_up", "_down", "plus_di", "minus_di"))
+    moves = {"_plus": F.when((up > down) & (up > 0), up), "_minus": F.when((down > up) & (down > 0), down)}
+    directions = Indicator(
+        smoothings={name: averaged(value, 2) for name, value in (moves | {"_range": _true_range()}).items()},
+        columns={f"{name[1:]}_di": _from_bar(period + 1, percent(F.col(name), F.col("_range"))) for name in moves},
+    )
+    adx = _from_bar(2 * period, F.col("_spread"))
+    strength = Indicator(
+        smoothings={"_spread": averaged(percent(F.abs(plus - minus), plus + minus), period + 1)},
+        columns={"adx": adx, "strong_trend": (adx > strong).eqNullSafe(True)},
+    )
+    result = add_indicators(add_indicators(moved, series, directions), series, strength)
+    return result.drop("_up", "_down", *directions.smoothings, *strength.smoothings)
+
+
 def with_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """Add all `FEATURES`, as doubles, and the `FEATURE_STATE` behind them."""
     averaged = add_indicators(bars.withColumn("volume", F.col("volume").cast("double")), series, ema(12), ema(26))
@@ -282,6 +317,11 @@ def _trailing_volume(length: int) -> dict[str, Column]:
     return {f"_volume_{length}": rolling(F.sum(F.col("volume").cast("double")), length)}
 
 
+def _true_range() -> Column:
+    high, low, prev_close = F.col("high"), F.col("low"), F.col("prev_close")
+    return F.greatest(high - low, F.abs(high - prev_close), F.abs(low - prev_close))
+
+
 def _delta() -> Column:
     return F.col("close") - F.col("prev_close")
 

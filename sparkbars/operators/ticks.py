@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkbars.functions.clock import MINUTE, interval_start, utc_day
+from sparkbars.functions.clock import MINUTE, in_trailing_period, interval_start, utc_day
 from sparkbars.functions.numeric import relative_change
 from sparkbars.operators import indicators
+from sparkbars.operators.bars import of_tickers
 from sparkbars.operators.quantiles import quantile_profile
 from sparkbars.operators.series import Series, Smoothing, cumulative, with_smoothed
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, Slices
@@ -37,6 +38,17 @@ def interval_bars(ticks: DataFrame, length: timedelta = MINUTE) -> DataFrame:
     return finish_bars(combine_bars(single_tick_bars(priced_ticks(ticks).distinct(), length)))
 
 
+def requested_interval_bars(
+    ticks: DataFrame, tickers: DataFrame, length: timedelta, period: str, as_of: date | None = None
+) -> DataFrame:
+    """The `interval_bars` of the symbols in `tickers`, for the UTC days of a trailing `period` up to `as_of`.
+
+    `as_of` defaults to the day of the newest print of any symbol.
+    """
+    end = F.lit(as_of or ticks.agg(utc_day(F.max("ts"))).first()[0]).cast("date")
+    return interval_bars(of_tickers(ticks.where(in_trailing_period(utc_day("ts"), period, end)), tickers), length)
+
+
 def bars_at_intervals(ticks: DataFrame, minutes: Sequence[int] = INTRADAY_MINUTES) -> DataFrame:
     """Bars of several lengths, named like '15m' in `bar_interval`. Prints are read once, into bars that all share."""
     finest = combine_bars(single_tick_bars(priced_ticks(ticks).distinct(), MINUTE * math.gcd(*minutes)))

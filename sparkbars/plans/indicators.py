@@ -9,7 +9,7 @@ from sparkbars.functions.clock import utc_midnight
 from sparkbars.jobs.merges import FeatureStore
 from sparkbars.operators import indicators, ticks
 from sparkbars.operators.bars import BAR_KEY
-from sparkbars.operators.feature_refresh import from_restart, restart_dates
+from sparkbars.operators.feature_refresh import restart_dates
 from sparkbars.operators.series import DAILY
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -71,6 +71,12 @@ def average_true_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _daily(spark, data_dir, indicators.average_true_range()).select(*BAR_KEY, "true_range", "atr")
 
 
+def adx_trend_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-bar directional indicators and average directional index, and whether that is above 25."""
+    strength = indicators.with_trend_strength(load_series(spark, data_dir))
+    return strength.select(*BAR_KEY, "plus_di", "minus_di", "adx", "strong_trend")
+
+
 def ml_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of all 17 model features, warm-up bars included."""
     features = indicators.with_features(load_series(spark, data_dir)).select(*BAR_KEY, *indicators.FEATURES)
@@ -84,14 +90,13 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     is_new = F.col("fetched_at") >= utc_midnight(F.date_sub(last_date, _DAYS_IN_NEW_LOAD))
 
     store = FeatureStore(spark, new_scratch_folder(spark, "feature_store"))
+    restarts = restart_dates(landed.where(is_new))
     store.apply(landed.where(~is_new))
-    first_table = store.read()
+    outdated = store.read_from(restarts)
     store.apply(landed.where(is_new))
 
-    restarts = restart_dates(landed.where(is_new))
-    outdated, refreshed = (from_restart(rows, restarts) for rows in (first_table, store.read()))
     known_before = outdated.select(*BAR_KEY, F.lit("restated").alias("outcome"))
-    labelled = refreshed.join(known_before, list(BAR_KEY), "left").fillna("new", "outcome")
+    labelled = store.read_from(restarts).join(known_before, list(BAR_KEY), "left").fillna("new", "outcome")
     return labelled.select(*BAR_KEY, "outcome", *indicators.FEATURES)
 
 

@@ -9,7 +9,7 @@ from sparkbars.jobs.merges import BarStore
 from sparkbars.operators import ticks
 from sparkbars.operators.bars import calendar_bars
 from sparkbars.operators.cleaning import TEXT_COLUMNS, scan_lines
-from sparkbars.plans.inputs import load_series, restore_bar_folder
+from sparkbars.plans.inputs import load_series, restore_bar_folder, restore_listed_bar_folder
 from sparkbars.sources.bar_folder import read_files
 from sparkbars.sources.scratch import new_scratch_folder
 from sparkbars.sources.tables import load_table
@@ -22,10 +22,19 @@ def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.read_ingested_bars(spark, folder)
 
 
+def ingest_intraday_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the watched tickers' trade prints as five-minute bars, one CSV file each, and read them back."""
+    prints, watchlist = load_table(spark, data_dir, "ticks"), load_table(spark, data_dir, "watchlist")
+    folder = new_scratch_folder(spark, "intraday_folder")
+    ingest.ingest_bars(prints, watchlist, folder, interval="5m")
+    return ingest.read_intraday_bars(spark, folder)
+
+
 def refresh_bar_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a year of the watched tickers' bars over the existing files, and describe every file."""
     landed, watchlist = load_table(spark, data_dir, "daily_bars"), load_table(spark, data_dir, "watchlist")
-    return ingest.refresh_folder(landed, watchlist, restore_bar_folder(spark, data_dir))
+    bar_folder, files = restore_listed_bar_folder(spark, data_dir)
+    return ingest.refresh_folder(landed, watchlist, bar_folder, old_files=files)
 
 
 def scan_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +56,8 @@ def clean_bars_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, how many lines cleaning keeps and why it drops the others, which go to quarantine."""
-    return ingest.audit_folder(spark, restore_bar_folder(spark, data_dir), new_scratch_folder(spark, "audit"))
+    bar_folder, files = restore_listed_bar_folder(spark, data_dir)
+    return ingest.audit_folder(spark, bar_folder, new_scratch_folder(spark, "audit"), files)
 
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkbars.jobs.merges import TradeStore
+from sparkbars.jobs.risk_report import report_holdings_risk
 from sparkbars.operators import positions, sizing, trades
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -57,6 +58,12 @@ def account_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.select("account_id", "cash", "positions", "unpriced", "market_value", "account_value")
 
 
+def holdings_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's value at risk under the last year's market moves, and its positions over the size limit."""
+    accounts, holdings = load_table(spark, data_dir, "accounts"), load_table(spark, data_dir, "holdings")
+    return report_holdings_risk(accounts, holdings, load_series(spark, data_dir), new_scratch_folder(spark, "risk"))
+
+
 def holding_exit_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which exits apply to each long holding at the latest close."""
     return positions.check_exits(load_table(spark, data_dir, "holdings"), load_series(spark, data_dir))

@@ -1,14 +1,14 @@
-"""A flat folder with one CSV file of daily bars per ticker.
+"""A flat folder with one CSV file of bars per ticker.
 
-A file holds one ticker's daily history, so it is small; the folder grows by the number of files, and tasks read and
-write those in parallel.
+A file holds at most one bar per day or minute, so the calendar bounds it. The folder grows by the number of files, and
+tasks read and write those in parallel.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -20,6 +20,7 @@ from sparkbars.sources.filesystem import Location
 from sparkbars.sources.scratch import checkpointed
 
 CSV_ENDING = ".csv"
+_NAMES_PER_BATCH = 100_000
 
 # The header of a written file, in order, and the bar column under each name.
 WRITTEN_LAYOUT = {
@@ -31,6 +32,7 @@ WRITTEN_LAYOUT = {
     "Volume": "volume",
     "Ticker": "symbol",
 }
+INTRADAY_LAYOUT = {"Datetime": "bar_start"} | {name: value for name, value in WRITTEN_LAYOUT.items() if name != "Date"}
 
 
 def file_name_of(symbol: Column) -> Column:
@@ -43,11 +45,11 @@ def symbol_of(file_name: Column) -> Column:
     return F.translate(F.left(file_name, F.length(file_name) - len(CSV_ENDING)), "_", ".")
 
 
-def render_bar_files(bars: DataFrame) -> DataFrame:
-    """One (file_name, file_text) row per file for bars that are unique by symbol and date, lines in date order."""
-    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in WRITTEN_LAYOUT.values()]
+def render_bar_files(bars: DataFrame, layout: Mapping[str, str] = WRITTEN_LAYOUT) -> DataFrame:
+    """One (file_name, file_text) row per file for bars that are unique by symbol and time, lines in time order."""
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in layout.values()]
     lines = F.array_join(F.sort_array(F.collect_list(F.concat_ws(",", *fields))), "\n")
-    text = F.concat(F.lit(",".join(WRITTEN_LAYOUT) + "\n"), lines, F.lit("\n"))
+    text = F.concat(F.lit(",".join(layout) + "\n"), lines, F.lit("\n"))
     return bars.groupBy(file_name_of(F.col("symbol")).alias("file_name")).agg(text.alias("file_text"))
 
 
@@ -83,12 +85,20 @@ def read_files(spark: SparkSession, folder: str, any_case: bool = False) -> Data
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The file_name of every visible file in the folder right now, including the empty ones that a scan skips."""
-    filesystem, root = _arrow_filesystem(Location(spark, folder).uri)
-    entries = filesystem.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
-    names = [entry.base_name for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
-    listing = spark.createDataFrame(pa.table({"name_on_disk": pa.array(names, pa.string())}))
-    return listing.select(_unescape(F.col("name_on_disk")).alias("file_name"))
+    """The file_name of every visible file in the folder right now, including the empty ones that a scan skips.
+
+    A file system lists a folder in one piece, so one task does it. Prefer the names that `write_files` returned.
+    """
+    uri = Location(spark, folder).uri
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = _arrow_filesystem(uri)
+        entries = filesystem.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
+        names = [entry.base_name for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
+        yield from pa.table({"name_on_disk": pa.array(names, pa.string())}).to_batches(_NAMES_PER_BATCH)
+
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_names, "name_on_disk string")
+    return checkpointed(listing.select(_unescape(F.col("name_on_disk")).alias("file_name")))
 
 
 def _arrow_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from sparkbars.cli import main
+from sparkbars.plans.inputs import restore_bar_folder
 from sparkbars.sources.stored_table import read_stored
 
 
@@ -21,6 +22,13 @@ def test_ingested_files_can_be_backtested_with_other_settings(spark, odd_dir, tm
     assert read_stored(spark, f"{tmp_path}/portfolio").first().total_invested == 10_000
 
 
+def test_the_basic_backtest_takes_its_capital(spark, odd_dir, tmp_path):
+    bar_folder = restore_bar_folder(spark, odd_dir)
+    main(["basic-backtest", "--bar-folder", bar_folder, "--output", str(tmp_path), "--capital", "900"])
+    first_buys = read_stored(spark, f"{tmp_path}/ledger").where("seq = 1").collect()
+    assert [buy.cash + buy.shares * buy.price for buy in first_buys] == pytest.approx([900] * max(len(first_buys), 1))
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "--name", "nothing", "--data-dir", "in", "--output", "out"])

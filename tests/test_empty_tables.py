@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from sparkbars.plans import learning, research, runs, strategies, streams
+from sparkbars.plans import ingestion, learning, positions, research, runs, strategies, streams
 
 
 @pytest.mark.parametrize(
@@ -13,9 +13,18 @@ from sparkbars.plans import learning, research, runs, strategies, streams
         learning.fit_random_forest,
         learning.ensemble_direction,
         learning.market_regimes,
+        learning.walk_forward_retraining,
+        ingestion.ingest_intraday_bars,
+        positions.holdings_risk_report,
         research.correlated_pairs,
+        research.correlation_groups,
+        research.risk_managed_portfolio_backtest,
+        runs.custom_strategy_from_files,
         runs.trade_log_summary,
         streams.stream_log_summary,
+        streams.stream_mark_to_market,
+        streams.stream_minute_bars,
+        streams.stream_model_accuracy,
     ],
 )
 def test_no_rows_in_no_rows_out(spark, empty_dir, query):

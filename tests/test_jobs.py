@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 import pytest
+from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from sparkbars.jobs import file_backtests, ingest
 from sparkbars.jobs.daily_run import run_daily
 from sparkbars.jobs.merges import BarStore, FeatureStore, TradeStore
-from sparkbars.jobs.trade_logging import TradeLog
-from sparkbars.operators.bars import BAR_KEY
-from sparkbars.operators.indicators import FEATURES
+from sparkbars.jobs.risk_report import report_holdings_risk
+from sparkbars.jobs.trade_logging import TradeLog, log_folder_trades
+from sparkbars.operators.bars import BAR_KEY, daily_series
+from sparkbars.operators.indicators import FEATURES, with_features
 from sparkbars.operators.trade_log import overall_summary
 from sparkbars.operators.trades import with_pnl
 from sparkbars.plans.inputs import restore_bar_folder
 from sparkbars.plans.sql import statement
 from sparkbars.sources.stored_table import read_stored
-from sparkbars.sources.tables import load_table
-from tests.comparing import assert_same_rows, column, run_sql
+from sparkbars.sources.tables import SCHEMAS, load_table
+from tests.builders import day, market_of, table
+from tests.comparing import assert_same_rows, column, partition_folders, run_sql
 from tests.odd_tables import DAYS
 
 
@@ -52,6 +57,45 @@ def test_ingest_can_write_monthly_bars_as_of_an_earlier_day(landed, tmp_path):
     assert dates == ["Date", "2024-01-01", "2024-02-01", "2024-03-01"]
 
 
+def test_intraday_ingest_writes_bars_in_utc_and_leaves_other_files_alone(spark, tmp_path):
+    start = datetime(2024, 9, 13, 9, 4)
+    prints = [(n, "A_B.X", start + timedelta(minutes=n), 10.0 + n, 5, start) for n in (2, 1, 0, 1)]
+    (tmp_path / "OTHER.csv").write_text("old")
+    for _ in range(2):
+        ingest.ingest_bars(table(spark, prints, SCHEMAS["ticks"]), ["A_B.X"], str(tmp_path), interval="5m")
+    assert contents(tmp_path) == {
+        "OTHER.csv": "old",
+        "A_B_X.csv": "Datetime,Close,High,Low,Open,Volume,Ticker\n"
+        "2024-09-13 09:00:00+00:00,10.0,10.0,10.0,10.0,5,A_B.X\n"
+        "2024-09-13 09:05:00+00:00,12.0,12.0,11.0,11.0,10,A_B.X\n",
+    }
+    assert column(ingest.read_intraday_bars(spark, str(tmp_path)), "open", "bar_start") == [10.0, 11.0]
+
+
+def test_an_unknown_interval_is_refused_with_the_known_ones(landed, tmp_path):
+    with pytest.raises(ValueError, match="unknown interval '7m'; use one of 1m, 2m, 5m"):
+        ingest.ingest_bars(landed, ["ONE.X"], str(tmp_path), interval="7m")
+
+
+def test_a_hedge_lowers_an_accounts_risk_but_not_its_undiversified_risk(spark, tmp_path):
+    """Over the last four dates A moves by -10%, +10%, -20% and 0, and B by -5%, +5%, -10% and 0."""
+    bars = market_of(spark, {"A": [500.0, 100.0, 90.0, 99.0, 79.2, 79.2], "B": [1.0, 100.0, 95.0, 99.75, 89.775]})
+    accounts = table(spark, [(1, 0.0, 0.5, 1705.75), (2, 0.0, 0.5, None)], SCHEMAS["accounts"])
+    holdings = table(spark, [(1, "A", 10, None), (1, "B", -10, None), (2, "UNKNOWN", 5, None)], SCHEMAS["holdings"])
+    report = report_holdings_risk(accounts, holdings, bars, str(tmp_path), lookback=4, confidence=0.5)
+    hedged, empty = report.orderBy("account_id").collect()
+    profits = [-158.4 + 89.775, -79.2 + 44.8875]
+    assert tuple(hedged) == pytest.approx((1, 1600, 792 + 897.75, profits[1], sum(profits) / 2, -79.2, 1))
+    assert tuple(empty) == (2, None, 0, 0, 0, 0, None) and "var_50" in report.columns
+    assert column(read_stored(spark, f"{tmp_path}/over_limit"), "symbol") == ["B"]
+
+
+def test_a_resumed_logging_run_reports_the_rows_that_it_appended_before(spark, bar_folder, tmp_path):
+    log = TradeLog(spark, str(tmp_path))
+    first, again = (log_folder_trades(spark, bar_folder, log, "run").first() for _ in range(2))
+    assert first == again and first.appended_rows == first.log_rows > 0
+
+
 def test_the_quarantine_holds_every_dropped_line(spark, bar_folder, tmp_path):
     audit = ingest.audit_folder(spark, bar_folder, str(tmp_path))
     quarantine = read_stored(spark, f"{tmp_path}/quarantine")
@@ -120,6 +164,35 @@ def test_features_refreshed_load_by_load_equal_those_computed_at_once(spark, odd
     assert_same_rows(store.read().select(*BAR_KEY, *FEATURES), run_sql(statement("ml_features"), odd_dir))
 
 
+def test_a_refresh_reads_and_rewrites_only_what_its_load_reaches(spark, tmp_path, monkeypatch):
+    def landed_bars(symbols, days, version=0):
+        fetched = datetime(2020, 1, 1 + version)
+        closes = {(f"S{s}", day(n)): 9.0 + (n * n + s + version) % 7 for s in symbols for n in days}
+        rows = [(0, *key, 1.0, 99.0, 1.0, close, 5, fetched) for key, close in closes.items()]
+        return table(spark, rows, SCHEMAS["daily_bars"])
+
+    def apply(load):
+        read, parquet, before = [], DataFrameReader.parquet, partition_folders(tmp_path / "features")
+        with monkeypatch.context() as patch:
+            patch.setattr(DataFrameReader, "parquet", lambda self, *paths: read.extend(paths) or parquet(self, *paths))
+            store.apply(load)
+        labels = [path.rpartition("=")[2] for path in read if "/tails/" not in path]
+        written = [folder.name.partition("=")[2] for folder in partition_folders(tmp_path / "features") - before]
+        return ({tuple(label.split("-", 1)) for label in found} for found in (labels, written))
+
+    store = FeatureStore(spark, str(tmp_path), buckets=4)
+    loads = [landed_bars(range(12), range(200)), landed_bars(range(12), [200, 201]), landed_bars([3], [70], version=1)]
+    store.apply(loads[0])
+
+    read, written = apply(loads[1])
+    assert {month for _, month in read | written} == {"2001-07-01"} and len(written) == 4
+    read, written = apply(loads[2])
+    assert len({bucket for bucket, _ in read | written}) == 1 and min(month for _, month in written) == "2001-03-01"
+
+    at_once = with_features(daily_series(loads[0].union(loads[1]).union(loads[2])))
+    assert_same_rows(*(rows.select(*BAR_KEY, *FEATURES) for rows in (store.read(), at_once)))
+
+
 def test_exit_reports_may_come_twice_and_out_of_order(spark, odd_dir, tmp_path):
     exits = load_table(spark, odd_dir, "trade_exits")
     for load in (1, 0, 1):
