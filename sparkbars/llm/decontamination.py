@@ -127,7 +127,13 @@ class _Windows:
         shard = words.values.dictionary_encode()
         index = FmIndex(np.insert(shard.indices.to_numpy() + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
         numbers = pc.add(pc.index_in(self._words.dictionary, shard.dictionary), _FIRST_WORD).fill_null(_ABSENT)
-        windows, starts = index.find(numbers.take(self._words.indices).to_numpy(), self._starts, self._lengths)
+        low, high = index.search(numbers.take(self._words.indices).to_numpy(), self._starts, self._lengths)
+
+        # However often the benchmark repeats a window, it is one phrase and is located once.
+        occurs = low < high
+        ranges = np.stack([low, high - low, self._lengths])[:, occurs]
+        (low, counts, lengths), phrase_of_window = np.unique(ranges, axis=1, return_inverse=True)
+        starts, phrases = index.locate(spread_ranges(low, counts)), np.repeat(np.arange(len(counts)), counts)
 
         rows = np.arange(len(texts) + 1)
         origins = words.bounds + rows
@@ -135,16 +141,18 @@ class _Windows:
         shift, spans = origins[list_owners(known["spans"])], known["spans"].flatten()
         first, last = _merge_spans(
             np.concatenate([starts, shift + spans.field("start").to_numpy()]),
-            np.concatenate([starts + self._lengths[windows], shift + spans.field("end").to_numpy()]),
+            np.concatenate([starts + lengths[phrases], shift + spans.field("end").to_numpy()]),
         )
         owners = np.searchsorted(origins, first, "right") - 1
         spans = struct_array(start=first - origins[owners], end=last - origins[owners])
 
-        hit_rows = np.concatenate([np.searchsorted(origins, starts, "right") - 1, list_owners(known["item_ids"])])
-        hit_items = [self._item_ids.take(self._items[windows]), known["item_ids"].flatten().cast(pa.string())]
-        hits = pa.table({"row": hit_rows, "item": pa.concat_arrays(hit_items)}).drop_null()
-        hits = hits.group_by(["row", "item"], use_threads=False).aggregate([])
-        hits = hits.sort_by([("row", "ascending"), ("item", "ascending")])
+        in_rows = _distinct(phrase=phrases, row=np.searchsorted(origins, starts, "right") - 1)
+        of_items = _distinct(phrase=phrase_of_window.ravel(), item=self._item_ids.take(self._items[occurs]))
+        hits = in_rows.join(of_items, "phrase", join_type="inner", use_threads=False)
+        hits = _distinct(
+            row=np.concatenate([hits["row"], list_owners(known["item_ids"])]),
+            item=pa.chunked_array([*hits["item"].chunks, known["item_ids"].flatten().cast(pa.string())]),
+        ).sort_by([("row", "ascending"), ("item", "ascending")])
         return struct_array(
             n_words=words.counts,
             n_hit=np.bincount(owners, last - first, len(texts)).astype(np.int64),
@@ -153,6 +161,11 @@ class _Windows:
         )
 
 
+def _distinct(**columns: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Table:
+    """The distinct rows without a null."""
+    return pa.table(columns).drop_null().group_by(list(columns), use_threads=False).aggregate([])
+
+
 def _merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of ranges, as ranges that neither overlap nor touch."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from sparkbars.llm.batches import offsets_of, spread_ranges
+from sparkbars.llm.batches import offsets_of
 
 SAMPLE_RATE = 16
 
@@ -64,8 +64,8 @@ class FmIndex:
         self._sampled = RankedBits(sampled)
         self._samples = suffixes[sampled]
 
-    def find(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every occurrence of the non-empty phrases `symbols[start : start + length]`: its phrase and its position."""
+    def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each non-empty phrase `symbols[start : start + length]`, the range of rows whose suffixes it begins."""
         low, high = np.zeros(len(starts), np.int64), np.full(len(starts), self._rows)
         unread = lengths.copy()
         searching = np.arange(len(starts))
@@ -75,10 +75,10 @@ class FmIndex:
             rows = self._transform.descend(np.stack([low[searching], high[searching]]), wanted)
             low[searching], high[searching] = rows * ((wanted > 0) & (wanted <= self._largest))
             searching = searching[(low[searching] < high[searching]) & (unread[searching] > 0)]
-        return np.repeat(np.arange(len(starts)), high - low), self._locate(spread_ranges(low, high - low))
+        return low, high
 
-    def _locate(self, rows: np.ndarray) -> np.ndarray:
-        """Walk back through the text from each row until a suffix whose position was sampled."""
+    def locate(self, rows: np.ndarray) -> np.ndarray:
+        """Where each row's suffix starts, by walking back through the text to a suffix whose position was sampled."""
         positions = np.empty(len(rows), np.int64)
         walking, steps = np.arange(len(rows)), 0
         while len(walking):

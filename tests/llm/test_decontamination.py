@@ -41,16 +41,22 @@ def benchmark(spark, items):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from([1, 1, 1, 2, 3, 70_000]), max_size=150), st.lists(st.integers(0, 5), min_size=1, max_size=4))
+@given(
+    st.lists(st.sampled_from([1, 1, 1, 2, 3, 70_000]), max_size=150),
+    st.lists(st.integers(0, 5), min_size=1, max_size=4),
+)
 def test_the_index_finds_every_occurrence(text, phrase):
     ended = [*text, 0]
     assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda at: ended[at:])
-    _, found = FmIndex(np.array(text), sample_rate=5).find(np.array(phrase), np.array([0]), np.array([len(phrase)]))
+    index = FmIndex(np.array(text), sample_rate=5)
+    (low,), (high,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
+    found = index.locate(np.arange(low, high))
     assert sorted(found) == [at for at in range(len(text)) if text[at : at + len(phrase)] == phrase]
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
-    docs, items = table_rows(data_dir, "documents", "doc_id", "text"), table_rows(data_dir, "benchmark", "item_id", "text")
+    docs = table_rows(data_dir, "documents", "doc_id", "text")
+    items = table_rows(data_dir, "benchmark", "item_id", "text")
     expected = [
         (doc_id, words, hit, len(ids), sha256(",".join(ids)), hit > 0 and 20 * hit >= words)
         for doc_id, words, hit, ids in plain_overlaps(docs, items)
@@ -69,6 +75,12 @@ def test_odd_rows_in_small_shards_against_several_benchmark_blocks(spark):
     assert in_any_order(found) == in_any_order(plain_overlaps(docs, items, 5))
 
 
+def test_a_window_that_both_sides_repeat_endlessly(spark):
+    docs, items = documents(spark, [(1, "la " * 200_000)]), benchmark(spark, [(1, "la " * 50_000), (2, "la la")])
+    overlap = decontamination.with_benchmark_overlap(docs, items).first().overlap
+    assert overlap == (200_000, 200_000, ["1", "2"], [(0, 200_000)])
+
+
 def test_one_word_in_twenty_contaminates(spark):
     docs = documents(spark, [(1, "hit" + " w" * 19), (2, "hit" + " w" * 20), (3, None), (4, "")])
     kept = decontamination.drop_contaminated(docs, benchmark(spark, [(1, "Hit")]))
