@@ -39,7 +39,9 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
             yield batch[rows]
 
 
-def text_function(kernel: Callable[..., pa.Array], schema: str, chunk_bytes: int = CHUNK_BYTES) -> Callable[..., Column]:
+def text_function(
+    kernel: Callable[..., pa.Array], schema: str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
     """A column function that applies `kernel` to chunks of its arguments. The first is a text, with null as empty."""
 
     def apply(batches: Iterator[Tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

@@ -48,7 +48,8 @@ class BoostedTrees:
             interest = np.abs(residuals) + np.abs(residuals).mean() / 4 + 1e-12
             odds = np.minimum(interest * rows_per_tree / interest.sum(), 1)
             drawn = np.flatnonzero(random.random(len(labels)) < odds)
-            questions = _questions(bins[:, drawn], residuals[drawn] / odds[drawn], curvatures[drawn] / odds[drawn], depth)
+            reweighted = (values[drawn] / odds[drawn] for values in (residuals, curvatures))
+            questions = _questions(bins[:, drawn], *reweighted, depth)
             for level, (feature, cut) in enumerate(questions):
                 model.features[tree, level] = feature
                 model.thresholds[tree, level] = edges[feature][min(cut, len(edges[feature]) - 1)]

@@ -64,12 +64,15 @@ _MARK = {name: 1 << bit for bit, name in enumerate([*ATTRIBUTE_TOKENS, "named",
 _MARK_OF_TOKEN = {token: _MARK[name] for name, tokens in ATTRIBUTE_TOKENS.items() for token in tokens.split()}
 _BOILERPLATE = sum(_MARK[name] for name in [*ATTRIBUTE_TOKENS, "hidden"] if name != "content")
 
+# The distance to an ancestor that does not exist.
+_FAR = 1_000_000
+
 
 class Forest:
-    """The nodes of several pages in document order. A root is its own parent, and node i's subtree ends before `end[i]`.
+    """The nodes of several pages in document order. A root is its own parent, and subtree i ends before `end[i]`.
 
-    The leaves with text are text blocks: what stands between two block tags, with character references decoded and white
-    space reduced to single spaces. Scripts, styles, comments and the page title are not part of the trees.
+    The leaves with text are text blocks: what stands between two block tags, with character references decoded and
+    white space reduced to single spaces. Scripts, styles, comments and the page title are not part of the trees.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
@@ -145,7 +148,7 @@ class Forest:
 
         add(_KIND["container"])
         nodes[-1][2] = 0
-        html = html.removeprefix("﻿")
+        html = html.removeprefix("\ufeff")
         while position < len(html):
             markup = _MARKUP.search(html, position)
             if data := html[position : markup.start() if markup else None]:
@@ -252,12 +255,11 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
         features[f"steps down from {name}"] = forest.depth[seat] - forest.depth[fork]
         features[f"after {name}"] = (forest.index > node).astype(np.int8) - (forest.end <= node)
 
-    # A telling name counts for little on a wrapper around the article, which is known by its headline and its body.
-    is_wrapper = forest.holds(body) & (forest.holds(headline) | (headline == root))
-    is_wrapper |= forest.holds(headline) & (total(forest.is_a("landmark") | forest.has("content")) > forest.has("content"))
+    # A telling name counts for little on a wrapper around the article, which is known by its headline or its body.
+    is_wrapper = forest.holds(np.where(headline == root, body, headline))
     surroundings = {
         "boilerplate": forest.looks_like_boilerplate,
-        "plain boilerplate": forest.looks_like_boilerplate & ~is_wrapper & ~forest.holds(headline),
+        "plain boilerplate": forest.looks_like_boilerplate & ~is_wrapper,
         "comment": forest.has("comment"),
         "landmark": forest.is_a("landmark"),
         "content token": forest.has("content"),
@@ -265,7 +267,8 @@ def node_features(forest: Forest) -> dict[str, np.ndarray]:
     }
     for name, chosen in surroundings.items():
         found = forest.nearest(chosen)
-        features[f"steps below {name}"] = np.where(found == root, 99, np.maximum(forest.depth[seat] - forest.depth[found], 0))
+        steps = np.maximum(forest.depth[seat] - forest.depth[found], 0)
+        features[f"steps below {name}"] = np.where(found == root, _FAR, steps)
         features[f"page share of {name}"] = np.where(found == root, -1, subtree["page share"][found])
         features[f"headline in {name}"] = np.where(found == root, -1, forest.holds(headline)[found])
     return features
@@ -276,4 +279,4 @@ def _decode_references(data: str) -> str:
         return unescape(data)
     except ValueError:
         # A numeric reference with thousands of digits, which stands for no character.
-        return unescape(re.sub(r"&#\d{100,};?", "�", data))
+        return unescape(re.sub(r"&#\d{100,};?", "\ufffd", data))

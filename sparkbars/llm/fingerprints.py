@@ -1,8 +1,8 @@
 """Document fingerprints as arrays of prefix polynomial hashes (Karp and Rabin, 1987).
 
-The hash of any span follows from two entries of the array. Two spans are thus compared in constant time, and how far two
-texts agree from any two positions on is found by binary search. The arrays are larger than the text, so they are built
-inside the task that asks the questions, and only answers and whole-text fingerprints leave it.
+The hash of any span follows from two entries of the array. Two spans are thus compared in constant time, and how far
+two texts agree from any two positions on is found by binary search. The arrays are larger than the text, so they are
+built inside the task that asks the questions, and only answers and whole-text fingerprints leave it.
 
 Three primes of 32 bits make accidental collisions negligible. The bases are fixed, so that fingerprints can be stored;
 they are no defence against texts built to collide.
@@ -71,7 +71,7 @@ def spans_equal(text: Column | str, start: Column, other: Column | str, other_st
     def kernel(texts: pa.Array, others: pa.Array, *numbers: pa.Array) -> pa.Array:
         left, right = PrefixHashes(texts), PrefixHashes(others)
         here, there, size = (column.fill_null(-1).to_numpy() for column in numbers)
-        valid = (np.min([here, there, size], axis=0) >= 0) & (size <= np.minimum(left.lengths - here, right.lengths - there))
+        valid = np.min([here, there, size, left.lengths - here - size, right.lengths - there - size], axis=0) >= 0
         equal = left.span_hashes(here * valid, size * valid) == right.span_hashes(there * valid, size * valid)
         return pa.array(equal.all(axis=0), mask=~valid)
 

@@ -23,7 +23,8 @@ class _Composer(Random):
         self.tag_share, self.name_share = self.choice([(1, 0.5), (0.8, 1), (0, 1), (0, 0.7), (0.3, 0.3), (0, 0)])
 
     def page(self) -> str:
-        column = self.some(0.3, self.menu, self.advert) + self.article() + self.some(0.35, self.comments, self.links, self.form)
+        column = self.some(0.3, self.menu, self.advert) + self.article()
+        column += self.some(0.35, self.comments, self.links, self.form)
         if self.chance(0.5):
             column = self.part("main", "content", column)
         columns = self.sample([column, self.some(0.6, self.sidebar), self.some(0.2, self.advert)], 3)
@@ -42,7 +43,8 @@ class _Composer(Random):
             blocks.append(self.some(0.25, self.illustration) + self.some(0.08, self.interruption))
         if self.chance(0.15):
             size = self.choice([2, 4, 6])
-            blocks = [self.part("section", "content", "".join(blocks[at : at + size])) for at in range(0, len(blocks), size)]
+            sections = ("".join(blocks[at : at + size]) for at in range(0, len(blocks), size))
+            blocks = [self.part("section", "content", section) for section in sections]
         body = "".join(blocks)
         if self.chance(0.4):
             body = self.part("div", "content", body)
@@ -80,7 +82,8 @@ class _Composer(Random):
 
     def masthead(self) -> str:
         name = self.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(self.choice([self.link(), self.words(1)]))
-        return self.part("header", "frame", name + self.some(0.4, lambda: f"<p>{self.prose(8)}</p>", self.menu, self.form))
+        extras = self.some(0.4, lambda: f"<p>{self.prose(8)}</p>", self.menu, self.form)
+        return self.part("header", "frame", name + extras)
 
     def menu(self) -> str:
         listed = f"<ul>{self.several(1, 7, lambda: f'<li>{self.link()}</li>')}</ul>"

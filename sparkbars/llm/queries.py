@@ -65,7 +65,7 @@ def is_held_out() -> Column:
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's expected grade from 0 (toxic) over 1 (poor) to 2 (good), and whether it is likelier good than not.
+    """Each document's expected grade from 0 (toxic) over 1 (poor) to 2 (good), and whether it is probably good.
 
     Labels that leave the grade open through a null are not used. Without any labels, all documents are kept.
     """

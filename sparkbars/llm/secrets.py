@@ -89,7 +89,7 @@ def secret_spans(text: Column | str, false_discovery_rate: float = FALSE_DISCOVE
     def without_echoes(ordered: Column) -> Column:
         def is_news(span: Column, index: Column) -> Column:
             before = [F.get(ordered, index - back) for back in range(1, len(KINDS))]
-            echoes = F.exists(F.array(*before), lambda one: (one["start"] == span["start"]) & (one["end"] == span["end"]))
+            echoes = F.greatest(*((one["start"] == span["start"]) & (one["end"] == span["end"]) for one in before))
             return (span["order"] < KINDS.index(RANDOM)) | ~echoes.eqNullSafe(True)
 
         return F.filter(ordered, is_news)
@@ -227,11 +227,12 @@ def _running_sums(numbers: Column) -> Column:
         )
 
     def in_blocks(whole: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.size(whole), F.lit(_SUM_BLOCK)), lambda at: F.slice(whole, at, _SUM_BLOCK))
+        starts = F.sequence(F.lit(1), F.size(whole), F.lit(_SUM_BLOCK))
+        return F.transform(starts, lambda start: F.slice(whole, start, _SUM_BLOCK))
 
     def summed(blocks: Column) -> Column:
         def resume(closings: Column) -> Column:
-            return F.transform(blocks, lambda block, index: scan(block, F.coalesce(F.get(closings, index - 1), F.lit(0))))
+            return F.zip_with(blocks, F.slice(F.array_prepend(closings, 0), 1, F.size(blocks)), scan)
 
         return F.flatten(_let(scan(F.transform(blocks, lambda block: _total(block).cast("int")), F.lit(0)), resume))
 

@@ -60,9 +60,9 @@ def write_archives(
 ) -> None:
     """Archive each row of (page_id, url, html) as a capture, in `.warc.gz` files of about `file_bytes` of payload.
 
-    The payload is the html in UTF-8, empty for null, and the page id is kept in the metadata record. Of pages with equal
-    payloads of at least `min_revisit_bytes`, the one with the greatest (page_id, url) is stored and the others revisit
-    it; nulls are least. Wholly repeated rows give repeated records. `folder` must not exist yet.
+    The payload is the html in UTF-8, empty for null, and the page id is kept in the metadata record. Of pages with
+    equal payloads of at least `min_revisit_bytes`, the one with the greatest (page_id, url) is stored and the others
+    revisit it; nulls are least. Wholly repeated rows give repeated records. `folder` must not exist yet.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
@@ -176,7 +176,8 @@ def _capture_records(
         capture = record("response", capture_id, "application/http; msgtype=response", reply + payload, fields)
     else:
         fields += (
-            f"WARC-Profile: {_IDENTICAL_PAYLOAD}\r\nWARC-Refers-To: {_record_id('capture', digest=digest, **original)}\r\n"
+            f"WARC-Profile: {_IDENTICAL_PAYLOAD}\r\n"
+            f"WARC-Refers-To: {_record_id('capture', digest=digest, **original)}\r\n"
             f"WARC-Refers-To-Target-URI: {_target_uri(original['url'])}\r\nWARC-Refers-To-Date: {date}\r\n"
         )
         capture = record("revisit", capture_id, "application/http; msgtype=response", reply, fields)

@@ -7,7 +7,6 @@ from collections.abc import Iterable
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +33,7 @@ def odd_documents() -> list[Document]:
         (2, ""),
         (3, " \t\r\n\v\f "),
         (4, "One"),
-        (5, "ÉCOLE École straße İstanbul 世界 😀😀 a b c\x00d\x1ce ﻿it's 12,5%  \n\n x "),
+        (5, "ÉCOLE École straße İstanbul 世界 😀😀 a\u00a0b\u2028c\x00d\x1ce \ufeffit's 12,5%  \n\n x "),
         (6, prose(random, 60_000)),
         (7, "again " * 3000),
         (8, "x" * 20_000),

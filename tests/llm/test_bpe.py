@@ -38,7 +38,7 @@ def test_words_merge_as_in_tiktoken(vocabulary, library, word):
 
 def test_odd_rows_round_trip_across_small_blocks_and_batches(spark, set_conf, vocabulary, library):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 97)
-    rows = [*odd_documents(), (30, "<|endoftext|> he'll\u0085　  ½٣ \r\n\r\n")]
+    rows = [*odd_documents(), (30, "<|endoftext|> he'll\u0085\u3000  ½٣ \r\n\r\n")]
     decoded = bpe.decode(bpe.encode(documents(spark, rows), vocabulary, block_words=100), vocabulary)
     expected = [(doc_id, library.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert in_any_order(decoded.collect()) == in_any_order(expected)

@@ -25,9 +25,11 @@ LINKS = '<ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li><li><a h
 OPINION = "<p>I took that ferry last year, and I must say that it was the finest trip that I have ever made, truly.</p>"
 
 LAYOUTS = {
-    "semantic": f"""<header><h1><a href="/">Paper</a></h1><nav>{LINKS}</nav></header><main><article><header><h1>A crossing
-        </h1></header>{BODY}<aside>Also read our other story, which is about trains.</aside></article>
-        <section id="comments"><article>{OPINION * 4}</article></section></main><footer>All rights reserved.</footer>""",
+    "semantic": f"""<header><h1><a href="/">Paper</a></h1><nav>{LINKS}</nav></header><main><article>
+        <header><h1>A crossing</h1></header>{BODY}
+        <aside>Also read our other story, which is about trains.</aside></article>
+        <section id="comments"><article>{OPINION * 4}</article></section></main>
+        <footer>All rights reserved.</footer>""",
     "named": f"""<div class="cookie-banner">We use cookies to improve this site. <button>Fine</button></div>
         <div class="page has-sidebar"><div id="menu">{LINKS}</div><div class="post"><h1>A crossing</h1>
         <div class="entry-content">{BODY}<div class="ad">Buy boats, now at half the price.</div></div>
@@ -35,10 +37,13 @@ LAYOUTS = {
     "nameless": f"""<div>{LINKS}</div><div><div><h1>A crossing</h1>{BODY}</div><div><h3>Replies</h3>
         {f"<div><b>Sam</b>{OPINION}</div>" * 3}</div></div><div><h3>More</h3>{LINKS}</div><div>© Paper</div>""",
     "table": f"<table><tr><td>{LINKS}<td><h1>A crossing</h1>{BODY}</table><form><label>Mail</label><input></form>",
-    "hidden": f'<article><h1>A crossing</h1>{BODY}<div hidden>{OPINION}</div><form><p>Sign up.</p><input></form></article>',
+    "hidden": f"""<article><h1>A crossing</h1>{BODY}<div hidden>{OPINION}</div>
+        <form><p>Sign up.</p><input></form></article>""",
     "bare": f"<h1>A crossing</h1>{BODY}",
 }
 
+FRAGMENTS = "< > </ / <p> </p> <li> <a href </a> <h1> <span class=ad = ' \" <!-- --> <svg &# 1 x".split()
+
 
 @pytest.fixture(scope="module")
 def extract(spark):
@@ -54,7 +59,8 @@ def extract(spark):
 def test_the_query_returns_each_article(spark, data_dir):
     expected = []
     for page_id, url, page in table_rows(data_dir, "pages", "page_id", "url", "html"):
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", re.search("<article>.*</article>", page, re.S)[0])).split())
+        article = re.search("<article>.*</article>", page, re.S)[0]
+        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
         expected.append((page_id, url, text, len(text)))
     assert in_any_order(queries.page_main_texts(spark, data_dir).collect()) == in_any_order(expected)
 
@@ -81,13 +87,14 @@ def test_odd_pages(extract):
 
 
 def test_text_blocks_of_broken_markup():
-    page = """<title>T</title><script>x = "</p>"</script><!-- <p>no</p> --><P title="a>b">fi<b>sh</b> &amp;\n chips<br>1 < 2
+    page = """<title>T</title><script>x = "</p>"</script><!-- <p>no</p> -->
+        <P title="a>b">fi<b>sh</b> &amp;\n chips<br>1 < 2
         <p>caf&#233; &lt;b&gt;</div></span><style>p {}</style><li>one<li>two<a href="x"""
     assert list(filter(None, Forest([page]).texts)) == ["fish & chips 1 < 2", "café <b>", "one", "two"]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ / <p> </p> <li> <a href </a> <h1> <span class=ad = ' \" <!-- --> <svg &# 1 x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_a_sound_tree_and_finite_features(parts):
     forest = Forest([" ".join(parts), "".join(parts)])
     assert ((forest.parent <= forest.index) & (forest.end <= forest.end[forest.parent])).all()

@@ -26,13 +26,15 @@ def test_a_fingerprint_is_the_polynomial_of_its_text_alone(spark):
 
 
 def test_extensions_and_span_equality_match_direct_comparison(spark):
-    random, rows = Random(6), [(None, 0, None, 0, 0), ("a", None, "a", 0, 1), ("ab" * 40_000, 2, "ab" * 39_000, 0, 70_000)]
+    random = Random(6)
+    rows = [(None, 0, None, 0, 0), ("a", None, "a", 0, 1), ("ab" * 40_000, 2, "ab" * 39_000, 0, 70_000)]
     for _ in range(600):
         one, other = ("".join(random.choices("aaaaaaaé😀", k=random.randrange(40))) for _ in range(2))
         rows.append((one, random.randint(-1, 25), other, random.randint(-1, 25), random.randint(-1, 8)))
     table = spark.createDataFrame(rows, "one string, i int, other string, j int, size int").coalesce(2)
     arguments = ("one", F.col("i"), "other", F.col("j"))
-    asked = table.select("*", fingerprints.common_extension(*arguments), fingerprints.spans_equal(*arguments, F.col("size")))
+    answers = fingerprints.common_extension(*arguments), fingerprints.spans_equal(*arguments, F.col("size"))
+    asked = table.select("*", *answers)
     for one, i, other, j, size, extension, equal in asked.collect():
         one, other = one or "", other or ""
         inside = i is not None and 0 <= i <= len(one) and 0 <= j <= len(other)

@@ -41,11 +41,13 @@ def plain_verdict(text: str | None, profiles, ranks: int) -> tuple[str, float]:
 
 @pytest.fixture(scope="module")
 def profiles(spark):
-    return language.learn_profiles(with_clashing_columns(spark.createDataFrame(LABELLED, "lang string, text string")), 120)
+    labelled = spark.createDataFrame(LABELLED, "lang string, text string")
+    return language.learn_profiles(with_clashing_columns(labelled), 120)
 
 
 def test_profiles_equal_plain_counting(profiles):
-    assert profiles == {key: plain_profile([text for lang, text in LABELLED if lang == key], 120) for key in ("de", "en")}
+    texts = {key: [text for lang, text in LABELLED if lang == key] for key in ("de", "en")}
+    assert profiles == {lang: plain_profile(own, 120) for lang, own in texts.items()}
 
 
 def test_odd_rows_get_the_plain_out_of_place_verdict(spark, profiles):

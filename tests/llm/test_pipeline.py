@@ -18,7 +18,8 @@ SCHEMAS = {
 
 def write_tables(spark, folder, **rows) -> str:
     for name, schema in SCHEMAS.items():
-        with_clashing_columns(spark.createDataFrame(rows.get(name, []), schema)).write.parquet(f"{folder}/{name}.parquet")
+        table = with_clashing_columns(spark.createDataFrame(rows.get(name, []), schema))
+        table.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -30,7 +31,8 @@ def empty_corpus(spark, tmp_path_factory):
 def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
     random = Random(9)
     syllables = "the an er in on re st ou ing".split()
-    clean, twin, leaked, keyed = (" ".join("".join(random.choices(syllables, k=3)) for _ in range(3000)) for _ in range(4))
+    words = ["".join(random.choices(syllables, k=3)) for _ in range(12_000)]
+    clean, twin, leaked, keyed = (" ".join(words[at : at + 3000]) for at in range(0, len(words), 3000))
     # The password is made up for the test.
     texts = [clean, twin, twin + " more", "12345", None, "совсем другой язык", leaked, f"{keyed} password: madeup123"]
     rows = [(at, text, None if at == 5 else "en", None, len(text or "")) for at, text in enumerate(texts)]
@@ -50,7 +52,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     rows = [(doc_id, text, f"lang {doc_id}", None, None) for doc_id, text in odd_documents()]
-    result = corpus_pipeline.run(spark, write_tables(spark, tmp_path, documents=rows, benchmark=[(None, None)])).collect()
+    folder = write_tables(spark, tmp_path, documents=rows, benchmark=[(None, None)])
+    result = corpus_pipeline.run(spark, folder).collect()
     ids = [row.doc_id for row in result]
     assert not {1, 2, 3} & set(ids) and (ids.count(9), ids.count(10), ids.count(None)) == (1, 2, 1)
     assert {row.decoded_sha256 for row in result} <= {sha256(text) for _, text in odd_documents() if text}

@@ -28,7 +28,8 @@ def test_held_out_documents_are_kept_or_caught(spark, tmp_path):
 def test_the_fit_recovers_a_known_cumulative_link_model(spark):
     random, effects, thresholds = Random(8), {"dull": -2.0, "plain": 0.0, "fine": 1.5}, np.array([-1.5, 0.0, 2.0])
     texts = random.choices(list(effects), k=9000)
-    chances = {text: np.diff(1 / (1 + np.exp(effect - thresholds)), prepend=0, append=1) for text, effect in effects.items()}
+    cumulative = {text: 1 / (1 + np.exp(effect - thresholds)) for text, effect in effects.items()}
+    chances = {text: np.diff(values, prepend=0, append=1) for text, values in cumulative.items()}
     ratings = [(doc_id, random.choices([1, 2, 3, 5], chances[text])[0]) for doc_id, text in enumerate(texts)]
     model = quality.fit_ordinal_model(documents(spark, enumerate(texts)), spark.createDataFrame(ratings, RATINGS))
     assert np.diff(model.thresholds) == pytest.approx(np.diff(thresholds), abs=0.1)

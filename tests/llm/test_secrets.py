@@ -98,9 +98,9 @@ def test_the_statistics_of_a_hand_worked_token(spark):
 
 def test_redaction_replaces_each_stretch_once_and_nothing_else(spark):
     key = "0123456789abcdef" * 2
-    changed = [(30, f'😀 token = "{key}"﻿ and {key}'), (31, f"{key} AKIA{'Q' * 16}{key}!")]
+    changed = [(30, f'😀 token = "{key}"\ufeff and {key}'), (31, f"{key} AKIA{'Q' * 16}{key}!")]
     docs = documents(spark, [*odd_documents(), *changed])
     redacted = secrets.redact_secrets(docs)
-    expected = [*odd_documents(), (30, '😀 token = "[SECRET]"﻿ and [SECRET]'), (31, "[SECRET] [SECRET]!")]
+    expected = [*odd_documents(), (30, '😀 token = "[SECRET]"\ufeff and [SECRET]'), (31, "[SECRET] [SECRET]!")]
     assert redacted.columns == docs.columns
     assert in_any_order(redacted.select("doc_id", "text").collect()) == in_any_order(expected)

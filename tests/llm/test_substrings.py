@@ -49,7 +49,8 @@ def test_anchors_are_long_and_few():
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
-    expected = [(*row[:3], sha256(row[3])) for row in plain_removal(table_rows(data_dir, "documents", "doc_id", "text"))]
+    docs = table_rows(data_dir, "documents", "doc_id", "text")
+    expected = [(*row[:3], sha256(row[3])) for row in plain_removal(docs)]
     assert in_any_order(queries.repeated_passages(spark, data_dir).collect()) == in_any_order(expected)
 
 

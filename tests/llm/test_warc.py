@@ -90,7 +90,8 @@ def test_records_are_joined_in_either_direction_across_files(spark, tmp_path):
     )
     captures = warc.assemble_captures(warc.read_records(spark, str(tmp_path)))
     via = warc.header_value(F.get("metadata", 0)["head"], "Via")
-    found = captures.select("record_id", "requests.record_id", "metadata.record_id", via, "original.record_id", "payload")
+    names = ("record_id", "requests.record_id", "metadata.record_id")
+    found = captures.select(*names, via, "original.record_id", "payload")
     assert in_any_order(found.collect()) == [
         ("<r1>", ["<q1>"], ["<m1>"], "here", None, b"body"),
         ("<r2>", [], ["<m1>"], "here", "<r1>", b"body"),
