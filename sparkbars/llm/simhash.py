@@ -5,8 +5,11 @@ Distinct fingerprints are therefore dealt into tiles by the population counts of
 tiles whose counts are within the radius of its own; all other tile pairs are skipped without being formed. A task
 compares the tiles that meet by exclusive-or and bit count, and passes on a spanning forest instead of all links.
 
-No link is missed. More segments skip more pairs but copy each tile more often, so their number follows the size of the
-corpus. It changes the cost and never the result.
+Counts alone leave a fixed share of all pairs, which is too many beyond a few million fingerprints. Those are first
+split into lanes: of `radius + 1` disjoint groups of bits, two close fingerprints agree in at least one, so each group's
+values define lanes that are tiled apart. Lanes stay about the same size up to some 17 billion distinct fingerprints.
+
+No link is missed. The numbers of segments and lanes follow the size of the corpus and change only the cost.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ TILE_SIZE = 2048
 _BITS = 64
 _SEED = 42
 _SEGMENT_CHOICES = (1, 2, 4, 8)
+_TILES_PER_LANE = 128
 _VOTES_AT_ONCE = 1 << 16
 _COMPARISONS_AT_ONCE = 1 << 16
 
@@ -94,11 +98,14 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile
 
 def tile_pairs(distinct: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
     """The (left, right) tiles of distinct fingerprints that population counts cannot rule out, each pair once."""
-    segments = _segment_count(distinct.count(), tile_size)
+    count = distinct.count()
+    lane_bits = _lane_bits(count // (tile_size * _TILES_PER_LANE), max_distance)
+    segments = _segment_count(count >> lane_bits, tile_size)
     width = _BITS // segments
-    parts = (F.shiftrightunsigned(F.shiftleft("fingerprint", width * part), _BITS - width) for part in range(segments))
-    cell = sum(F.bit_count(bits).cast("long") * _place_value(part, width) for part, bits in enumerate(parts))
-    located = distinct.select("fingerprint", cell.alias("cell"))
+    counts = (F.bit_count(_bits(width * segment, width)).cast("long") for segment in range(segments))
+    in_lane = sum(ones * _place_value(segment, width) for segment, ones in enumerate(counts))
+    places = (lane * _place_value(segments, width) + in_lane for lane in _lanes(lane_bits, max_distance))
+    located = distinct.select("fingerprint", F.explode(F.array(*places)).alias("cell"))
 
     cells = scratch_table(located.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias("tiles")), "cells")
     dealt = salted_join(located, cells, ["cell"], ["fingerprint"])
@@ -140,6 +147,24 @@ def _simhash(data: bytes, shingle_words: int) -> int:
     return int(np.packbits(2 * votes > len(hashes)).view(np.int64)[0])
 
 
+def _bits(first: int, count: int) -> Column:
+    """`count` bits of the fingerprint as a number, from the `first` highest on."""
+    return F.shiftrightunsigned(F.shiftleft("fingerprint", first), _BITS - count)
+
+
+def _lane_bits(wanted_lanes: int, radius: int) -> int:
+    """How many bits of each group name a lane; none unless that more than halves the comparisons."""
+    bits = min(max(wanted_lanes, 1).bit_length() - 1, _BITS // (radius + 1))
+    return bits if 1 << bits > 2 * (radius + 1) else 0
+
+
+def _lanes(bits: int, radius: int) -> list[Column]:
+    """The numbers of a fingerprint's lanes."""
+    if not bits:
+        return [F.lit(0).cast("long")]
+    return [_bits(group * (_BITS // (radius + 1)), bits) + (group << bits) for group in range(radius + 1)]
+
+
 def _segment_count(fingerprints: int, tile_size: int) -> int:
     """The most segments with which an evenly random fingerprint still shares its counts with half a tile of others."""
 

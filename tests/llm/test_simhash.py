@@ -50,10 +50,10 @@ def test_odd_rows(spark):
     assert unsigned(simhash.near_duplicate_groups(documents(spark, odd_documents()))) == expected
 
 
-@pytest.mark.parametrize(("tile_size", "radius"), [(2, 3), (40, 5)])
-def test_no_link_is_lost_between_tiles(spark, tile_size, radius):
+@pytest.mark.parametrize(("count", "tile_size", "radius"), [(900, 2, 3), (900, 40, 5), (3000, 1, 3)])
+def test_no_link_is_lost_between_tiles_or_lanes(spark, count, tile_size, radius):
     random, prints = Random(1), [0, 2**64 - 1]
-    for _ in range(900):
+    for _ in range(count):
         flips = sum(1 << bit for bit in random.sample(range(64), random.randint(0, radius + 1)))
         prints.append(random.getrandbits(64) if random.random() < 0.1 else random.choice(prints) ^ flips)
     groups = simhash.group_fingerprints(stored_prints(spark, prints), radius, tile_size)
@@ -66,6 +66,14 @@ def test_population_counts_rule_out_most_tile_pairs(spark):
     assert compared < 0.06 * 20_000**2 / 2
 
 
+def test_with_lanes_the_comparisons_grow_in_proportion(spark):
+    def compared(count):
+        pairs = simhash.tile_pairs(spark.range(count).select(F.xxhash64("id").alias("fingerprint")), tile_size=4)
+        return pairs.agg(F.sum(F.size("left") * F.size("right"))).first()[0]
+
+    assert compared(40_000) < 5 * compared(10_000)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     long_text = prose(Random(2), 4000)
     docs = documents(spark, [*odd_documents(), (21, long_text), (20, long_text.upper() + " more"), (None, long_text)])
