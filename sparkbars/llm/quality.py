@@ -15,6 +15,7 @@ from string import ascii_uppercase, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ SAMPLE_ROWS = 20_000
 SAMPLE_FEATURES = 12_000_000
 BUCKETS = 1 << 22
 
+_ROWS_AT_ONCE = 1000
 _STEM_BYTES = 6
 _SHAPE_LEVELS = 12
 _TO_WORDS = bytes(byte if is_word else ord(" ") for byte, is_word in enumerate(ALPHANUMERIC)).lower()
@@ -92,9 +94,24 @@ def fit_ordinal_model(
     lots = sizes["lot"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) <= sample_features]
     if not len(lots):
         return OrdinalModel(np.zeros(0), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
-    rows = sample.where(F.col("lot") <= int(lots[-1])).toArrow().sort_by("lot")
-    grades, levels = np.unique(rows["grade"].to_numpy().astype(np.float64), return_inverse=True)
-    return OrdinalModel(grades, *_Fit(levels, l1_penalty, l2_penalty).run(rows["features"].combine_chunks()))
+    rows = sample.where(F.col("lot") <= int(lots[-1])).toArrow()
+    grades, levels = np.unique(rows.select(["lot", "grade"]).sort_by("lot")["grade"], return_inverse=True)
+    fit = _Fit(levels, l1_penalty, l2_penalty)
+    return OrdinalModel(grades.astype(np.float64), *fit.run(*_rows_by_bucket(rows, lots)))
+
+
+def _rows_by_bucket(rows: pa.Table, lots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets that occur, where each one's list starts, and those lists: its rows, numbered by lot."""
+    entries, filled = np.empty(pc.list_flatten(rows["features"]).length(), np.int64), 0
+    for batch in rows.to_batches(_ROWS_AT_ONCE):
+        numbers = np.searchsorted(lots, batch["lot"])[list_owners(batch["features"])]
+        buckets = batch["features"].flatten().to_numpy().astype(np.int64)
+        entries[filled : filled + len(numbers)] = buckets << 32 | numbers
+        filled += len(numbers)
+    entries.sort()
+    owners, found = entries.view("<i4").reshape(-1, 2).T
+    starts = np.flatnonzero(np.concatenate([[len(found) > 0], found[1:] != found[:-1]]))
+    return found[starts], starts, owners.copy()
 
 
 class _Fit:
@@ -106,17 +123,9 @@ class _Fit:
         self.edges = np.concatenate([[-np.inf], np.log(shares / (1 - shares)), [np.inf]])
         self.scores = np.zeros(len(levels))
 
-    def run(self, features: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def run(self, buckets: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
         """The thresholds, the buckets with a weight, and those weights."""
-        # Sorting by bucket and then by row turns the rows' lists of buckets into the buckets' lists of rows.
-        entries = features.flatten().to_numpy().astype(np.int64)
-        entries <<= 32
-        entries |= list_owners(features)
-        entries.sort()
-        owners, found = entries.view("<i4").reshape(-1, 2).T
-        starts = np.flatnonzero(np.diff(found, prepend=np.int32(-1)))
-        sizes = np.diff(starts, append=len(found))
-
+        sizes = np.diff(starts, append=len(owners))
         weights = np.zeros(len(starts))
         for _ in range(_ADDITIONS if len(starts) else 0):
             slopes = self._derivatives(slice(None))[0].astype(np.float32)
@@ -129,7 +138,7 @@ class _Fit:
                 else:
                     rows = owners[starts[column] : starts[column] + sizes[column]]
                     weights[column] = self._move_weight(weights[column], rows)
-        return self.edges[1:-1], found[starts[weights != 0]], weights[weights != 0]
+        return self.edges[1:-1], buckets[weights != 0], weights[weights != 0]
 
     def _cumulative(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The chance of a grade below each row's own, and of one up to its own."""
