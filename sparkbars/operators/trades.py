@@ -117,8 +117,10 @@ def replay_exits(
     first_days = stretches.where(F.isnull("last_exit")).select("symbol", F.col("since").alias("first_day"))
     entries = trades.where(is_long_trade()).join(lookup_side(first_days), "symbol", "left")
     entries = entries.withColumn("day", F.greatest(utc_day("entry_date"), "first_day"))
-    by_month = stretches.withColumnRenamed("symbol", "bars_of").withColumn("month", _each_month("since", "until"))
-    follows_entry = F.expr("symbol = bars_of AND trunc(day, 'month') = month AND since <= day AND day < until")
+    entries = entries.withColumn("month", F.trunc("day", "month"))
+    by_month = stretches.withColumn("month", _each_month("since", "until")).groupBy("symbol", "month")
+    by_month = by_month.agg(F.collect_list(F.struct("since", "until", "bars")).alias("stretches"))
+    following = F.filter("stretches", lambda one: (one["since"] <= F.col("day")) & (F.col("day") < one["until"]))
 
     def reason(bar: Column) -> Column:
         hits = price_exits(bar["close"], F.col("entry_price"), rules)
@@ -126,8 +128,8 @@ def replay_exits(
 
     first_exit = F.array_position(F.transform("bars", lambda bar: reason(bar).isNotNull()), True)
     closed = (
-        entries.join(by_month, follows_entry, "left")
-        .withColumn("bars", F.filter("bars", lambda bar: bar["bar_date"] > F.col("day")))
+        salted_join(entries, by_month, ["symbol", "month"], ["trade_id"], how="left")
+        .withColumn("bars", F.filter(F.get(following, 0)["bars"], lambda bar: bar["bar_date"] > F.col("day")))
         .withColumn("bars_held", first_exit)
         .withColumn("exit_bar", F.get("bars", F.col("bars_held").cast("int") - 1))
     )
