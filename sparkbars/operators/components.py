@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from sparkbars.operators.joins import lookup_side
 from sparkbars.sources.scratch import checkpointed
 
+_EDGES_PER_TASK = 200_000
+_MIN_TASKS = 8
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """Map the nodes of a two-column edge table to the least node of their component, as (node, root).
@@ -19,29 +22,32 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
     edges = checkpointed(ends.where("node <> root").distinct())
-    while not _are_stars(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+    # Edges are far less data than the session's partitions are sized for, and no step adds to their number.
+    tasks = max(_MIN_TASKS, edges.count() // _EDGES_PER_TASK)
+    while not _are_stars(edges, tasks):
+        edges = checkpointed(_small_star(_large_star(edges.coalesce(tasks), tasks), tasks))
     return edges
 
 
-def _least_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return lookup_side(edges.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("least")))
+def _least_neighbours(edges: DataFrame, key: str, tasks: int) -> DataFrame:
+    return lookup_side(edges.groupBy(F.col("node").alias(key)).agg(F.min("root").alias("least")).coalesce(tasks))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Move the lower end of every edge on to its own least neighbour."""
-    moved = edges.join(_least_neighbours(edges, "root"), "root", "left")
-    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct()
+    moved = edges.join(_least_neighbours(edges, "root", tasks), "root", "left")
+    return moved.select("node", F.coalesce("least", "root").alias("root")).distinct().coalesce(tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link every node, and all of its lower neighbours, to the least of them."""
     node = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_least_neighbours(edges, "node"), "node").select(node, "least").toDF("node", "root").distinct()
+    linked = edges.join(_least_neighbours(edges, "node", tasks), "node").select(node, "least")
+    return linked.toDF("node", "root").distinct().coalesce(tasks)
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _are_stars(edges: DataFrame, tasks: int) -> bool:
     """Whether every node that points to a root is in no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("points", "member"))
+    ends = edges.coalesce(tasks).select(F.posexplode(F.array("root", "node")).alias("points", "member"))
     roles = ends.groupBy("member").agg(F.max("points").alias("points"), F.count("*").alias("edges"))
-    return roles.where("points = 1 AND edges > 1").isEmpty()
+    return roles.where("points = 1 AND edges > 1").coalesce(tasks).isEmpty()
