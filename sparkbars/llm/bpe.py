@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.llm.batches import list_array, offsets_of, ranges_of_size
@@ -37,6 +37,9 @@ BLOCK_WORDS = 8_000_000
 _BLOCK_BYTES = 96 << 20
 _WORDS_AT_ONCE = 200_000
 
+# Handing a row to Python costs far more than a lookup, so a row of the decoding join carries several tokens.
+_TOKENS_PER_ROW = 12
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -116,14 +119,22 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids are read as none. `decoded` is null if any id is null or not in the vocabulary.
     """
-    tokens = encoded.select(
-        F.col("doc_id").cast("long"), F.posexplode_outer(F.col("ids").cast("array<int>")).alias("position", "token")
-    )
-    # The table is as large as the vocabulary in this process. Broadcast, it leaves each row's tokens in place and in
+    def runs(ids: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_TOKENS_PER_ROW))
+        return F.transform(starts, lambda start: F.slice(ids, start, _TOKENS_PER_ROW))
+
+    whole = encoded.select(F.col("doc_id").cast("long"), F.coalesce("ids", F.array()).cast("array<int>").alias("ids"))
+    rows = whole.select("doc_id", F.posexplode_outer(runs(F.col("ids"))).alias("run", "ids"))
+
+    # The table is as large as the vocabulary in this process. Broadcast, it leaves each document's rows in place and in
     # order, so that no shuffle is needed to put them together again.
-    table = lookup_side(vocabulary.token_table(encoded.sparkSession), len(vocabulary.ranks))
-    pieces = tokens.join(table, "token", "left")
-    return pieces.mapInArrow(_concatenate, "doc_id long, ids array<int>, decoded binary")
+    table, pieces = lookup_side(vocabulary.token_table(encoded.sparkSession), len(vocabulary.ranks)), []
+    for place in range(_TOKENS_PER_ROW):
+        token, piece = f"token_{place}", f"piece_{place}"
+        rows = rows.join(table.toDF(token, piece), F.get("ids", place) == F.col(token), "left")
+        pieces.append(F.when(F.size("ids") > place, F.col(piece)).otherwise(F.lit(b"")))
+    rows = rows.select("doc_id", "run", "ids", F.concat(*pieces).alias("piece"))
+    return rows.mapInArrow(_concatenate, "doc_id long, ids array<int>, decoded binary")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.Table]:
@@ -205,19 +216,19 @@ def _concatenate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _documents(pa.concat_batches(held))
 
 
-def _document_starts(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
+def _document_starts(rows: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(rows["run"].to_numpy() == 0)
 
 
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    starts = _document_starts(tokens)
-    doc_ids, offsets = tokens["doc_id"].take(starts), np.append(starts, len(tokens))
-    if tokens["position"].null_count:
-        # A document without tokens has one row without a position.
-        is_token = tokens["position"].is_valid()
-        tokens, offsets = tokens.filter(is_token), offsets_of(is_token.to_numpy(zero_copy_only=False))[offsets]
-    decoded = pc.binary_join(list_array(tokens["piece"], offsets), pa.scalar(b"", tokens["piece"].type))
-    return pa.record_batch({"doc_id": doc_ids, "ids": list_array(tokens["token"], offsets), "decoded": decoded})
+def _documents(rows: pa.RecordBatch) -> pa.RecordBatch:
+    offsets = np.append(_document_starts(rows), len(rows))
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"].take(offsets[:-1]),
+            "ids": list_array(rows["ids"].values, rows["ids"].offsets.to_numpy()[offsets]),
+            "decoded": pc.binary_join(list_array(rows["piece"], offsets), pa.scalar(b"", rows["piece"].type)),
+        }
+    )
 
 
 def _pack(numbers: np.ndarray) -> bytes:
