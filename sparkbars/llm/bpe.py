@@ -4,7 +4,7 @@
    the positions of equal words are gathered first: the block keeps, for each position, the slot of its word.
 2. The distinct words of all blocks are encoded.
 3. Their ids are joined back to each block's slots. Even the commonest word has only one row per block in that join.
-4. Each block puts the ids in order of position again.
+4. Each block puts the ids in order of position again. Blocks are stored in buckets, so positions are never shuffled.
 
 Decoding explodes the ids and joins the table of the tokens' bytes.
 """
@@ -15,6 +15,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -27,8 +28,7 @@ from pyspark.sql import functions as F
 from sparkbars.llm.batches import list_array, offsets_of, ranges_of_size
 from sparkbars.llm.corpus import or_empty
 from sparkbars.operators.joins import lookup_side
-from sparkbars.session import shuffle_partitions
-from sparkbars.sources.scratch import scratch_table
+from sparkbars.sources.scratch import bucketed_scratch_table, scratch_table
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,6 +37,9 @@ BLOCK_WORDS = 8_000_000
 _BLOCK_BYTES = 96 << 20
 _WORDS_AT_ONCE = 200_000
 
+# Words meet their ids in several passes, each over a share of the lexicon, so that only one share's shuffle takes disk.
+_JOIN_PASSES = 2
+
 # Handing a row to Python costs far more than a lookup, so a row of the decoding join carries several tokens.
 _TOKENS_PER_ROW = 12
 
@@ -95,7 +98,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
         lambda batches: map(_explode_block, _blocks(batches, block_words)),
         "doc_ids array<long>, word_counts array<int>, slots binary, words array<string>",
     )
-    blocks = scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()), "pre-tokens")
+    blocks = bucketed_scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()), "pre-tokens", "block")
     words = blocks.select("block", F.posexplode("words").alias("slot", "word"))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,12 +107,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
             yield batch.append_column("ids", pa.array(list(encoded), pa.list_(pa.int32())))
 
     lexicon = words.select("word").distinct().mapInArrow(encode_words, "word string, ids array<int>")
-    answered = words.join(scratch_table(lexicon, "lexicon"), "word").drop("word").sortWithinPartitions("block", "slot")
-    parcels = answered.mapInArrow(_parcels, "block long, slots binary, lengths binary, ids binary")
+    lexicon = scratch_table(lexicon, "lexicon")
+
+    def answer(share: int) -> DataFrame:
+        is_in_share = F.pmod(F.xxhash64("word"), F.lit(_JOIN_PASSES)) == share
+        answered = words.where(is_in_share).join(lexicon.where(is_in_share), "word").drop("word")
+        in_order = answered.sortWithinPartitions("block", "slot")
+        parcels = in_order.mapInArrow(_parcels, "block long, slots binary, lengths binary, ids binary")
+        return scratch_table(parcels, "parcels")
 
-    # A block is one row and much work, so adaptive execution must not merge the partitions.
-    tasks = shuffle_partitions(docs.sparkSession)
-    blocks, parcels = (side.repartition(tasks, "block") for side in (blocks.drop("words"), parcels))
+    parcels = reduce(DataFrame.union, map(answer, range(_JOIN_PASSES)))
     returned = parcels.groupBy("block").agg(F.collect_list(F.struct("slots", "lengths", "ids")).alias("parcels"))
     return blocks.join(returned.hint("merge"), "block", "left").mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
@@ -119,6 +126,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     Null ids are read as none. `decoded` is null if any id is null or not in the vocabulary.
     """
+
     def runs(ids: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(ids), F.lit(1)), F.lit(_TOKENS_PER_ROW))
         return F.transform(starts, lambda start: F.slice(ids, start, _TOKENS_PER_ROW))
