@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from sparkbars.llm.batches import list_array, offsets_of, ranges_of_size
 from sparkbars.llm.corpus import or_empty
 from sparkbars.operators.joins import lookup_side
+from sparkbars.session import changed_settings
 from sparkbars.sources.scratch import bucketed_scratch_table, scratch_table
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
@@ -37,6 +38,9 @@ BLOCK_WORDS = 8_000_000
 _BLOCK_BYTES = 96 << 20
 _WORDS_AT_ONCE = 200_000
 
+# A block is gathered in Python anyway. Large batches would only make the JVM hold as much again outside its heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 # Words meet their ids in several passes, each over a share of the lexicon, so that only one share's shuffle takes disk.
 _JOIN_PASSES = 2
 
@@ -98,7 +102,9 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
         lambda batches: map(_explode_block, _blocks(batches, block_words)),
         "doc_ids array<long>, word_counts array<int>, slots binary, words array<string>",
     )
-    blocks = bucketed_scratch_table(blocks.withColumn("block", F.monotonically_increasing_id()), "pre-tokens", "block")
+    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    with changed_settings(docs.sparkSession, _SMALL_BATCHES):
+        blocks = bucketed_scratch_table(blocks, "pre-tokens", "block")
     words = blocks.select("block", F.posexplode("words").alias("slot", "word"))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,13 +164,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.
                 held, words, size = [], 0, 0
     if held:
         yield pa.Table.from_batches(held)
+    # Workers outlive their tasks, and Arrow would keep a block's worth of memory in each.
+    held.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def _explode_block(docs: pa.Table) -> pa.RecordBatch:
     """One row with the block's distinct words, the commonest first, and the slot of the word at each position."""
     exploded = pc.list_flatten(docs["words"]).dictionary_encode().combine_chunks()
-    found = exploded.indices.to_numpy()
-    words = pa.table({"count": np.bincount(found), "word": exploded.dictionary})
+    words = pa.table({"count": exploded.indices.value_counts().field("counts"), "word": exploded.dictionary})
     order = pc.sort_indices(words, [("count", "descending"), ("word", "ascending")]).to_numpy()
     whole = {
         "doc_ids": docs["doc_id"].combine_chunks(),
@@ -172,7 +180,7 @@ def _explode_block(docs: pa.Table) -> pa.RecordBatch:
         "words": exploded.dictionary.take(order),
     }
     row = {name: list_array(values, np.array([0, len(values)])) for name, values in whole.items()}
-    slots = pa.array([_pack(np.argsort(order).astype(np.int32)[found])])
+    slots = pa.array([_pack(pa.array(np.argsort(order), pa.int32()).take(exploded.indices).to_numpy())])
     return pa.record_batch(row).add_column(2, "slots", slots)
 
 
@@ -201,6 +209,7 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids = ids_of_slot.take(slots[starts[rows.start] : starts[rows.stop]])
                 per_doc = list_array(ids.values, ids.offsets.to_numpy()[offsets_of(counts[rows])])
                 yield pa.record_batch({"doc_id": block["doc_ids"].values[rows], "ids": per_doc})
+    pa.default_memory_pool().release_unused()
 
 
 def _open_parcels(parcels: list[dict[str, bytes]]) -> pa.ListArray:
