@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +25,12 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
+    def each_name(self) -> Iterator[str]:
+        """The names in this folder in any order, fetched page by page, for a folder that grows with the data."""
+        statuses = self._fs.listStatusIterator(self._path)
+        while statuses.hasNext():
+            yield statuses.next().getPath().getName()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
