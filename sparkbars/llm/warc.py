@@ -13,7 +13,9 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from itertools import batched
 from string import punctuation
 from urllib.parse import quote
 
@@ -23,14 +25,16 @@ from pyspark.sql import functions as F
 
 from sparkbars.llm.batches import CHUNK_BYTES, chunks
 from sparkbars.llm.corpus import or_empty
-from sparkbars.operators.joins import lookup_side, salted_join
+from sparkbars.operators.joins import salted_join
 from sparkbars.sources.filesystem import Location
 from sparkbars.sources.scratch import scratch_table
 
 MIN_REVISIT_BYTES = 1000
 FILE_BYTES = 16 << 20
 
-_MAX_BROADCAST_PAYLOADS = 100_000
+_MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_BESIDE_URL = 100
+_RENAMES_AT_ONCE = 32
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _GZIP, _GZIP_MAGIC = 31, b"\x1f\x8b"
 _ADDRESS = re.compile(r"(?:[^:/?#]+://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
@@ -67,9 +71,6 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
-    large = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
-    originals = large.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
-    originals = lookup_side(originals.where("copies > 1").drop("copies"), _MAX_BROADCAST_PAYLOADS)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "payload"):
@@ -78,14 +79,10 @@ def write_archives(
 
     # Spark's text writer brings its commit protocol and the session's credentials. It ends every row with a separator,
     # which is here the zero byte that was taken off the row's last gzip member.
-    packed = rows.join(originals, "digest", "left").mapInArrow(pack, "records binary")
+    packed = _with_originals(rows, min_revisit_bytes).mapInArrow(pack, "records binary")
     writer = packed.select(F.col("records").cast("string")).write
     writer.option("maxRecordsPerFile", max(1, file_bytes // CHUNK_BYTES)).text(folder, "none", lineSep="\0")
-    spark = pages.sparkSession
-    for name in Location(spark, folder).names():
-        if name.endswith(".txt"):
-            archive = Location(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
-            Location(spark, f"{folder}/{name}").rename_to(archive)
+    _name_as_archives(pages.sparkSession, folder)
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
@@ -153,6 +150,30 @@ def header_value(head: Column, name: str) -> Column:
     return F.nullif(F.regexp_extract(head, rf"(?im)^{re.escape(name)}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
+def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """Add `original`, the (page_id, url) of the page that stores the payload, if that is large and shared."""
+    large = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest")
+    originals = large.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
+    originals = scratch_table(originals.where("copies > 1").drop("copies"), "shared-payloads")
+    size = originals.agg(F.sum(F.octet_length(or_empty("original.url")) + _BYTES_BESIDE_URL)).first()[0]
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(originals), "digest", "left")
+    return salted_join(rows, originals, ["digest"], ["page_id", "url"], how="left")
+
+
+def _name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that the text writer has just committed the ending of an archive, a few at a time."""
+
+    def rename(name: str) -> None:
+        archive = Location(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+        Location(spark, f"{folder}/{name}").rename_to(archive)
+
+    written = (name for name in Location(spark, folder).each_name() if name.endswith(".txt"))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for names in batched(written, _RENAMES_AT_ONCE):
+            list(pool.map(rename, names))
+
+
 def _capture_records(
     date: str, page_id: int | None, url: str | None, payload: bytes, digest: str, original: dict | None
 ) -> list[bytes]:

@@ -55,6 +55,18 @@ def test_the_query_on_odd_pages_with_equal_payloads(spark, tmp_path):
     assert in_any_order(queries.archived_captures(spark, str(tmp_path)).collect()) == plain_captures(ODD_PAGES)
 
 
+def test_a_hot_payload_is_shared_out_when_the_originals_cannot_be_broadcast(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_MAX_BROADCAST_BYTES", 0)
+    pages = [(number, None, "hot " * 300 if number % 2 else f"page {number}") for number in range(800)]
+    folder = tmp_path / "archives"
+    warc.write_archives(spark.createDataFrame(pages, PAGE_SCHEMA).coalesce(1), str(folder))
+    revisits = [gzip.decompress(path.read_bytes()).count(b"WARC-Type: revisit") for path in folder.glob("*.warc.gz")]
+    assert sum(revisits) == 399 and max(revisits) < 200
+    records = warc.read_records(spark, str(folder)).collect()
+    (original,) = (one.record_id for one in records if one.payload_bytes == 1200)
+    assert {one.refers_to for one in records if one.record_type == "revisit"} == {original}
+
+
 def test_payloads_survive_and_every_record_is_a_gzip_member(spark, tmp_path):
     folder = tmp_path / "archives"
     warc.write_archives(spark.createDataFrame(ODD_PAGES, PAGE_SCHEMA), str(folder))
