@@ -13,9 +13,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.llm.batches import list_array, offsets_of, ranges_of_size
+from sparkbars.llm.batches import code_points, list_array, offsets_of, ranges_of_size
 from sparkbars.llm.corpus import or_empty
 from sparkbars.operators.joins import lookup_side
 from sparkbars.session import changed_settings
@@ -34,6 +35,10 @@ from sparkbars.sources.scratch import bucketed_scratch_table, scratch_table
 # The split pattern that belongs to the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The character classes that grow with each version of Unicode, and Arrow's test for each.
+_GROWING_CLASSES = {r"\p{L}": pc.utf8_is_alpha, r"\p{N}": pc.utf8_is_numeric}
+_SURROGATES = range(0xD800, 0xE000)
+
 BLOCK_WORDS = 8_000_000
 _BLOCK_BYTES = 96 << 20
 _WORDS_AT_ONCE = 200_000
@@ -52,7 +57,7 @@ _TOKENS_PER_ROW = 12
 class Vocabulary:
     """The rank of every token, which is both its id and its priority in merging, and the pattern that splits texts.
 
-    The pattern runs in the JVM, whose Unicode version decides what a letter or a number is.
+    The pattern runs in the JVM. Letters and numbers that are newer than its Unicode tables are taken from Arrow's.
     """
 
     ranks: dict[bytes, int]
@@ -97,7 +102,7 @@ class Vocabulary:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
     """(doc_id, ids) for every row of (doc_id, text), without special tokens. A null or empty text has no ids."""
-    split = F.regexp_extract_all(or_empty("text"), F.lit(f"(?U){vocabulary.pattern}"), 0)
+    split = F.regexp_extract_all(or_empty("text"), F.lit(_java_pattern(vocabulary.pattern)), 0)
     blocks = docs.select(F.col("doc_id").cast("long"), split.alias("words")).mapInArrow(
         lambda batches: map(_explode_block, _blocks(batches, block_words)),
         "doc_ids array<long>, word_counts array<int>, slots binary, words array<string>",
@@ -151,6 +156,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.mapInArrow(_concatenate, "doc_id long, ids array<int>, decoded binary")
 
 
+@cache
+def _java_pattern(pattern: str) -> str:
+    """The pattern with its classes extended. Their ranges are searched only for characters unknown to the JVM."""
+    characters = pa.array(chr(point) for point in range(sys.maxunicode + 1) if point not in _SURROGATES)
+    for name, is_member in _GROWING_CLASSES.items():
+        members = code_points("".join(characters.filter(is_member(characters)).to_pylist()))
+        runs = np.split(members, np.flatnonzero(np.diff(members) > 1) + 1)
+        ranges = "".join(rf"\x{{{run[0]:x}}}-\x{{{run[-1]:x}}}" for run in runs)
+        pattern = pattern.replace(name, rf"[{name}[\p{{Cn}}&&[{ranges}]]]")
+    return f"(?U){pattern}"
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_words: int) -> Iterator[pa.Table]:
     """Consecutive documents with about `block_words` words, or fewer if those take too much memory."""
     held, words, size = [], 0, 0

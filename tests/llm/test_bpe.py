@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -44,6 +45,14 @@ def test_odd_rows_round_trip_across_small_blocks_and_batches(spark, set_conf, vo
     assert in_any_order(decoded.collect()) == in_any_order(expected)
 
 
+def test_characters_of_every_unicode_version_split_as_in_tiktoken(spark, vocabulary, library):
+    # An apostrophe starts a contraction after a letter or a number, but joins any other character before it.
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x34000, 50), 0x10FFFF]
+    rows = [(some[0], "".join(f"{chr(point)}'s " for point in some)) for some in batched(points, 2000)]
+    encoded = dict(bpe.encode(documents(spark, rows), vocabulary).collect())
+    assert [hex(first) for first, text in rows if encoded[first] != library.encode_ordinary(text)] == []
+
+
 def test_a_corpus_without_words(spark, vocabulary):
     assert in_any_order(bpe.encode(documents(spark, [(1, None), (2, "")]), vocabulary).collect()) == [(1, []), (2, [])]
 
