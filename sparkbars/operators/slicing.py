@@ -35,9 +35,14 @@ class Slices:
     most_cuts: int
 
     @classmethod
-    def plan(cls, rows: DataFrame, series: Series, min_slice_rows: int = MIN_SLICE_ROWS) -> Slices:
-        """Choose cuts from a random probe of `rows`. They decide how work is shared out, never what comes of it."""
-        total = rows.count()
+    def plan(
+        cls, rows: DataFrame, series: Series, min_slice_rows: int = MIN_SLICE_ROWS, most_rows: int | None = None
+    ) -> Slices:
+        """Choose cuts from a random probe of `rows`. They decide how work is shared out, never what comes of it.
+
+        `most_rows`, an upper bound on the number of rows, saves the pass that counts them.
+        """
+        total = rows.count() if most_rows is None else most_rows
         wanted_slices = min(_SLICES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SLICES)
         slice_rows = max(min_slice_rows, total / wanted_slices)
         if total <= slice_rows:
@@ -63,6 +68,20 @@ class Slices:
         """The rows of the series with more than one slice, which alone have anything to hand over."""
         return rows.join(F.broadcast(self.cuts), list(self.series.keys), "left_semi")
 
+    def only_followed_slices(self, sliced: DataFrame) -> DataFrame:
+        """The rows of the slices that another one follows."""
+        return self.attach(sliced, self.cuts.select(*self.series.keys, (F.col("slice") - 1).alias("slice")), "inner")
+
+    def attach(self, sliced: DataFrame, per_cut: DataFrame, how: str) -> DataFrame:
+        """Join a table of at most one row per cut to the rows of its slices.
+
+        The keys are compared null-safely. From a plain equality Spark would push null checks down to the scan, and
+        two uses of the same sliced rows could then no longer share their shuffle.
+        """
+        renamed = {key: f"_cut_{key}" for key in self.per_slice.keys}
+        same_slice = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+        return sliced.join(F.broadcast(per_cut.withColumnsRenamed(renamed)), same_slice, how).drop(*renamed.values())
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add `slice`: how many cuts of its series lie before each row. Short series are wholly in slice 0."""
         place = F.struct(*self.series.order)

@@ -92,9 +92,9 @@ def running_indicators(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -
 
     Each slice of a series is first computed as if it started from nothing. All these recursions are linear, so adding
     the state at the slice's start, decayed by the prints since, gives what one pass over the whole series would.
+    Those states are summed from the same shuffle that the slices are computed from.
     """
-    priced = priced_ticks(ticks)
-    slices = Slices.plan(priced, TICKS, min_slice_rows)
+    slices, sliced = _sliced_ticks(ticks, min_slice_rows)
     price, tick_no = F.col("price"), F.col("tick_no")
     change = price - F.col("prev_price")
     signed_volume = indicators.signed_volume(change)
@@ -104,15 +104,15 @@ def running_indicators(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -
         "mean_loss": indicators.wilder_smoothing(indicators.loss_of(change), indicators.RSI_PERIOD),
     }
 
-    counted = _steps(slices, priced).withColumn("tick_no", slices.per_slice.row_number())
+    counted = _steps(slices, sliced).withColumn("tick_no", slices.per_slice.row_number())
     totals = {"obv": cumulative(F.sum(signed_volume)), "peak": cumulative(F.max(price))}
     from_nothing = with_smoothed(counted, slices.per_slice, "tick_no", smoothings, totals)
-    openings = _opening_states(slices, _steps(slices, slices.only_cut_series(priced)), smoothings, signed_volume)
+    openings = _opening_states(slices, _steps(slices, slices.only_followed_slices(sliced)), smoothings, signed_volume)
 
     def opened(name: str, weight: Column | int = 1) -> Column:
         return F.col(name) + F.coalesce(F.col(f"opening.{name}") * weight, F.lit(0))
 
-    whole = from_nothing.join(F.broadcast(openings), list(slices.per_slice.keys), "left").withColumns(
+    whole = slices.attach(from_nothing, openings, "left").withColumns(
         {
             **{name: opened(name, F.pow(decay, tick_no)) for name, (_, decay) in smoothings.items()},
             "tick_no": opened("tick_no"),
@@ -134,17 +134,24 @@ def running_indicators(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -
 
 def return_quantiles(ticks: DataFrame, min_slice_rows: int = MIN_SLICE_ROWS) -> DataFrame:
     """Per symbol, the number of print-to-print returns within a UTC day and their `RETURN_PERCENTILES`."""
-    priced = priced_ticks(ticks)
-    steps = _steps(Slices.plan(priced, TICKS, min_slice_rows), priced)
+    steps = _steps(*_sliced_ticks(ticks, min_slice_rows))
     symbols = steps.where(utc_day("ts") == utc_day("prev_ts")).groupBy("symbol")
     ret, periods = relative_change("price", "prev_price"), F.count("*").alias("periods")
     return quantile_profile(symbols, ret, RETURN_PERCENTILES, periods)
 
 
-def _steps(slices: Slices, priced: DataFrame) -> DataFrame:
-    """The distinct prints with their `slice`, and the price and time of the print before each."""
+def _sliced_ticks(ticks: DataFrame, min_slice_rows: int) -> tuple[Slices, DataFrame]:
+    """The cuts, and the distinct priced prints shuffled into their overlapping slices."""
+    priced = priced_ticks(ticks)
+    # Unlike the priced prints, those of a whole table are counted without reading a column.
+    slices = Slices.plan(priced, TICKS, min_slice_rows, most_rows=ticks.count())
+    return slices, slices.assign_with_overlap(priced.distinct()).repartition(*slices.per_slice.keys)
+
+
+def _steps(slices: Slices, sliced: DataFrame) -> DataFrame:
+    """Each slice's own prints, with the price and time of the print before each."""
     previous = {f"prev_{name}": slices.per_slice.previous(name) for name in ("price", "ts")}
-    return slices.assign_with_overlap(priced.distinct()).withColumns(previous).where("NOT is_overlap")
+    return sliced.withColumns(previous).where("NOT is_overlap")
 
 
 def _opening_states(

@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from sparkbars.operators import ticks
 from sparkbars.plans import indicators, performance, research, strategies
+from sparkbars.sources.tables import load_table
 
 
 def plan_of(rows) -> str:
@@ -31,6 +33,13 @@ def test_indicators_and_signals_need_no_python(spark, data_dir):
         assert not re.search("Python|Arrow|Pandas", plan_of(query(spark, data_dir)))
 
 
+def test_sliced_ticks_and_their_opening_states_share_one_scan(spark, data_dir):
+    result = ticks.running_indicators(load_table(spark, data_dir, "ticks"), min_slice_rows=500)
+    result.collect()
+    final_plan = plan_of(result).partition("== Initial Plan ==")[0]
+    assert "opening" in final_plan and final_plan.count("FileScan") == 1
+
+
 def test_a_sweep_reads_and_trades_the_bars_once(spark, data_dir):
     plan = plan_of(research.parameter_sweep(spark, data_dir))
     assert (plan.count("FileScan"), plan.count("MapInArrow")) == (1, 1)
