@@ -9,18 +9,21 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from urllib.parse import quote
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+from urllib.parse import quote, unquote, unquote_plus
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.sources.filesystem import Location
-from sparkbars.sources.scratch import checkpointed
+from sparkbars.sources.filesystem import Location, draft_folder
+from sparkbars.sources.scratch import checkpointed, new_scratch_folder, scratch_table
 
 CSV_ENDING = ".csv"
 _NAMES_PER_BATCH = 100_000
+_RENAMES_AT_ONCE = 32
 
 # The header of a written file, in order, and the bar column under each name.
 WRITTEN_LAYOUT = {
@@ -54,26 +57,15 @@ def render_bar_files(bars: DataFrame, layout: Mapping[str, str] = WRITTEN_LAYOUT
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each (file_name, file_text) row as a file of that name, and return the names written.
+    """Write each (file_name, file_text) row as a file of that name, and return the names written. Names must be unique.
 
-    Spark's own writers choose their file names, so the tasks write these directly. Each file is written under a hidden
-    name and then renamed over its predecessor: it is always wholly old or wholly new, and a repeated task is harmless.
+    Each file is written under a hidden name and then renamed over its predecessor: it is always wholly old or wholly
+    new, and a repeated task is harmless. Any folder that Spark can write to will do, with the session's credentials.
     """
     location = Location(files.sparkSession, folder)
     location.make_folder()
-    uri = location.uri
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _arrow_filesystem(uri)
-        for batch in batches:
-            for name, text in zip(batch["file_name"], batch["file_text"]):
-                draft = f"{root}/.{uuid.uuid4().hex}.draft"
-                with filesystem.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                filesystem.move(draft, f"{root}/{_escape(name.as_py())}")
-            yield batch.select(["file_name"])
-
-    return checkpointed(files.select("file_name", "file_text").mapInArrow(write, "file_name string"))
+    files = files.select("file_name", "file_text")
+    return _write_directly(files, location.uri) if location.is_mounted else _write_through_hadoop(files, folder)
 
 
 def read_files(spark: SparkSession, folder: str, any_case: bool = False) -> DataFrame:
@@ -87,22 +79,81 @@ def read_files(spark: SparkSession, folder: str, any_case: bool = False) -> Data
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The file_name of every visible file in the folder right now, including the empty ones that a scan skips.
 
-    A file system lists a folder in one piece, so one task does it. Prefer the names that `write_files` returned.
+    A file system lists a folder in sequence, so this is not parallel. Prefer the names that `write_files` returned.
     """
-    uri = Location(spark, folder).uri
+    location = Location(spark, folder)
+    listing = _list_directly(spark, location.uri) if location.is_mounted else _list_through_hadoop(spark, location)
+    name = F.col("name_on_disk")
+    return checkpointed(listing.where(~name.rlike("^[._]")).select(_unescape(name).alias("file_name")))
+
+
+def _write_directly(files: DataFrame, uri: str) -> DataFrame:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, root = arrow_fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for name, text in zip(batch["file_name"], batch["file_text"]):
+                draft = f"{root}/.{uuid.uuid4().hex}.draft"
+                with filesystem.open_output_stream(draft) as stream:
+                    stream.write(text.as_buffer())
+                filesystem.move(draft, f"{root}/{_escape(name.as_py())}")
+            yield batch.select(["file_name"])
+
+    return checkpointed(files.mapInArrow(write, "file_name string"))
 
+
+def _write_through_hadoop(files: DataFrame, folder: str) -> DataFrame:
+    """Have Spark's text writer put each file into a partition folder of its own, and rename it from there.
+
+    That writer ends every row with a separator, so a text's last character serves as one. It takes one write for each
+    distinct last character, and a single one for rendered bar files, which all end in a line feed.
+    """
+    spark, last_character = files.sparkSession, F.right("file_text", F.lit(1))
+    files = scratch_table(files.withColumn("ending", last_character), "files")
+    columns = F.url_encode("file_name").alias("name"), F.left("file_text", F.length("file_text") - 1).alias("body")
+    for (ending,) in files.select("ending").distinct().collect():
+        with draft_folder(spark, folder) as drafts:
+            writer = files.where(F.col("ending") == ending).select(*columns).write.partitionBy("name")
+            writer.text(drafts, "none", lineSep=ending or "\n")
+            _publish(spark, drafts, folder, are_empty=not ending)
+    return files.select("file_name")
+
+
+def _publish(spark: SparkSession, drafts: str, folder: str, are_empty: bool) -> None:
+    """Give the files under `drafts` their names. Like Spark's own job commit, this takes one rename for each."""
+
+    def publish(partition: str) -> None:
+        if are_empty:
+            draft = Location(spark, f"{drafts}/{partition}/empty")
+            draft.write_text("")
+        else:
+            (part,) = (name for name in Location(spark, f"{drafts}/{partition}").names() if name.startswith("part-"))
+            draft = Location(spark, f"{drafts}/{partition}/{part}")
+        file_name = unquote_plus(unquote(partition.removeprefix("name=")))
+        draft.rename_over(Location(spark, f"{folder}/{_escape(file_name)}"))
+
+    partitions = (name for name in Location(spark, drafts).each_name() if name.startswith("name="))
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for some in batched(partitions, _RENAMES_AT_ONCE):
+            list(pool.map(publish, some))
+
+
+def _list_directly(spark: SparkSession, uri: str) -> DataFrame:
     def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filesystem, root = _arrow_filesystem(uri)
+        filesystem, root = arrow_fs.FileSystem.from_uri(uri)
         entries = filesystem.get_file_info(arrow_fs.FileSelector(root, allow_not_found=True))
-        names = [entry.base_name for entry in entries if entry.is_file and not entry.base_name.startswith((".", "_"))]
+        names = [entry.base_name for entry in entries if entry.is_file]
         yield from pa.table({"name_on_disk": pa.array(names, pa.string())}).to_batches(_NAMES_PER_BATCH)
 
-    listing = spark.range(1, numPartitions=1).mapInArrow(list_names, "name_on_disk string")
-    return checkpointed(listing.select(_unescape(F.col("name_on_disk")).alias("file_name")))
+    return spark.range(1, numPartitions=1).mapInArrow(list_names, "name_on_disk string")
 
 
-def _arrow_filesystem(uri: str) -> tuple[arrow_fs.FileSystem, str]:
-    return arrow_fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+def _list_through_hadoop(spark: SparkSession, location: Location) -> DataFrame:
+    """Store the listing page by page, so that no process holds all names."""
+    pages = new_scratch_folder(spark, "listing")
+    Location(spark, pages).make_folder()
+    for names in batched(location.each_name(only_files=True), _NAMES_PER_BATCH):
+        spark.createDataFrame(pa.table({"name_on_disk": names})).write.mode("append").parquet(pages)
+    return spark.read.schema("name_on_disk string").parquet(pages)
 
 
 def _escape(file_name: str) -> str:

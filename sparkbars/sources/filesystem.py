@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,7 @@ class Location:
     """A file or folder on any file system that the session can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -19,17 +22,26 @@ class Location:
         """The absolute, percent-encoded address, with its scheme."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether this is an ordinary path, which any process can open without Hadoop."""
+        return self.uri.startswith("file:")
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self._fs.exists(self._path):
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path))
 
-    def each_name(self) -> Iterator[str]:
+    def each_name(self, only_files: bool = False) -> Iterator[str]:
         """The names in this folder in any order, fetched page by page, for a folder that grows with the data."""
+        if not self._fs.exists(self._path):
+            return
         statuses = self._fs.listStatusIterator(self._path)
         while statuses.hasNext():
-            yield statuses.next().getPath().getName()
+            status = statuses.next()
+            if not only_files or status.isFile():
+                yield status.getPath().getName()
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
@@ -53,3 +65,22 @@ class Location:
         """Move this file or folder to a name that is still free."""
         if self._fs.exists(target._path) or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.uri} to {target.uri}")
+
+    def rename_over(self, target: Location) -> None:
+        """Move this file in place of `target`, in one step where the file system can."""
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        options = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._path, target._path, options)
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """The path of a new hidden folder inside `parent`. That folder alone is removed when the block ends."""
+    path = f"{parent}/.{uuid.uuid4().hex}.drafts"
+    drafts = Location(spark, path)
+    try:
+        yield path
+    finally:
+        drafts._fs.delete(drafts._path, True)

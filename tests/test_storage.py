@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from types import SimpleNamespace
 
 import pytest
@@ -60,9 +61,30 @@ def test_a_missing_table_is_an_error_unless_a_schema_is_given(spark, tmp_path):
         missing.read()
 
 
-def test_files_round_trip_whatever_their_names(spark, odd_dir, tmp_path):
+@pytest.fixture(params=["mounted", "hadoop"])
+def folder(request, spark, tmp_path):
+    """A missing folder in `tmp_path`: by its plain path, or by an address that only the session's settings resolve."""
+    if request.param == "mounted":
+        return str(tmp_path / "bar folder")
+    view = f"view{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{view}.link./data", tmp_path.as_uri())
+    return f"viewfs://{view}/data/bar folder"
+
+
+def test_a_write_replaces_only_the_files_that_it_names(spark, folder, tmp_path):
+    fields = "file_name string, file_text string"
+    assert list_files(spark, folder).isEmpty()
+    write_files(table(spark, [("A.csv", "old\n"), ("B.csv", "kept\n"), ("C.csv", "emptied\n")], fields), folder)
+    written = write_files(table(spark, [("A.csv", "new é"), ("C.csv", "")], fields), folder)
+
+    assert column(written, "file_name", "file_name") == ["A.csv", "C.csv"]
+    on_disk = {path.name: path.read_text() for path in (tmp_path / "bar folder").iterdir() if path.suffix != ".crc"}
+    assert on_disk == {"A.csv": "new é", "B.csv": "kept\n", "C.csv": ""}
+    assert column(read_files(spark, folder), "file_text", "file_name") == ["new é", "kept\n"]
+
+
+def test_files_round_trip_whatever_their_names(spark, odd_dir, folder, tmp_path):
     files = load_table(spark, odd_dir, "bar_files").union(table(spark, [("../up.csv", "x")], "a string, b string"))
-    folder = str(tmp_path / "bar folder")
     write_files(files, folder)
 
     assert [path.name for path in tmp_path.iterdir()] == ["bar folder"]
