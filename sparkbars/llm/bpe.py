@@ -129,7 +129,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
 
     parcels = reduce(DataFrame.union, map(answer, range(_JOIN_PASSES)))
     returned = parcels.groupBy("block").agg(F.collect_list(F.struct("slots", "lengths", "ids")).alias("parcels"))
-    return blocks.join(returned.hint("merge"), "block", "left").mapInArrow(_reassemble, "doc_id long, ids array<int>")
+    complete = blocks.drop("words").join(returned.hint("merge"), "block", "left")
+    return complete.mapInArrow(_reassemble, "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
