@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from sparkbars.llm import bpe, decontamination, extraction, language, quality, secrets, simhash, substrings, warc
 from sparkbars.llm.corpus import list_digest, load_table
+from sparkbars.llm.exact_dedup import normalized, with_copy_groups
+from sparkbars.llm.lexical_search import LexicalIndex
 from sparkbars.sources.scratch import new_scratch_folder
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -130,3 +132,16 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many words go because they lie in a repeated passage, and a digest of the text that stays."""
     cut = substrings.remove_repeats(load_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: which of its exact copies stays, how many they are, and a digest of their normalized text."""
+    docs = load_table(spark, data_dir, "documents")
+    digested = docs.select("doc_id", "text", F.sha2(normalized("text"), 256).alias("text_sha256"))
+    return with_copy_groups(digested).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def best_matching_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    docs, benchmark = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return LexicalIndex.build(docs).search(benchmark)

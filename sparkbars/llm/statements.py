@@ -67,3 +67,51 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed
 FROM texts LEFT JOIN covered USING (row_no)
 GROUP BY row_no, doc_id
 """
+
+EXACT_COPIES_SQL = """
+WITH texts AS (
+    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS folded
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
+    doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(folded) AS text_sha256
+FROM texts
+WINDOW copies AS (PARTITION BY folded)
+"""
+
+BEST_MATCHING_DOCUMENTS_SQL = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_no, *
+    FROM (
+        SELECT false AS is_item, doc_id, text FROM documents
+        UNION ALL BY NAME SELECT DISTINCT true AS is_item, item_id, text FROM benchmark
+    )
+), counts AS MATERIALIZED (
+    SELECT row_no, is_item, doc_id, item_id, term, count(*) AS tf
+    FROM (
+        SELECT * EXCLUDE (text), unnest(regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+        )) AS term
+        FROM texts
+    )
+    GROUP BY ALL
+), postings AS (
+    SELECT row_no, doc_id, term, tf,
+        floor(1000 * ln((2 * n_docs + 2) / (2 * count(*) OVER (PARTITION BY term) + 1)))::BIGINT AS weight,
+        25 + 75 * sum(tf) OVER (PARTITION BY row_no) * n_docs // n_terms AS norm
+    FROM counts, (SELECT count(DISTINCT row_no) AS n_docs, sum(tf) AS n_terms FROM counts WHERE NOT is_item)
+    WHERE NOT is_item
+), scores AS (
+    SELECT item.row_no AS item_no, item.item_id, doc.row_no, doc.doc_id,
+        sum(item.tf * weight * (1000000000 * doc.tf // (1000 * doc.tf + 8 * norm)))::BIGINT AS score
+    FROM counts AS item JOIN postings AS doc USING (term)
+    WHERE is_item
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_no ORDER BY score DESC, doc_id NULLS LAST)::INT AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

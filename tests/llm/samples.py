@@ -16,7 +16,8 @@ Document = tuple[int | None, str | None]
 # Names that the operators use for their own intermediate and result columns.
 CLASHING_NAMES = (
     "anchor block cell copies count cut digest features fingerprint first found grade ids lot name original overlap "
-    "payload place position row slot spans text_key token unique verdict word words _salt"
+    "payload place position row slot spans text_key token unique verdict word words _salt "
+    "audit chunk conversation cost document group_size item keep_id kept leader letters offset rank score slice turns"
 ).split()
 
 

@@ -71,6 +71,8 @@ def test_odd_rows_pass_through_all_stages(spark, tmp_path):
         queries.secret_findings,
         queries.benchmark_contamination,
         queries.repeated_passages,
+        queries.exact_copies,
+        queries.best_matching_documents,
         corpus_pipeline.run,
     ],
 )

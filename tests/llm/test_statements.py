@@ -16,6 +16,8 @@ STATED = {
     queries.archived_captures: statements.ARCHIVED_CAPTURES_SQL,
     queries.benchmark_contamination: statements.BENCHMARK_CONTAMINATION_SQL,
     queries.repeated_passages: statements.REPEATED_PASSAGES_SQL,
+    queries.exact_copies: statements.EXACT_COPIES_SQL,
+    queries.best_matching_documents: statements.BEST_MATCHING_DOCUMENTS_SQL,
 }
 
 
