@@ -10,7 +10,7 @@ corpus leaves each task once. A group whose chunks differ is fingerprinted anew
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 from random import SystemRandom
 
 import numpy as np
@@ -55,34 +55,42 @@ def with_copy_groups(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, points: tu
     its greatest doc_id, null being least, and `group_size` counts its rows, repeated ones included. Every row of the
     group with that id is `kept`. `docs` is read three times, so it should be a stored table.
     """
-    added = ("keep_id", "group_size", "kept")
-    row = reduce(lambda row, name: row.withField(name, F.col(name)), added, F.col("row"))
-    return _judged(docs, chunk_bytes, points).select(row.alias("row")).select("row.*")
+    judged, name = _judged(docs, chunk_bytes, points)
+    return judged.withColumns({field: judged[name][field] for field in ("keep_id", "group_size", "kept")}).drop(name)
 
 
 def drop_exact_copies(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """One unchanged row of each group of `with_copy_groups`, also where several rows share its greatest doc_id."""
-    kept = _judged(docs, chunk_bytes, POINTS).where("kept")
+    judged, name = _judged(docs, chunk_bytes, POINTS)
+    kept = judged.select(F.struct("*").dropFields(name).alias("row"), f"{name}.*").where("kept")
     chosen = latest_rows(kept.where("group_size > 1"), ["leader"], ["document"])
     return kept.where("group_size = 1").unionByName(chosen).select("row.*")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """A `document` is an id and a hash of the text, so that rows with a null or a shared id stay apart."""
-    document = F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_key"))
-    return docs.select(F.struct("*").alias("row"), document.alias("document"), or_empty("text").alias("text"))
+def _document() -> Column:
+    """An id and a hash of the text, so that rows with a null or a shared id stay apart."""
+    return F.struct("doc_id", F.xxhash64(or_empty("text")).alias("text_key"))
 
 
-def _judged(docs: DataFrame, chunk_bytes: int, points: tuple[int, int]) -> DataFrame:
-    keyed = _keyed(docs)
-    members = _confirmed_members(keyed.drop("row"), chunk_bytes, points)
-    keep_id = F.coalesce("leader", "document")["doc_id"]
-    verdict = {
-        "keep_id": keep_id,
-        "group_size": F.coalesce("group_size", F.lit(1)),
-        "kept": keep_id.eqNullSafe(F.col("document.doc_id")),
-    }
-    return keyed.drop("text").join(members, "document", "left").withColumns(verdict)
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.select(_document().alias("document"), or_empty("text").alias("text"))
+
+
+def _judged(docs: DataFrame, chunk_bytes: int, points: tuple[int, int]) -> tuple[DataFrame, str]:
+    """`docs` with a struct that describes each row's group, and the name of that column, which no other can have."""
+    own, found = (f"_{uuid.uuid4().hex}" for _ in range(2))
+    members = _confirmed_members(_keyed(docs), chunk_bytes, points)
+    members = members.select(F.col("document").alias(own), F.struct("leader", "group_size").alias(found))
+    leader = F.coalesce(f"{found}.leader", own)
+    verdict = F.struct(
+        F.col(own).alias("document"),
+        leader.alias("leader"),
+        leader["doc_id"].alias("keep_id"),
+        F.coalesce(f"{found}.group_size", F.lit(1)).alias("group_size"),
+        leader["doc_id"].eqNullSafe(F.col("doc_id")).alias("kept"),
+    )
+    joined = docs.withColumn(own, _document()).join(members.hint("merge"), own, "left")
+    return joined.withColumn(own, verdict).drop(found), own
 
 
 def _confirmed_members(texts: DataFrame, chunk_bytes: int, points: tuple[int, int]) -> DataFrame:
@@ -92,7 +100,8 @@ def _confirmed_members(texts: DataFrame, chunk_bytes: int, points: tuple[int, in
     suspects = salted_join(prints, groups.where("group_size > 1"), _FINGERPRINT, ["document"])
     suspects = scratch_table(suspects.select("document", "leader", "group_size"), "suspects")
 
-    mixed = scratch_table(_mixed_groups(texts.join(suspects, "document"), chunk_bytes), "collisions")
+    # The suspects grow with the corpus, so they are never broadcast.
+    mixed = scratch_table(_mixed_groups(texts.join(suspects.hint("merge"), "document"), chunk_bytes), "collisions")
     if mixed.isEmpty():
         return suspects
     colliding = texts.join(suspects.join(mixed, "leader", "left_semi"), "document", "left_semi")
