@@ -74,11 +74,11 @@ def repair_conversations(
     ).withColumn("opening", F.left("text", F.lit(_OPENING_CHARS)))
     slices = Slices.plan(rows.drop("text"), _CUT_ORDER, min_part_rows)
     if slices.cuts.isEmpty():
-        parts = _gather(rows.withColumns({"slice": F.lit(0), "first_slice": F.lit(0)}))
+        parts = _gather(rows.repartition("conversation").withColumns({"slice": F.lit(0), "first_slice": F.lit(0)}))
         unknown = {"entry": "int", "exit": "int", "turn_before": "long", "initial_before": "string"}
         parts = parts.withColumns({name: F.lit(None).cast(kind) for name, kind in unknown.items()})
     else:
-        parts = scratch_table(_gather(_sliced(rows, slices)), "conversations")
+        parts = scratch_table(_gather(_sliced(rows, slices).repartition(*_PART)), "conversations")
         parts = slices.attach(parts, _borders(slices.only_cut_series(parts), slices, costs), "left")
     return _repaired(parts, costs)
 
@@ -138,7 +138,7 @@ def _gather(rows: DataFrame) -> DataFrame:
     )
     initial = F.left("role", F.lit(1))
     letters = F.concat(F.when(initial.isin(*"sua"), initial).otherwise("x"), "fault").alias("letters")
-    judged = rows.repartition(*_PART).withColumns({"fault": fault, "repeat_no": repeat_no})
+    judged = rows.withColumns({"fault": fault, "repeat_no": repeat_no})
     place = F.row_number().over(Window.partitionBy(*_PART).orderBy("turn", "role", "text", "repeat_no"))
     text = F.when(F.col("fault").isin("-", FAULT_LETTERS["truncated"]), F.col("text")).alias("text")
     turns = F.sort_array(F.collect_list(F.struct("place", "turn", "role", text, letters))).alias("turns")
