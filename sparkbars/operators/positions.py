@@ -43,24 +43,14 @@ def value_accounts(accounts: DataFrame, marked: DataFrame) -> DataFrame:
     return valued.withColumn("account_value", F.col("cash") + F.col("market_value"))
 
 
-def value_changes(holdings: DataFrame, moves: DataFrame) -> DataFrame:
-    """What each account's totals gain when symbols move from `old_price`, null at first, to `price` at `ts`."""
-    price, quantity = F.col("price"), F.col("quantity")
-    pnl = F.when(F.isnotnull("avg_price"), quantity * (price - F.coalesce("old_price", "avg_price")))
-    changes = holdings.join(moves, "symbol").select(
-        "account_id",
-        F.isnull("old_price").cast("long").alias("priced_positions"),
-        (quantity * (price - F.coalesce("old_price", F.lit(0.0)))).alias("market_value"),
-        pnl.alias("unrealized_pnl"),
-        F.col("ts").alias("last_tick_ts"),
+def priced_account_values(holdings: DataFrame, prices: DataFrame) -> DataFrame:
+    """Per account, the totals of those holdings for which `prices` has a (symbol, ts, price)."""
+    priced = mark_holdings(holdings, prices).where(F.isnotnull("price"))
+    return priced.groupBy("account_id").agg(
+        F.count("*").alias("priced_positions"),
+        *(sum_or_zero(name).alias(name) for name in ("market_value", "unrealized_pnl")),
+        F.max("ts").alias("last_tick_ts"),
     )
-    return add_account_values(changes)
-
-
-def add_account_values(rows: DataFrame) -> DataFrame:
-    """Combine totals and `value_changes` into one row per account."""
-    sums = (sum_or_zero(name).alias(name) for name in ("priced_positions", "market_value", "unrealized_pnl"))
-    return rows.groupBy("account_id").agg(*sums, F.max("last_tick_ts").alias("last_tick_ts"))
 
 
 def check_exits(

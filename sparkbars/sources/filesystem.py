@@ -27,6 +27,9 @@ class Location:
         """Whether this is an ordinary path, which any process can open without Hadoop."""
         return self.uri.startswith("file:")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
+
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
         if not self._fs.exists(self._path):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,9 @@ from sparkbars.sources.tables import no_rows
 # How many partitions a table that is hashed by a key has, unless its job is told otherwise. It must never change.
 BUCKETS = 8
 
+# How many appended pieces a partition may gather before `accumulate` folds them into one.
+MAX_PIECES = 40
+
 _PARTITION = "part"
 _WHOLE_TABLE = ""
 
@@ -47,13 +50,17 @@ class StoredTable:
     the folders that make up the table. Nothing is deleted, so a DataFrame read earlier keeps its rows.
 
     `partition` gives each row a non-null label of letters, digits and dashes, such as its month. A merge then reads
-    and rewrites only the partitions that it touches.
+    and rewrites only the partitions that it touches. `options` go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition: Column | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, partition: Column | None = None, options: Mapping[str, str] | None = None
+    ) -> None:
         self.path = path
         self._spark = spark
         self._partition = None if partition is None else partition.cast("string")
+        self._options = options or {}
+        self._last_seen = 0
 
     def exists(self) -> bool:
         return self._current().number > 0
@@ -107,6 +114,20 @@ class StoredTable:
         kept = {label: folders for label, folders in version.folders.items() if label not in touched}
         self._commit(version, merged.schema, kept | self._write(merged), once)
 
+    def accumulate(
+        self, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], once: Once, max_pieces: int = MAX_PIECES
+    ) -> None:
+        """Append `rows` to a table whose readers `fold` it, so that a write costs only its own rows.
+
+        Once a partition that they fall into has `max_pieces`, they are merged instead, which keeps reading cheap.
+        """
+        folders = self._current().folders
+        crowded = {label for label, pieces in folders.items() if len(pieces) >= max_pieces}
+        if crowded and crowded & self._labels(rows):
+            self.merge(rows, lambda stored, new: fold(stored.unionByName(new)), once)
+        else:
+            self.append(rows, once)
+
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Store `changes` in place of the rows with the same `keys`. A key must stay in its partition."""
         self.merge(changes, lambda stored, new: new.unionByName(stored.join(new, list(keys), "left_anti")))
@@ -123,16 +144,26 @@ class StoredTable:
     def _write(self, rows: DataFrame) -> dict[str, list[str]]:
         folder = f"data-{uuid.uuid4().hex}"
         if self._partition is None:
-            rows.write.parquet(f"{self.path}/{folder}")
+            rows.write.options(**self._options).parquet(f"{self.path}/{folder}")
             return {_WHOLE_TABLE: [folder]}
         labelled = rows.withColumn(_PARTITION, self._partition).hint("rebalance", _PARTITION)
-        labelled.write.partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
+        labelled.write.options(**self._options).partitionBy(_PARTITION).parquet(f"{self.path}/{folder}")
         written = [name for name in self._at(folder).names() if name.startswith(f"{_PARTITION}=")]
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}
 
     def _current(self) -> _Version:
-        names = [name for name in self._at("_versions").names() if name.endswith(".json")]
-        return _Version(**json.loads(self._at(f"_versions/{names[-1]}").read_text())) if names else _Version()
+        """Versions are numbered without gaps, so after one listing it is enough to look past the last one seen."""
+        if not self._version_file(self._last_seen).exists():
+            names = [name for name in self._at("_versions").names() if name.endswith(".json")]
+            self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
+        while self._version_file(self._last_seen + 1).exists():
+            self._last_seen += 1
+        if not self._last_seen:
+            return _Version()
+        return _Version(**json.loads(self._version_file(self._last_seen).read_text()))
+
+    def _version_file(self, number: int) -> Location:
+        return self._at(f"_versions/{number:012d}.json")
 
     def _commit(
         self, previous: _Version, schema: StructType, folders: dict[str, list[str]], once: Once | None
@@ -141,7 +172,7 @@ class StoredTable:
         version = _Version(previous.number + 1, schema.jsonValue(), folders, applied)
         draft = self._at(f"_versions/{uuid.uuid4().hex}.draft")
         draft.write_text(json.dumps(asdict(version)))
-        draft.rename_to(self._at(f"_versions/{version.number:012d}.json"))
+        draft.rename_to(self._version_file(version.number))
         return version
 
     def _at(self, name: str) -> Location:

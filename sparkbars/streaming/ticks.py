@@ -7,9 +7,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkbars.functions.clock import HOUR, MINUTE, interval_number, micros
+from sparkbars.functions.clock import DAY, HOUR, MINUTE, interval_number, micros
 from sparkbars.operators.joins import lookup_side
-from sparkbars.operators.positions import add_account_values, value_changes
+from sparkbars.operators.positions import priced_account_values
+from sparkbars.operators.series import latest_rows
 from sparkbars.operators.ticks import combine_bars, finish_bars, priced_ticks, single_tick_bars, tick_point
 from sparkbars.sources.scratch import checkpointed
 from sparkbars.sources.stored_table import BUCKETS, Once, StoredTable, bucket_of
@@ -17,58 +18,72 @@ from sparkbars.streaming.sinks import LiveTable, for_each_batch
 
 ALLOWED_DELAY = timedelta(minutes=10)
 
+_VALUE_FIELDS = (
+    "account_id bigint, priced_positions bigint, market_value double, unrealized_pnl double, last_tick_ts timestamp, "
+    "batch bigint"
+)
+
 
 def live_interval_bars(
     feed: DataFrame, folder: str, length: timedelta = MINUTE, allowed_delay: timedelta = ALLOWED_DELAY
 ) -> LiveTable:
     """Keep `<folder>/bars` current, and set prints that arrive over `allowed_delay` late aside in `late_ticks`.
 
-    Lateness is judged per print, and repeats are recognized among the stored `seen_ticks` of the hours that a batch
-    touches. There is no watermark, so a file may land however late without losing a print. Each batch is merged into
-    those same hours of the bars, which shows the newest bars at once.
+    Lateness is judged per print and there is no watermark, so a file may land however late without losing a print. A
+    repeat has the `received_at` of its original, and so is looked up only among the `seen_ticks` of the minutes in
+    which the batch was received. A batch appends its own share of each bar, and reading puts the shares together.
     """
     spark = feed.sparkSession
     bars = StoredTable(spark, f"{folder}/bars", interval_number("bar_start", HOUR))
-    seen = StoredTable(spark, f"{folder}/seen_ticks", interval_number("ts", HOUR))
-    late_ticks = StoredTable(spark, f"{folder}/late_ticks")
+    seen = StoredTable(spark, f"{folder}/seen_ticks", F.floor(F.col("minute") / (HOUR // MINUTE)))
+    late_ticks = StoredTable(spark, f"{folder}/late_ticks", interval_number("received_at", DAY))
     is_late = F.unix_micros("received_at") - F.unix_micros("ts") > micros(allowed_delay)
+    receipt = ("tick_id", interval_number("received_at", MINUTE).alias("minute"))
 
     def store(delivered: DataFrame, batch_id: int) -> None:
-        once = Once("tick_feed", batch_id)
-        known = seen.read_beside(delivered.select("tick_id", "ts"))
+        once, receipts = Once("tick_feed", batch_id), delivered.select(*receipt)
+        minutes = receipts.agg(F.collect_set("minute")).first()[0]
+        known = seen.read_beside(receipts).where(F.col("minute").isin(minutes))
         ticks = checkpointed(delivered.distinct().join(known, "tick_id", "left_anti"))
-        late_ticks.append(ticks.where(is_late), once)
-        on_time = single_tick_bars(priced_ticks(ticks.where(~is_late)), length)
-        bars.merge(on_time, lambda stored, new: combine_bars(stored.unionByName(new)), once)
+        late_ticks.accumulate(ticks.where(is_late), _as_they_are, once)
+        on_time = combine_bars(single_tick_bars(priced_ticks(ticks.where(~is_late)), length))
+        bars.accumulate(on_time, combine_bars, once)
         # Last, so that a batch repeated after a stop finds the same prints new.
-        seen.append(ticks.select("tick_id", "ts"), once)
+        seen.accumulate(ticks.select(*receipt), _as_they_are, once)
 
     layout = single_tick_bars(feed, length).schema
-    return LiveTable(for_each_batch(feed, folder, store), lambda: finish_bars(bars.read(layout)))
+    return LiveTable(for_each_batch(feed, folder, store), lambda: finish_bars(combine_bars(bars.read(layout))))
 
 
 def live_account_values(feed: DataFrame, holdings: DataFrame, folder: str, buckets: int = BUCKETS) -> LiveTable:
     """Keep `<folder>/account_values` at the latest prices, for the `holdings` as they are at the first start.
 
     The state is one print per symbol, the last by trade time, which a late or repeated print cannot displace. A batch
-    joins the changed prices once to their holdings and adds the differences to the accounts. Holdings, prices and
-    values are stored in `buckets` by their keys, so it reads and writes only the buckets that it touches.
+    values the holders of its symbols anew from the current prices alone, so a wild print leaves no trace after the next
+    one. It appends just those accounts, under its number, and reading takes each account's latest row.
     """
     spark, by_symbol = feed.sparkSession, bucket_of("symbol", buckets)
-    held, prices = (StoredTable(spark, f"{folder}/{name}", by_symbol) for name in ("holdings", "prices"))
-    values = StoredTable(spark, f"{folder}/account_values", bucket_of("account_id", buckets))
-    if not held.exists():
-        held.replace(holdings)
+    holders, prices = (StoredTable(spark, f"{folder}/{name}", by_symbol) for name in ("holders", "prices"))
+    held = StoredTable(spark, f"{folder}/holdings", bucket_of("account_id", buckets))
+    values = StoredTable(spark, f"{folder}/account_values")
+    if not holders.exists():
+        holders.replace(held.replace(holdings).select("symbol", "account_id"))
+
+    def current(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, ["account_id"], ["batch"])
 
     def store(new_prices: DataFrame, batch_id: int) -> None:
-        old_prices = prices.read_beside(new_prices).select("symbol", F.col("price").alias("old_price"))
-        moves = lookup_side(new_prices.join(old_prices, "symbol", "left"))
-        changes = checkpointed(value_changes(held.read_beside(new_prices), moves))
-        once = Once("tick_feed", batch_id)
-        values.merge(changes, lambda stored, new: add_account_values(stored.unionByName(new)), once)
-        # Last, so that a batch repeated after a stop finds the same old prices.
         prices.upsert(new_prices, ["symbol"])
+        moved = holders.read_beside(new_prices).join(lookup_side(new_prices.select("symbol")), "symbol", "left_semi")
+        accounts = checkpointed(moved.select("account_id").distinct())
+        theirs = held.read_beside(accounts).join(accounts, "account_id", "left_semi")
+        revalued = priced_account_values(theirs, prices.read()).withColumn("batch", F.lit(batch_id).cast("long"))
+        values.accumulate(revalued, current, Once("tick_feed", batch_id))
 
     latest = priced_ticks(feed).groupBy("symbol").agg(F.max(tick_point()).alias("tick")).select("symbol", "tick.*")
-    layout = value_changes(holdings, prices.read(latest.schema).withColumn("old_price", F.col("price"))).schema
-    return LiveTable(for_each_batch(latest, folder, store, "update"), lambda: values.read(layout))
+    writer = for_each_batch(latest, folder, store, "update")
+    return LiveTable(writer, lambda: current(values.read(_VALUE_FIELDS)).drop("batch"))
+
+
+def _as_they_are(rows: DataFrame) -> DataFrame:
+    return rows

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkbars.sources.tables import SCHEMAS
 
@@ -50,3 +54,23 @@ def column(rows: DataFrame, name: str, *order: str) -> list:
 def partition_folders(table_folder: Path) -> set[Path]:
     """Every partition that was ever written to a stored table. What a step adds to this set, it has rewritten."""
     return set(table_folder.glob("data-*/part=*"))
+
+
+@contextmanager
+def counting_rows(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block has ended, how many rows its tasks have `read` from and `written` to files."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
+        counts.update(read=figures.inputRecords(), written=figures.outputRecords())
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()

@@ -9,10 +9,7 @@ import pytest
 from sparkbars.operators import ticks
 from sparkbars.plans import indicators, performance, research, strategies
 from sparkbars.sources.tables import load_table
-
-
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
+from tests.comparing import plan_of
 
 
 @pytest.mark.parametrize(

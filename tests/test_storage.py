@@ -54,6 +54,25 @@ def test_a_merge_rewrites_only_its_partitions_and_may_empty_them(spark, tmp_path
     assert set(stored.read().inputFiles()) < files
 
 
+def test_accumulated_pieces_are_folded_before_they_become_many(spark, stored):
+    def fold(rows):
+        return rows.groupBy("id").agg(F.max("name").alias("name"))
+
+    sizes = []
+    for step in (0, 1, 1, 2, 2, 3):
+        stored.accumulate(table(spark, [(1, f"v{step}")], FIELDS), fold, Once("feed", step), max_pieces=3)
+        sizes.append(stored.read().count())
+    assert sizes == [3, 4, 4, 2, 2, 3]
+    assert column(fold(stored.read()), "name", "id") == ["v3", "two"]
+
+
+def test_a_table_sees_what_was_written_through_another_handle(spark, stored):
+    assert stored.read().count() == 2
+    for _ in range(2):
+        StoredTable(spark, stored.path).append(table(spark, [(3, "three")], FIELDS))
+    assert stored.read().count() == 4
+
+
 def test_a_missing_table_is_an_error_unless_a_schema_is_given(spark, tmp_path):
     missing = StoredTable(spark, str(tmp_path))
     assert missing.read(FIELDS).isEmpty()

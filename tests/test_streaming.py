@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 
 import pytest
@@ -12,6 +14,7 @@ from sparkbars.operators.indicators import FEATURES
 from sparkbars.plans.sql import statement
 from sparkbars.sources.stored_table import StoredTable, read_stored
 from sparkbars.sources.tables import SCHEMAS, load_table
+from sparkbars.streaming import ticks as live_ticks
 from sparkbars.streaming.accounts import live_drawdown_alerts
 from sparkbars.streaming.accuracy import live_accuracy
 from sparkbars.streaming.bars import live_indicators, live_ledger
@@ -19,7 +22,7 @@ from sparkbars.streaming.feeds import Replay, catch_up, play, read_feed
 from sparkbars.streaming.sinks import appended_to
 from sparkbars.streaming.ticks import live_account_values, live_interval_bars
 from tests.builders import day, table
-from tests.comparing import assert_same_rows, column, partition_folders, run_sql
+from tests.comparing import assert_same_rows, column, counting_rows, partition_folders, run_sql
 
 LATE_TICKS = "SELECT DISTINCT * FROM ticks WHERE epoch_us(received_at) - epoch_us(ts) > 600e6"
 
@@ -45,6 +48,21 @@ def print_at(tick_id, minute, symbol="S", price=1.0, delay=0):
     return tick_id, symbol, traded, price, 1, traded + timedelta(minutes=delay)
 
 
+@contextmanager
+def stopping_after_a_write(monkeypatch):
+    """Expects a stream to stop just after it has stored a batch's bars or account values."""
+    accumulate = StoredTable.accumulate
+
+    def store_then_stop(stored, *arguments):
+        accumulate(stored, *arguments)
+        if stored.path.endswith(("bars", "account_values")):
+            raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(StoredTable, "accumulate", store_then_stop)
+        yield
+
+
 def test_a_delayed_file_loses_no_print_and_counts_none_twice(spark, land, tmp_path):
     late = print_at(4, -90, delay=11)
     for prints in ([print_at(1, 0)], [print_at(2, 30)], [print_at(3, 5), print_at(1, 0), late], [late]):
@@ -54,20 +72,43 @@ def test_a_delayed_file_loses_no_print_and_counts_none_twice(spark, land, tmp_pa
     assert column(read_stored(spark, f"{tmp_path}/late_ticks"), "tick_id") == [4]
 
 
-def test_one_print_revalues_only_its_holders_bucket_and_only_once(spark, land, tmp_path, monkeypatch):
-    holdings = table(spark, [(n, f"S{n}", 10, 1.0) for n in range(20)], SCHEMAS["holdings"])
-    feed = land("ticks", [print_at(n, 0, f"S{n}", 2.0) for n in range(20)])
+def test_the_rows_that_a_minute_reads_and_writes_do_not_grow_with_the_hour(spark, land, tmp_path, monkeypatch):
+    steps = []
+    monkeypatch.setattr(live_ticks, "for_each_batch", lambda feed, folder, store: steps.append(store))
+    live = live_interval_bars(land("ticks", []), str(tmp_path))
+    traffic = []
+    for minute in range(30):
+        prints = [print_at(100 * minute + n, minute - n % 2, f"S{n % 10}", delay=n % 2) for n in range(100)]
+        again = [print_at(100 * (minute - 1), minute - 1, "S0")] * (minute > 0)
+        with counting_rows(spark) as counts:
+            steps[0](table(spark, prints + again, SCHEMAS["ticks"]), minute)
+        traffic.append(counts)
+    assert all(counts == traffic[1] for counts in traffic[1:]) and traffic[1]["written"] == 110
+    assert sum(column(live.read(), "tick_count")) == 3000
+
+
+def test_a_batch_stores_only_the_accounts_that_it_changes_and_only_once(spark, land, tmp_path, monkeypatch):
+    holdings = table(spark, [(n, f"S{n}", 10, 1.0) for n in range(60)], SCHEMAS["holdings"])
+    feed = land("ticks", [print_at(n, 0, f"S{n}", 2.0) for n in range(60)])
     live = live_account_values(feed, holdings, str(tmp_path))
     catch_up(live.writer)
-    before = {name: partition_folders(tmp_path / name) for name in ("prices", "account_values")}
 
-    land("ticks", [print_at(99, 1, "S0", 5.0)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(StoredTable, "upsert")
+    land("ticks", [print_at(100 + n, 1, f"S{n}", 5.0) for n in range(30)])
+    with stopping_after_a_write(monkeypatch):
         catch_up(live.writer)
     catch_up(live.writer)
-    assert all(len(partition_folders(tmp_path / name) - old) == 1 < len(old) for name, old in before.items())
-    assert column(live.read(), "unrealized_pnl", "account_id") == [40.0] + [10.0] * 19
+    assert read_stored(spark, f"{tmp_path}/account_values").count() == 60 + 30
+    assert column(live.read(), "unrealized_pnl", "account_id") == [40.0] * 30 + [10.0] * 30
+
+
+def test_a_wild_print_leaves_no_trace_in_the_values(spark, land, tmp_path):
+    wild = {"A": 1e12, "B": 1e15, "C": math.inf}
+    holdings = table(spark, [(n, symbol, 1001, 100.0) for n, symbol in enumerate(wild)], SCHEMAS["holdings"])
+    for minute, price in enumerate([100.25, None, 101.37]):
+        prints = [print_at(10 * minute + n, minute, symbol, price or wild[symbol]) for n, symbol in enumerate(wild)]
+        live = live_account_values(land("ticks", prints), holdings, str(tmp_path))
+        catch_up(live.writer)
+    assert column(live.read(), "market_value") == [1001 * 101.37] * 3
 
 
 def test_one_score_recounts_only_its_date_and_the_state_is_one_bar(spark, land, tmp_path):
@@ -109,15 +150,9 @@ def test_either_feed_may_run_ahead(replay, odd_dir, tmp_path, scores_first):
 
 
 def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, replay, odd_dir, tmp_path, monkeypatch):
-    ticks, merge = replay("ticks", 2), StoredTable.merge
+    ticks = replay("ticks", 2)
     live = live_interval_bars(ticks.stream, str(tmp_path))
-
-    def merge_then_stop(*arguments):
-        merge(*arguments)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "merge", merge_then_stop)
+    with stopping_after_a_write(monkeypatch):
         play(live.writer, ticks)
     play(live.writer, ticks)
 
