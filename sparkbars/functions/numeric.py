@@ -21,6 +21,11 @@ def is_below(left: Column | float, right: Column | float) -> Column:
     return F.coalesce(right - left > F.greatest(F.abs(left), F.abs(right)) * EQUALITY_TOLERANCE, F.lit(False))
 
 
+def is_below_number(left: float, right: float) -> bool:
+    """`is_below` for plain numbers, with NaN in place of null."""
+    return right - left > max(abs(left), abs(right)) * EQUALITY_TOLERANCE
+
+
 def relative_change(value: Column | str, base: Column | str) -> Column:
     """`value / base - 1`; null when `base` is 0."""
     return F.try_divide(value, base) - 1

@@ -13,6 +13,7 @@ from sparkbars.operators.bars import number_bars
 from sparkbars.operators.joins import salted_join
 from sparkbars.operators.ledger import ENTRY_SIGNAL, Backtest, SizingRule, Trigger
 from sparkbars.operators.series import DAILY, INTRADAY, Series, latest_rows
+from sparkbars.operators.series_rules import SeriesRule, with_series_signals
 from sparkbars.operators.signals import (
     with_basic_signals,
     with_custom_signals,
@@ -25,6 +26,9 @@ from sparkbars.sources.scratch import checkpointed
 BASIC_LEDGER_COLUMNS = ("symbol", "seq", "bar_date", "action", "price", "shares", "pnl")
 RISK_LEDGER_COLUMNS = (*BASIC_LEDGER_COLUMNS, "exit_reason")
 
+# A rule of your own: a column expression over a bar's indicators, or a function of a whole series.
+SignalRule = Callable[[DataFrame], Column] | SeriesRule
+
 # How many accounts' copies of one symbol's series a task takes on before that symbol is spread further.
 _SERIES_PER_SALT = 200
 
@@ -51,14 +55,17 @@ def multifactor_backtest(
 
 def signal_rule_backtest(
     bars: DataFrame,
-    rule: Callable[[DataFrame], Column],
+    rule: SignalRule,
     series: Series = DAILY,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     rules: TradingRules = RISK_RULES,
     sizing: SizingRule | None = None,
 ) -> Backtest:
-    """The multi-factor exits with your own entries and, optionally, sizes. See `with_custom_signals` for `rule`."""
-    return Backtest.of_signals(with_custom_signals(bars, rule, series, thresholds), series, rules, sizing)
+    """The multi-factor exits with entries by your own `rule` and, optionally, sizes by your own `sizing`."""
+    if not isinstance(rule, SeriesRule):
+        return Backtest.of_signals(with_custom_signals(bars, rule, series, thresholds), series, rules, sizing)
+    signals = with_series_signals(bars, rule, series, thresholds, sizing.columns if sizing else ())
+    return Backtest(signals, series, [Trigger.on_signal(signals)], [rules], is_arranged=True, sizing=sizing)
 
 
 def signal_table_backtest(

@@ -6,7 +6,7 @@ reversion, trend and volume. All rules test levels, not crossings, and are false
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +25,16 @@ FACTOR_FLAGS = ("oversold", "overbought", "below_band", "above_band", "bullish",
 # The flags that close a long position, in order of precedence, and the exit reason that each is logged under.
 EXIT_REASONS = {"overbought": "rsi", "bearish": "trend"}
 
+# The indicators and flags that a rule of your own may read, beside the two averages and the built-in `signal`.
+RULE_INPUTS = (
+    *(name for name in indicators.FEATURES if not name.startswith("sma_")),
+    *FACTOR_FLAGS,
+    "plus_di",
+    "minus_di",
+    "adx",
+    "strong_trend",
+)
+
 
 def momentum_flags(values: Any, thresholds: Thresholds, below: Callable[..., Flag] = is_below) -> dict[str, Flag]:
     """The RSI and trend tests. `values` is a DataFrame, or any table of indicators that `below` can compare."""
@@ -100,10 +110,13 @@ def apply_basic_rule(bars: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLD
 
 
 def with_factor_indicators(
-    bars: DataFrame, series: Series, candidates: Iterable[Thresholds], *extra: indicators.Indicator
+    bars: DataFrame, series: Series, candidates: Collection[Thresholds], *extra: indicators.Indicator
 ) -> DataFrame:
     """Add all that `factor_flags` reads under any of `candidates`, and any `extra` indicators in the same pass."""
-    needed = (indicators.wilder_rsi(), indicators.bollinger(), indicators.vwap())
+    band_lengths = {thresholds.band_length for thresholds in candidates}
+    if len(band_lengths) > 1:
+        raise ValueError("thresholds that are tested together must have the same band_length")
+    needed = (indicators.wilder_rsi(), indicators.bollinger(*band_lengths), indicators.vwap())
     return indicators.add_indicators(bars, series, *needed, *_averages(series, candidates), *extra)
 
 
@@ -129,15 +142,18 @@ def with_custom_signals(
     series: Series = DAILY,
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
 ) -> DataFrame:
-    """Add `signal` by your own `rule`, which may read all model features, the `FACTOR_FLAGS` and the built-in signal.
+    """Add `signal` by your own `rule`, a column expression over all that `with_rule_inputs` adds."""
+    described = with_rule_inputs(bars, series, thresholds)
+    return described.withColumn("signal", rule(described).cast("double"))
 
-    Spark computes only the indicators that end up being read.
-    """
-    averaged = indicators.add_indicators(bars, series, indicators.ema(12), indicators.ema(26))
+
+def with_rule_inputs(bars: DataFrame, series: Series = DAILY, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Add the `RULE_INPUTS`, both averages and the multi-factor `signal`. Spark computes only those that are read."""
+    trending = indicators.with_trend_strength(bars, series, strong=thresholds.adx_threshold)
+    averaged = indicators.add_indicators(trending, series, indicators.ema(12), indicators.ema(26))
     further = (indicators.macd(), indicators.on_balance_volume(), indicators.volume_ratio())
     described = indicators.add_indicators(averaged, series, *further, indicators.returns(1), indicators.returns(5))
-    flagged = with_multifactor_signals(described, series, thresholds, with_risk_indicators=True)
-    return flagged.withColumn("signal", rule(flagged).cast("double"))
+    return with_multifactor_signals(described, series, thresholds, with_risk_indicators=True)
 
 
 def with_exit_signals(

@@ -19,18 +19,22 @@ SLIPPAGE = 0.0005
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The RSI levels and the two trend averages, in bars, that the signal rules test."""
+    """What the signal rules test: RSI levels, the bars in each average and band, and the ADX of a strong trend."""
 
     rsi_oversold: float = 30.0
     rsi_overbought: float = 70.0
     sma_short: int = 20
     sma_long: int = 50
+    band_length: int = 20
+    adx_threshold: float = 25.0
 
     def __post_init__(self) -> None:
         if self.rsi_oversold > self.rsi_overbought:
             raise ValueError("rsi_oversold must not exceed rsi_overbought")
         if not 0 < self.sma_short < self.sma_long:
             raise ValueError("sma_short must be positive and less than sma_long")
+        if self.band_length < 1:
+            raise ValueError("band_length must be positive")
 
 
 @dataclass(frozen=True)
