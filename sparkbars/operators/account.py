@@ -15,6 +15,9 @@ from typing import NamedTuple
 from sparkbars.functions.numeric import LONG_LIMIT
 from sparkbars.settings import TradingRules
 
+# All that an account without a trailing stop needs to go on trading elsewhere, in the order of `Account`'s fields.
+ACCOUNT_FIELDS = "cash double, held bigint, entry_price double, trade_count bigint"
+
 
 class Trade(NamedTuple):
     """A fill on the bar with index `bar`, and the `cash` and shares `held` after it."""
@@ -68,6 +71,10 @@ class Account:
                 self.trailing_stop = trailing_stop
         return trades
 
+    def saved(self) -> tuple[float, int, float, int]:
+        """The `ACCOUNT_FIELDS`, from which `Account(rules, *saved)` resumes."""
+        return self.cash, self.held, self.entry_price, self.trade_count
+
     def _price_exit(self, close: float) -> str | None:
         stop_loss, take_profit = self.rules.stop_loss, self.rules.take_profit
         if stop_loss is not None and close < self.entry_price * (1 - stop_loss):

@@ -44,6 +44,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session on the same cluster, with the SQL settings of `spark` and with `settings` in addition."""
+    other = spark.newSession()
+    inherited = other.conf.getAll
+    for name, value in (spark.conf.getAll | settings).items():
+        if inherited.get(name) != value:
+            other.conf.set(name, value)
+    return other
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

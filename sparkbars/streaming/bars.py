@@ -2,31 +2,31 @@
 
 Output is never revised, so the first usable version of a bar stands: a row is accepted only if it has a close and a
 volume and is dated after its symbol's last accepted bar. That drops repeats, corrections and late bars.
+
+Each job can start from a `history` of numbered daily bars, as `operators.bars.daily_series` gives them. Those count as
+accepted and warm the indicators up, but give no output and never pass through the stream.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.ml.models import DirectionModel
-from sparkbars.operators.account import Account, Trade
+from sparkbars.operators.account import ACCOUNT_FIELDS, Account, Trade
 from sparkbars.operators.backtests import RISK_LEDGER_COLUMNS
 from sparkbars.operators.bars import BAR_KEY, tradable_bars, without_nan_prices
 from sparkbars.operators.indicators import FEATURE_INPUTS, FEATURES
 from sparkbars.operators.ledger import TRADE_FIELDS
 from sparkbars.operators.signals import EXIT_REASONS, apply_basic_rule, buy_alerts, factor_flags, is_long
 from sparkbars.settings import DEFAULT_THRESHOLDS, RISK_RULES, Thresholds, TradingRules
-from sparkbars.streaming.indicator_state import STATE_FIELDS, IndicatorState, Values, is_below
-from sparkbars.streaming.keyed_state import Records, Update, apply_with_state
+from sparkbars.streaming.indicator_state import STATE_FIELDS, IndicatorState, Values, closing_states, is_below
+from sparkbars.streaming.keyed_state import Records, Seeds, Update, apply_with_state
 
-_SYMBOL_STATE = (
-    f"last_day int, indicators struct<{STATE_FIELDS}>, "
-    "account struct<cash double, held bigint, entry_price double, trade_count bigint>"
-)
+_SYMBOL_STATE = f"last_day int, indicators struct<{STATE_FIELDS}>, account struct<{ACCOUNT_FIELDS}>"
 
 
 def candidate_bars(feed: DataFrame) -> DataFrame:
@@ -42,31 +42,38 @@ def advancing_bars(bars: Records) -> Records:
     return arrived[first_to_reach]
 
 
-def live_indicators(feed: DataFrame, names: Sequence[str], thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def live_indicators(
+    feed: DataFrame, names: Sequence[str], thresholds: Thresholds = DEFAULT_THRESHOLDS, history: DataFrame | None = None
+) -> DataFrame:
     """One row per accepted bar with the named values of `IndicatorState.advance`."""
 
     def report(values: Values, account: tuple | None) -> Update:
         return account, {name: values[name] for name in ("day", *names)}
 
-    return _per_symbol(feed, thresholds, names, report, ", ".join(f"{name} double" for name in names))
+    return _per_symbol(feed, history, thresholds, names, report, ", ".join(f"{name} double" for name in names))
 
 
-def live_buy_alerts(feed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+def live_buy_alerts(
+    feed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, history: DataFrame | None = None
+) -> DataFrame:
     """A message for every accepted bar on which the basic strategy signals a buy."""
     names = ("close", "simple_rsi", f"sma_{thresholds.sma_short}", f"sma_{thresholds.sma_long}")
-    bars = live_indicators(feed, names, thresholds).withColumnRenamed("simple_rsi", "rsi")
+    bars = live_indicators(feed, names, thresholds, history).withColumnRenamed("simple_rsi", "rsi")
     return buy_alerts(apply_basic_rule(bars, thresholds))
 
 
-def live_forecasts(feed: DataFrame, model: DirectionModel) -> DataFrame:
+def live_forecasts(feed: DataFrame, model: DirectionModel, history: DataFrame | None = None) -> DataFrame:
     """The model's forecast for every accepted bar that has all its features."""
-    return model.predict(live_indicators(feed, model.features)).select(*BAR_KEY, "p_up", "prediction")
+    return model.predict(live_indicators(feed, model.features, history=history)).select(*BAR_KEY, "p_up", "prediction")
 
 
 def live_ledger(
-    feed: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, rules: TradingRules = RISK_RULES
+    feed: DataFrame,
+    thresholds: Thresholds = DEFAULT_THRESHOLDS,
+    rules: TradingRules = RISK_RULES,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """The multi-factor strategy's trades, made as the bars arrive, with one account per symbol."""
+    """The multi-factor strategy's trades, made as the bars arrive. Each symbol's account starts flat with the feed."""
     logged = [name for name in Trade._fields if name in RISK_LEDGER_COLUMNS]
 
     def trade(values: Values, saved: tuple | None) -> Update:
@@ -76,13 +83,14 @@ def live_ledger(
         fills = account.trade(values["close"].tolist(), is_long(flags).tolist(), reasons.tolist())
         columns = {name: [getattr(fill, name) for fill in fills] for name in logged}
         columns["day"] = [values["day"][fill.bar] for fill in fills]
-        return (account.cash, account.held, account.entry_price, account.trade_count), columns
+        return account.saved(), columns
 
-    return _per_symbol(feed, thresholds, FEATURES, trade, TRADE_FIELDS).select(*RISK_LEDGER_COLUMNS)
+    return _per_symbol(feed, history, thresholds, FEATURES, trade, TRADE_FIELDS).select(*RISK_LEDGER_COLUMNS)
 
 
 def _per_symbol(
     feed: DataFrame,
+    history: DataFrame | None,
     thresholds: Thresholds,
     wanted: Sequence[str],
     act: Callable[[Values, tuple | None], Update],
@@ -99,6 +107,10 @@ def _per_symbol(
         account, columns = act({"day": accepted["day"]} | indicators.advance(accepted, thresholds, wanted), account)
         return (int(accepted["day"][-1]), tuple(vars(indicators).values()), account), columns
 
+    def as_state(closing: Mapping) -> tuple:
+        return int(closing["last_day"]), tuple(vars(IndicatorState.resuming(closing)).values()), None
+
+    seeds = None if history is None else Seeds(closing_states(history, thresholds, wanted), as_state)
     output = f"day int, {fields}"
-    emitted = apply_with_state(candidate_bars(feed), "symbol", advancing_bars, update, _SYMBOL_STATE, output)
+    emitted = apply_with_state(candidate_bars(feed), "symbol", advancing_bars, update, _SYMBOL_STATE, output, seeds)
     return emitted.withColumn("bar_date", F.date_from_unix_date("day")).drop("day")

@@ -27,29 +27,29 @@ def read_feed(spark: SparkSession, name: str, folder: str) -> DataFrame:
 
 
 class Replay:
-    """Cuts the rows of the table `name` into deliveries by arrival, and lands them in `stream` one at a time.
+    """Cuts the rows of the table `name` into deliveries by arrival, which reach `landing` and `stream` one at a time.
 
     In a folder that was used before, it goes on with the deliveries that are still waiting.
     """
 
     def __init__(self, rows: DataFrame, name: str, folder: str, deliveries: int = 3) -> None:
         self._spark = rows.sparkSession
-        self._waiting, self._landed = f"{folder}/waiting", f"{folder}/landed"
+        self._waiting, self.landing = f"{folder}/waiting", f"{folder}/landed"
         if "waiting" not in Location(self._spark, folder).names():
             loads = cut_into_loads(rows, F.expr(ARRIVAL[name]), deliveries).values()
             delivery = F.coalesce(*(F.when(is_in_load, number) for number, is_in_load in enumerate(loads)))
             draft = f"{folder}/draft-{uuid.uuid4().hex}"
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft)
             Location(self._spark, draft).rename_to(Location(self._spark, self._waiting))
-        Location(self._spark, self._landed).make_folder()
-        self.stream = read_feed(self._spark, name, self._landed)
+        Location(self._spark, self.landing).make_folder()
+        self.stream = read_feed(self._spark, name, self.landing)
 
     def deliver_next(self) -> bool:
         """Land the next delivery, all its files at once, and say whether there was one."""
         waiting = [name for name in Location(self._spark, self._waiting).names() if name.startswith("delivery=")]
         if waiting:
             name = min(waiting, key=lambda name: int(name.partition("=")[2]))
-            Location(self._spark, f"{self._waiting}/{name}").rename_to(Location(self._spark, f"{self._landed}/{name}"))
+            Location(self._spark, f"{self._waiting}/{name}").rename_to(Location(self._spark, f"{self.landing}/{name}"))
         return bool(waiting)
 
 

@@ -6,12 +6,15 @@ Streams have no row windows, so the state holds the last bars and the running va
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from itertools import accumulate
+from typing import Any
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sparkbars.operators.indicators import (
     ATR_PERIOD,
@@ -20,7 +23,9 @@ from sparkbars.operators.indicators import (
     FEATURE_LOOKBACK,
     FEATURES,
     RSI_PERIOD,
+    with_features,
 )
+from sparkbars.operators.series import DAILY
 from sparkbars.settings import BARS_PER_YEAR, EQUALITY_TOLERANCE, Thresholds
 from sparkbars.streaming.keyed_state import Records
 
@@ -31,6 +36,35 @@ STATE_FIELDS = (
     "running map<string, double>"
 )
 
+# Each recursion of the state, and the column of `with_features` that holds the same value.
+_RUNNING_COLUMNS = {
+    "gain": "mean_gain",
+    "loss": "mean_loss",
+    "ema_12": "running_ema_12",
+    "ema_26": "running_ema_26",
+    "macd_signal": "running_macd_signal",
+    "atr": "atr",
+    "obv": "obv",
+}
+
+
+def closing_states(history: DataFrame, thresholds: Thresholds, wanted: Collection[str] = FEATURES) -> DataFrame:
+    """Per symbol of numbered daily bars: its `last_day`, and all that `IndicatorState.resuming` needs.
+
+    It is computed in the JVM, and only a symbol's last bars are kept. The recursions run only if they are `wanted`.
+    """
+    is_plain = set(wanted) <= {"close", "simple_rsi", *(f"sma_{length}" for length in _average_lengths(thresholds))}
+    running = {} if is_plain else _RUNNING_COLUMNS
+    bars = (history if is_plain else with_features(history)).withColumn("bars", F.max("bar_no").over(DAILY.whole))
+    inputs = F.struct("bar_no", *(F.col(name).cast("double").alias(name) for name in FEATURE_INPUTS))
+    recent = bars.where(F.col("bars") - F.col("bar_no") < _lookback(thresholds)).groupBy("symbol", "bars")
+    states = recent.agg(
+        F.unix_date(F.max("bar_date")).alias("last_day"),
+        F.sort_array(F.collect_list(inputs)).alias("inputs"),
+        *(F.max_by(column, "bar_no").alias(name) for name, column in running.items()),
+    )
+    return states.withColumns({name: F.col("inputs")[name] for name in FEATURE_INPUTS}).drop("inputs")
+
 
 @dataclass
 class IndicatorState:
@@ -43,12 +77,19 @@ class IndicatorState:
     volume: list[float] = field(default_factory=list)
     running: dict[str, float] = field(default_factory=dict)
 
+    @classmethod
+    def resuming(cls, closing: Mapping[str, Any]) -> IndicatorState:
+        """The state that the bars behind a row of `closing_states` would have left."""
+        inputs = (np.asarray(closing[name], float).tolist() for name in FEATURE_INPUTS)
+        running = {name: float(closing[name]) for name in _RUNNING_COLUMNS if name in closing}
+        return cls(int(closing["bars"]), *inputs, running)
+
     def advance(self, new_bars: Records, thresholds: Thresholds, wanted: Collection[str] = FEATURES) -> Values:
         """Take in the next bars and return their close, `simple_rsi`, plain averages and, if any is `wanted`, features.
 
         Every call for a symbol must want the same values, since recursions advance only while they are wanted.
         """
-        count, lookback = len(new_bars["close"]), max(FEATURE_LOOKBACK, thresholds.sma_long)
+        count, lookback = len(new_bars["close"]), _lookback(thresholds)
         windows = {}
         for name in FEATURE_INPUTS:
             known = np.concatenate((np.full(lookback, np.nan), getattr(self, name), new_bars[name]))
@@ -57,12 +98,12 @@ class IndicatorState:
         bar_no = np.arange(self.bars, self.bars + count) + 1
         self.bars += count
 
-        lengths = {20, 50, thresholds.sma_short, thresholds.sma_long}
+        lengths = _average_lengths(thresholds)
         averages = {f"sma_{length}": windows["close"][:, -length:].mean(axis=1) for length in lengths}
         values = averages | {"close": new_bars["close"], "simple_rsi": _simple_rsi(bar_no, windows["close"])}
         if values.keys() >= set(wanted):
             return values
-        return values | _rolling(**windows) | self._recursive(bar_no, **windows)
+        return values | _rolling(thresholds.band_length, **windows) | self._recursive(bar_no, **windows)
 
     def _recursive(
         self, bar_no: np.ndarray, high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray
@@ -103,16 +144,25 @@ def is_below(left: np.ndarray | float, right: np.ndarray | float) -> np.ndarray:
     return right - left > np.maximum(abs(left), abs(right)) * EQUALITY_TOLERANCE
 
 
+def _lookback(thresholds: Thresholds) -> int:
+    return max(FEATURE_LOOKBACK, thresholds.sma_long, thresholds.band_length)
+
+
+def _average_lengths(thresholds: Thresholds) -> set[int]:
+    return {20, 50, thresholds.sma_short, thresholds.sma_long}
+
+
 def _simple_rsi(bar_no: np.ndarray, close: np.ndarray) -> np.ndarray:
     changes = np.diff(close[:, -RSI_PERIOD - 1 :])
     gains, losses = np.fmax(changes, 0).sum(axis=1), np.fmax(-changes, 0).sum(axis=1)
     return np.where((bar_no >= RSI_PERIOD) & (gains + losses > 0), _strength_index(gains, losses), np.nan)
 
 
-def _rolling(high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray) -> Values:
+def _rolling(band_length: int, high: np.ndarray, low: np.ndarray, close: np.ndarray, volume: np.ndarray) -> Values:
     """Each price argument has one row per new bar, holding the bars up to and including it."""
     last, closes, volumes = close[:, -1], close[:, -20:], volume[:, -20:]
-    middle, reach = closes.mean(axis=1), (closes - last[:, None]).std(axis=1) * BAND_DEVIATIONS
+    banded = close[:, -band_length:]
+    middle, reach = banded.mean(axis=1), (banded - last[:, None]).std(axis=1) * BAND_DEVIATIONS
     returns = _divide(closes, close[:, -21:-1]) - 1
     turnover = (high[:, -20:] + low[:, -20:] + closes) / 3 * volumes
     return {

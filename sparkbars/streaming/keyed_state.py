@@ -5,12 +5,16 @@ from __future__ import annotations
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sized
 from itertools import islice
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sparkbars.session import session_with
+
 # One key's rows as a NumPy array with a field per column. Null doubles are NaN.
 Records = np.ndarray
 
@@ -19,6 +23,22 @@ Update = tuple[tuple, Mapping[str, Sized]]
 
 _CHUNKS_AT_ONCE = 50
 
+# Spark can seed only this store.
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+class Seeds(NamedTuple):
+    """A table at rest with at most one row per key, and how a row, as a mapping, becomes that key's first state."""
+
+    rows: DataFrame
+    as_state: Callable[[Mapping[str, Any]], tuple]
+
+
+def seeding_session(spark: SparkSession) -> SparkSession:
+    """A session whose streams can start from `Seeds`. The streams of `spark` keep the state store that they have."""
+    return session_with(spark, {_STORE_SETTING: _ROCKSDB_STORE})
+
 
 def apply_with_state(
     rows: DataFrame,
@@ -27,12 +47,16 @@ def apply_with_state(
     update: Callable[[Records, tuple | None], Update],
     state_fields: str,
     output_fields: str,
+    seeds: Seeds | None = None,
 ) -> DataFrame:
     """Call `update(records, state)` once per key and batch, and append its output behind the key.
 
     `reduce` drops those of a key's records that cannot matter, and must be safe to apply to any subset of them. Each
     input task applies it before the shuffle and sends what is left as one value, so a dominant key arrives small.
+    `seeds` are read by the query's first batch only, and need `rows` from a `seeding_session`.
     """
+    if seeds and rows.sparkSession.conf.get(_STORE_SETTING) != _ROCKSDB_STORE:
+        raise ValueError("a stream that starts from stored state must be read through seeding_session")
     key_field = f"{key} {rows.schema[key].dataType.simpleString()}"
 
     def pack(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -42,15 +66,40 @@ def apply_with_state(
             packed = [pickle.dumps(reduce(records[positions])) for positions in groups.values()]
             yield pd.DataFrame({key: list(groups), "packed": packed})
 
-    def advance(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def advance(
+        group: tuple, chunks: Iterator[pd.DataFrame], state: tuple | None, store: Callable[[tuple], None]
+    ) -> Iterator[pd.DataFrame]:
         kept = []
         for chunk in chunks:
             kept = [reduce(np.concatenate([*kept, *map(pickle.loads, chunk["packed"])]))]
-        new_state, columns = update(kept[0], state.getOption)
-        state.update(new_state)
+        new_state, columns = update(kept[0], state)
+        if new_state is not state:
+            store(new_state)
         if any(map(len, columns.values())):
             yield pd.DataFrame({key: group[0], **columns})
 
+    def unseeded(group: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        return advance(group, chunks, state.getOption, state.update)
+
     groups = rows.mapInPandas(pack, f"{key_field}, packed binary").groupBy(key)
     output = f"{key_field}, {output_fields}"
-    return groups.applyInPandasWithState(advance, output, state_fields, "append", GroupStateTimeout.NoTimeout)
+    if not seeds:
+        return groups.applyInPandasWithState(unseeded, output, state_fields, "append", GroupStateTimeout.NoTimeout)
+    processor = _SeededProcessor(advance, seeds.as_state, state_fields)
+    return groups.transformWithStateInPandas(processor, output, "Append", "None", seeds.rows.groupBy(key))
+
+
+class _SeededProcessor(StatefulProcessor):
+    """Keeps one value of state per key, which a seed may set before the key's first rows are seen."""
+
+    def __init__(self, advance: Callable[..., Iterator[pd.DataFrame]], as_state: Callable, fields: str) -> None:
+        self._advance, self._as_state, self._fields = advance, as_state, fields
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._state = handle.getValueState("state", self._fields)
+
+    def handleInitialState(self, key: tuple, initialState: pd.DataFrame, timerValues: object) -> None:
+        self._state.update(self._as_state(initialState.iloc[0]))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        return self._advance(key, rows, self._state.get(), self._state.update)
