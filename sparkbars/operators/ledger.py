@@ -72,6 +72,7 @@ class Backtest:
     series, that override the fields of `TradingRules` with the same names. `is_arranged` promises that each series
     already lies in one partition, in order from bar 1, and saves the sort. `is_idle` marks inner bars on which no
     position can be open or opened; only the equity curve needs them. `sizing` replaces the rules' position fraction.
+    `opening` names a struct of the `ACCOUNT_FIELDS` that a series starts from; where it is null, it starts afresh.
     """
 
     bars: DataFrame
@@ -82,6 +83,7 @@ class Backtest:
     is_arranged: bool = False
     is_idle: Column | None = None
     sizing: SizingRule | None = None
+    opening: str | None = None
 
     @classmethod
     def of_signals(
@@ -118,6 +120,8 @@ class Backtest:
         ]
         if self.sizing:
             conditions += [F.col(name).alias(f"sizing_{number}") for number, name in enumerate(self.sizing.columns)]
+        if self.opening:
+            conditions.append(F.col(self.opening).alias("opening"))
         place = F.col("bar_no") if self.is_arranged else self.series.row_number()
         narrow = bars.select(*passed, *self.rule_columns, *conditions).withColumn("opens_series", place == 1)
         if not self.is_arranged:
@@ -236,7 +240,7 @@ class _Scan:
             reports = []
             for start, stop in pairwise(sorted({0, *np.flatnonzero(opens_series).tolist(), len(closes)})):
                 if opens_series[start]:
-                    books = self._open_books({name: batch[name][start].as_py() for name in self.rule_columns})
+                    books = self._open_books(batch, start)
                 wanted_shares = self.sizing and partial(self._wanted_shares, batch[start:stop])
                 for (trigger_no, rules_no), book in books.items():
                     conditions = dict(zip(_CONDITIONS, (part[start:stop] for part in triggers[trigger_no])))
@@ -251,10 +255,12 @@ class _Scan:
         values = (bars[f"sizing_{number}"][bar].as_py() for number in range(len(self.sizing.columns)))
         return self.sizing.shares(cash, *values)
 
-    def _open_books(self, overrides: dict[str, float]) -> dict[tuple[int, int], _Book]:
+    def _open_books(self, batch: pa.RecordBatch, row: int) -> dict[tuple[int, int], _Book]:
+        overrides = {name: batch[name][row].as_py() for name in self.rule_columns}
+        opening = "opening" in batch.column_names and batch["opening"][row].as_py()
         own_rules = [dataclasses.replace(rules, **overrides) if overrides else rules for rules in self.rules]
         return {
-            (trigger_no, rules_no): _Book(Account(rules, rules.capital))
+            (trigger_no, rules_no): _Book(Account(rules, **(opening or {"cash": rules.capital})))
             for trigger_no in range(self.trigger_count)
             for rules_no, rules in enumerate(own_rules)
         }

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkbars.operators.series import Series
@@ -104,6 +104,39 @@ class Slices:
         own = self.assign(rows).withColumn("is_overlap", F.lit(False))
         return own.unionByName(self.cuts.withColumn("is_overlap", F.lit(True)))
 
+    def assign_with_lead_in(self, rows: DataFrame, value: str, count: int) -> DataFrame:
+        """Shuffle `rows` into their slices, and start each with the `count` values before it, for windows to see.
+
+        Those rows are marked `is_overlap`, and only their `value` means anything. `bar_no` numbers each slice from its
+        first such row, so it is at most `count` only where the series has had no more rows than that.
+        """
+
+        def last(values: Column) -> Column:
+            return F.slice(values, F.greatest(F.array_size(values) - count + 1, F.lit(1)), count)
+
+        keys = self.per_slice.keys
+        sliced = self.assign(rows).repartition(*keys)
+        from_the_end = Window.partitionBy(*keys).orderBy(*map(F.desc, self.series.order))
+        lead_ins = (
+            self.only_followed_slices(sliced)
+            .withColumn("_age", F.row_number().over(from_the_end))
+            .where(F.col("_age") <= count)
+            .groupBy(*keys)
+            .agg(F.sort_array(F.collect_list(F.struct("_age", value)), asc=False)[value].alias("_tail"))
+            .withColumn("_tails", F.collect_list("_tail").over(self.across_slices.trailing(count)))
+            .select(*self.series.keys, (F.col("slice") + 1).alias("slice"), last(F.flatten("_tails")).alias("_lead_in"))
+        )
+        row_no, own = F.col("_row_no"), F.array(value)
+        led = F.coalesce(F.array_size("_lead_in"), F.lit(0))
+        values = F.when((row_no == 1) & (led > 0), F.concat("_lead_in", own)).otherwise(own)
+        return (
+            self.attach(sliced.withColumn("_row_no", self.per_slice.row_number()), lead_ins, "left")
+            .select("*", F.posexplode(values).alias("_place", "_value"))
+            .withColumn("bar_no", F.when(row_no == 1, F.col("_place") + 1).otherwise(row_no + led))
+            .withColumns({value: F.col("_value"), "is_overlap": F.col("bar_no") <= led})
+            .drop("_row_no", "_lead_in", "_place", "_value")
+        )
+
 
 class Running(NamedTuple):
     """A running aggregate of `value`. `join` combines the results of two stretches, of which either may be null."""
