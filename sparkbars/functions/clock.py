@@ -18,6 +18,14 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def parse_duration(text: str) -> timedelta:
+    """A positive whole number of seconds, minutes, hours or days, written like '30s', '60m', '8h' or '3d'."""
+    units = {"s": timedelta(seconds=1), "m": MINUTE, "h": HOUR, "d": DAY}
+    if not re.fullmatch(r"0*[1-9][0-9]*[smhd]", text):
+        raise ValueError(f"unknown duration {text!r}; use a positive count of s, m, h or d")
+    return int(text[:-1]) * units[text[-1]]
+
+
 def interval_number(instant: Column | str, length: timedelta) -> Column:
     """How many whole intervals of `length` lie between the epoch and `instant`; negative before the epoch."""
     elapsed, step = F.unix_micros(instant), F.lit(micros(length))
