@@ -11,6 +11,11 @@ from sparkbars.functions.numeric import truncate_to_long
 
 NUMBER_PATTERN = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 ISO_DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+ISO_INSTANT_PATTERN = (
+    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+    r"(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?(?:Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
+)
+DAY_FIRST_PATTERN = r"\A([0-9]{2})/([0-9]{2})/([0-9]{4})\z"
 
 
 def parse_number(text: Column) -> Column:
@@ -29,6 +34,36 @@ def parse_iso_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
+def parse_iso_instant(text: Column) -> Column:
+    """yyyy-MM-dd, optionally with ' ' or 'T', HH:mm:ss, a fraction and 'Z' or an offset, as a timestamp; else null.
+
+    The defaults are midnight and UTC, whatever the session's time zone. Digits beyond microseconds are cut off.
+    """
+    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    ending = F.when(F.length(text) == len("yyyy-MM-dd"), "T00:00:00Z").when(has_zone, "").otherwise("Z")
+    return F.when(text.rlike(ISO_INSTANT_PATTERN), F.concat(text, ending).try_cast("timestamp_ltz"))
+
+
+def parse_logged_date(text: Column) -> Column:
+    """A date cell of the trade log: a real day as yyyy-MM-dd or dd/MM/yyyy, with any spaces around it; else null."""
+    return parse_iso_date(F.regexp_replace(F.trim(text), DAY_FIRST_PATTERN, "$3-$2-$1"))
+
+
+def split_quoted(line: Column) -> Column:
+    """The comma-separated fields of a line. Within a field wholly in double quotes, commas are text and "" is a quote.
+
+    Any other quote is an ordinary character, so that a stray one cannot swallow the fields after it.
+    """
+    quoted = r'"(?:[^"]++|"")*+"'
+
+    def unquote(field: Column) -> Column:
+        inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.rlike(rf"\A{quoted}\z"), inside).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({quoted}|[^,]*+),"), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquote)).otherwise(F.split(line, ","))
+
+
 def parse_logged_profit(text: Column) -> Column:
     """A profit cell of the trade log: 0 when blank, as on every buy, and null when unreadable."""
     return F.when(text.isNull() | (F.trim(text) == ""), 0.0).otherwise(parse_number(text))
