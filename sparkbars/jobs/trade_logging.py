@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.jobs.ingest import read_lines
 from sparkbars.operators.backtests import basic_backtest
 from sparkbars.operators.cleaning import strict_bars
 from sparkbars.operators.series import PER_FILE
-from sparkbars.operators.trade_log import LOG_FIELDS, as_log_rows, not_yet_logged, overall_summary
-from sparkbars.sources.scratch import checkpointed
-from sparkbars.sources.stored_table import Once, StoredTable
+from sparkbars.operators.trade_log import (
+    LOG_FIELDS,
+    TRADE_IDENTITY,
+    as_log_rows,
+    not_yet_logged,
+    overall_summary,
+    with_profit,
+    with_repairs,
+)
+from sparkbars.sources.scratch import checkpointed, scratch_table
+from sparkbars.sources.stored_table import Once, StoredTable, publish
 from sparkbars.sources.tables import SCHEMAS
 
+# Up to this many offered trades are looked up by their keys. More would find a match in nearly every row group.
+MAX_PROBED_TRADES = 1000
+
+_KEY = "trade_key"
+
+# Parquet keeps a Bloom filter of the keys in each row group, sized by their number, and skips the groups that lack all
+# probed keys. The false-positive rate is low enough for `MAX_PROBED_TRADES` probes.
+_LOG_OPTIONS = {
+    f"parquet.bloom.filter.enabled#{_KEY}": "true",
+    f"parquet.bloom.filter.fpp#{_KEY}": "0.00001",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+    f"parquet.bloom.filter.candidates.number#{_KEY}": "10",
+    "parquet.block.row.count.limit": "200000",
+}
+
 _PROFIT_SCHEMA = "log_rows bigint, unreadable bigint, total_pnl double, wins bigint, losses bigint"
 _WIN_RATIO_SCHEMA = "log_rows bigint, win_ratio double"
 
@@ -36,10 +59,14 @@ class LogSummaries:
 
 
 class TradeLog:
-    """The append-only table `trade_log` in a folder, with its `summaries` beside it."""
+    """The append-only table `trade_log` in a folder, with its `summaries` beside it.
+
+    It is partitioned by the month of the trade, and the last id given out is kept apart, so no append reads it whole.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = StoredTable(spark, f"{folder}/trade_log")
+        self._table = StoredTable(spark, f"{folder}/trade_log", _month_label(), _LOG_OPTIONS)
+        self._last_id = StoredTable(spark, f"{folder}/last_log_id")
         self.summaries = LogSummaries(spark, folder)
 
     @classmethod
@@ -47,19 +74,32 @@ class TradeLog:
         """The log in `folder`, which takes over the rows of `history` the first time only."""
         log = cls(history.sparkSession, folder)
         if not log._table.exists():
-            log._table.append(history)
+            log._add(history, None)
         return log
 
     def read(self) -> DataFrame:
-        return self._table.read(SCHEMAS["trade_log"])
+        return self._table.read(SCHEMAS["trade_log"]).drop(_KEY)
+
+    def possible_matches(self, log_rows: DataFrame) -> DataFrame:
+        """Logged rows, among them all that have the symbol, date and action of one of `log_rows`.
+
+        Only the months of those rows are read, and for a few rows only the row groups whose Bloom filter has one.
+        """
+        offered = _with_key(log_rows)
+        logged = self._table.read_beside(offered)
+        keys = [key for (key,) in offered.select(_KEY).distinct().take(MAX_PROBED_TRADES + 1)]
+        return logged.where(F.col(_KEY).isin(keys)) if len(keys) <= MAX_PROBED_TRADES else logged
 
     def append(self, ledger: DataFrame, run_id: str | None = None) -> None:
         """Log every trade of `ledger`, even one that is there already. A given `run_id` is logged only once."""
         self._store(as_log_rows(ledger), Once(run_id) if run_id else None)
 
-    def append_new(self, ledger: DataFrame) -> None:
-        """Log only the trades whose symbol, date and action are not in the log yet."""
-        self._store(not_yet_logged(as_log_rows(ledger), self.read()), None)
+    def append_new(self, ledger: DataFrame) -> DataFrame:
+        """Log only the trades whose symbol, date and action are not in the log yet, and return them as log rows."""
+        offered = checkpointed(as_log_rows(ledger))
+        new = checkpointed(not_yet_logged(offered, self.possible_matches(offered)))
+        self._store(new, None)
+        return new
 
     def refresh_summaries(self) -> DataFrame:
         """Rebuild the summaries from the whole log, and return their row if the log has any."""
@@ -69,10 +109,16 @@ class TradeLog:
 
     def _store(self, log_rows: DataFrame, once: Once | None) -> None:
         """New ids exceed all earlier ones and rise with each symbol's trades. Gaps let each task number alone."""
-        first_free_id = (self.read().agg(F.max("log_id")).first()[0] or 0) + 1
+        first_free_id = (self._last_id.read("log_id bigint").agg(F.max("log_id")).first()[0] or 0) + 1
         ordered = log_rows.repartition("symbol").sortWithinPartitions("symbol", "seq", *LOG_FIELDS)
         log_id = F.monotonically_increasing_id() + first_free_id
-        self._table.append(ordered.select(log_id.alias("log_id"), *LOG_FIELDS), once)
+        self._add(checkpointed(ordered.select(log_id.alias("log_id"), *LOG_FIELDS)), once)
+
+    def _add(self, numbered: DataFrame, once: Once | None) -> None:
+        """The ids are marked as taken first, so a stop in between leaves a gap and never a clash."""
+        if not numbered.isEmpty():
+            self._last_id.replace(numbered.agg(F.max("log_id").alias("log_id")))
+            self._table.append(_with_key(numbered), once)
 
 
 def log_folder_trades(spark: SparkSession, bar_folder: str, log: TradeLog, run_id: str | None = None) -> DataFrame:
@@ -82,3 +128,28 @@ def log_folder_trades(spark: SparkSession, bar_folder: str, log: TradeLog, run_i
     log.append(ledger, run_id)
     appended = F.lit(ledger.count()).cast("long")
     return log.refresh_summaries().select(appended.alias("appended_rows"), "*").drop("unreadable")
+
+
+def repair_log(log: DataFrame, output: str) -> DataFrame:
+    """Clean a hand-edited log without touching it, and return what became of each row. See `with_repairs`.
+
+    Under `output` it replaces `repaired_log` by the kept rows, with dates and actions in standard form, `quarantine` by
+    all others, unchanged but with a `reason`, and the two summaries unless no row is kept.
+    """
+    judged = scratch_table(with_repairs(log), "repairs")
+    standard = {"trade_date": F.col("repaired.trade_date").cast("string"), "action": F.col("repaired.action")}
+    kept = judged.where("status = 'kept'").withColumns(standard).select("log_id", *LOG_FIELDS)
+    repaired = publish(kept, f"{output}/repaired_log")
+    reason = F.when(F.col("status") == "repeat", "repeat").otherwise(F.array_join("faults", ",")).alias("reason")
+    publish(judged.where("status <> 'kept'").select("log_id", *LOG_FIELDS, reason, "kept_id"), f"{output}/quarantine")
+    LogSummaries(log.sparkSession, output).replace(checkpointed(overall_summary(repaired)))
+    cells = ("repaired.trade_date", "repaired.action", F.col("profit").alias("pnl"))
+    return with_profit(judged).select("log_id", "status", "kept_id", *cells)
+
+
+def _with_key(log_rows: DataFrame) -> DataFrame:
+    return log_rows.withColumn(_KEY, F.xxhash64(*TRADE_IDENTITY))
+
+
+def _month_label() -> Column:
+    return F.coalesce(F.regexp_substr("trade_date", F.lit("^[0-9]{4}-(?:0[1-9]|1[0-2])")), F.lit("other"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sparkbars.functions.formatting import round_half_even, rounded_share, trade_line
 from sparkbars.functions.numeric import sum_or_zero
-from sparkbars.functions.parsing import parse_logged_profit
+from sparkbars.functions.parsing import parse_logged_date, parse_logged_profit, parse_number
+from sparkbars.operators.joins import salted_join
 
 LOG_FIELDS = ("symbol", "trade_date", "action", "shares", "price", "pnl")
 TRADE_IDENTITY = ("symbol", "trade_date", "action")
@@ -30,6 +31,31 @@ def not_yet_logged(log_rows: DataFrame, log: DataFrame) -> DataFrame:
     return log_rows.join(log.select(*TRADE_IDENTITY).distinct(), list(TRADE_IDENTITY), "left_anti")
 
 
+def with_repairs(log: DataFrame) -> DataFrame:
+    """Add each row's `status` (kept, repeat or rejected), its trade's `kept_id`, and how its cells read as `repaired`.
+
+    A row is rejected if its date or action is unreadable or it has no shares or price; `faults` lists which. The others
+    are one trade where those four and the symbol agree. Of each trade the first row is kept, unless only later ones
+    state a profit.
+    """
+    spelled = F.translate(F.trim("action"), "buysel", "BUYSEL")
+    cells = {
+        "trade_date": parse_logged_date(F.col("trade_date")),
+        "action": F.when(spelled.isin("BUY", "SELL"), spelled),
+        "shares": F.col("shares"),
+        "price": F.col("price") + 0.0,
+    }
+    read = log.withColumn("repaired", F.struct("symbol", *(cell.alias(name) for name, cell in cells.items())))
+    faults = F.array_compact(F.array(*(F.when(F.isnull(f"repaired.{name}"), f"bad_{name}") for name in cells)))
+    read, is_usable = read.withColumn("faults", faults), F.array_size("faults") == 0
+
+    preference = F.struct(F.isnull(parse_number(F.col("pnl"))), "log_id")
+    firsts = read.where(is_usable).groupBy("repaired").agg(F.min(preference)["log_id"].alias("kept_id"))
+    trades = salted_join(read.where(is_usable), firsts, ["repaired"], ["log_id"])
+    status = F.when(~is_usable, "rejected").when(F.col("log_id") == F.col("kept_id"), "kept").otherwise("repeat")
+    return trades.unionByName(read.where(~is_usable), allowMissingColumns=True).withColumn("status", status)
+
+
 def with_profit(log: DataFrame) -> DataFrame:
     """Add `profit`, the pnl text as a number: 0 when blank and null when unreadable."""
     return log.withColumn("profit", parse_logged_profit(F.col("pnl")))
