@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from sparkbars.operators.bars import BAR_KEY
@@ -63,17 +63,41 @@ def profile(rows: DataFrame) -> DataFrame:
         F.max("bar_date").alias("last_date"),
     )
     samples, ups = (F.coalesce(F.sum(name), F.lit(0)) for name in ("samples", "up_rows"))
-    return per_symbol.agg(
+    return per_symbol.agg(*_profile_figures(samples, F.count("*"), F.min("first_date"), F.max("last_date"), ups))
+
+
+def observe_profile(rows: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]]:
+    """The same rows, which gather their `profile` while they are first written, and a function that then returns it.
+
+    Tasks cannot count distinct values in passing, so each symbol is counted on its first row. Training rows of daily
+    bars are already grouped by symbol, and marking that row takes no shuffle.
+    """
+    observation = Observation()
+    counts = F.count("*"), F.count_if("_opens_symbol")
+    figures = _profile_figures(*counts, F.min("bar_date"), F.max("bar_date"), F.count_if(F.col("target") == 1))
+    marked = rows.withColumn("_opens_symbol", DAILY.row_number() == 1)
+
+    def gathered() -> DataFrame:
+        # A plan that turns out to have no rows may be cut short, and then reports nothing.
+        of_no_rows = marked.limit(0).agg(*figures)
+        seen = {name: F.lit(value).cast(of_no_rows.schema[name].dataType) for name, value in observation.get.items()}
+        return of_no_rows.withColumns(seen)
+
+    return marked.observe(observation, *figures).drop("_opens_symbol"), gathered
+
+
+def _profile_figures(samples: Column, symbols: Column, first: Column, last: Column, ups: Column) -> list[Column]:
+    return [
         samples.alias("samples"),
-        F.count("*").alias("symbols"),
+        symbols.alias("symbols"),
         F.lit(len(FEATURES)).alias("feature_count"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+        first.alias("first_date"),
+        last.alias("last_date"),
         (samples - ups).alias("down_rows"),
         ups.alias("up_rows"),
         F.try_divide(samples - ups, samples).alias("down_share"),
         F.try_divide(ups, samples).alias("up_share"),
-    )
+    ]
 
 
 def rank_features(rows: DataFrame, keep: int = SELECTED_FEATURES, features: Sequence[str] = FEATURES) -> DataFrame:
