@@ -10,13 +10,28 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkbars.jobs import daily_run, file_backtests, full_run, ingest, risk_report, trade_logging, training
+from sparkbars.functions.clock import parse_duration
+from sparkbars.jobs import (
+    daily_run,
+    file_backtests,
+    full_run,
+    ingest,
+    live_alerts,
+    risk_report,
+    series_backtest,
+    timestamped_backtests,
+    trade_logging,
+    training,
+    valuation,
+)
+from sparkbars.operators import sessions, tick_ledger
 from sparkbars.plans.catalog import QUERIES
 from sparkbars.plans.inputs import load_series
 from sparkbars.session import build_session
 from sparkbars.settings import BARS_PER_YEAR, BASIC_RULES, DEFAULT_THRESHOLDS, RISK_RULES
-from sparkbars.sources.stored_table import publish, read_stored
+from sparkbars.sources.stored_table import StoredTable, publish, read_stored
 from sparkbars.sources.tables import load_table
+from sparkbars.streaming.feeds import catch_up
 
 Settings = TypeVar("Settings")
 
@@ -29,6 +44,14 @@ _REQUIRED = {
     "output": "folder to write the results to",
     "run_id": "names the run; repeat it to finish a stopped one",
     "table": "path of a stored table",
+    "rule": "<file>:<name> of a SeriesRule, or of a function from a series to its signals",
+    "landing": "folder in which new daily bars arrive as Parquet files",
+}
+
+_WITHOUT_DEFAULT = {
+    "tickers": "comma-separated; default: the watchlist",
+    "moments": "Parquet table of account_id and valued_at; default: every entry and every trading hour's end",
+    "log_folder": "folder of the stored trade log; default: the trade_log table",
 }
 
 
@@ -66,6 +89,57 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return file_backtests.report_portfolio(backtest, args.output)
 
 
+def _timestamped_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Backtest CSV files of any bar interval, which may hold times of day and quoted fields."""
+    settings = args.strategies.split(","), _settings(DEFAULT_THRESHOLDS, args)
+    return timestamped_backtests.run_timestamped_backtest(spark, args.bar_folder, args.output, *settings).results
+
+
+def _series_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Backtest your own rule over each symbol's whole series of daily bars, under the risk exits."""
+    bars, rule = load_series(spark, args.data_dir), series_backtest.load_rule(args.rule)
+    thresholds, rules = _settings(DEFAULT_THRESHOLDS, args), _settings(RISK_RULES, args)
+    return series_backtest.run_series_backtest(bars, rule, args.output, thresholds, rules)
+
+
+def _tick_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Trade the basic strategy on every trade print."""
+    thresholds, rules = _settings(DEFAULT_THRESHOLDS, args), _settings(BASIC_RULES, args)
+    trades = tick_ledger.trade_ticks(load_table(spark, args.data_dir, "ticks"), thresholds, rules)
+    return publish(trades, f"{args.output}/ledger")
+
+
+def _session_bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Find each symbol's sessions from its trade prints, and build bars that are counted from their opens."""
+    ticks = load_table(spark, args.data_dir, "ticks")
+    return publish(sessions.session_bars(ticks, parse_duration(args.gap), args.intervals.split(",")), args.output)
+
+
+def _value_trades(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Value accounts' open trades at the prices that prevailed at given moments."""
+    trades, ticks = (load_table(spark, args.data_dir, name) for name in ("trades", "ticks"))
+    bars, moments = load_series(spark, args.data_dir), spark.read.parquet(args.moments) if args.moments else None
+    return valuation.value_accounts_as_of(trades, ticks, bars, args.output, moments)
+
+
+def _live_alerts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Raise buy alerts for the bars that have landed since the last call. The first call stores the history."""
+    history = f"{args.output}/history"
+    if not StoredTable(spark, history).exists():
+        live_alerts.store_history(load_table(spark, args.data_dir, "daily_bars"), history)
+    thresholds = _settings(DEFAULT_THRESHOLDS, args)
+    alerts = live_alerts.alerts_from_history(spark, history, args.landing, args.output, thresholds)
+    catch_up(alerts.writer)
+    return alerts.read()
+
+
+def _repair_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a copy of the trade log without repeats and unusable rows, with its quarantine and summaries."""
+    stored = args.log_folder and trade_logging.TradeLog(spark, args.log_folder)
+    log = stored.read() if stored else load_table(spark, args.data_dir, "trade_log")
+    return trade_logging.repair_log(log, args.output).groupBy("status").count()
+
+
 def _log_trades(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Log the basic strategy's trades on the CSV files and rebuild the summaries."""
     log = trade_logging.TradeLog(spark, args.log_folder)
@@ -79,6 +153,11 @@ def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return daily_run.run_daily(landed, tickers, args.bar_folder, log, args.output, args.run_id, args.period)
 
 
+def _training_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the rows that the models learn from, and their profile."""
+    return training.store_training_rows(load_series(spark, args.data_dir), args.output)
+
+
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the direction models on the CSV files and save the best."""
     curriculum = _settings(training.DEFAULT_CURRICULUM, args)
@@ -124,8 +203,9 @@ def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job. Optional settings take their names, types and defaults from the library's."""
     parser = argparse.ArgumentParser(prog="sparkbars", description="Market time-series analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    thresholds = vars(DEFAULT_THRESHOLDS)
-    trading = thresholds | vars(RISK_RULES)
+    multifactor = {name: value for name, value in vars(DEFAULT_THRESHOLDS).items() if name != "adx_threshold"}
+    thresholds = {name: value for name, value in multifactor.items() if name != "band_length"}
+    trading = multifactor | vars(RISK_RULES)
     learning = {name: getattr(training.DEFAULT_CURRICULUM, name) for name in ("folds", "feature_count", "seed")}
     for run, required, optional in (
         (_query, "name data_dir output", {}),
@@ -134,9 +214,17 @@ def build_parser() -> argparse.ArgumentParser:
         (_audit, "bar_folder output", {}),
         (_basic_backtest, "bar_folder output", thresholds | {"capital": BASIC_RULES.capital}),
         (_backtest, "bar_folder output", trading),
+        (_timestamped_backtest, "bar_folder output", {"strategies": "basic,multifactor"} | multifactor),
+        (_series_backtest, "data_dir rule output", vars(DEFAULT_THRESHOLDS) | trading),
+        (_tick_backtest, "data_dir output", thresholds | {"capital": BASIC_RULES.capital}),
+        (_session_bars, "data_dir output", {"gap": "8h", "intervals": ",".join(sessions.SESSION_INTERVALS)}),
+        (_value_trades, "data_dir output", {"moments": ""}),
+        (_live_alerts, "data_dir landing output", thresholds),
+        (_repair_log, "data_dir output", {"log_folder": ""}),
         (_log_trades, "bar_folder log_folder run_id", {}),
         (_daily, "data_dir bar_folder log_folder output run_id", {"tickers": "", "period": "6mo"}),
         (_risk_report, "data_dir output", {"lookback": BARS_PER_YEAR, "confidence": risk_report.CONFIDENCE}),
+        (_training_table, "data_dir output", {}),
         (_train, "bar_folder model_folder", learning),
         (_retrain, "data_dir model_folder", {"period": "quarter", "feature_count": learning["feature_count"]}),
         (_forecast, "data_dir model_folder output", {}),
@@ -149,7 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
             choices = {"choices": sorted(QUERIES)} if option == "name" else {}
             command.add_argument(_flag(option), required=True, help=_REQUIRED[option], **choices)
         for option, default in optional.items():
-            hint = "comma-separated; default: the watchlist" if option == "tickers" else f"default: {default}"
+            hint = _WITHOUT_DEFAULT.get(option, f"default: {default}")
             command.add_argument(_flag(option), type=type(default), default=default, help=hint)
     return parser
 

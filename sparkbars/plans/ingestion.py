@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkbars.jobs import ingest
 from sparkbars.jobs.merges import BarStore
-from sparkbars.operators import ticks
+from sparkbars.operators import sessions, ticks
 from sparkbars.operators.bars import calendar_bars
 from sparkbars.operators.cleaning import TEXT_COLUMNS, scan_lines
 from sparkbars.plans.inputs import load_series, restore_bar_folder, restore_listed_bar_folder
@@ -77,6 +77,11 @@ def bars_at_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     return ticks.bars_at_intervals(load_table(spark, data_dir, "ticks"))
 
 
+def session_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's sessions, found from the pauses between its prints, as one bar and as hours from the open."""
+    return sessions.session_bars(load_table(spark, data_dir, "ticks"))
+
+
 def weekly_monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly bars from daily ones."""
     return calendar_bars(load_series(spark, data_dir))

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkbars.jobs.training import forecast_next_moves, retrain_periodically
+from sparkbars.jobs.training import forecast_next_moves, retrain_periodically, store_training_rows
 from sparkbars.ml import dataset, evaluation
 from sparkbars.ml.bundle import ModelBundle
 from sparkbars.ml.models import Boosting, Forest, Learner, Logistic
@@ -34,6 +34,11 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return dataset.profile(dataset.training_rows(load_series(spark, data_dir)))
 
 
+def profiled_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training rows, and their size, date range and class balance as counted during that one write."""
+    return store_training_rows(load_series(spark, data_dir), new_scratch_folder(spark, "training_rows"))
+
+
 def anova_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features ranked by their F statistic against the target, the best 15 selected."""
     return dataset.rank_features(dataset.training_rows(load_series(spark, data_dir)))

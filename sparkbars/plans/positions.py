@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkbars.jobs.merges import TradeStore
 from sparkbars.jobs.risk_report import report_holdings_risk
+from sparkbars.jobs.valuation import value_accounts_as_of
 from sparkbars.operators import positions, sizing, trades
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -45,6 +46,12 @@ def daily_open_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return trades.open_exposure(load_table(spark, data_dir, "trades"), load_series(spark, data_dir))
 
 
+def open_trades_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's open trades at the prevailing prices, at its every entry and at the end of every trading hour."""
+    recorded, ticks = (load_table(spark, data_dir, name) for name in ("trades", "ticks"))
+    return value_accounts_as_of(recorded, ticks, load_series(spark, data_dir), new_scratch_folder(spark, "valuation"))
+
+
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding valued at its symbol's latest close."""
     prices = positions.last_closes(load_series(spark, data_dir))

@@ -7,11 +7,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbars.functions.clock import in_trailing_period
 from sparkbars.functions.numeric import is_below, sum_or_zero
 from sparkbars.jobs import file_backtests
 from sparkbars.jobs.daily_run import run_daily
 from sparkbars.jobs.full_run import run_everything
-from sparkbars.jobs.trade_logging import LogSummaries, TradeLog, log_folder_trades
+from sparkbars.jobs.ingest import ingest_bars
+from sparkbars.jobs.timestamped_backtests import run_timestamped_backtest
+from sparkbars.jobs.trade_logging import LogSummaries, TradeLog, log_folder_trades, repair_log
 from sparkbars.jobs.training import train_models
 from sparkbars.operators.ledger import SizingRule
 from sparkbars.operators.trade_log import as_log_rows, summary_by_symbol, with_profit
@@ -55,6 +58,19 @@ def custom_strategy_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return figures.select(*dict.fromkeys(["file_name", "symbol", "bars", *bought.columns, *figures.columns]))
 
 
+def backtest_timestamped_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both strategies' trades and final value per file, for the daily CSV files and for ingested five-minute ones."""
+    prints, watchlist = load_table(spark, data_dir, "ticks"), load_table(spark, data_dir, "watchlist")
+    intraday, output = new_scratch_folder(spark, "intraday_folder"), new_scratch_folder(spark, "backtest")
+
+    def results(name: str, folder: str, files: DataFrame) -> DataFrame:
+        backtest = run_timestamped_backtest(spark, folder, f"{output}/{name}", files=files)
+        return backtest.results.select(F.lit(name).alias("folder"), "*")
+
+    daily = results("daily", *restore_listed_bar_folder(spark, data_dir))
+    return daily.unionByName(results("intraday", intraday, ingest_bars(prints, watchlist, intraday, interval="5m")))
+
+
 def portfolio_report_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled return and risk figures and the total value of the multi-factor backtest of all CSV files."""
     output = new_scratch_folder(spark, "backtest")
@@ -112,6 +128,24 @@ def append_trade_log_once(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.selectExpr("symbol", "old_rows", "appended", "offered - appended AS skipped", "log_rows")
 
 
+def top_up_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log the basic trades up to a week ago, then offer the last month's; per trade, which run logged it, if any."""
+    log, ledger = _copy_of_log(spark, data_dir), checkpointed(strategies.basic_ledger(spark, data_dir))
+    today = F.lit(ledger.agg(F.max("bar_date")).first()[0]).cast("date")
+    in_last_week, in_last_month = (in_trailing_period(F.col("bar_date"), period, today) for period in ("7d", "1mo"))
+    logged = [
+        log.append_new(ledger.where(is_offered)).select("symbol", "seq", F.lit(run).alias("logged_by"))
+        for run, is_offered in (("backfill", ~in_last_week), ("top_up", in_last_month))
+    ]
+    trades = ledger.select("symbol", "seq", "bar_date", "action")
+    return trades.join(reduce(DataFrame.unionByName, logged), ["symbol", "seq"], "left")
+
+
+def repair_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each log row as kept, repeated or rejected, with its cells as they read; the repaired log is stored."""
+    return repair_log(load_table(spark, data_dir, "trade_log"), new_scratch_folder(spark, "log"))
+
+
 def scan_trade_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row with the number that the summaries read from its profit text, or null where they cannot."""
     return with_profit(load_table(spark, data_dir, "trade_log"))

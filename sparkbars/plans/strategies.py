@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sparkbars.jobs.series_backtest import run_series_backtest
 from sparkbars.operators import backtests, signals
 from sparkbars.operators.bars import BAR_KEY
+from sparkbars.operators.series_rules import trailing_line_rule
+from sparkbars.operators.tick_ledger import trade_ticks
 from sparkbars.operators.ticks import interval_bars
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -50,6 +53,11 @@ def intraday_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.intraday_profit(interval_bars(load_table(spark, data_dir, "ticks")))
 
 
+def tick_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic strategy's buys and sales when every trade print is a bar."""
+    return trade_ticks(load_table(spark, data_dir, "ticks"))
+
+
 def risk_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multi-factor strategy's trades, each sale with the exit that caused it."""
     return backtests.multifactor_backtest(load_series(spark, data_dir)).trades().select(*backtests.RISK_LEDGER_COLUMNS)
@@ -73,3 +81,9 @@ def custom_strategy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     custom_signals, accounts = load_table(spark, data_dir, "custom_signals"), load_table(spark, data_dir, "accounts")
     backtest = backtests.account_signal_backtest(load_series(spark, data_dir), custom_signals, accounts)
     return backtest.trades().select("account_id", *backtests.RISK_LEDGER_COLUMNS)
+
+
+def series_strategy_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored trades of a rule that builds on its own results: long above a trailing line in a strong trend."""
+    output = new_scratch_folder(spark, "backtest")
+    return run_series_backtest(load_series(spark, data_dir), trailing_line_rule(), output)

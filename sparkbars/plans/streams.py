@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkbars.jobs.live_alerts import alerts_from_history, is_history, store_history
 from sparkbars.ml.bundle import ModelBundle
 from sparkbars.ml.models import Logistic
 from sparkbars.ml.training import TrainingSet, fit_models
@@ -26,6 +28,17 @@ def stream_buy_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, lambda bars, folder: appended_to(live_buy_alerts(bars), folder), "daily_bars")
 
 
+def stream_alerts_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The buy alerts of a live job that starts, a week before the newest bar, from the history stored by then."""
+    landed, folder = load_table(spark, data_dir, "daily_bars"), new_scratch_folder(spark, "stream")
+    cut = (landed.agg(F.max("bar_date")).first()[0] or date.today()) - timedelta(weeks=1)
+    store_history(landed, f"{folder}/history", cut)
+    arrivals = Replay(landed.where(~is_history(cut)), "daily_bars", f"{folder}/daily_bars")
+    live = alerts_from_history(spark, f"{folder}/history", arrivals.landing, f"{folder}/output")
+    play(live.writer, arrivals)
+    return live.read()
+
+
 def stream_risk_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The multi-factor strategy's trades, made as each bar arrives."""
     return _replayed(spark, data_dir, lambda bars, folder: appended_to(live_ledger(bars), folder), "daily_bars")

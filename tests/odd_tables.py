@@ -150,12 +150,24 @@ def _bar_files(rng: random.Random) -> list[tuple]:
         ("NO_OPEN.csv", text("Date,Close,Volume", [])),
         ("NO_DATE.csv", text("date,Close,Volume", [])),
         ("UNKNOWN_X.csv", f"{usual}\n2024-01-02,1,1,1,1,-7.9,X\n"),
+        ("QUOTED.csv", _exported_text(random.Random(1))),
         ("HEADER.csv", usual),
         ("EMPTY.csv", ""),
         ("notes.txt.gz", "not bars, and not compressed"),
     ]
 
 
+def _exported_text(rng: random.Random) -> str:
+    """Hourly bars as a spreadsheet might export them: quoted at whim, in several time zones, some of them spoiled."""
+    endings = ["", "Z", ".5", ".1234567+05:30", "-03:00", "+24:00", "+0530", " ", "."]
+    lines = ['"Note, ""free""","Datetime",Close,"High",Low,Open,Volume']
+    for hour, (opening, high, low, close, volume) in enumerate(random_bars(rng, 400)):
+        moment = (datetime(2024, 2, 27) + timedelta(hours=hour)).isoformat(rng.choice(" T")) + rng.choice(endings)
+        fields = [rng.choice(["{}", '"{}"']).format(value) for value in (moment, close, high, low, opening, volume)]
+        lines.append(",".join([rng.choice(['"a, b"', '"say ""1,2"""', '""', "", '5" disk']), *fields]))
+    return "\r\n".join([*lines, '"unclosed,2024-03-01 24:00:00,1,1,1,1,1', ',2024-02-30 10:00:00,1,1,1,1,1'])
+
+
 def _moment(rng: random.Random) -> datetime:
     return _evening(DAYS[0], -30) + timedelta(hours=rng.randrange(24 * 460))
 

@@ -15,12 +15,20 @@ from sparkbars.plans import ingestion, learning, positions, research, runs, stra
         learning.market_regimes,
         learning.walk_forward_retraining,
         ingestion.ingest_intraday_bars,
+        ingestion.session_bars,
         positions.holdings_risk_report,
+        positions.open_trades_as_of,
         research.correlated_pairs,
         research.correlation_groups,
         research.risk_managed_portfolio_backtest,
         runs.custom_strategy_from_files,
         runs.trade_log_summary,
+        runs.backtest_timestamped_files,
+        runs.repair_trade_log,
+        runs.top_up_trade_log,
+        strategies.series_strategy_ledger,
+        strategies.tick_ledger,
+        streams.stream_alerts_from_history,
         streams.stream_log_summary,
         streams.stream_mark_to_market,
         streams.stream_minute_bars,
@@ -35,5 +43,10 @@ def test_the_market_total_is_always_there(spark, empty_dir):
     assert strategies.basic_net_profit(spark, empty_dir).collect() == [("all", "", 0, 0, 0, 0)]
 
 
+def test_a_profile_gathered_from_no_rows_is_that_of_no_rows(spark, empty_dir):
+    expected = learning.dataset_profile(spark, empty_dir).collect()
+    assert learning.profiled_training_table(spark, empty_dir).collect() == expected
+
+
 def test_a_full_run_reports_that_it_did_nothing(spark, empty_dir):
     assert runs.full_system_run(spark, empty_dir).collect() == [(0, 0, 0, 0, None, None, None, None, None)]

@@ -6,16 +6,18 @@ from functools import partial
 
 import pytest
 
+from sparkbars.cli import main
 from sparkbars.jobs.full_run import run_everything
 from sparkbars.jobs.training import Curriculum
+from sparkbars.ml import dataset
 from sparkbars.ml.bundle import ModelBundle
 from sparkbars.ml.models import Boosting, Forest, Logistic
-from sparkbars.plans.inputs import restore_bar_folder
+from sparkbars.plans.inputs import load_series, restore_bar_folder
 from sparkbars.plans.sql import statement
 from sparkbars.settings import Thresholds, TradingRules
 from sparkbars.sources.stored_table import read_stored
 from sparkbars.sources.tables import load_table
-from tests.comparing import assert_same_rows, column, run_sql
+from tests.comparing import assert_same_rows, column, counting_rows, plan_of, run_sql
 
 SHORT_CURRICULUM = Curriculum(
     validation=[Forest(trees=3, depth=2)], final=[Logistic(), Forest(trees=8, depth=4), Boosting(trees=3, depth=2)]
@@ -72,3 +74,17 @@ def test_a_full_run_outlives_a_failed_fetch_and_a_failed_training(spark, odd_dir
     assert (summary.files_written, summary.files_tested, summary.best_model) == (0, len(old_files), None)
     assert summary.total_value == pytest.approx(old_files["final_value"].sum())
     assert column(read_stored(spark, f"{tmp_path}/failures"), "stage", "stage") == ["refresh", "training"]
+
+
+def test_the_profile_is_gathered_by_the_one_scan_that_writes_the_rows(spark, data_dir, tmp_path):
+    with counting_rows(spark) as counts:
+        main(["training-table", "--data-dir", data_dir, "--output", str(tmp_path)])
+    rows, profile = (read_stored(spark, f"{tmp_path}/{name}") for name in ("training_rows", "profile"))
+    assert counts["read"] == load_table(spark, data_dir, "daily_bars").count() + profile.count()
+    assert profile.collect() == dataset.profile(rows).collect()
+    assert_same_rows(rows, run_sql(statement("training_table"), data_dir))
+
+
+def test_observing_the_profile_adds_no_shuffle(spark, data_dir):
+    rows = dataset.training_rows(load_series(spark, data_dir))
+    assert plan_of(dataset.observe_profile(rows)[0]).count("Exchange") == plan_of(rows).count("Exchange")
