@@ -12,6 +12,7 @@ import operator
 from dataclasses import dataclass
 from itertools import chain
 from string import ascii_uppercase, digits, punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,17 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkbars.llm.batches import ALPHANUMERIC, list_array, list_owners, offsets_of, struct_array, text_function
+from sparkbars.llm.batches import (
+    ALPHANUMERIC,
+    list_array,
+    list_owners,
+    offsets_of,
+    ranges_of_size,
+    spread_ranges,
+    struct_array,
+    text_function,
+)
+from sparkbars.llm.orthant_descent import minimize, steepest_slopes
 from sparkbars.sources.scratch import scratch_table
 
 SAMPLE_ROWS = 20_000
@@ -33,8 +44,8 @@ _SHAPE_LEVELS = 12
 _TO_WORDS = bytes(byte if is_word else ord(" ") for byte, is_word in enumerate(ALPHANUMERIC)).lower()
 _SYMBOLS = punctuation.encode().translate(None, b".,")
 
-# Features join the fit a few at a time, the most promising first, and each addition is followed by some sweeps.
-_ADDITIONS, _ADDED_FEATURES, _SWEEPS = 16, 64, 5
+# The fit starts with this many features and may double them with each descent, which cuts the slopes to this share.
+_FIRST_FEATURES, _PROGRESS = 64, 0.1
 
 
 @dataclass(frozen=True)
@@ -77,12 +88,14 @@ def fit_ordinal_model(
     sample_features: int = SAMPLE_FEATURES,
     l1_penalty: float = 0.5,
     l2_penalty: float = 0.02,
+    tolerance: float = 0.01,
 ) -> OrdinalModel:
     """Fit the model to (doc_id, text) and (doc_id, grade), where a greater grade is better.
 
     The sample is the rated documents in order of a hash of their id, up to `sample_rows` of them and up to
     `sample_features` features in total. Ratings with a null or without a document are ignored. A document with several
-    ratings gets its worst, and of several texts under one id, one counts.
+    ratings gets its worst, and of several texts under one id, one counts. The model's size is not limited: the fit ends
+    when no single weight can lower the penalized loss of the whole sample at a rate above `tolerance`.
     """
     rated = ratings.dropna(subset=["doc_id", "grade"]).groupBy("doc_id").agg(F.min("grade").alias("grade"))
     rated = rated.join(docs.select("doc_id").distinct(), "doc_id").withColumn("lot", F.xxhash64("doc_id"))
@@ -96,7 +109,7 @@ def fit_ordinal_model(
         return OrdinalModel(np.zeros(0), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
     rows = sample.where(F.col("lot") <= int(lots[-1])).toArrow()
     grades, levels = np.unique(rows.select(["lot", "grade"]).sort_by("lot")["grade"], return_inverse=True)
-    fit = _Fit(levels, l1_penalty, l2_penalty)
+    fit = _Fit(levels, l1_penalty, l2_penalty, tolerance)
     return OrdinalModel(grades.astype(np.float64), *fit.run(*_rows_by_bucket(rows, lots)))
 
 
@@ -115,60 +128,85 @@ def _rows_by_bucket(rows: pa.Table, lots: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 class _Fit:
-    """Minimizes the negative log-likelihood plus an elastic-net penalty by damped Newton steps, one value at a time."""
+    """Minimizes the negative log-likelihood plus an elastic-net penalty, with as many weights as that takes.
 
-    def __init__(self, levels: np.ndarray, l1_penalty: float, l2_penalty: float) -> None:
-        self.levels, self.l1_penalty, self.l2_penalty = levels, l1_penalty, l2_penalty
+    Most weights stay zero, so each descent moves only those in use and the most promising others.
+    """
+
+    def __init__(self, levels: np.ndarray, l1_penalty: float, l2_penalty: float, tolerance: float) -> None:
+        self.levels, self.l1_penalty, self.l2_penalty, self.tolerance = levels, l1_penalty, l2_penalty, tolerance
         shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)
-        self.edges = np.concatenate([[-np.inf], np.log(shares / (1 - shares)), [np.inf]])
+        self.thresholds = np.log(shares / (1 - shares))
         self.scores = np.zeros(len(levels))
 
     def run(self, buckets: np.ndarray, starts: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
         """The thresholds, the buckets with a weight, and those weights."""
-        sizes = np.diff(starts, append=len(owners))
-        weights = np.zeros(len(starts))
-        for _ in range(_ADDITIONS if len(starts) else 0):
-            slopes = self._derivatives(slice(None))[0].astype(np.float32)
-            promise = (np.abs(np.add.reduceat(slopes[owners], starts)) - self.l1_penalty) / np.sqrt(sizes)
-            newcomers = np.flatnonzero((promise > 0) & (weights == 0))
-            newcomers = newcomers[np.argsort(-promise[newcomers], kind="stable")[:_ADDED_FEATURES]]
-            for column in np.tile([*np.flatnonzero(weights), *newcomers, -1], _SWEEPS):
-                if column < 0:
-                    self._move_thresholds()
-                else:
-                    rows = owners[starts[column] : starts[column] + sizes[column]]
-                    weights[column] = self._move_weight(weights[column], rows)
-        return self.edges[1:-1], buckets[weights != 0], weights[weights != 0]
-
-    def _cumulative(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The chance of a grade below each row's own, and of one up to its own."""
-        levels, scores = self.levels[rows], self.scores[rows]
-        return _sigmoid(self.edges[levels] - scores), _sigmoid(self.edges[levels + 1] - scores)
-
-    def _derivatives(self, rows: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
-        """The first and second derivative of each row's loss by its score."""
-        below, up_to = self._cumulative(rows)
-        return 1 - below - up_to, below * (1 - below) + up_to * (1 - up_to)
-
-    def _move_weight(self, weight: float, rows: np.ndarray) -> float:
-        slopes, curvatures = self._derivatives(rows)
-        curvature = curvatures.sum() + self.l2_penalty
-        free = weight - (slopes.sum() + self.l2_penalty * weight) / curvature
-        shrunk = np.sign(free) * max(abs(free) - self.l1_penalty / curvature, 0)
-        step = min(max(shrunk - weight, -1), 1)
-        self.scores[rows] += step
-        return weight + step
-
-    def _move_thresholds(self) -> None:
-        for edge in range(1, len(self.edges) - 1):
-            up_to, below = self._cumulative(self.levels == edge - 1)[1], self._cumulative(self.levels == edge)[0]
-            gaps = np.diff(self.edges[edge - 1 : edge + 2])
-            squeeze = 1 / np.expm1(gaps)
-            pushes = squeeze * [len(up_to), len(below)]
-            slope = below.sum() - (1 - up_to).sum() + pushes[1] - pushes[0]
-            curvature = up_to @ (1 - up_to) + below @ (1 - below) + pushes @ (1 + squeeze) + self.l2_penalty
-            # Going at most half way to a neighbour keeps the thresholds in order.
-            self.edges[edge] += np.clip(-slope / curvature, -min(gaps[0] / 2, 1), min(gaps[1] / 2, 1))
+        lists, weights = np.append(starts, len(owners)), np.zeros(len(starts))
+        while len(starts):
+            slopes = _list_sums(self._loss(self.thresholds, self.scores).by_score, owners, lists)
+            breaches = np.abs(steepest_slopes(weights, slopes + self.l2_penalty * weights, self.l1_penalty))
+            if breaches.max() <= self.tolerance:
+                break
+            in_use, waiting = np.flatnonzero(weights), np.flatnonzero((breaches > 0) & (weights == 0))
+            promise = breaches[waiting] / np.sqrt(np.diff(lists)[waiting])
+            newcomers = waiting[np.lexsort((-promise, breaches[waiting] <= self.tolerance))]
+            chosen = np.concatenate([in_use, newcomers[: max(len(in_use), _FIRST_FEATURES)]])
+            sizes = np.diff(lists)[chosen]
+            accuracy = max(self.tolerance, breaches[chosen].max() * _PROGRESS) / 2
+            moved = self._descend(weights[chosen], owners[spread_ranges(starts[chosen], sizes)], sizes, accuracy)
+            if (moved == weights[chosen]).all():
+                raise ArithmeticError(f"doubles are too coarse to fit within a tolerance of {self.tolerance}")
+            weights[chosen] = moved
+        return self.thresholds, buckets[weights != 0], weights[weights != 0]
+
+    def _descend(self, weights: np.ndarray, owners: np.ndarray, sizes: np.ndarray, accuracy: float) -> np.ndarray:
+        """Move the thresholds and some features' weights to their optimum, and return those weights."""
+        count, lists = len(weights), offsets_of(sizes)
+
+        def scores_of(weights: np.ndarray) -> np.ndarray:
+            return np.bincount(owners, weights.repeat(sizes), len(self.levels))
+
+        def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+            weights = point[:count]
+            if (np.diff(point[count:]) <= 0).any():
+                return np.inf, point
+            loss = self._loss(point[count:], scores_of(weights))
+            slopes = _list_sums(loss.by_score, owners, lists) + self.l2_penalty * weights
+            return loss.total + self.l2_penalty * weights @ weights / 2, np.append(slopes, loss.by_threshold)
+
+        bends = self._loss(self.thresholds, self.scores).curvatures
+        curvatures = np.append(_list_sums(bends, owners, lists), np.full(len(self.thresholds), bends.sum()))
+        penalties = np.append(np.full(count, self.l1_penalty), np.zeros(len(self.thresholds)))
+        start = np.append(weights, self.thresholds)
+        best = minimize(objective, start, penalties, curvatures + self.l2_penalty, accuracy)
+        self.thresholds, self.scores = best[count:], scores_of(best[:count])
+        return best[:count]
+
+    def _loss(self, thresholds: np.ndarray, scores: np.ndarray) -> _Loss:
+        edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
+        lower, upper, gaps = edges[self.levels] - scores, edges[self.levels + 1] - scores, np.diff(edges)[self.levels]
+        below, above, squeeze = _sigmoid(lower), _sigmoid(-upper), 1 / np.expm1(gaps)
+        total = (np.logaddexp(0, lower) + np.logaddexp(0, -upper) + np.log1p(squeeze)).sum()
+        pushes = np.bincount(self.levels, below + squeeze)[1:] - np.bincount(self.levels, above + squeeze)[:-1]
+        return _Loss(total, above - below, pushes, below * (1 - below) + above * (1 - above))
+
+
+class _Loss(NamedTuple):
+    """A negative log-likelihood, its derivatives, and its second derivatives by each row's score."""
+
+    total: float
+    by_score: np.ndarray
+    by_threshold: np.ndarray
+    curvatures: np.ndarray
+
+
+def _list_sums(values: np.ndarray, owners: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """For each feature, the sum of `values` over its rows, a million entries at a time."""
+    sums = (
+        np.add.reduceat(values.take(owners[lists[some.start] : lists[some.stop]]), lists[some] - lists[some.start])
+        for some in ranges_of_size(np.diff(lists), 1 << 20)
+    )
+    return np.concatenate(list(sums))
 
 
 def _hashed_features(texts: pa.Array) -> pa.ListArray:

@@ -4,6 +4,7 @@ import os
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +39,38 @@ def test_the_fit_recovers_a_known_cumulative_link_model(spark):
         assert found.tail_probability == pytest.approx(chances[text][2:].sum(), abs=0.03)
 
 
+def test_the_fit_equals_plain_proximal_gradient_descent_on_a_dense_matrix(spark):
+    random, l1, l2 = np.random.default_rng(1), 0.5, 1.0
+    present = random.random((150, 12)) < 0.4
+    texts = [" ".join(f"w{word}" for word in np.flatnonzero(row)) for row in present]
+    grades = np.digitize(present @ random.normal(0, 1.5, 12) + random.logistic(size=150), [-1, 1])
+    ratings = spark.createDataFrame(enumerate(grades.tolist()), RATINGS)
+    docs = documents(spark, enumerate(texts))
+    model = quality.fit_ordinal_model(docs, ratings, l1_penalty=l1, l2_penalty=l2, tolerance=1e-4)
+
+    features = quality._hashed_features(pa.array(texts)).to_pylist()
+    buckets = sorted(set().union(*features))
+    dense = np.array([[bucket in row for bucket in buckets] for row in features], float)
+    weights, edges = np.zeros(len(buckets)), np.array([-np.inf, -1, 1, np.inf])
+    for _ in range(30_000):
+        below, up_to = (1 / (1 + np.exp(dense @ weights - edges[grades + side])) for side in (0, 1))
+        lower, upper = (chance * (1 - chance) / (up_to - below) for chance in (below, up_to))
+        weights -= 0.002 * (dense.T @ (upper - lower) + l2 * weights)
+        weights = np.sign(weights) * np.maximum(np.abs(weights) - 0.002 * l1, 0)
+        edges[1:-1] -= 0.002 * (np.bincount(grades, lower)[1:] - np.bincount(grades, upper)[:-1])
+    assert model.buckets.tolist() == np.compress(weights != 0, buckets).tolist()
+    assert [*model.weights, *model.thresholds] == pytest.approx([*weights[weights != 0], *edges[1:-1]], abs=1e-3)
+
+
+def test_a_rich_vocabulary_gets_all_the_weights_that_it_needs(spark):
+    random = Random(2)
+    texts = [" ".join(f"w{2 * random.randrange(500, 3500) + at % 2}" for _ in range(5)) for at in range(12_000)]
+    docs, grade = documents(spark, enumerate(texts)), F.col("doc_id") % 2
+    model = quality.fit_ordinal_model(docs, docs.where("doc_id < 10000").select("doc_id", grade.alias("grade")))
+    held_out = docs.where("doc_id >= 10000").select(model.assess("text", 1)["likeliest_grade"] == grade).collect()
+    assert len(model.weights) > 3000 and np.mean(held_out) > 0.95
+
+
 def test_odd_rows_and_ratings_whatever_the_partitioning(spark):
     docs = documents(spark, odd_documents())
     ratings = [(1, 0), (2, 0), (6, 2), (7, 2), (7, 1), (9, 2), (10, 2), (4, None), (None, 0), (99, 7)]
