@@ -49,14 +49,6 @@ def word_names(words: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct)).take(encoded.indices)
 
 
-def passage_names(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A name for each range of `words` that depends only on the symbols in it."""
-    powers = np.cumprod(np.full(len(words), _GOLDEN, np.uint64))
-    inverses = np.cumprod(np.full(len(words), pow(_GOLDEN, -1, 1 << 64), np.uint64))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers)])
-    return (sums[ends] - sums[starts]) * inverses[starts]
-
-
 def window_anchors(words: np.ndarray, width: int) -> tuple[Symbols, np.ndarray]:
     """Symbols of all rounds, and for the `width` words from each position on, which interior one is their anchor.
 

@@ -8,13 +8,14 @@ Consecutive windows mostly share their anchor and form a stretch. Three rounds o
 3. Only where different stretches share an anchor, mostly at the edges of repeats, are single windows counted.
 
 Every count is an aggregate that is summed on the map side first, and only what is unique is sent back to its document.
-A passage that a third of all documents share therefore costs one row per task. Two passages are taken to be equal when
-their anchors and their own 64-bit names both are.
+A passage that a third of all documents share therefore costs one row per task. Shared symbols only reveal where a
+repeat may be. It counts once 128 bits of a cryptographic hash of the words agree too, which no crafted text can fake.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ from sparkbars.llm.batches import (
     struct_array,
     text_function,
 )
-from sparkbars.llm.recompression import passage_names, window_anchors, word_names
+from sparkbars.llm.recompression import window_anchors, word_names
 from sparkbars.operators.joins import salted_join
 from sparkbars.sources.scratch import scratch_table
 
@@ -41,7 +42,8 @@ WINDOW_WORDS = 35
 
 # A document is known by its id and a hash of its text, so that rows with a null or a shared id stay apart.
 _DOCUMENT = ["id_key", "text_key"]
-_PASSAGES = "anchor long, name long, id_key long, text_key long, first int, windows int"
+_DIGEST = ["digest_high", "digest_low"]
+_PASSAGES = "digest_high long, digest_low long, id_key long, text_key long, first int, windows int"
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -56,13 +58,13 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     keyed = docs.select("doc_id", "text", id_key, F.xxhash64("text").alias("text_key"))
     texts = keyed.drop("doc_id")
 
-    stretches = texts.mapInArrow(lambda batches: _stretches(batches, window_words), _PASSAGES)
-    stretches = scratch_table(_tally(stretches), "stretches")
+    stretches = texts.mapInArrow(lambda batches: _stretches(batches, window_words), f"{_PASSAGES}, anchor long")
+    stretches = scratch_table(_tally(stretches, "anchor"), "stretches")
     shared = stretches.groupBy("anchor").agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
-    judged = salted_join(stretches.drop("name"), shared, ["anchor"], ["text_key", "first"], how="left")
+    judged = salted_join(stretches, shared, ["anchor"], ["text_key", "first"], how="left")
     verdicts = judged.where("is_shared OR is_single").groupBy(*_DOCUMENT).agg(
         F.collect_list(F.when(F.isnull("is_shared"), F.struct("first", "windows"))).alias("unique"),
-        F.collect_list(F.when(F.col("is_shared"), F.struct("first", "windows", "anchor", "is_single"))).alias("open"),
+        F.collect_list(F.when(F.col("is_shared"), F.struct("first", "windows", "is_single"))).alias("open"),
     )
     verdicts = scratch_table(verdicts, "verdicts")
 
@@ -80,21 +82,21 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS) -> DataFra
     return result.select("doc_id", "cut.*")
 
 
-def _tally(passages: DataFrame) -> DataFrame:
+def _tally(passages: DataFrame, *keys: str) -> DataFrame:
     """One occurrence of each distinct passage, and whether it is the only one."""
     place = [F.first(name).alias(name) for name in (*_DOCUMENT, "first", "windows")]
-    return passages.groupBy("anchor", "name").agg(*place, (F.count("*") == 1).alias("is_single"))
+    return passages.groupBy(*keys, *_DIGEST).agg(*place, (F.count("*") == 1).alias("is_single")).drop(*_DIGEST)
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for docs in chunks(batches):
         words = Words.split(docs["text"], NON_BLANK)
-        names = word_names(words.values)
-        symbols, anchors = window_anchors(names, width)
+        symbols, anchors = window_anchors(word_names(words.values), width)
         starts = _window_starts(words, width)
         opens = np.flatnonzero(np.diff(anchors[starts], prepend=-1, append=-1))
         firsts = starts[opens[:-1]]
-        yield _passages(docs, words, names, symbols.name[anchors[firsts]], firsts, np.diff(opens), width)
+        stretches = _passages(docs, words, firsts, np.diff(opens), width)
+        yield stretches.append_column("anchor", pa.array(symbols.name[anchors[firsts]].view(np.int64)))
 
 
 def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -105,24 +107,16 @@ def _windows(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         sizes, is_single = stretches.field("windows").to_numpy(), np.asarray(stretches.field("is_single"))
         copies = np.repeat(np.where(is_single, 1, 2), sizes)
         starts = _listed_starts(words, docs["open"]).repeat(copies)
-        anchors = stretches.field("anchor").to_numpy().repeat(sizes).repeat(copies)
-        yield _passages(docs, words, word_names(words.values), anchors, starts, np.ones_like(starts), width)
+        yield _passages(docs, words, starts, np.ones_like(starts), width)
 
 
 def _passages(
-    docs: pa.RecordBatch,
-    words: Words,
-    names: np.ndarray,
-    anchors: np.ndarray,
-    firsts: np.ndarray,
-    windows: np.ndarray,
-    width: int,
+    docs: pa.RecordBatch, words: Words, firsts: np.ndarray, windows: np.ndarray, width: int
 ) -> pa.RecordBatch:
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
     return pa.record_batch(
         {
-            "anchor": anchors.view(np.int64),
-            "name": passage_names(names, firsts, firsts + windows + width - 1).view(np.int64),
+            **dict(zip(_DIGEST, _digests(words, firsts, firsts + windows + width - 1))),
             **{key: docs[key].take(owners) for key in _DOCUMENT},
             "first": (firsts - words.bounds[owners]).astype(np.int32),
             "windows": windows.astype(np.int32),
@@ -130,6 +124,15 @@ def _passages(
     )
 
 
+def _digests(words: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Two rows of longs: the first 128 bits of the SHA-256 of each range of words, every word followed by a space."""
+    spaced = pc.binary_join_element_wise(words.values, b"", b" ")
+    data, edges = spaced.buffers()[2].to_pybytes(), offsets_of(pc.binary_length(spaced).to_numpy())
+    ranges = zip(edges[starts].tolist(), edges[ends].tolist())
+    digests = b"".join([sha256(data[start:end]).digest() for start, end in ranges])
+    return np.frombuffer(digests, "<i8").reshape(-1, 4).T[: len(_DIGEST)].copy()
+
+
 def _cut(texts: pa.Array, unique: pa.ListArray, width: int) -> pa.StructArray:
     """Remove the words of all windows but the `unique` ones."""
     words = Words.split(texts, NON_BLANK)

@@ -66,6 +66,14 @@ def test_odd_rows_and_passages_around_the_window_length(spark, width, vocabulary
     assert in_any_order(found) == in_any_order(plain_removal(docs, width))
 
 
+def test_texts_crafted_to_collide_under_a_polynomial_hash_lose_nothing(spark):
+    def crafted(a, b):
+        return " ".join([*({"a": a, "b": b}[letter] for letter in "abbabaabbaababba"), *(f"t3x{n}" for n in range(19))])
+
+    docs = [(1, crafted("w4490060", "w33434684")), (2, crafted("w33434684", "w4490060"))]
+    assert substrings.remove_repeats(documents(spark, docs)).select("n_words", "n_removed").collect() == [(35, 0)] * 2
+
+
 def test_a_repeat_within_one_document_goes_in_both_places(spark):
     row = substrings.remove_repeats(documents(spark, [(1, "x a b c y a b c a b")]), 3).first()
     assert (row.spans, row.kept_text) == ([(1, 4), (5, 8)], "x y a b")
