@@ -1,14 +1,16 @@
 """Finding benchmark passages in training documents.
 
-Each task cuts its documents into shards and builds an FM-index over the words of each. All windows of the benchmark
-are searched backwards in it, their occurrences are located, and overlapping occurrences are merged into removal spans.
-Documents are never shuffled, and a passage that a third of them share costs no task more than its own occurrences.
+Each task cuts its documents into shards and builds an FM-index over the words of each. Every window of the benchmark
+whose words the shard has is searched backwards in it, its occurrences are located, and overlapping ones are merged into
+removal spans. A passage that a third of the documents share costs no task more than its own occurrences.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +27,15 @@ from sparkbars.llm.batches import (
     struct_array,
     text_function,
 )
+from sparkbars.llm.corpus import or_empty
 from sparkbars.llm.fm_index import FmIndex
+from sparkbars.operators.joins import salted_join
 from sparkbars.sources.scratch import scratch_table
 
 WINDOW_WORDS = 13
 WORDS_PER_HIT = 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
+BLOCKS_PER_PASS = 8
 SHARD_BYTES = 2 << 20
 
 _OVERLAP = "n_words long, n_hit long, item_ids array<string>, spans array<struct<start: long, end: long>>"
@@ -55,7 +60,9 @@ def with_benchmark_overlap(
     `n_hit` is their total length. `item_ids` are the distinct ids of those windows' items, sorted as strings; an item
     with a null id hits words but is not listed.
 
-    Tasks receive the benchmark in blocks of about `block_bytes`, and the documents are read once per block.
+    Tasks receive the benchmark in blocks of about `block_bytes`, and search up to `BLOCKS_PER_PASS` of them in one
+    index per shard, without a shuffle. A larger benchmark takes more passes, of which only the hits are stored, and one
+    join to bring those to their documents.
     """
     searched = _search(docs, benchmark, window_words, block_bytes, shard_bytes)
     return searched.select(F.col("row").withField("overlap", F.col("overlap")).alias("row")).select("row.*")
@@ -91,21 +98,27 @@ def without_spans(text: Column | str, spans: Column) -> Column:
 
 def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int, shard_bytes: int) -> DataFrame:
     """Each input row as the struct `row`, beside its `overlap` with all blocks of the benchmark."""
-    searched = docs.select(F.struct("*").alias("row"), F.lit(None).cast(f"struct<{_OVERLAP}>").alias("overlap"))
-    for number, items in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        if number:
-            searched = scratch_table(searched, "overlap")
-        search = text_function(_Windows(items, window_words).search, _OVERLAP, shard_bytes)
-        searched = searched.withColumn("overlap", search("row.text", "overlap"))
-    return searched
-
-
-def _benchmark_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     items = scratch_table(benchmark.select(F.col("item_id").cast("string"), "text").distinct(), "benchmark")
     total = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0]
-    blocks = (total or 0) // block_bytes + 1
-    for block in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+    count = (total or 0) // block_bytes + 1
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+
+    def overlap_with(blocks: Iterable[int], earlier: Column) -> Column:
+        windows = [_Windows(items.where(block_of == block).toArrow(), window_words) for block in blocks]
+        return text_function(partial(_overlaps, windows), _OVERLAP, shard_bytes)("row.text", earlier).alias("overlap")
+
+    rows, nothing = docs.select(F.struct("*").alias("row")), F.lit(None).cast(f"struct<{_OVERLAP}>")
+    *earlier_passes, last_pass = batched(range(count), BLOCKS_PER_PASS)
+    if not earlier_passes:
+        return rows.select("row", overlap_with(last_pass, nothing))
+
+    rows = rows.withColumn("digest", F.sha2(or_empty("row.text"), 256))
+    passes = (rows.select("digest", overlap_with(blocks, nothing)) for blocks in earlier_passes)
+    hits = reduce(DataFrame.union, (scratch_table(one.where("overlap.n_hit > 0").distinct(), "hits") for one in passes))
+    lists = (F.flatten(F.collect_list(f"overlap.{name}")) for name in ("item_ids", "spans"))
+    known = hits.groupBy("digest").agg(F.struct(F.lit(0), F.lit(0), *lists).cast(f"struct<{_OVERLAP}>").alias("known"))
+    joined = salted_join(rows, known, ["digest"], ["row"], how="left")
+    return joined.select("row", overlap_with(last_pass, F.col("known")))
 
 
 class _Windows:
@@ -113,52 +126,66 @@ class _Windows:
 
     def __init__(self, items: pa.Table, window_words: int) -> None:
         words = Words.split(items["text"].combine_chunks(), ALPHANUMERIC, fold_case=True)
-        lengths = np.minimum(words.counts, window_words)
-        per_item = np.where(lengths > 0, words.counts - lengths + 1, 0)
-        self._words = words.values.dictionary_encode()
-        self._starts = spread_ranges(words.bounds[:-1], per_item)
-        self._lengths = np.repeat(lengths, per_item)
-        self._items = np.repeat(np.arange(len(items)), per_item)
+        self._words, self._bounds = words.values.dictionary_encode(), words.bounds
+        self._window_words = window_words
         self._item_ids = items["item_id"].combine_chunks().cast(pa.string())
 
-    def search(self, texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
-        """The overlap of one shard's texts with these windows, merged with what `earlier` blocks found."""
-        words = Words.split(texts, ALPHANUMERIC, fold_case=True)
-        shard = words.values.dictionary_encode()
-        index = FmIndex(np.insert(shard.indices.to_numpy() + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
-        numbers = pc.add(pc.index_in(self._words.dictionary, shard.dictionary), _FIRST_WORD).fill_null(_ABSENT)
-        low, high = index.search(numbers.take(self._words.indices).to_numpy(), self._starts, self._lengths)
+    def search(
+        self, index: FmIndex, vocabulary: pa.Array, origins: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+        """Where these windows start and end in a shard whose rows begin at `origins`, and which row has which item."""
+        numbers = pc.add(pc.index_in(self._words.dictionary, vocabulary), _FIRST_WORD).fill_null(_ABSENT)
+        symbols = numbers.take(self._words.indices).to_numpy()
+        firsts, lengths, items = self._possible_windows(np.flatnonzero(symbols == _ABSENT))
+        low, high = index.search(symbols, firsts, lengths)
 
         # However often the benchmark repeats a window, it is one phrase and is located once.
         occurs = low < high
-        ranges = np.stack([low, high - low, self._lengths])[:, occurs]
+        ranges = np.stack([low, high - low, lengths])[:, occurs]
         (low, counts, lengths), phrase_of_window = np.unique(ranges, axis=1, return_inverse=True)
         starts, phrases = index.locate(spread_ranges(low, counts)), np.repeat(np.arange(len(counts)), counts)
 
-        rows = np.arange(len(texts) + 1)
-        origins = words.bounds + rows
-        known = dict(zip(earlier.type.names, earlier.flatten()))
-        shift, spans = origins[list_owners(known["spans"])], known["spans"].flatten()
-        first, last = _merge_spans(
-            np.concatenate([starts, shift + spans.field("start").to_numpy()]),
-            np.concatenate([starts + lengths[phrases], shift + spans.field("end").to_numpy()]),
-        )
-        owners = np.searchsorted(origins, first, "right") - 1
-        spans = struct_array(start=first - origins[owners], end=last - origins[owners])
-
         in_rows = _distinct(phrase=phrases, row=np.searchsorted(origins, starts, "right") - 1)
-        of_items = _distinct(phrase=phrase_of_window.ravel(), item=self._item_ids.take(self._items[occurs]))
+        of_items = _distinct(phrase=phrase_of_window.ravel(), item=self._item_ids.take(items[occurs]))
         hits = in_rows.join(of_items, "phrase", join_type="inner", use_threads=False)
-        hits = _distinct(
-            row=np.concatenate([hits["row"], list_owners(known["item_ids"])]),
-            item=pa.chunked_array([*hits["item"].chunks, known["item_ids"].flatten().cast(pa.string())]),
-        ).sort_by([("row", "ascending"), ("item", "ascending")])
-        return struct_array(
-            n_words=words.counts,
-            n_hit=np.bincount(owners, last - first, len(texts)).astype(np.int64),
-            item_ids=list_array(hits["item"].combine_chunks(), np.searchsorted(hits["row"].to_numpy(), rows)),
-            spans=list_array(spans, np.searchsorted(owners, rows)),
-        )
+        return starts, starts + lengths[phrases], hits.select(["row", "item"])
+
+    def _possible_windows(self, absent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first word, length and item of each window that holds none of the words at the places `absent`."""
+        starts = np.sort(np.concatenate([self._bounds[:-1], absent + 1]))
+        sizes = np.sort(np.concatenate([self._bounds[1:], absent])) - starts
+        starts, sizes = starts[sizes > 0], sizes[sizes > 0]
+        items = np.searchsorted(self._bounds, starts, "right") - 1
+        lengths = np.minimum(np.diff(self._bounds)[items], self._window_words)
+        counts = np.maximum(sizes - lengths + 1, 0)
+        return spread_ranges(starts, counts), lengths.repeat(counts), items.repeat(counts)
+
+
+def _overlaps(blocks: list[_Windows], texts: pa.Array, earlier: pa.StructArray) -> pa.StructArray:
+    """The overlap of one shard's texts with all `blocks`, merged with what `earlier` passes found."""
+    words = Words.split(texts, ALPHANUMERIC, fold_case=True)
+    shard = words.values.dictionary_encode()
+    index = FmIndex(np.insert(shard.indices.to_numpy() + _FIRST_WORD, words.bounds[1:], _DOCUMENT_END))
+    rows = np.arange(len(texts) + 1)
+    origins = words.bounds + rows
+
+    known = dict(zip(earlier.type.names, earlier.flatten()))
+    shift, spans = origins[list_owners(known["spans"])], known["spans"].flatten()
+    listed = pa.table({"row": list_owners(known["item_ids"]), "item": known["item_ids"].flatten().cast(pa.string())})
+    found = [(shift + spans.field("start").to_numpy(), shift + spans.field("end").to_numpy(), listed)]
+    starts, ends, hits = zip(*found, *(block.search(index, shard.dictionary, origins) for block in blocks))
+
+    first, last = _merge_spans(np.concatenate(starts), np.concatenate(ends))
+    owners = np.searchsorted(origins, first, "right") - 1
+    spans = struct_array(start=first - origins[owners], end=last - origins[owners])
+    hits = pa.concat_tables(hits)
+    hits = _distinct(row=hits["row"], item=hits["item"]).sort_by([("row", "ascending"), ("item", "ascending")])
+    return struct_array(
+        n_words=words.counts,
+        n_hit=np.bincount(owners, last - first, len(texts)).astype(np.int64),
+        item_ids=list_array(hits["item"].combine_chunks(), np.searchsorted(hits["row"].to_numpy(), rows)),
+        spans=list_array(spans, np.searchsorted(owners, rows)),
+    )
 
 
 def _distinct(**columns: np.ndarray | pa.Array | pa.ChunkedArray) -> pa.Table:

@@ -5,12 +5,14 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sparkbars.llm import decontamination, queries
 from sparkbars.llm.fm_index import FmIndex, suffix_array
+from tests.comparing import counting_rows, plan_of
 from tests.llm.samples import documents, in_any_order, odd_documents, prose, sha256, table_rows
 
 
@@ -65,16 +67,29 @@ def test_the_query_equals_brute_force(spark, data_dir):
     assert in_any_order(queries.benchmark_contamination(spark, data_dir).collect()) == in_any_order(expected)
 
 
-def test_odd_rows_in_small_shards_against_several_benchmark_blocks(spark):
+@pytest.mark.parametrize("block_bytes", [120, 12])
+def test_odd_rows_in_small_shards_against_several_benchmark_blocks(spark, block_bytes):
     random = Random(3)
     docs = [*odd_documents(), *((100 + at, prose(random, random.randrange(60), 4)) for at in range(40))]
     items = [(at, prose(random, random.randrange(3, 9), 4).upper()) for at in range(12)]
     items += [(2, "AGAIN, again!"), (None, "one"), (20, None), (21, "..."), (22, "École STRAßE"), items[0]]
-    marked = decontamination.with_benchmark_overlap(documents(spark, docs), benchmark(spark, items), 5, 120, 500)
+    tables = documents(spark, docs), benchmark(spark, items)
+    marked = decontamination.with_benchmark_overlap(*tables, window_words=5, block_bytes=block_bytes, shard_bytes=500)
     found = marked.select("doc_id", "overlap.n_words", "overlap.n_hit", "overlap.item_ids").collect()
     assert in_any_order(found) == in_any_order(plain_overlaps(docs, items, 5))
 
 
+def test_several_blocks_share_one_index_and_further_passes_store_only_hits(spark):
+    docs = documents(spark, [(at, f"text number{at}") for at in range(2000)])
+    items = benchmark(spark, [(at, f"number{at}") for at in range(10, 30)])
+    plan = plan_of(decontamination.with_benchmark_overlap(docs, items, block_bytes=40))
+    assert (plan.count("ArrowEvalPython"), plan.count("Exchange"), plan.count("FileScan")) == (1, 0, 0)
+    with counting_rows(spark) as counts:
+        marked = decontamination.with_benchmark_overlap(docs, items, block_bytes=20)
+        assert marked.where("overlap.n_hit = 1").count() == 20
+    assert counts["written"] <= 2 * 20
+
+
 def test_a_window_that_both_sides_repeat_endlessly(spark):
     docs, items = documents(spark, [(1, "la " * 200_000)]), benchmark(spark, [(1, "la " * 50_000), (2, "la la")])
     overlap = decontamination.with_benchmark_overlap(docs, items).first().overlap
