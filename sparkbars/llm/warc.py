@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from fnmatch import fnmatchcase
 from itertools import batched
 from string import punctuation
 from urllib.parse import quote
@@ -62,11 +63,13 @@ def write_archives(
     captured_at: datetime | None = None,
     file_bytes: int = FILE_BYTES,
 ) -> None:
-    """Archive each row of (page_id, url, html) as a capture, in `.warc.gz` files of about `file_bytes` of payload.
+    """Archive each row of (page_id, url, html) as a capture, in gzipped WARC files of about `file_bytes` of payload.
 
     The payload is the html in UTF-8, empty for null, and the page id is kept in the metadata record. Of pages with
     equal payloads of at least `min_revisit_bytes`, the one with the greatest (page_id, url) is stored and the others
     revisit it; nulls are least. Wholly repeated rows give repeated records. `folder` must not exist yet.
+
+    The files keep the names under which Spark commits them. `name_as_archives` renames them for other tools.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
@@ -82,17 +85,16 @@ def write_archives(
     packed = _with_originals(rows, min_revisit_bytes).mapInArrow(pack, "records binary")
     writer = packed.select(F.col("records").cast("string")).write
     writer.option("maxRecordsPerFile", max(1, file_bytes // CHUNK_BYTES)).text(folder, "none", lineSep="\0")
-    _name_as_archives(pages.sparkSession, folder)
 
 
 def read_records(spark: SparkSession, path: str, with_payloads: bool = True) -> DataFrame:
-    """One row per record of the `.warc` and `.warc.gz` files under `path`.
+    """One row per record of the `.warc` and `.warc.gz` files under `path`, and of those of `write_archives`.
 
     `head` is the start line and headers of an HTTP message, or the text of a list of fields. What follows it is the
     payload, whose length and hexadecimal SHA-1 are measured here, not taken on trust. A task holds one file, as it is
     stored, in memory. A damaged file fails the job with its name.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc{,.gz}").load(path)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*.txt}").load(path)
     schema = pa.schema({name: arrow_type for name, (_, arrow_type) in _RECORD_TYPES.items()})
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,14 +163,17 @@ def _with_originals(rows: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return salted_join(rows, originals, ["digest"], ["page_id", "url"], how="left")
 
 
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    """Give the files that the text writer has just committed the ending of an archive, a few at a time."""
+def name_as_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files of `write_archives` the ending `.warc.gz`. Reading works before, during and after this.
+
+    It takes one rename per file, which on an object store is a copy.
+    """
 
     def rename(name: str) -> None:
         archive = Location(spark, f"{folder}/{name.removesuffix('.txt')}.warc.gz")
         Location(spark, f"{folder}/{name}").rename_to(archive)
 
-    written = (name for name in Location(spark, folder).each_name() if name.endswith(".txt"))
+    written = (name for name in Location(spark, folder).each_name() if fnmatchcase(name, "part-*.txt"))
     with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
         for names in batched(written, _RENAMES_AT_ONCE):
             list(pool.map(rename, names))

@@ -60,7 +60,7 @@ def test_a_hot_payload_is_shared_out_when_the_originals_cannot_be_broadcast(spar
     pages = [(number, None, "hot " * 300 if number % 2 else f"page {number}") for number in range(800)]
     folder = tmp_path / "archives"
     warc.write_archives(spark.createDataFrame(pages, PAGE_SCHEMA).coalesce(1), str(folder))
-    revisits = [gzip.decompress(path.read_bytes()).count(b"WARC-Type: revisit") for path in folder.glob("*.warc.gz")]
+    revisits = [gzip.decompress(path.read_bytes()).count(b"WARC-Type: revisit") for path in folder.glob("part-*")]
     assert sum(revisits) == 399 and max(revisits) < 200
     records = warc.read_records(spark, str(folder)).collect()
     (original,) = (one.record_id for one in records if one.payload_bytes == 1200)
@@ -70,6 +70,7 @@ def test_a_hot_payload_is_shared_out_when_the_originals_cannot_be_broadcast(spar
 def test_payloads_survive_and_every_record_is_a_gzip_member(spark, tmp_path):
     folder = tmp_path / "archives"
     warc.write_archives(spark.createDataFrame(ODD_PAGES, PAGE_SCHEMA), str(folder))
+    warc.name_as_archives(spark, str(folder))
     members = []
     for path in folder.glob("*.warc.gz"):
         rest = path.read_bytes()
