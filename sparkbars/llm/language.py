@@ -7,12 +7,13 @@ profile its own n-grams are, in total, the fewest ranks out of place.
 from __future__ import annotations
 
 import sys
+import warnings
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkbars.llm.batches import chunks, code_points, struct_array, text_function
@@ -50,6 +51,19 @@ def learn_profiles(docs: DataFrame, ranks: int = LANGUAGE_RANKS, max_languages:
     return {lang: [_spell(ngram) for ngram in ngrams] for lang, ngrams in profiles}
 
 
+def save_profiles(spark: SparkSession, profiles: Profiles, path: str) -> None:
+    """Store profiles at a new `path`, so that a corpus without labels can be judged by them."""
+    spark.createDataFrame(list(profiles.items()), "lang string, ngrams array<string>").coalesce(1).write.parquet(path)
+
+
+def load_profiles(spark: SparkSession, path: str, max_languages: int = MAX_LANGUAGES) -> Profiles:
+    """The profiles that `save_profiles` stored."""
+    profiles = spark.read.parquet(path).select("lang", "ngrams").take(max_languages + 1)
+    if len(profiles) > max_languages:
+        raise ValueError(f"{path} has more than {max_languages} profiles")
+    return dict(profiles)
+
+
 def identify(text: Column | str, profiles: Profiles, ranks: int = DOCUMENT_RANKS) -> Column:
     """A struct of (lang, score) from the `ranks` most frequent n-grams of the whole text.
 
@@ -90,8 +104,16 @@ def keep_languages(
 ) -> DataFrame:
     """The rows whose text is in one of the `wanted` languages, by default any with a profile, and fits it well enough.
 
-    Texts that are undetermined, or mostly in a script that no profile covers, are rejected.
+    Texts that are undetermined, or mostly in a script that no profile covers, are rejected. Without any profile no
+    text can be shown to be foreign: all that have a letter stay, with a warning. Wanting a language that has no profile
+    is an error.
     """
+    if unknown := set(wanted or ()) - {*profiles, UNDETERMINED}:
+        raise ValueError(f"there is no profile of {', '.join(sorted(unknown))}")
+    if not profiles and wanted is None:
+        if not docs.isEmpty():
+            warnings.warn("no language has a profile, so only texts without letters are rejected", stacklevel=2)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     verdict = identify("text", profiles)
     accepted = [lang for lang in (profiles if wanted is None else wanted) if lang != UNDETERMINED]
     return docs.where(verdict["lang"].isin(accepted) & (verdict["score"] >= min_score))

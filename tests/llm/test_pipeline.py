@@ -5,7 +5,7 @@ from random import Random
 import pytest
 
 import corpus_pipeline
-from sparkbars.llm import queries
+from sparkbars.llm import language, queries
 from tests.llm.samples import odd_documents, sha256, with_clashing_columns
 
 SCHEMAS = {
@@ -50,6 +50,27 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert dict(docs.select("doc_id", "decoded_sha256").collect()) == expected
 
 
+def test_a_corpus_without_labels_is_judged_by_stored_profiles_or_kept_with_a_warning(spark, tmp_path):
+    texts = ["the other one is there", "совсем другой язык", "12345", None]
+    docs = spark.createDataFrame([(at, text, None, None, None) for at, text in enumerate(texts)], SCHEMAS["documents"])
+
+    def kept():
+        return sorted(row.doc_id for row in corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect())
+
+    with pytest.warns(UserWarning, match="no language has a profile"):
+        assert kept() == [0, 1]
+    profiles = language.learn_profiles(docs.where("doc_id = 0").fillna("en", "lang"))
+    language.save_profiles(spark, profiles, f"{tmp_path}/language_profiles.parquet")
+    assert kept() == [0]
+    with pytest.raises(ValueError, match="no profile of ru"):
+        language.keep_languages(docs, profiles, wanted=["en", "ru"])
+
+
+def test_redaction_adds_no_column(spark):
+    docs = spark.createDataFrame([(1, "plain")], "doc_id long, text string")
+    assert corpus_pipeline.redact_secrets(spark, docs, "unused").collect() == [(1, "plain")]
+
+
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
     rows = [(doc_id, text, f"lang {doc_id}", None, None) for doc_id, text in odd_documents()]
     folder = write_tables(spark, tmp_path, documents=rows, benchmark=[(None, None)])
