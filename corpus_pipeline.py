@@ -11,11 +11,19 @@ from pyspark.sql import functions as F
 
 from sparkbars.llm import decontamination, language, queries, secrets, simhash
 from sparkbars.llm.corpus import load_table
+from sparkbars.sources.filesystem import Location
 from sparkbars.sources.scratch import scratch_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without letters and texts that fit none of the languages that `docs` is labelled with."""
+    """Drop null texts, texts without letters and texts that fit no known language.
+
+    The languages are those of `<sf_dir>/language_profiles.parquet`, if `language.save_profiles` has stored any there,
+    and else those that `docs` is labelled with. If `lang` is null throughout too, it warns and keeps all other texts.
+    """
+    stored = f"{sf_dir}/language_profiles.parquet"
+    if Location(spark, stored).exists():
+        return language.keep_languages(docs, language.load_profiles(spark, stored))
     return language.keep_languages(docs, language.learn_profiles(docs.where(~queries.is_held_out())))
 
 
@@ -30,8 +38,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every secret by a placeholder and count `n_chars` anew. All rows stay, and a null text stays null."""
-    return secrets.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace every secret by a placeholder and count any `n_chars` anew. All rows stay, and a null text stays null."""
+    redacted = secrets.redact_secrets(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
