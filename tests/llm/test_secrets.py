@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from itertools import pairwise
 from random import Random
+from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +47,32 @@ def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
     return [(kind, start, end) for start, _, kind, end in sorted(found)]
 
 
+def plain_p_value(token: str) -> float:
+    spellings = [encoding for encoding in secrets.ENCODINGS.values() if set(token) <= set(encoding.alphabet)]
+    if not spellings:
+        return 1.0
+    (alphabet, text_distance), count = spellings[0], len(token)
+    size, tallies = len(alphabet), Counter(token)
+    chi_squared = sum((tallies[symbol] - count / size) ** 2 for symbol in alphabet) * size / count
+    spread = 2 / (9 * (size - 1))
+    uniformity = ((chi_squared / (size - 1)) ** (1 / 3) - 1 + spread) / math.sqrt(spread)
+    products = [one * two for one, two in pairwise(alphabet.index(symbol) - (size - 1) / 2 for symbol in token)]
+    runs = sum(1 if product < 0 else -1 for product in products) / math.sqrt(count - 1)
+    serial = sum(products) * 12 / (size**2 - 1) / math.sqrt(count - 1)
+    distance = math.hypot(max(uniformity, 0), runs, serial)
+    return NormalDist().cdf(distance - text_distance * math.sqrt(count)) if distance <= 4.5 else 1.0
+
+
+def plain_random_spans(text: str, rate: float = 0.05) -> set[tuple[int, int]]:
+    """The Benjamini-Hochberg procedure over a text's long tokens, weighted by their lengths."""
+    tokens = re.finditer(r"[A-Za-z0-9+/_-]{20,}", text)
+    tokens = [one for one in tokens if not re.fullmatch("[A-Z]+|[0-9]+|[a-z]*([A-Z][a-z]+){0,40}", one[0])]
+    chars = sum(len(one[0]) for one in tokens)
+    ranked = sorted((plain_p_value(one[0]) / (len(one[0]) * len(tokens) / chars), one.span()) for one in tokens)
+    passing = [rank for rank, (weighted, _) in enumerate(ranked, 1) if weighted <= rank * rate / len(tokens)]
+    return {span for _, span in ranked[: max(passing, default=0)]}
+
+
 def scanned(spark, texts) -> list[list[tuple]]:
     rows = documents(spark, enumerate(texts)).select("doc_id", secrets.secret_spans("text")).collect()
     return [[tuple(span) for span in spans] for _, spans in sorted(rows)]
@@ -78,6 +107,19 @@ def test_random_tokens_of_every_encoding_are_found(spark, length):
     assert sum(found) / len(found) > 0.94
 
 
+def test_the_battery_and_its_false_discovery_control_equal_a_plain_version(spark):
+    random, alphabets = Random(6), [one.alphabet for one in secrets.ENCODINGS.values()]
+
+    def token():
+        drawn = "".join(random.choices(random.choice(alphabets), k=random.choice([20, 22, 28, 40])))
+        return random.choice([drawn, random.choice(ORDINARY_TOKENS)])
+
+    texts = [" ".join(token() for _ in range(random.choice([1, 3, 30]))) for _ in range(150)]
+    found = [{span[1:] for span in spans if span[0] == secrets.RANDOM} for spans in scanned(spark, texts)]
+    assert found == [plain_random_spans(text) - {span[1:] for span in plain_spans(text)} for text in texts]
+    assert sum(map(len, found)) > 300
+
+
 def test_ordinary_tokens_are_left_alone(spark):
     assert scanned(spark, ORDINARY_TOKENS) == [[]] * len(ORDINARY_TOKENS)
 
