@@ -26,9 +26,9 @@ class BoostedTrees:
         cls,
         columns: np.ndarray,
         labels: np.ndarray,
-        trees: int = 120,
-        depth: int = 5,
-        rate: float = 0.25,
+        trees: int = 200,
+        depth: int = 6,
+        rate: float = 0.15,
         rows_per_tree: int = 8000,
         seed: int = 0,
     ) -> BoostedTrees:

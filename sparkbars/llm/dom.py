@@ -1,22 +1,26 @@
-"""Turning HTML, however broken, into trees of block elements and text blocks, and describing their nodes by numbers."""
+"""Turning HTML, however broken, into trees of elements, text blocks and the named phrases inside those."""
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterable
 from html import unescape
+from typing import NamedTuple
 
 import numpy as np
 
-# The kinds of node that the features tell apart, and the tags of each. Any other element is a plain container.
+# The kinds of node that the features tell apart, and the tags of each. All other tags are inline, as in a browser.
 KINDS = {
-    "container": "",
+    "container": "div address center details summary hgroup hr legend optgroup search area col colgroup embed track",
     "text": "",
+    "phrase": "",
+    "section": "section",
     "landmark": "article main",
     "furniture": "nav aside footer header menu dialog",
     "form": "form fieldset",
-    "control": "input button select option label textarea",
+    "control": "input button select option label",
     "headline": "h1",
     "heading": "h2 h3 h4 h5 h6",
     "paragraph": "p",
@@ -25,26 +29,16 @@ KINDS = {
     "table": "table thead tbody tfoot tr td th caption",
 }
 
-# Words in ids, classes and roles that commonly name a part of a page.
-ATTRIBUTE_TOKENS = {
-    "content": "article body content entry main post prose story text",
-    "navigation": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination tabs toolbar topbar",
-    "frame": "bottom colophon contentinfo copyright foot footer head header legal masthead top",
-    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
-    "advert": "ad ads adsense advert advertisement advertising adverts banner promo promotion sponsor sponsored",
-    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
-    "comment": "comment comments discussion feedback replies reply respond responses thread",
-    "action": "byline form login meta newsletter search share sharing signup social subscribe tags",
-}
+TOKEN_BUCKETS = 1 << 20
 
-_INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr picture q rp rt ruby s samp "
-    "small source span strike strong sub sup time tt u var wbr".split()
-)
 _VOID = frozenset("area col embed hr input track".split())
-_IGNORED = frozenset("base body head html link meta param".split())
-_UNREAD = "iframe noembed noframes noscript script style svg template textarea title".split()
-_UNREAD_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.I) for tag in _UNREAD}
+_IGNORED = frozenset("base body head html img link meta param source wbr".split())
+_RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
+_NESTING = "svg template".split()
+_UNREAD_TAG = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])([^>]*+)>?", re.I) for tag in _NESTING} | {
+    tag: re.compile(rf"<(/){tag}(?=[\s/>])([^>]*+)>?", re.I) for tag in _RAW_TEXT
+}
+_SELF_CLOSING = re.compile(r"""(?:\A|[\s"'])/\Z""")
 
 # For some start tags, the open elements that they end besides a paragraph.
 _ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr", "option": "option"}
@@ -55,46 +49,75 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+|'[^']*+|\S*+))?""")
-_TOKEN = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORD = re.compile(r"[A-Z]?[^\W\d_A-Z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 _KIND = {kind: number for number, kind in enumerate(KINDS)}
 _KIND_OF_TAG = {tag: _KIND[kind] for kind, tags in KINDS.items() for tag in tags.split()}
-_MARK = {name: 1 << bit for bit, name in enumerate([*ATTRIBUTE_TOKENS, "named", "hidden", "wanted", "unwanted"])}
-_MARK_OF_TOKEN = {token: _MARK[name] for name, tokens in ATTRIBUTE_TOKENS.items() for token in tokens.split()}
-_BOILERPLATE = sum(_MARK[name] for name in [*ATTRIBUTE_TOKENS, "hidden"] if name != "content")
 
-# The distance to an ancestor that does not exist.
-_FAR = 1_000_000
+
+class Naming(NamedTuple):
+    """What an element's attributes say: hashed tokens for its whole names and for their words, and some marks."""
+
+    names: tuple[int, ...] = ()
+    class_words: tuple[int, ...] = ()
+    id_words: tuple[int, ...] = ()
+    hidden: bool = False
+    wanted: bool = False
+    unwanted: bool = False
+
+    @classmethod
+    def of(cls, tag: str, attributes: str) -> Naming:
+        """A role, an item property and the tag of a custom element count as classes."""
+        given = {name.lower(): value.lstrip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        classes = " ".join([tag * ("-" in tag), *(given.get(name, "") for name in ("class", "role", "itemprop"))])
+        identity = f"{given.get('id', '')} {given.get('aria-label', '').replace(' ', '-')}"
+        return cls(
+            _hashed(f"={name}" for name in f"{classes} {identity}".split()),
+            _hashed(_NAME_WORD.findall(classes)),
+            _hashed(_NAME_WORD.findall(identity)),
+            "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style", ""))),
+            given.get("data-main-text") == "yes",
+            given.get("data-main-text", "yes") != "yes",
+        )
 
 
 class Forest:
     """The nodes of several pages in document order. A root is its own parent, and subtree i ends before `end[i]`.
 
-    The leaves with text are text blocks: what stands between two block tags, with character references decoded and
-    white space reduced to single spaces. Scripts, styles, comments and the page title are not part of the trees.
+    A text block is what stands between two block tags, with character references decoded. Its children are phrases:
+    the stretches of it in named or hidden inline elements. Scripts, styles, comments and the page title are not part
+    of the trees. Each node's `naming` is its place among the distinct `namings`.
     """
 
     def __init__(self, pages: Iterable[str]) -> None:
-        self.texts: list[str] = []
-        self._nodes: list[list[int]] = []
-        self._marks_of: dict[str, int] = {"": 0}
+        parser = _Parser()
         for html in pages:
-            self._parse(html)
-        columns = np.array(self._nodes, np.int64).T.copy()
-        self.parent, self.end, self.depth, self.kind, self.marks, self.chars, self.linked, self.stops = columns
+            parser.read(html)
+        self.texts, self.namings = parser.texts, parser.namings
+        self._sources, self._spans = parser.sources, parser.spans
+        columns = np.array(parser.nodes, np.int64).T.copy()
+        self.parent, self.end, self.depth, self.kind, self.naming, self.length, self.linked, self.stops = columns
+        self.chars = self.length * self.is_a("text")
         self.index = np.arange(len(self.parent))
         self.root = self.nearest(self.parent == self.index)
 
-    def is_a(self, kind: str) -> np.ndarray:
-        return self.kind == _KIND[kind]
+    def is_a(self, *kinds: str) -> np.ndarray:
+        return np.array([kind in kinds for kind in KINDS])[self.kind]
 
-    def has(self, mark: str) -> np.ndarray:
-        return self.marks & _MARK[mark] != 0
+    def has(self, field: str) -> np.ndarray:
+        """Whether each node's `Naming` has that mark, or any such tokens."""
+        return np.array([bool(getattr(naming, field)) for naming in self.namings])[self.naming]
 
-    @property
-    def looks_like_boilerplate(self) -> np.ndarray:
-        return (self.marks & _BOILERPLATE != 0) | self.is_a("furniture") | self.is_a("form") | self.is_a("control")
+    def text_of(self, block: int, kept: np.ndarray) -> str:
+        """A text block without the phrases that are not `kept`, its white space reduced to single spaces."""
+        if block not in self._sources:
+            return self.texts[block]
+        source, pieces, position = self._sources[block], [], 0
+        for start, end in sorted(self._spans[node] for node in range(block + 1, self.end[block]) if not kept[node]):
+            pieces.append(source[position:start])
+            position = max(position, end)
+        return " ".join("".join([*pieces, source[position:]]).split())
 
     def subtree_sum(self, values: np.ndarray) -> np.ndarray:
         sums = np.concatenate([[0], np.cumsum(values)])
@@ -120,158 +143,143 @@ class Forest:
         return (self.index <= nodes) & (nodes < self.end)
 
     def headline(self) -> np.ndarray:
-        """The h1 with the most unlinked text on each node's page, or else the root."""
-        return self.best_of_page(self.subtree_sum(self.chars - self.linked) * self.is_a("headline"))
-
-    def _parse(self, html: str) -> None:
-        nodes, texts = self._nodes, self.texts
-        open_nodes, open_tags, open_counts = [len(nodes)], [""], Counter()
-        pieces: list[str] = []
-        linked, in_link, position = 0, False, 0
-
-        def add(kind: int, marks: int = 0, text: str = "", linked: int = 0) -> None:
-            stops = text.count(".") + text.count(",") if text else 0
-            nodes.append([open_nodes[-1], len(nodes) + 1, len(open_nodes), kind, marks, len(text), linked, stops])
-            texts.append(text)
-
-        def end_block() -> None:
-            nonlocal linked
-            if pieces and (text := " ".join("".join(pieces).split())):
-                add(_KIND["text"], 0, text, min(linked, len(text)))
-            pieces.clear()
-            linked = 0
-
-        def close() -> str:
-            nodes[open_nodes.pop()][1] = len(nodes)
-            open_counts[open_tags[-1]] -= 1
-            return open_tags.pop()
-
-        add(_KIND["container"])
-        nodes[-1][2] = 0
-        html = html.removeprefix("\ufeff")
+        """The h1 with the most text on each node's page, or else the root. Links count only inside a landmark."""
+        is_astray = self.nearest(self.is_a("landmark")) == self.root
+        return self.best_of_page(self.subtree_sum(self.chars - self.linked * is_astray) * self.is_a("headline"))
+
+
+class _Parser:
+    """Reads pages into the rows of a `Forest`, in time proportional to their length."""
+
+    def __init__(self) -> None:
+        self.nodes: list[list[int]] = []
+        self.texts: list[str] = []
+        self.namings = [Naming()]
+        self.sources: dict[int, str] = {}
+        self.spans: dict[int, tuple[int, int]] = {}
+        self._numbers: dict[tuple[str, str], int] = {}
+        self._open: list[tuple[str, int]] = []
+        self._open_counts: Counter[str] = Counter()
+        self._start_block()
+
+    def read(self, html: str) -> None:
+        self._open_element("", 0)
+        html, position, in_link = html.removeprefix("\ufeff"), 0, False
         while position < len(html):
             markup = _MARKUP.search(html, position)
             if data := html[position : markup.start() if markup else None]:
-                pieces.append(_decode_references(data) if "&" in data else data)
-                linked += len(data) * in_link
+                self._write(_decode_references(data) if "&" in data else data, in_link)
             if not markup:
                 break
             position = markup.end()
             closing, tag, attributes = markup.groups()
             if not tag or (tag := tag.lower()) in _IGNORED:
                 continue
-            if tag == "br":
-                pieces.append(" ")
-            elif tag == "a":
+            if tag == "a" or closing and tag in _KIND_OF_TAG:
                 in_link = not closing and "href" in attributes.lower()
+            if tag == "br":
+                self._write(" ", False)
             elif closing:
-                if open_counts[tag] or tag not in _INLINE and tag not in _UNREAD_END:
-                    end_block()
-                    in_link = False
-                while open_counts[tag] and close() != tag:
-                    continue
-            elif tag in _UNREAD_END:
-                if not attributes.endswith("/"):
-                    position = _UNREAD_END[tag].search(html, position).end()
-            elif tag not in _INLINE or self._stands_alone(tag, attributes, open_tags[-1], pieces):
-                end_block()
-                while open_tags[-1] == "p" or tag in _ENDS and open_tags[-1] in _ENDS[tag].split():
-                    close()
-                add(_KIND_OF_TAG.get(tag, _KIND["container"]), self._marks(attributes))
-                if tag not in _VOID:
-                    open_nodes.append(len(nodes) - 1)
-                    open_tags.append(tag)
-                    open_counts[tag] += 1
-        end_block()
-        while open_nodes:
-            close()
-
-    def _stands_alone(self, tag: str, attributes: str, parent_tag: str, pieces: list[str]) -> bool:
-        """Whether an inline element serves as a block: a span with a telling name, outside any running text."""
-        if tag != "span" or parent_tag in ("p", "pre", "span") or len(pieces) > 1 or "".join(pieces).strip():
-            return False
-        return self._marks(attributes) & _BOILERPLATE != 0
-
-    def _marks(self, attributes: str) -> int:
-        if attributes not in self._marks_of:
-            marks = 0
-            for name, value in _ATTRIBUTE.findall(attributes):
-                name, value = name.lower(), value.lstrip("\"'")
-                if name in ("id", "class", "role", "itemprop", "aria-label"):
-                    marks |= _MARK["named"] | sum({_MARK_OF_TOKEN.get(one.lower(), 0) for one in _TOKEN.findall(value)})
-                elif name == "hidden" or name == "style" and _HIDDEN_STYLE.search(value):
-                    marks |= _MARK["hidden"]
-                elif name == "data-main-text":
-                    marks |= _MARK["wanted" if value == "yes" else "unwanted"]
-            self._marks_of[attributes] = marks
-        return self._marks_of[attributes]
-
-
-def node_features(forest: Forest) -> dict[str, np.ndarray]:
-    """What the trees know of each node: its kind, attribute tokens, subtree, place, siblings and surroundings."""
-    parent, root, total = forest.parent, forest.root, forest.subtree_sum
-    chars, prose, blocks = total(forest.chars), total(forest.chars - forest.linked), total(forest.is_a("text"))
-
-    def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        return part / np.maximum(whole, 1)
-
-    # A text block that is all of its element is seen through that element.
-    seat = np.where(forest.is_a("text") & (chars == chars[parent]), parent, forest.index)
-    family = parent[seat]
-    subtree = {
-        "chars": chars,
-        "blocks": blocks,
-        "chars per block": ratio(chars, blocks),
-        "chars per node": ratio(chars, forest.end - forest.index),
-        "link density": 1 - ratio(prose, chars),
-        "stop density": ratio(total(forest.stops), chars),
-        "page share": ratio(prose, prose[root]),
-        "controls per block": ratio(total(forest.is_a("control")), blocks),
-    }
-    features = {**subtree, **{f"parent {name}": values[family] for name, values in subtree.items()}}
-    features |= {f"is {kind}": forest.is_a(kind)[seat] for kind in KINDS}
-    features |= {f"{mark} token": forest.has(mark)[seat] for mark in [*ATTRIBUTE_TOKENS, "named", "hidden"]}
-
-    siblings, largest = forest.children_sum(chars > 0), np.zeros_like(prose)
-    np.maximum.at(largest, parent, prose * (parent != forest.index))
-    earlier = np.cumsum(forest.chars) - forest.chars
-    own_prose = forest.children_sum(prose * (blocks == 1))
-    features |= {
-        "depth": forest.depth[seat],
-        "siblings": siblings[family],
-        "paragraph siblings": ratio(forest.children_sum(forest.is_a("paragraph")), siblings)[family],
-        "share of parent": ratio(prose, prose[family]),
-        "share of largest sibling": ratio(prose, largest[family]),
-        "place in page": ratio(earlier - earlier[root], chars[root]),
-        "place in parent": ratio(earlier - earlier[family], chars[family]),
-        "landmarks inside": total(forest.is_a("landmark")),
-        "content tokens inside": total(forest.has("content")),
-    }
-
-    headline, body = forest.headline(), forest.best_of_page(own_prose)
-    for name, node in {"headline": headline, "body": body}.items():
-        fork = forest.nearest(forest.holds(node))
-        features[f"steps up from {name}"] = np.where(node == root, -1, forest.depth[node] - forest.depth[fork])
-        features[f"steps down from {name}"] = forest.depth[seat] - forest.depth[fork]
-        features[f"after {name}"] = (forest.index > node).astype(np.int8) - (forest.end <= node)
-
-    # A telling name counts for little on a wrapper around the article, which is known by its headline or its body.
-    is_wrapper = forest.holds(np.where(headline == root, body, headline))
-    surroundings = {
-        "boilerplate": forest.looks_like_boilerplate,
-        "plain boilerplate": forest.looks_like_boilerplate & ~is_wrapper,
-        "comment": forest.has("comment"),
-        "landmark": forest.is_a("landmark"),
-        "content token": forest.has("content"),
-        "headline": forest.is_a("headline"),
-    }
-    for name, chosen in surroundings.items():
-        found = forest.nearest(chosen)
-        steps = np.maximum(forest.depth[seat] - forest.depth[found], 0)
-        features[f"steps below {name}"] = np.where(found == root, _FAR, steps)
-        features[f"page share of {name}"] = np.where(found == root, -1, subtree["page share"][found])
-        features[f"headline in {name}"] = np.where(found == root, -1, forest.holds(headline)[found])
-    return features
+                self._end_tag(tag)
+            elif tag in _UNREAD_TAG:
+                position = _end_of_unread(tag, attributes, html, position)
+            else:
+                self._start_tag(tag, self._naming(tag, attributes) if attributes or "-" in tag else 0)
+        self._end_block()
+        while self._open:
+            self._close()
+
+    def _start_tag(self, tag: str, naming: int) -> None:
+        if tag not in _KIND_OF_TAG:
+            self._inline.setdefault(tag, []).append((self._written, naming))
+            return
+        around = sorted((start, name, named) for name, own in self._inline.items() for start, named in own if named)
+        self._end_block()
+        while self._open[-1][0] == "p" or tag in _ENDS and self._open[-1][0] in _ENDS[tag].split():
+            self._close()
+            around = []
+        # A named inline element that turns out to hold blocks becomes their container.
+        for _, name, named in around:
+            self._open_element(name, named)
+        self._open_element(tag, naming)
+        if tag in _VOID:
+            self._close()
+
+    def _end_tag(self, tag: str) -> None:
+        if self._inline.get(tag):
+            self._end_inline(tag)
+        elif self._open_counts[tag] or tag in _KIND_OF_TAG:
+            self._end_block()
+            while self._open_counts[tag] and self._close() != tag:
+                continue
+
+    def _end_inline(self, tag: str) -> None:
+        start, naming = self._inline[tag].pop()
+        if naming and start < self._written:
+            self._phrases.append((start, self._written, naming))
+
+    def _write(self, text: str, in_link: bool) -> None:
+        self._pieces.append(text)
+        self._written += len(text)
+        self._linked += len(text) * in_link
+
+    def _start_block(self) -> None:
+        self._pieces, self._phrases, self._inline, self._written, self._linked = [], [], {}, 0, 0
+
+    def _end_block(self) -> None:
+        source = "".join(self._pieces)
+        if text := " ".join(source.split()):
+            stops = text.count(".") + text.count(",")
+            block = self._add(self._open[-1][1], _KIND["text"], 0, len(text), min(self._linked, len(text)), stops)
+            self.texts[block] = text
+            for tag, unclosed in self._inline.items():
+                while unclosed:
+                    self._end_inline(tag)
+            for start, end, naming in self._phrases:
+                self.spans[self._add(block, _KIND["phrase"], naming, end - start)] = start, end
+                self.sources[block], self.nodes[block][1] = source, len(self.nodes)
+        self._start_block()
+
+    def _add(self, parent: int | None, kind: int, naming: int, length: int = 0, linked: int = 0, stops: int = 0) -> int:
+        node = len(self.nodes)
+        parent, depth = (node, 0) if parent is None else (parent, self.nodes[parent][2] + 1)
+        self.nodes.append([parent, node + 1, depth, kind, naming, length, linked, stops])
+        self.texts.append("")
+        return node
+
+    def _open_element(self, tag: str, naming: int) -> None:
+        parent = self._open[-1][1] if self._open else None
+        self._open.append((tag, self._add(parent, _KIND_OF_TAG.get(tag, _KIND["container"]), naming)))
+        self._open_counts[tag] += 1
+
+    def _close(self) -> str:
+        tag, node = self._open.pop()
+        self.nodes[node][1] = len(self.nodes)
+        self._open_counts[tag] -= 1
+        return tag
+
+    def _naming(self, tag: str, attributes: str) -> int:
+        if (tag, attributes) not in self._numbers:
+            naming = Naming.of(tag, attributes)
+            self._numbers[tag, attributes] = len(self.namings) * any(naming)
+            self.namings += [naming] * any(naming)
+        return self._numbers[tag, attributes]
+
+
+def _hashed(tokens: Iterable[str]) -> tuple[int, ...]:
+    return tuple(zlib.crc32(token.lower().encode()) % TOKEN_BUCKETS for token in tokens)
+
+
+def _end_of_unread(tag: str, attributes: str, html: str, position: int) -> int:
+    """Where an element whose content is no text ends. Only a drawing can close itself, and only some can nest."""
+    if tag == "svg" and _SELF_CLOSING.search(attributes):
+        return position
+    depth = 1
+    for found in _UNREAD_TAG[tag].finditer(html, position):
+        depth += -1 if found[1] else not _SELF_CLOSING.search(found[2])
+        if not depth:
+            return found.end()
+    return len(html)
 
 
 def _decode_references(data: str) -> str:

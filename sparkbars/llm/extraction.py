@@ -7,7 +7,11 @@ doubtful wrapper. Parsing, scoring and decoding happen in one pass over the page
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
+from statistics import fmean
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,62 +20,87 @@ from pyspark.sql import functions as F
 
 from sparkbars.llm.batches import chunks, list_array, text_function
 from sparkbars.llm.boosting import BoostedTrees
-from sparkbars.llm.dom import Forest, node_features
+from sparkbars.llm.dom import Forest
+from sparkbars.llm.node_features import TOKEN_FIELDS, TokenScores, is_furniture, node_features
 from sparkbars.llm.page_layouts import practice_page
+from sparkbars.sources.scratch import scratch_table
 
 SAMPLE_PAGES = 200
-PRACTICE_PAGES = 1500
-NODES_PER_PAGE = 50
+PRACTICE_PAGES = 2400
+NODES_PER_PAGE = 32
 
 _CHUNK_BYTES = 1 << 19
 
+# A token gets a score only from this many pages on. Rarer ones would just repeat their own labels.
+_TOKEN_PAGES = 3
+
+# Named elements in or beside the main text are the hard cases, and are drawn this many times as often as others.
+_NAMED_WEIGHT = 4
+
+
+class Extractor(NamedTuple):
+    """What was learned about attribute tokens, and the trees that judge nodes by those and all other features."""
+
+    token_scores: TokenScores
+    trees: BoostedTrees
+
 
 def fit_extractor(
     pages: DataFrame,
     sample_pages: int = SAMPLE_PAGES,
     practice_pages: int = PRACTICE_PAGES,
     nodes_per_page: int = NODES_PER_PAGE,
-) -> BoostedTrees:
+) -> Extractor:
     """Fit the trees on up to `nodes_per_page` nodes each of a sample of the distinct `html` and of practice layouts.
 
     A page is labelled by its annotations if it has any: the attribute data-main-text="yes" or "no" on an element holds
     for all inside it, up to the next such attribute. Failing that, a page whose headline lies in an article or main
     element is labelled by its markup. Other pages, and null ones, teach nothing.
     """
-    lots = pages.select("html", F.xxhash64("html").alias("lot")).where(F.col("html").isNotNull())
+    lots = pages.select(F.xxhash64("html").alias("lot"), "html").where(F.col("html").isNotNull())
     drawn = F.broadcast(lots.select("lot").distinct().orderBy("lot").limit(sample_pages))
-    sample = lots.join(drawn, "lot").dropDuplicates(["lot"])
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch({"lot": batch["id"], "html": list(map(practice_page, batch["id"].to_pylist()))})
 
+    practice = pages.sparkSession.range(practice_pages).mapInArrow(compose, "lot long, html string")
+    lessons = scratch_table(lots.join(drawn, "lot").dropDuplicates(["lot"]).union(practice), "labelled-pages")
+    votes = lessons.mapInArrow(_token_votes, "token long, vote double").groupBy("token")
+    tallies = votes.agg(F.sum("vote").alias("votes"), F.count("*").alias("pages")).where(F.col("pages") >= _TOKEN_PAGES)
+    token_scores = dict(tallies.select("token", F.round(F.col("votes") / (F.col("pages") + 1), 6)).collect())
+
     schema = "lot long, node long, features array<float>, label boolean"
-    own = sample.mapInArrow(lambda batches: _examples(batches, nodes_per_page), schema)
-    practice = pages.sparkSession.range(practice_pages)
-    practice = practice.mapInArrow(lambda batches: _examples(compose(batches), nodes_per_page), schema)
-    examples = own.union(practice).toArrow().sort_by([("lot", "ascending"), ("node", "ascending")])
+    examples = lessons.mapInArrow(partial(_examples, token_scores, nodes_per_page), schema).toArrow()
     if not len(examples):
         raise ValueError("no page can be labelled; annotate some, or allow practice pages")
+    examples = examples.sort_by([("lot", "ascending"), ("node", "ascending")])
     columns = examples["features"].combine_chunks().flatten().to_numpy().reshape(len(examples), -1).T.copy()
-    return BoostedTrees.fit(columns, examples["label"].to_numpy())
+    return Extractor(token_scores, BoostedTrees.fit(columns, examples["label"].to_numpy()))
 
 
-def main_text(html: Column | str, model: BoostedTrees) -> Column:
+def main_text(html: Column | str, model: Extractor) -> Column:
     """The kept text blocks in page order, joined by single spaces. Empty for null, or if the page has no main text."""
 
     def kernel(pages: pa.Array) -> pa.Array:
         forest = Forest(pages.to_pylist())
-        kept = decode_hierarchy(forest.parent, model.log_odds(_feature_columns(forest)) * _has_text(forest))
-        blocks = {root: [] for root in np.flatnonzero(forest.root == forest.index).tolist()}
-        chosen = np.flatnonzero(kept & forest.is_a("text"))
-        for root, node in zip(forest.root[chosen].tolist(), chosen.tolist()):
-            blocks[root].append(forest.texts[node])
-        return pa.array(map(" ".join, blocks.values()), pa.string())
+        log_odds = model.trees.log_odds(_feature_columns(forest, model.token_scores)) * _has_text(forest)
+        # A phrase may be cut from its block, but any number of phrases say nothing for the block.
+        log_odds = np.where(forest.is_a("phrase"), np.minimum(log_odds, np.finfo(float).tiny), log_odds)
+        return pa.array(kept_texts(forest, decode_hierarchy(forest.parent, log_odds)), pa.string())
 
     return text_function(kernel, "string", _CHUNK_BYTES)(html)
 
 
+def kept_texts(forest: Forest, kept: np.ndarray) -> list[str]:
+    """The text of each page's `kept` nodes."""
+    blocks = {root: [] for root in np.flatnonzero(forest.root == forest.index).tolist()}
+    chosen = np.flatnonzero(kept & forest.is_a("text"))
+    for root, node in zip(forest.root[chosen].tolist(), chosen.tolist()):
+        blocks[root].append(forest.text_of(node, kept))
+    return [" ".join(filter(None, texts)) for texts in blocks.values()]
+
+
 def decode_hierarchy(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     """The set of nodes with the greatest total log-odds that holds the roots and the parent of each of its nodes.
 
@@ -87,38 +116,58 @@ def decode_hierarchy(parents: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
     return np.array(kept)
 
 
-def _feature_columns(forest: Forest) -> np.ndarray:
-    return np.array(list(node_features(forest).values()), np.float32)
+def _feature_columns(forest: Forest, token_scores: TokenScores) -> np.ndarray:
+    return np.array(list(node_features(forest, token_scores).values()), np.float32)
 
 
 def _has_text(forest: Forest) -> np.ndarray:
-    return forest.subtree_sum(forest.chars) > 0
+    return forest.subtree_sum(forest.length) > 0
 
 
-def _examples(batches: Iterator[pa.RecordBatch], nodes_per_page: int) -> Iterator[pa.RecordBatch]:
+def _token_votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page and attribute token, from -1 to 1, how its elements fared where their parent holds main text."""
+    for pages in chunks(batches, "html"):
+        forest, votes = Forest(pages["html"].to_pylist()), defaultdict(list)
+        labels, is_known = _labels(forest)
+        for node in np.flatnonzero(is_known & labels[forest.parent] & (forest.naming > 0)):
+            naming = forest.namings[forest.naming[node]]
+            for token in (token for field in TOKEN_FIELDS for token in getattr(naming, field)):
+                votes[forest.root[node], token].append(1 if labels[node] else -1)
+        if votes:
+            yield pa.record_batch({"token": [token for _, token in votes], "vote": list(map(fmean, votes.values()))})
+
+
+def _examples(
+    token_scores: TokenScores, nodes_per_page: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for pages in chunks(batches, "html"):
         forest = Forest(pages["html"].to_pylist())
-        labels, columns = forest.subtree_sum(_main_blocks(forest)) > 0, _feature_columns(forest)
-        roots = np.flatnonzero(forest.root == forest.index)
-        usable = _has_text(forest) & labels[forest.root] & (forest.root != forest.index)
-        for lot, root in zip(pages["lot"].to_pylist(), roots):
-            nodes = root + np.flatnonzero(usable[root : forest.end[root]])
-            nodes = np.random.default_rng(abs(lot)).permutation(nodes)[:nodes_per_page]
+        (labels, is_known), columns = _labels(forest), _feature_columns(forest, token_scores)
+        is_named = forest.naming + forest.naming[forest.parent] > 0
+        interest = np.where(is_named & labels[forest.parent[forest.parent]], _NAMED_WEIGHT, 1)
+        for lot, root in zip(pages["lot"].to_pylist(), np.flatnonzero(forest.root == forest.index)):
+            nodes = root + np.flatnonzero(is_known[root : forest.end[root]])
+            waits = np.random.default_rng(abs(lot)).exponential(size=len(nodes)) / interest[nodes]
+            nodes = nodes[np.argsort(waits)[:nodes_per_page]]
             features = list_array(columns[:, nodes].T.ravel(), np.arange(len(nodes) + 1) * len(columns))
             yield pa.record_batch(
                 {"lot": np.full(len(nodes), lot), "node": nodes - root, "features": features, "label": labels[nodes]}
             )
 
 
-def _main_blocks(forest: Forest) -> np.ndarray:
-    """The text blocks that a page's annotations, or else its markup, declare to be main text."""
+def _labels(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each node holds main text by its page's annotations, or else by its markup, and whether that is known."""
     wanted = forest.has("wanted")
     annotated = wanted | forest.has("unwanted")
+    has_annotations = forest.subtree_sum(annotated)[forest.root] > 0
 
     headline, landmark = forest.headline(), forest.nearest(forest.is_a("landmark"))
     in_article = (landmark == landmark[headline]) & (landmark != forest.root)
-    undisturbed = forest.nearest(forest.looks_like_boilerplate) <= landmark
+    undisturbed = forest.nearest(is_furniture(forest)) <= landmark
     by_markup = in_article & (undisturbed | (forest.nearest(forest.is_a("headline")) == headline))
 
-    has_annotations = forest.subtree_sum(annotated)[forest.root] > 0
-    return forest.is_a("text") & np.where(has_annotations, wanted[forest.nearest(annotated)], by_markup)
+    is_main = np.where(has_annotations, wanted[forest.nearest(annotated)], by_markup)
+    labels = forest.subtree_sum(forest.length * is_main) > 0
+    # Tags do not say whether a named part of an article is one of its sections or an advert.
+    is_open = by_markup & (forest.nearest(forest.has("names")) > landmark) & ~has_annotations
+    return labels, _has_text(forest) & labels[forest.root] & (forest.root != forest.index) & ~is_open

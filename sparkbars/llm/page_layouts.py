@@ -1,14 +1,32 @@
 """Practice pages for the extraction model: random layouts of filler text, in which the main text is annotated.
 
 The pages of a corpus that can label themselves are those with tidy semantic markup. These layouts add the others: parts
-known only by their class names, or by nothing but their shape and place.
+known only by their names, or by nothing but their shape and place, and articles whose own parts have misleading names.
 """
 
 from __future__ import annotations
 
 from random import Random
-
-from sparkbars.llm.dom import ATTRIBUTE_TOKENS
+from string import ascii_lowercase
+
+# Words with which the authors of pages commonly name each part.
+_PART_WORDS = {
+    "content": "article body content entry main post prose story text",
+    "navigation": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination tabs toolbar topbar",
+    "frame": "bottom colophon contentinfo copyright foot footer head header legal masthead top",
+    "sidebar": "aside complementary popular rail recommended related side sidebar teaser trending widget",
+    "advert": "ad ads adsense advert advertisement advertising adverts banner promo promotion sponsor sponsored",
+    "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice notification overlay paywall popup",
+    "comment": "comment comments discussion feedback replies reply respond responses thread",
+    "action": "byline form login meta newsletter search share sharing signup social subscribe tags",
+}
+_COMPOUNDS = "post-{} site-{} page-{} user-{} {}-box {}-list {}-area {}-wrapper {}-container {}Block {}_2".split()
+
+# Classes that only style an element.
+_STYLES = (
+    "lead intro note caption highlight dropcap small large muted center clearfix text-left text-right align-top "
+    "align-bottom margin-top margin-bottom padding-top padding-bottom border-top border-bottom side-by-side"
+).split()
 
 _WANTED, _UNWANTED = ' data-main-text="yes"', ' data-main-text="no"'
 
@@ -23,8 +41,11 @@ class _Composer(Random):
         self.tag_share, self.name_share = self.choice([(1, 0.5), (0.8, 1), (0, 1), (0, 0.7), (0.3, 0.3), (0, 0)])
 
     def page(self) -> str:
+        if self.chance(0.08):
+            return self.some(0.5, self.menu) + self.article()
         column = self.some(0.3, self.menu, self.advert) + self.article()
-        column += self.some(0.35, self.comments, self.links, self.form)
+        is_closed = column.endswith("</article>")
+        column += self.some(0.35, lambda: self.comments(anonymous=is_closed), self.links, self.form)
         if self.chance(0.5):
             column = self.part("main", "content", column)
         columns = self.sample([column, self.some(0.6, self.sidebar), self.some(0.2, self.advert)], 3)
@@ -36,37 +57,65 @@ class _Composer(Random):
 
     def article(self) -> str:
         tag, scale = self.choice(["p"] * 8 + ["div", ""]), self.choice([8, 25, 60, 60, 150])
-        blocks = []
+        blocks, phrase_share = [], self.choice([0, 0.1, 0.4])
         for _ in range(self.choice([1, 1, 2, 3, 4, 6, 9, 14])):
             text = self.prose(scale) + self.some(0.15, self.link) + self.some(0.1, lambda: self.prose(scale))
-            blocks.append(f"<{tag}>{text}</{tag}>" if tag else f"{text}<br><br>")
+            text += self.some(phrase_share, self.phrase, self.inline_aside)
+            blocks.append(f"<{tag}{self.own_name()}>{text}</{tag}>" if tag else f"{text}<br><br>")
             blocks.append(self.some(0.25, self.illustration) + self.some(0.08, self.interruption))
-        if self.chance(0.15):
-            size = self.choice([2, 4, 6])
+        if self.chance(0.3):
+            size, share = self.choice([2, 4, 6]), self.choice([0.5, 1])
             sections = ("".join(blocks[at : at + size]) for at in range(0, len(blocks), size))
-            blocks = [self.part("section", "content", section) for section in sections]
-        body = "".join(blocks)
+            blocks = [self.section(section) if self.chance(share) else section for section in sections]
+        body = "".join(blocks) + self.some(0.25, lambda: self.section(f"<p>{self.prose(self.choice([10, 30]))}</p>"))
         if self.chance(0.4):
             body = self.part("div", "content", body)
 
         level = self.choice(["h1"] * 7 + ["h2", "h2", ""])
-        headline = f"<{level}{_WANTED}>{self.words(self.randint(1, 12))}</{level}>" if level else ""
+        title = self.link(12) if self.chance(0.15) else self.words(self.randint(1, 12))
+        headline = f"<{level}{_WANTED}>{title}</{level}>" if level else ""
         if self.chance(0.2):
             headline = self.part("header", "frame", headline)
-        ending = self.some(0.2, self.interruption, lambda: self.comments(plainly=True))
+        ending = self.some(0.2, self.interruption, lambda: self.comments(plainly=self.chance(0.7)))
+        if self.chance(0.05) and tag == "p":
+            return headline + self.several(1, 6, lambda: f"<p{_WANTED}>{self.prose(scale)}</p>")
         if self.chance(0.15):
             return headline + self.part("article", "content", body + ending, _WANTED)
         return self.part("article", "content", headline + body + ending, _WANTED)
 
+    def section(self, inner: str) -> str:
+        heading = self.some(0.6, lambda: f"<h2>{self.words(self.randint(1, 7))}</h2>")
+        if self.chance(0.3):
+            return self.part("section", "content", heading + inner)
+        return f"<section{self.own_name(0.9, 0.8)}>{heading}{inner}</section>"
+
+    def own_name(self, share: float = 0.15, anchor_share: float = 0.3) -> str:
+        """Now and then a name for a part of the article: a style, or an anchor from a title about anything."""
+        if not self.chance(share):
+            return ""
+        words = [self.coinage() for _ in range(self.choice([1, 1, 1, 2, 3]))]
+        words += [self.choice(self.choice(list(_PART_WORDS.values())).split())] * self.chance(0.6)
+        anchor, style = "-".join(self.sample(words, len(words))), self.choice([self.coinage(), self.choice(_STYLES)])
+        return f' id="{anchor}"' if self.chance(anchor_share) else f' class="{style}"'
+
+    def phrase(self) -> str:
+        tag = self.choice(["span", "em", "code"])
+        return f" <{tag}{self.own_name(1)}>{self.prose(self.choice([2, 8, 30]))}</{tag}>"
+
+    def inline_aside(self) -> str:
+        tag, purpose = self.choice(["span", "ins"]), self.choice(["advert", "advert", "notice", "action"])
+        name = ' style="display:none"' if self.chance(0.3) else self.name(purpose, telling=True)
+        return f" <{tag}{name}{_UNWANTED}>{self.prose(self.choice([2, 8, 30]))}</{tag}>"
+
     def illustration(self) -> str:
         """Main text that is not a paragraph."""
         cells = self.randint(2, 4)
         return self.choice(
             [
-                f"<h2>{self.words(self.randint(1, 7))}</h2>",
-                f"<h3>{self.prose(5)}</h3>",
-                f"<ul>{self.several(2, 6, lambda: f'<li>{self.prose(10)}</li>')}</ul>",
-                f"<blockquote><p>{self.prose(30)}</p></blockquote>",
+                f"<h2{self.own_name(0.5, 0.8)}>{self.words(self.randint(1, 7))}</h2>",
+                f"<h3{self.own_name(0.5, 0.8)}>{self.prose(5)}</h3>",
+                f"<ul{self.own_name()}>{self.several(2, 6, lambda: f'<li>{self.prose(10)}</li>')}</ul>",
+                f"<blockquote{self.own_name()}><p>{self.prose(30)}</p></blockquote>",
                 f"<pre>{self.prose(20)}</pre>",
                 f"<figure><img><figcaption>{self.prose(10)}</figcaption></figure>",
                 f"<table>{self.several(1, 3, lambda: '<tr>' + f'<td>{self.prose(3)}</td>' * cells)}</table>",
@@ -75,10 +124,12 @@ class _Composer(Random):
 
     def interruption(self) -> str:
         """Something inside the article that is no part of it, and shows so."""
-        box = self.part("aside", self.choice(["advert", "sidebar", "notice", "action"]), self.blurb(), plainly=True)
+        purpose = self.choice(["advert", "sidebar", "notice", "action"])
+        box = self.part("aside", purpose, self.blurb(), plainly=True)
+        remark = f'<p class="{self.choice(_PART_WORDS[purpose].split())}"{_UNWANTED}>{self.prose(15)}</p>'
         hidden = f'<div style="display: none"{_UNWANTED}>{self.blurb()}</div>'
         closing = self.part("footer", "frame", self.blurb(), plainly=True)
-        return self.choice([box, box, box, hidden, closing, self.links(), self.form()])
+        return self.choice([box, box, box, remark, hidden, closing, self.inline_aside(), self.links(), self.form()])
 
     def masthead(self) -> str:
         name = self.choice(["<h1>{}</h1>", "<div>{}</div>", "{}"]).format(self.choice([self.link(), self.words(1)]))
@@ -100,16 +151,21 @@ class _Composer(Random):
         parts = self.some(0.5, self.links, self.advert, self.form, self.blurb, lambda: self.several(1, 3, teaser))
         return self.part("aside", "sidebar", self.some(0.5, self.caption) + parts)
 
-    def comments(self, plainly: bool = False) -> str:
+    def comments(self, plainly: bool = False, anonymous: bool = False) -> str:
         item, scale = self.choice(["div", "div", "li", "article"]), self.choice([15, 40, 90])
-        author = self.choice(["<div>{}</div>", '<a href="">{}</a>', "<b>{}</b>", "<h4>{}</h4>", *[""] * plainly])
-        name = self.choice(["", self.name("comment")])
+        unsigned = [""] * 2 * (plainly or anonymous)
+        author = self.choice(["<div>{}</div>", '<a href="">{}</a>', "<b>{}</b>", "<h4>{}</h4>", *unsigned])
+        name, is_bare = self.choice(["", self.name("comment")]), self.chance(0.25)
 
         def comment() -> str:
             text = self.several(1, self.choice([1, 1, 3]), lambda: f"<p>{self.prose(scale)}</p>")
-            return f"<{item}{name}>{author.format(self.words(2))}{text}{self.some(0.3, self.link)}</{item}>"
+            signed = author.format(self.words(2)) + (self.prose(scale) if is_bare else text)
+            return f"<{item}{name}{_UNWANTED}>{signed}{self.some(0.3, self.link)}</{item}>"
 
-        inner = self.some(0.7, self.caption) + self.several(1, 5, comment) + self.some(0.3, self.form)
+        if not plainly and self.chance(0.4):
+            return self.several(3, 8, comment)
+        entry = (lambda: f"<p>{self.prose(scale)}</p>") if plainly and self.chance(0.25) else comment
+        inner = self.some(0.7, self.caption) + self.several(1, 7, entry) + self.some(0.3, self.form)
         return self.part("div" if plainly else "section", "comment", inner, plainly=plainly)
 
     def form(self) -> str:
@@ -143,8 +199,16 @@ class _Composer(Random):
 
     def name(self, purpose: str, telling: bool = False) -> str:
         if telling or self.chance(self.name_share):
-            return f' class="{self.choice(["", "", "", "post-"])}{self.choice(ATTRIBUTE_TOKENS[purpose].split())}"'
-        return self.choice(["", ' class="x1"'])
+            word, compound = self.choice(_PART_WORDS[purpose].split()), self.choice(["{}", self.choice(_COMPOUNDS)])
+            if self.chance(0.25):
+                return f' id="{compound.format(word)}"'
+            other = self.choice(["", "", "", f"-{self.coinage()}", f" {self.coinage()}"])
+            return f' class="{compound.format(word)}{other}"'
+        return self.choice(["", f' class="{self.coinage()}"'])
+
+    def coinage(self) -> str:
+        """A word that no other page is likely to use."""
+        return "".join(self.choices(ascii_lowercase, k=7))
 
     def blurb(self) -> str:
         text = self.prose(self.choice([10, 20, 50])) + self.some(0.3, self.link)

@@ -38,7 +38,7 @@ def random_turns(random, conv_id, count):
     roles = ["user", "assistant"] * 4 + ["system", "tool", "agent", "User", "", None]
     for _ in range(count):
         turn = random.choice([None, *[random.randrange(2 * count)] * 12])
-        text = f"Line {random.randrange(2 * count)}" + random.choice([".", "?", "! \n", ".", "", ". "])
+        text = f"Line {random.randrange(2 * count)}" + random.choice([".", "?", "! \n", ".", "", ".\u00a0"])
         yield conv_id, turn, random.choice(roles), random.choice([None, "", " \t\v", *[text] * 20])
 
 

@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sparkbars.llm import extraction, queries
 from sparkbars.llm.boosting import BoostedTrees
-from sparkbars.llm.dom import Forest, node_features
+from sparkbars.llm.dom import Forest
+from sparkbars.llm.node_features import node_features
 from sparkbars.llm.page_layouts import practice_page
 from tests.llm.samples import in_any_order, table_rows, with_clashing_columns
 
@@ -40,6 +42,28 @@ LAYOUTS = {
     "hidden": f"""<article><h1>A crossing</h1>{BODY}<div hidden>{OPINION}</div>
         <form><p>Sign up.</p><input></form></article>""",
     "bare": f"<h1>A crossing</h1>{BODY}",
+    "linked headline": f'<nav>{LINKS}</nav><article><h1><a href="/a">A crossing</a></h1>{BODY}</article>',
+    "unnamed comments": f"<article><h1>A crossing</h1>{BODY}</article><div>{f'<div>{OPINION}</div>' * 6}</div>",
+    "loose comments": f"<article><h1>A crossing</h1>{BODY}</article>{'<div>Great read, thank you.</div>' * 6}",
+}
+
+NOTE = "The line was opened long ago, and few remember why."
+
+# Markup inside an article, after its last paragraph, and the text that it adds.
+INSERTS = {
+    f'<p class="margin-top">{NOTE}</p>': NOTE,
+    f'<section id="legal-history"><h2>Legal history</h2><p>{NOTE}</p></section>': f"Legal history {NOTE}",
+    f'<section id="social-impact"><p>{NOTE}</p></section>': NOTE,
+    f'<h2 id="rail-links">Rail links</h2><p>{NOTE}</p>': f"Rail links {NOTE}",
+    '<ins class="ad">Buy boats, now at half the price.</ins>': "",
+    f'<p>{NOTE} <span class="advert">Buy <span>boats</span> today.</span> It still runs.</p>': f"{NOTE} It still runs.",
+    f'<p>{NOTE} It st<span style="display:none">cheap boats</span>ill runs.</p>': f"{NOTE} It still runs.",
+    f'<p>{NOTE} It <span class="term">still</span> runs.</p>': f"{NOTE} It still runs.",
+    f"<p>{NOTE} It is un<x-stress>believ</x-stress>a<blink>ble</blink>.</p>": f"{NOTE} It is unbelievable.",
+    "<script src=/js/>var x = 1;</script>": "",
+    f"<p>{NOTE}<svg><svg><text>1</text></svg><svg/><text>axis label</text></svg></p>": NOTE,
+    f"<related-stories><p>{NOTE}</p></related-stories>": "",
+    f"<div><b>Sam</b>{OPINION}</div>" * 6: "",
 }
 
 FRAGMENTS = "< > </ / <p> </p> <li> <a href </a> <h1> <span class=ad = ' \" <!-- --> <svg &# 1 x".split()
@@ -69,14 +93,34 @@ def test_hand_written_layouts(extract):
     assert dict(zip(LAYOUTS, extract(list(LAYOUTS.values())))) == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
+def test_names_inside_an_article_remove_what_they_should_and_no_more(extract):
+    found = extract([f"<nav>{LINKS}</nav><article><h1>A crossing</h1>{BODY}{insert}</article>" for insert in INSERTS])
+    assert {insert: text.removeprefix(ARTICLE).strip() for insert, text in zip(INSERTS, found)} == INSERTS
+
+
+def test_attribute_words_are_learned_from_the_corpus(spark):
+    def page(inside, outside=""):
+        return f"{outside}<article><h1>A crossing</h1>{BODY}{inside}{BODY}</article>"
+
+    advert = f'<div class="werbung">{NOTE}</div>'
+    corpus = spark.createDataFrame([(page(f"<p>Part {number}.</p>", advert),) for number in range(20)], "html string")
+    found = corpus.select(extraction.main_text(F.lit(page(advert)), extraction.fit_extractor(corpus))).first()[0]
+    assert found == ARTICLE + ARTICLE[10:]
+
+
+def test_an_unknown_attribute_word_removes_nothing(extract):
+    page = f'<article><h1>A crossing</h1>{BODY}<div class="werbung">{NOTE}</div>{BODY}</article>'
+    assert extract([page]) == [f"{ARTICLE} {NOTE}{ARTICLE[10:]}"]
+
+
 def test_held_out_layouts_without_their_annotations(extract):
     pages, expected = [practice_page(seed) for seed in range(10**6, 10**6 + 300)], []
     for page in pages:
         forest = Forest([page])
         wanted = forest.has("wanted")[forest.nearest(forest.has("wanted") | forest.has("unwanted"))]
-        expected.append(" ".join(text for text, keep in zip(forest.texts, wanted) if text and keep))
+        expected += extraction.kept_texts(forest, wanted)
     found = extract([re.sub(r' data-main-text="\w+"', "", page) for page in pages])
-    assert np.mean([one == other for one, other in zip(found, expected)]) > 0.8
+    assert np.mean([one == other for one, other in zip(found, expected)]) > 0.85
 
 
 def test_odd_pages(extract):
@@ -98,7 +142,7 @@ def test_text_blocks_of_broken_markup():
 def test_any_markup_gives_a_sound_tree_and_finite_features(parts):
     forest = Forest([" ".join(parts), "".join(parts)])
     assert ((forest.parent <= forest.index) & (forest.end <= forest.end[forest.parent])).all()
-    assert np.isfinite(list(node_features(forest).values())).all()
+    assert np.isfinite(list(node_features(forest, {}).values())).all()
 
 
 @settings(deadline=None, max_examples=100)
