@@ -35,25 +35,24 @@ def as_of_join(
     twice. `bucket` and `min_slice_rows` change how the work is shared out, never the result.
     """
     time = series.order[0]
-    asked = rows.select(
-        *series.keys, F.col(at).alias("time"), F.struct("*").alias("row"), F.xxhash64(F.struct("*")).alias("row_key")
-    )
+    asked = rows.select(*series.keys, F.col(at).alias("_time"), F.struct("*").alias("_row"))
+    asked = asked.withColumn("_row_key", F.xxhash64("_row"))
     timeline = asked.unionByName(_reachable(versions, series, asked, bucket), allowMissingColumns=True)
 
     # A version has no row key, and so comes before the rows of its instant.
-    order = Series(series.keys, ("time", "row_key"))
-    met = with_earlier(timeline, order, {"met": running_max(F.col("version"))}, min_slice_rows)
-    age = F.unix_micros("time") - F.unix_micros(F.col("met")[time])
-    version = F.col("met") if max_age is None else F.when(age <= micros(max_age), F.col("met"))
-    return met.where(F.isnotnull("row")).select("row.*", version.alias(name))
+    order = Series(series.keys, ("_time", "_row_key"))
+    met = with_earlier(timeline, order, {"_met": running_max(F.col("_version"))}, min_slice_rows)
+    age = F.unix_micros("_time") - F.unix_micros(F.col("_met")[time])
+    version = F.col("_met") if max_age is None else F.when(age <= micros(max_age), F.col("_met"))
+    return met.where(F.isnotnull("_row")).select("_row.*", version.alias(name))
 
 
 def _reachable(versions: DataFrame, series: Series, asked: DataFrame, bucket: timedelta) -> DataFrame:
     """(keys, time, version). Per bucket, one version stands for all before the first time asked, one for all after."""
     time = F.col(series.order[0])
     values = [column for column in versions.columns if column not in (*series.keys, *series.order)]
-    spans = asked.groupBy(interval_number("time", bucket).alias("_bucket")).agg(
-        F.min("time").alias("_first_asked"), F.max("time").alias("_last_asked")
+    spans = asked.groupBy(interval_number("_time", bucket).alias("_bucket")).agg(
+        F.min("_time").alias("_first_asked"), F.max("_time").alias("_last_asked")
     )
     earliest_use = F.when(time <= F.col("_last_asked"), F.greatest(time, "_first_asked"))
     return (
@@ -61,6 +60,6 @@ def _reachable(versions: DataFrame, series: Series, asked: DataFrame, bucket: ti
         .withColumn("_bucket", interval_number(time, bucket))
         .join(lookup_side(spans), "_bucket", "left")
         .groupBy(*series.keys, "_bucket", earliest_use)
-        .agg(F.max(F.struct(*series.order, *values)).alias("version"))
-        .select(*series.keys, F.col("version")[series.order[0]].alias("time"), "version")
+        .agg(F.max(F.struct(*series.order, *values)).alias("_version"))
+        .select(*series.keys, F.col("_version")[series.order[0]].alias("_time"), "_version")
     )

@@ -1,8 +1,8 @@
 """Accounts valued at any moments, each at the prices that prevailed then.
 
-An account that trades a lot has both many trades and many moments, so the two are not paired. Its moments fall into
-spells during which no price in the market moves, such as a day known only by its closes. A trade is priced once per
-spell that it is open in, and that value counts for a whole range of the account's moments.
+An account that trades a lot has both many trades and many moments, so the two are not paired. A trade is priced once per
+day on which its account is valued, and that value counts for the whole range of the day's moments. Only where its
+symbol traded between those moments is the account's net position priced at each of them.
 """
 
 from __future__ import annotations
@@ -13,22 +13,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkbars.functions.clock import DAY, HOUR, interval_number, micros, utc_midnight
+from sparkbars.functions.clock import DAY, HOUR, interval_number, interval_start, micros, utc_midnight
 from sparkbars.operators.as_of import as_of_join
 from sparkbars.operators.joins import lookup_side
 from sparkbars.operators.series import Series
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, running_sum, with_earlier
 from sparkbars.operators.ticks import priced_ticks
 from sparkbars.operators.trades import direction
-from sparkbars.sources.scratch import checkpointed
+from sparkbars.sources.scratch import checkpointed, scratch_table
 
 # A close has no tick_id, so at an equal time any print comes after it.
 QUOTES = Series(("symbol",), ("quoted_at", "tick_id"))
 FIGURES = ("open_trades", "unpriced", "market_value", "unrealized_pnl")
 
 # What happens on an account's timeline, in the order that holds within one instant.
-_ENTRY, _EXIT, _SPELL, _MOMENT = range(4)
+_ENTRY, _EXIT, _DAY, _MOMENT = range(4)
 _NEVER = 2**63 - 1
+_AMOUNTS = ("trades", "shares", "cost")
 
 
 def market_quotes(ticks: DataFrame, bars: DataFrame) -> DataFrame:
@@ -56,31 +57,15 @@ def value_open_trades(
     marked at its symbol's latest quote, however old; without one it is `unpriced` and adds nothing. Moments with a null
     are ignored.
     """
-    timeline = _timeline(trades, quotes, moments, min_slice_rows)
-    spells = timeline.where(F.col("event") == _SPELL).select(
-        "account_id",
-        F.col("spells").alias("spell"),
-        F.timestamp_micros("time").alias("priced_at"),
-        F.col("moments").alias("spell_first"),
-        (F.col("moments") + F.col("size")).alias("spell_end"),
-    )
-    pieces = (
-        _open_spans(timeline)
-        .withColumn("spell", F.explode(F.sequence(F.greatest("first_spell", F.lit(0)), "last_spell")))
-        .join(spells, ["account_id", "spell"])
-        .withColumns({"first": F.greatest("first", "spell_first"), "end": F.least("end", "spell_end")})
-        .where("first < end")
-        .groupBy("account_id", "symbol", "priced_at", "first", "end")
-        .agg(*_sums(["trades", "shares", "cost"]))
+    timeline = _timeline(trades, moments, min_slice_rows)
+    numbered = timeline.where(F.col("event") == _MOMENT).select(
+        "account_id", F.col("moments").alias("position"), F.timestamp_micros("time").alias("valued_at")
     )
-    marked = as_of_join(checkpointed(pieces), "priced_at", quotes, QUOTES, "quote", min_slice_rows=min_slice_rows)
+    pieces = scratch_table(_of_one_price(_daily_pieces(timeline), quotes, numbered), "pieces")
+    marked = as_of_join(pieces, "valued_at", quotes, QUOTES, "quote", min_slice_rows=min_slice_rows)
     value = F.col("shares") * F.col("quote.price")
     figures = (F.col("trades"), F.when(F.isnull("quote"), F.col("trades")), value, value - F.col("cost"))
     valued = marked.withColumns({name: F.coalesce(figure, F.lit(0)) for name, figure in zip(FIGURES, figures)})
-
-    numbered = timeline.where(F.col("event") == _MOMENT).select(
-        "account_id", F.col("moments").alias("position"), F.timestamp_micros("time").alias("valued_at")
-    )
     totals = range_totals(valued, ["account_id"], FIGURES)
     return numbered.join(totals, ["account_id", "position"]).drop("position")
 
@@ -115,41 +100,70 @@ def range_totals(ranges: DataFrame, keys: Sequence[str], values: Sequence[str])
     )
 
 
-def _timeline(trades: DataFrame, quotes: DataFrame, moments: DataFrame, min_slice_rows: int) -> DataFrame:
-    """Each account's events, with how many of its `moments` and `spells` began before each."""
+def _timeline(trades: DataFrame, moments: DataFrame, min_slice_rows: int) -> DataFrame:
+    """Each account's events, with how many of its `moments`, and of the `days` that have one, began before each."""
 
     def events(rows: DataFrame, event: int, time: str, *columns: Column | str) -> DataFrame:
         instant = F.coalesce(F.unix_micros(time), F.lit(_NEVER)).alias("time")
         return rows.select("account_id", instant, F.lit(event).alias("event"), *columns)
 
     moments = checkpointed(moments.select("account_id", "valued_at").dropna().distinct())
+    days = moments.groupBy("account_id", interval_number("valued_at", DAY)).agg(
+        F.min("valued_at").alias("valued_at"), F.max("valued_at").alias("last_valued_at"), F.count("*").alias("size")
+    )
     shares = direction() * F.col("quantity").cast("double")
     position = ("trade_id", "symbol", shares.alias("shares"), (shares * F.col("entry_price")).alias("cost"))
     parts = (
         events(trades, _ENTRY, "entry_date", *position),
         events(trades, _EXIT, "exit_date", *position),
-        events(_spells(moments, quotes), _SPELL, "valued_at", "size"),
+        events(days, _DAY, "valued_at", "last_valued_at", "size"),
         events(moments, _MOMENT, "valued_at"),
     )
     together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-    counted = {"spells": _SPELL, "moments": _MOMENT}
+    counted = {"days": _DAY, "moments": _MOMENT}
     counts = {name: running_sum((F.col("event") == event).cast("long")) for name, event in counted.items()}
     order = Series(("account_id",), ("time", "event", "trade_id"))
     return checkpointed(with_earlier(together, order, counts, min_slice_rows).fillna(0, list(counted)))
 
 
-def _spells(moments: DataFrame, quotes: DataFrame) -> DataFrame:
-    """The first moment and `size` of each spell. A day's moments before all its quotes form one, as do those after."""
-    days = quotes.groupBy(interval_number("quoted_at", DAY).alias("day")).agg(
-        F.min("quoted_at").alias("first_quote"), F.max("quoted_at").alias("last_quote")
+def _daily_pieces(timeline: DataFrame) -> DataFrame:
+    """The `_open_spans` cut at midnights, each with the first and the last moment of its account on that day."""
+    days = timeline.where(F.col("event") == _DAY).select(
+        "account_id",
+        F.col("days").alias("day_no"),
+        F.timestamp_micros("time").alias("valued_at"),
+        "last_valued_at",
+        F.col("moments").alias("day_first"),
+        (F.col("moments") + F.col("size")).alias("day_end"),
     )
-    prices_of = F.when(F.col("valued_at") >= F.col("first_quote"), F.least("valued_at", "last_quote"))
     return (
-        moments.withColumn("day", interval_number("valued_at", DAY))
-        .join(lookup_side(days), "day", "left")
-        .groupBy("account_id", "day", prices_of)
-        .agg(F.min("valued_at").alias("valued_at"), F.count("*").alias("size"))
+        _open_spans(timeline)
+        .withColumn("day_no", F.explode(F.sequence(F.greatest("first_day", F.lit(0)), "last_day")))
+        .join(days, ["account_id", "day_no"])
+        .withColumns({"first": F.greatest("first", "day_first"), "end": F.least("end", "day_end")})
+        .where("first < end")
+    )
+
+
+def _of_one_price(pieces: DataFrame, quotes: DataFrame, numbered: DataFrame) -> DataFrame:
+    """Daily pieces, cut into single moments where their symbol may have been quoted between those."""
+    intraday = quotes.where(F.col("quoted_at") > interval_start("quoted_at", DAY))
+    trading = intraday.groupBy("symbol", interval_number("quoted_at", DAY).alias("day")).agg(
+        F.min("quoted_at").alias("first_quote"), F.max("quoted_at").alias("last_quote")
+    )
+    dated = pieces.withColumn("day", interval_number("valued_at", DAY))
+    judged = dated.join(lookup_side(trading), ["symbol", "day"], "left")
+    may_move = F.expr("(last_quote > valued_at AND first_quote <= last_valued_at) IS TRUE")
+    single = (
+        judged.where(may_move)
+        .withColumn("position", F.explode(F.sequence("first", F.col("end") - 1)))
+        .groupBy("account_id", "symbol", "position")
+        .agg(*_sums(_AMOUNTS))
+        .join(numbered, ["account_id", "position"])
+        .withColumns({"first": F.col("position"), "end": F.col("position") + 1})
     )
+    columns = ["account_id", "symbol", "valued_at", "first", "end", *_AMOUNTS]
+    return judged.where(~may_move).select(columns).union(single.select(columns))
 
 
 def _open_spans(timeline: DataFrame) -> DataFrame:
@@ -161,8 +175,8 @@ def _open_spans(timeline: DataFrame) -> DataFrame:
     edges = {
         "first": at(_ENTRY, "moments"),
         "end": at(_EXIT, "moments"),
-        "first_spell": at(_ENTRY, "spells") - 1,
-        "last_spell": at(_EXIT, "spells") - 1,
+        "first_day": at(_ENTRY, "days") - 1,
+        "last_day": at(_EXIT, "days") - 1,
     }
     return (
         timeline.where(F.col("event").isin(_ENTRY, _EXIT))
