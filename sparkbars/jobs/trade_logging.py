@@ -68,6 +68,9 @@ class TradeLog:
         self._table = StoredTable(spark, f"{folder}/trade_log", _month_label(), _LOG_OPTIONS)
         self._last_id = StoredTable(spark, f"{folder}/last_log_id")
         self.summaries = LogSummaries(spark, folder)
+        if self._table.exists() and not self._last_id.exists():
+            # A log stored as a plain table gets its partitions and keys once.
+            self._take_ids(self._table.replace(_with_key(self.read())))
 
     @classmethod
     def starting_from(cls, history: DataFrame, folder: str) -> TradeLog:
@@ -117,9 +120,12 @@ class TradeLog:
     def _add(self, numbered: DataFrame, once: Once | None) -> None:
         """The ids are marked as taken first, so a stop in between leaves a gap and never a clash."""
         if not numbered.isEmpty():
-            self._last_id.replace(numbered.agg(F.max("log_id").alias("log_id")))
+            self._take_ids(numbered)
             self._table.append(_with_key(numbered), once)
 
+    def _take_ids(self, numbered: DataFrame) -> None:
+        self._last_id.replace(numbered.agg(F.max("log_id").alias("log_id")))
+
 
 def log_folder_trades(spark: SparkSession, bar_folder: str, log: TradeLog, run_id: str | None = None) -> DataFrame:
     """Backtest the folder with the basic strategy, log its trades, rebuild the summaries and describe the result."""

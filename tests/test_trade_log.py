@@ -76,6 +76,14 @@ def test_a_stop_before_the_rows_are_stored_loses_and_repeats_nothing(spark, tmp_
     assert log.read().select("log_id").distinct().count() == log.read().count() == len(EDITED_LOG) + 1
 
 
+def test_a_log_stored_as_a_plain_table_goes_on_without_repeats(spark, tmp_path):
+    StoredTable(spark, f"{tmp_path}/trade_log").append(table(spark, EDITED_LOG, SCHEMAS["trade_log"]))
+    log = TradeLog(spark, str(tmp_path))
+    sales = buys(spark, ("A", date(2024, 1, 5)), ("B", date(2024, 1, 5))).withColumn("action", F.lit("SELL"))
+    assert column(log.append_new(sales), "symbol") == ["B"]
+    assert column(log.read().where("log_id > 9"), "symbol") == ["B"]
+
+
 def test_a_hand_worked_repair(spark, tmp_path):
     log = table(spark, EDITED_LOG[::-1], SCHEMAS["trade_log"])
     for _ in range(2):
