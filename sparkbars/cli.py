@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import dataclasses
+import warnings
 from collections.abc import Sequence
 from functools import partial
 from typing import TypeVar
@@ -79,13 +80,16 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _basic_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backtest the basic strategy on the CSV files."""
     thresholds, rules = _settings(DEFAULT_THRESHOLDS, args), _settings(BASIC_RULES, args)
-    return file_backtests.run_basic_backtest(spark, args.bar_folder, args.output, thresholds, rules)
+    profit = file_backtests.run_basic_backtest(spark, args.bar_folder, args.output, thresholds, rules)
+    _warn_unless_tested(profit.where("bars > 0"), args.bar_folder)
+    return profit
 
 
 def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Backtest the multi-factor strategy on the CSV files and report the portfolio."""
     thresholds, rules = _settings(DEFAULT_THRESHOLDS, args), _settings(RISK_RULES, args)
     backtest = file_backtests.run_multifactor_backtest(spark, args.bar_folder, args.output, thresholds, rules)
+    _warn_unless_tested(backtest.metrics, args.bar_folder)
     return file_backtests.report_portfolio(backtest, args.output)
 
 
@@ -190,6 +194,11 @@ def _full_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return full_run.run_everything(spark, fetch, tickers, args.bar_folder, args.output, args.period, *settings)
 
 
+def _warn_unless_tested(files: DataFrame, bar_folder: str) -> None:
+    if files.isEmpty():
+        warnings.warn(f"{bar_folder} holds no daily bars; times of day and quoted fields need timestamped-backtest")
+
+
 def _tickers(spark: SparkSession, args: argparse.Namespace) -> DataFrame | list[str]:
     return args.tickers.split(",") if args.tickers else load_table(spark, args.data_dir, "watchlist")
 

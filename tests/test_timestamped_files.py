@@ -103,6 +103,13 @@ def test_files_without_a_bar_are_reported_and_the_others_are_traded(spark, tmp_p
     ]
 
 
+def test_the_daily_backtest_says_when_it_finds_no_daily_bars(spark, tmp_path):
+    (folder := tmp_path / "bars").mkdir()
+    (folder / "A.csv").write_text("Datetime,Close,Volume\n2024-01-02 09:15:00,5,1\n")
+    with pytest.warns(UserWarning, match="timestamped-backtest"):
+        main(["basic-backtest", "--bar-folder", str(folder), "--output", str(tmp_path)])
+
+
 def test_an_unknown_strategy_is_refused_with_the_known_ones(spark, tmp_path):
     with pytest.raises(ValueError, match="basic, multifactor"):
         run_timestamped_backtest(spark, str(tmp_path), str(tmp_path), ["momentum"])
