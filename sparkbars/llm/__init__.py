@@ -1,4 +1,4 @@
-"""Preparing text corpora for language-model training: extraction, filtering, deduplication and tokenization.
+"""Preparing text corpora for language-model training: extraction, filtering, deduplication, search and tokenization.
 
 Nothing else in the library depends on this package. Unless its docstring says otherwise, every operator here
 

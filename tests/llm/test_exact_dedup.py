@@ -27,7 +27,8 @@ def brute_force(rows):
 
 def copies_and_lookalikes():
     long = prose(Random(1), 3000)
-    texts = [long, long.upper(), long + " ", long[:-1] + "?", "?" + long[1:], "É", "é", "\u212a", "k", "K", "\0", "\0\0"]
+    texts = [long, long.upper(), long + " ", long[:-1] + "?", "?" + long[1:]]
+    texts += ["É", "é", "\u212a", "k", "K", "\0", "\0\0"]
     return [*odd_documents(), *enumerate(texts, 100), (None, "k"), (None, "nameless"), (None, "NAMELESS")]
 
 

@@ -6,7 +6,6 @@ from collections import Counter
 from random import Random
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
