@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -27,6 +28,10 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+# Per session and changed setting, its original value once for every block that is still open.
+_originals: dict[tuple[SparkSession, str], list[str]] = {}
+_changing = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session as it is, or start one. Without `master`, spark-submit decides where it runs."""
@@ -47,9 +52,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """Another session on the same cluster, with the SQL settings of `spark` and with `settings` in addition."""
     other = spark.newSession()
-    inherited = other.conf.getAll
-    for name, value in (spark.conf.getAll | settings).items():
-        if inherited.get(name) != value:
+    for name, value in (spark.conf.getAll | settings).items() - other.conf.getAll.items():
+        if other.conf.isModifiable(name) or not name.startswith("spark."):
             other.conf.set(name, value)
     return other
 
@@ -67,12 +71,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings until the block ends."""
-    originals = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    """Apply SQL settings until the block ends, or, where blocks of several threads overlap, until the last one does."""
+    with _changing:
+        for name, value in settings.items():
+            open_blocks = _originals.setdefault((spark, name), [])
+            open_blocks.append(open_blocks[0] if open_blocks else spark.conf.get(name))
+            spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name, value in originals.items():
-            spark.conf.set(name, value)
+        with _changing:
+            for name in settings:
+                original = _originals[spark, name].pop()
+                if not _originals[spark, name]:
+                    del _originals[spark, name]
+                    spark.conf.set(name, original)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from sparkbars.session import changed_settings
 from sparkbars.sources.bar_folder import list_files, read_files, write_files
 from sparkbars.sources.scratch import CHECKPOINT_SETTING, new_scratch_folder, shared_folder
 from sparkbars.sources.stored_table import Once, StoredTable
@@ -117,6 +118,16 @@ def test_scratch_folders_lie_under_the_shared_folder_and_differ(spark):
     assert first.startswith(shared_folder(spark))
 
 
+def test_overlapping_changes_of_a_setting_restore_it_when_the_last_ends(spark):
+    name = "spark.sql.debug.maxToStringFields"
+    original, blocks = spark.conf.get(name), [changed_settings(spark, {name: "77"}) for _ in range(2)]
+    for block in blocks:
+        block.__enter__()
+    for block, expected in zip(blocks, ("77", original)):
+        block.__exit__(None, None, None)
+        assert spark.conf.get(name) == expected
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
