@@ -1,7 +1,7 @@
 """Accounts valued at any moments, each at the prices that prevailed then.
 
-An account that trades a lot has both many trades and many moments, so the two are not paired. A trade is priced once per
-day on which its account is valued, and that value counts for the whole range of the day's moments. Only where its
+An account that trades a lot has both many trades and many moments, so the two are not paired. A trade is priced once
+per day on which its account is valued, and that value counts for the whole range of the day's moments. Only where its
 symbol traded between those moments is the account's net position priced at each of them.
 """
 
