@@ -16,6 +16,7 @@ from sparkbars.operators.indicators import FEATURES, with_features
 from sparkbars.operators.quantiles import percentile_name, quantile_profile
 from sparkbars.operators.series import DAILY, PER_FILE, Series
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, running_sum, with_earlier
+from sparkbars.session import in_own_session
 
 SELECTED_FEATURES = 15
 TRAIN_SHARE = Fraction(4, 5)
@@ -83,7 +84,8 @@ def observe_profile(rows: DataFrame) -> tuple[DataFrame, Callable[[], DataFrame]
         seen = {name: F.lit(value).cast(of_no_rows.schema[name].dataType) for name, value in observation.get.items()}
         return of_no_rows.withColumns(seen)
 
-    return marked.observe(observation, *figures).drop("_opens_symbol"), gathered
+    # In Spark 4.1, a session that has observed anything can no longer be serialized, which a fitted forest relies on.
+    return in_own_session(marked).observe(observation, *figures).drop("_opens_symbol"), gathered
 
 
 def _profile_figures(samples: Column, symbols: Column, first: Column, last: Column, ups: Column) -> list[Column]:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STARTUP_SETTINGS = {
     # One feature query generates more classes than the default cache holds.
@@ -58,6 +59,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return other
 
 
+def in_own_session(rows: DataFrame) -> DataFrame:
+    """The same plan in a new session with the same settings."""
+    spark, name = rows.sparkSession, f"sparkbars_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return session_with(spark, {}).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this one process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -67,7 +67,8 @@ def counting_rows(spark: SparkSession) -> Iterator[Counter]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, context.statusTracker().getJobIdsForGroup(group))
-    for stage in {stage for job in jobs for stage in job.stageIds}:
+    # A long session forgets its skipped stages first.
+    for stage in filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds}):
         figures = context._jsc.sc().statusStore().lastStageAttempt(stage)
         counts.update(read=figures.inputRecords(), written=figures.outputRecords())
 

@@ -8,10 +8,10 @@ import pytest
 
 from sparkbars.cli import main
 from sparkbars.jobs.full_run import run_everything
-from sparkbars.jobs.training import Curriculum
+from sparkbars.jobs.training import Curriculum, store_training_rows
 from sparkbars.ml import dataset
 from sparkbars.ml.bundle import ModelBundle
-from sparkbars.ml.models import Boosting, Forest, Logistic
+from sparkbars.ml.models import Boosting, Examples, Forest, Logistic
 from sparkbars.plans.inputs import load_series, restore_bar_folder
 from sparkbars.plans.sql import statement
 from sparkbars.settings import Thresholds, TradingRules
@@ -85,6 +85,13 @@ def test_the_profile_is_gathered_by_the_one_scan_that_writes_the_rows(spark, dat
     assert_same_rows(rows, run_sql(statement("training_table"), data_dir))
 
 
+def test_a_forest_can_be_fitted_and_applied_after_a_profile_was_observed(spark, odd_dir, tmp_path):
+    samples = store_training_rows(load_series(spark, odd_dir), str(tmp_path)).first().samples
+    rows = read_stored(spark, f"{tmp_path}/training_rows")
+    model = Forest(trees=2, depth=2).fit(Examples(rows, ("rsi", "macd")))
+    assert len(column(model.predict(rows), "p_up")) == samples
+
+
 def test_observing_the_profile_adds_no_shuffle(spark, data_dir):
     rows = dataset.training_rows(load_series(spark, data_dir))
     assert plan_of(dataset.observe_profile(rows)[0]).count("Exchange") == plan_of(rows).count("Exchange")
