@@ -78,12 +78,22 @@ class Location:
         context.rename(self._path, target._path, options)
 
 
+class OwnFolder:
+    """A folder with a new, random name. It can hold nothing from before, so it is the only kind that is removed."""
+
+    def __init__(self, spark: SparkSession, prefix: str, suffix: str = "") -> None:
+        self.path = f"{prefix}{uuid.uuid4().hex}{suffix}"
+        self._location = Location(spark, self.path)
+
+    def remove(self) -> None:
+        self._location._fs.delete(self._location._path, True)
+
+
 @contextmanager
 def draft_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """The path of a new hidden folder inside `parent`. That folder alone is removed when the block ends."""
-    path = f"{parent}/.{uuid.uuid4().hex}.drafts"
-    drafts = Location(spark, path)
+    drafts = OwnFolder(spark, f"{parent}/.", ".drafts")
     try:
-        yield path
+        yield drafts.path
     finally:
-        drafts._fs.delete(drafts._path, True)
+        drafts.remove()

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkbars.session import changed_settings, is_local, shuffle_partitions
+from sparkbars.sources.filesystem import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -17,6 +20,9 @@ _WHILE_WRITING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "tr
 # Rows may be megabytes each, so the writer has to look at its buffers after every one.
 _TABLE_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
 
+# While `through_stages` runs, the folders of the scratch tables that its thread has written, the newest last.
+_staged_tables: ContextVar[list[OwnFolder]] = ContextVar("staged_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset, and then gets a temporary one."""
@@ -33,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/sparkbars/{purpose}-{uuid.uuid4().hex}"
+    return _own_folder(spark, purpose).path
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
@@ -45,7 +51,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     """As `checkpointed`, for large results: compressed Parquet, of which a reader loads only the columns it needs."""
     spark = rows.sparkSession
-    folder = new_scratch_folder(spark, purpose)
+    folder = _table_folder(spark, purpose)
     with changed_settings(spark, _WHILE_WRITING):
         rows.write.options(**_TABLE_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
@@ -55,10 +61,38 @@ def bucketed_scratch_table(rows: DataFrame, purpose: str, key: str) -> DataFrame
     """A `scratch_table` that a join on `key` does not shuffle. Each task should hold only a few keys."""
     spark, name = rows.sparkSession, f"sparkbars_{uuid.uuid4().hex}"
     buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
-    writer = rows.write.format("parquet").options(path=new_scratch_folder(spark, purpose), **_TABLE_OPTIONS)
+    writer = rows.write.format("parquet").options(path=_table_folder(spark, purpose), **_TABLE_OPTIONS)
     with changed_settings(spark, _WHILE_WRITING):
         writer.bucketBy(buckets, key).saveAsTable(name)
     table = spark.table(name)
     # Only writing needs the catalog. The table is external, so dropping its name leaves the files to the plan above.
     spark.sql(f"DROP TABLE {name}")
     return table
+
+
+def through_stages(rows: DataFrame, stages: Iterable[tuple[str, Callable[[DataFrame], DataFrame]]]) -> DataFrame:
+    """Apply named stages in turn, each to the `scratch_table` of the one before, and return that of the last.
+
+    Once a stage's table is written, the one that it read and the scratch tables that it made on its way are removed, so
+    a stage must keep no DataFrame of them. A stage that fails leaves them in place.
+    """
+    tables: list[OwnFolder] = []
+    outside = _staged_tables.set(tables)
+    try:
+        for name, stage in stages:
+            rows = scratch_table(stage(rows), name)
+            while len(tables) > 1:
+                tables.pop(0).remove()
+    finally:
+        _staged_tables.reset(outside)
+    return rows
+
+
+def _own_folder(spark: SparkSession, purpose: str) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/sparkbars/{purpose}-")
+
+
+def _table_folder(spark: SparkSession, purpose: str) -> str:
+    folder = _own_folder(spark, purpose)
+    _staged_tables.get([]).append(folder)
+    return folder.path

@@ -152,12 +152,19 @@ class StoredTable:
         return {name.partition("=")[2]: [f"{folder}/{name}"] for name in written}
 
     def _current(self) -> _Version:
-        """Versions are numbered without gaps, so after one listing it is enough to look past the last one seen."""
-        if not self._version_file(self._last_seen).exists():
+        """Versions are numbered without gaps, so strides that double and then halve find the last without a listing.
+
+        They are listed only if a retention rule has removed the version from which the search would start.
+        """
+        if not self._version_file(max(self._last_seen, 1)).exists():
             names = [name for name in self._at("_versions").names() if name.endswith(".json")]
             self._last_seen = int(names[-1].removesuffix(".json")) if names else 0
-        while self._version_file(self._last_seen + 1).exists():
-            self._last_seen += 1
+        stride = 1
+        while self._version_file(self._last_seen + stride).exists():
+            self._last_seen, stride = self._last_seen + stride, 2 * stride
+        while stride := stride // 2:
+            if self._version_file(self._last_seen + stride).exists():
+                self._last_seen += stride
         if not self._last_seen:
             return _Version()
         return _Version(**json.loads(self._version_file(self._last_seen).read_text()))

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from sparkbars.session import changed_settings
 from sparkbars.sources.bar_folder import list_files, read_files, write_files
-from sparkbars.sources.scratch import CHECKPOINT_SETTING, new_scratch_folder, shared_folder
+from sparkbars.sources.filesystem import Location
+from sparkbars.sources.scratch import (
+    CHECKPOINT_SETTING,
+    bucketed_scratch_table,
+    new_scratch_folder,
+    scratch_table,
+    shared_folder,
+    through_stages,
+)
 from sparkbars.sources.stored_table import Once, StoredTable
 from sparkbars.sources.tables import cut_into_loads, load_table
 from tests.builders import table
@@ -139,3 +147,51 @@ def test_one_dominant_arrival_still_leaves_three_loads(spark, dominant):
     rows = table(spark, [(arrival, "") for arrival in [*range(200), *[dominant] * 5000]], FIELDS)
     sizes = [rows.where(is_in_load).count() for is_in_load in cut_into_loads(rows, F.col("id"), 3).values()]
     assert len(sizes) == 3 and min(sizes) > 0 and sum(sizes) == 5200
+
+
+@pytest.mark.parametrize("first, last", [(1, 2), (1, 255), (1, 256), (1, 1000), (700, 1000)])
+def test_the_latest_of_many_versions_is_found_without_listing_them(spark, tmp_path, monkeypatch, first, last):
+    """The versions before `first` are missing, as after a retention rule. Only then may the others be listed."""
+    writer = StoredTable(spark, str(tmp_path / "table"))
+    for name in ("old", "new"):
+        writer.replace(table(spark, [(1, name)], FIELDS))
+    versions = tmp_path / "table" / "_versions"
+    old, new = (path.read_text() for path in sorted(versions.glob("*.json")))
+    versions.rename(tmp_path / "written")
+    versions.mkdir()
+    for number in range(first, last + 1):
+        (versions / f"{number:012d}.json").write_text(new if number == last else old)
+    if first == 1:
+        monkeypatch.delattr(Location, "names")
+    assert column(StoredTable(spark, writer.path).read(), "name") == ["new"]
+
+
+def test_stages_leave_only_their_last_table_and_touch_no_other(spark):
+    def is_stored(rows):
+        return Location(spark, rows.inputFiles()[0]).exists()
+
+    source, seen, reports = scratch_table(spark.range(10), "source"), [], []
+
+    def double(rows):
+        assert not any(map(is_stored, seen[1:]))
+        seen.extend([rows, scratch_table(rows, "working"), bucketed_scratch_table(rows, "bucketed", "id")])
+        reports.append(StoredTable(spark, new_scratch_folder(spark, "report")).replace(rows))
+        return seen[-1].selectExpr("2 * id AS id")
+
+    result = through_stages(source, [("first", double), ("second", double)])
+    later = scratch_table(result, "later")
+    assert column(result, "id", "id") == list(range(0, 40, 4))
+    assert not any(map(is_stored, seen[1:]))
+    assert all(map(is_stored, [source, later, *reports]))
+
+
+def test_a_failed_stage_leaves_the_table_that_it_read(spark):
+    read = []
+
+    def fail(rows):
+        read.append(rows)
+        raise OSError("made up for the test")
+
+    with pytest.raises(OSError, match="made up"):
+        through_stages(spark.range(3), [("first", lambda rows: rows), ("second", fail)])
+    assert read[0].count() == 3
