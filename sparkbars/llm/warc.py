@@ -16,7 +16,8 @@ from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from fnmatch import fnmatchcase
-from itertools import batched
+from itertools import batched, chain, groupby
+from operator import itemgetter
 from string import punctuation
 from urllib.parse import quote
 
@@ -41,6 +42,9 @@ _GZIP, _GZIP_MAGIC = 31, b"\x1f\x8b"
 _ADDRESS = re.compile(r"(?:[^:/?#]+://(?:[^/?#]*@)?([^/?#]*))?/?([^#]*)")
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 
+# Every record starts with this. A payload may hold it too, so it only cuts a file into pieces and decides no border.
+_RECORD_START = "WARC/"
+
 _RECORD_TYPES = {
     "record_type": ("string", pa.string()),
     "record_id": ("string", pa.string()),
@@ -91,27 +95,31 @@ def read_records(spark: SparkSession, path: str, with_payloads: bool = True) ->
     """One row per record of the `.warc` and `.warc.gz` files under `path`, and of those of `write_archives`.
 
     `head` is the start line and headers of an HTTP message, or the text of a list of fields. What follows it is the
-    payload, whose length and hexadecimal SHA-1 are measured here, not taken on trust. A task holds one file, as it is
-    stored, in memory. A damaged file fails the job with its name.
+    payload, whose length and hexadecimal SHA-1 are measured here, not taken on trust. A `.warc.gz` file of any size
+    streams through its task a batch of records at a time; any other is held in memory as it is stored. A damaged file
+    fails the job with its name.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,*.warc.gz,part-*.txt}").load(path)
+    # Spark's text reader decompresses a gzip file as it goes and never splits one, so its pieces arrive in order.
+    streamed = spark.read.text(path, lineSep=_RECORD_START, pathGlobFilter="*.warc.gz")
+    whole = spark.read.format("binaryFile").option("pathGlobFilter", "{*.warc,part-*.txt}").load(path)
+    files = whole.select("path", "content").union(streamed.select("_metadata.file_path", F.col("value").cast("binary")))
     schema = pa.schema({name: arrow_type for name, (_, arrow_type) in _RECORD_TYPES.items()})
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
-            for name, content in zip(batch["path"], batch["content"]):
-                for fields, block in _split_records(name.as_py(), content.as_buffer()):
-                    held.append(_describe(fields, block, with_payloads))
-                    size += len(block) + 100 * len(fields)
-                    if size >= CHUNK_BYTES:
-                        yield pa.record_batch(list(zip(*held)), schema=schema)
-                        held, size = [], 0
+        pieces = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["content"]))
+        for name, of_file in groupby(pieces, itemgetter(0)):
+            for fields, block in _split_records(name, _opened(content.as_buffer() for _, content in of_file)):
+                held.append(_describe(fields, block, with_payloads))
+                size += len(block) + 100 * len(fields)
+                if size >= CHUNK_BYTES:
+                    yield pa.record_batch(list(zip(*held)), schema=schema)
+                    held, size = [], 0
         if held:
             yield pa.record_batch(list(zip(*held)), schema=schema)
 
     columns = ", ".join(f"{name} {sql_type}" for name, (sql_type, _) in _RECORD_TYPES.items())
-    return files.select("path", "content").mapInArrow(parse, columns)
+    return files.mapInArrow(parse, columns)
 
 
 def assemble_captures(records: DataFrame) -> DataFrame:
@@ -232,10 +240,40 @@ def _gzip_members(records: list[bytes]) -> bytes:
     return members if members.endswith(b"\0") else members + zlib.compress(b"", 1, _GZIP)
 
 
-def _split_records(name: str, content: pa.Buffer) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
+class _Rejoined:
+    """Reads, like a file, the pieces that lay between one `_RECORD_START` and the next. It holds one at a time."""
+
+    def __init__(self, pieces: Iterator[pa.Buffer]) -> None:
+        self._piece, self._later = io.BytesIO(next(pieces)), pieces
+
+    def readline(self) -> bytes:
+        parts = [self._piece.readline()]
+        while not parts[-1].endswith(b"\n") and self._advance():
+            parts.append(self._piece.readline())
+        return b"".join(parts)
+
+    def read(self, size: int) -> bytes:
+        parts = [self._piece.read(size)]
+        while (size := size - len(parts[-1])) > 0 and self._advance():
+            parts.append(self._piece.read(size))
+        return b"".join(parts)
+
+    def _advance(self) -> bool:
+        if (piece := next(self._later, None)) is not None:
+            self._piece = io.BytesIO(b"".join([_RECORD_START.encode(), piece]))
+        return piece is not None
+
+
+def _opened(pieces: Iterator[pa.Buffer]) -> io.BufferedReader | _Rejoined:
+    """The uncompressed bytes of a file that comes whole, as it is stored, or in decompressed pieces."""
+    first = next(pieces)
+    if first[:2].to_pybytes() == _GZIP_MAGIC:
+        return io.BufferedReader(pa.input_stream(first, "gzip"), 1 << 16)
+    return _Rejoined(chain([first], pieces))
+
+
+def _split_records(name: str, stream: io.BufferedReader | _Rejoined) -> Iterator[tuple[list[tuple[str, str]], bytes]]:
     """Each record's header fields, with lower-case names, and its block."""
-    compression = "gzip" if content[:2].to_pybytes() == _GZIP_MAGIC else None
-    stream = io.BufferedReader(pa.input_stream(content, compression), 1 << 16)
     try:
         for version in filter(bytes.strip, iter(stream.readline, b"")):
             if not version.startswith(b"WARC/"):

@@ -7,6 +7,7 @@ import hashlib
 import zlib
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -116,3 +117,35 @@ def test_a_damaged_file_is_named(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record("response", "r1", "HTTP/1.1 200 OK\r\n\r\nbody")[:-6])
     with pytest.raises(PythonException, match="cut.warc is not a sound WARC file"):
         warc.read_records(spark, str(tmp_path)).collect()
+
+
+def test_compressed_archives_stream_in_pieces_whatever_their_payloads_hold(spark, set_conf, tmp_path):
+    # With this limit no archive could be read as one row.
+    set_conf("spark.sql.sources.binaryFile.maxLength", 10)
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    nested = record("response", "inner", "HTTP/1.1 200 OK\r\n\r\nbody").decode()
+    payloads = ["", "WARC/", "WARC/WARC/", "WARWARC", nested * 3, "\0\n" * 70_000, "WARC" * 70_000, "ends in WARC/"]
+    expected = {}
+    for file_no in range(20):
+        own = {f"r{file_no}-{number}": payload for number, payload in enumerate(payloads)}
+        records = [record("response", name, f"HTTP/1.1 200 OK\r\n\r\n{own[name]}", "Note: WARC/1.0") for name in own]
+        (tmp_path / f"{file_no}.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+        expected |= {f"<{name}>": payload.encode() for name, payload in own.items()}
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    found = warc.read_records(spark, str(tmp_path)).select("record_id", "payload").collect()
+    assert len(found) == len(expected) and dict(found) == expected
+
+
+def test_a_streamed_payload_need_not_be_text(spark, tmp_path):
+    payload = bytes(range(256)) * 4
+    head = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n" % len(payload)
+    (tmp_path / "image.warc.gz").write_bytes(gzip.compress(head + payload + b"\r\n\r\n"))
+    assert [row.payload for row in warc.read_records(spark, str(tmp_path)).collect()] == [payload]
+
+
+@pytest.mark.parametrize("cut_first", [True, False])
+def test_a_damaged_compressed_file_is_named(spark, tmp_path, cut_first):
+    whole = record("response", "r1", "HTTP/1.1 200 OK\r\n\r\nbody")
+    (tmp_path / "cut.warc.gz").write_bytes(gzip.compress(whole[:-6]) if cut_first else gzip.compress(whole)[:-20])
+    with pytest.raises((PythonException, Py4JJavaError), match="cut.warc.gz"):
+        warc.read_records(spark, str(tmp_path)).collect()
