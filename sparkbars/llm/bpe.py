@@ -136,7 +136,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids, decoded) for every row of (doc_id, ids), where `decoded` is the bytes of the tokens in order.
 
-    Null ids are read as none. `decoded` is null if any id is null or not in the vocabulary.
+    Null ids are read as none. `decoded` is null if any id is null or not in the vocabulary. Should a plan ever shuffle
+    the join with the token table, the job fails instead of giving the bytes in another order.
     """
 
     def runs(ids: Column) -> Column:
@@ -256,6 +257,9 @@ def _document_starts(rows: pa.RecordBatch) -> np.ndarray:
 
 
 def _documents(rows: pa.RecordBatch) -> pa.RecordBatch:
+    runs = rows["run"].to_numpy()
+    if runs[0] or np.any((runs[1:] != 0) & (runs[1:] != runs[:-1] + 1)):
+        raise RuntimeError("the join with the token table has reordered the rows of a document")
     offsets = np.append(_document_starts(rows), len(rows))
     return pa.record_batch(
         {

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from sparkbars.llm import bpe, queries
 from tests.llm.samples import documents, in_any_order, odd_documents, sha256, table_rows
@@ -66,3 +67,11 @@ def test_unknown_ids_decode_to_null(spark, vocabulary):
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="every single byte"):
         bpe.Vocabulary({b"a": 0})
+
+
+def test_decoding_fails_if_the_join_reorders_a_document(spark, monkeypatch, vocabulary):
+    monkeypatch.setattr(bpe, "_TOKENS_PER_ROW", 1)
+    monkeypatch.setattr(bpe, "lookup_side", lambda table, rows: table.hint("merge"))
+    encoded = spark.createDataFrame([(1, list(range(300, 0, -1)))], "doc_id long, ids array<int>")
+    with pytest.raises(PythonException, match="reordered the rows"):
+        bpe.decode(encoded, vocabulary).collect()
