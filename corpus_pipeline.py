@@ -6,13 +6,15 @@ the input tables. All but the last return the columns of `docs`, extra ones incl
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkbars.llm import decontamination, language, queries, secrets, simhash
 from sparkbars.llm.corpus import load_table
 from sparkbars.sources.filesystem import Location
-from sparkbars.sources.scratch import scratch_table
+from sparkbars.sources.scratch import through_stages
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +60,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read from there."""
-    docs = load_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read from there.
+
+    A result is removed as soon as the next one is written, so a finished run leaves only the tokens.
+    """
+    stages = [(name, partial(stage, spark, sf_dir=sf_dir)) for name, stage in STAGES]
+    return through_stages(load_table(spark, sf_dir, "documents"), stages)
