@@ -107,7 +107,7 @@ def _series_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 
 def _tick_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Trade the basic strategy on every trade print."""
+    """Trade the basic strategy on every trade print, optionally with a stop loss, a take profit and costs."""
     thresholds, rules = _settings(DEFAULT_THRESHOLDS, args), _settings(BASIC_RULES, args)
     trades = tick_ledger.trade_ticks(load_table(spark, args.data_dir, "ticks"), thresholds, rules)
     return publish(trades, f"{args.output}/ledger")
@@ -225,7 +225,7 @@ def build_parser() -> argparse.ArgumentParser:
         (_backtest, "bar_folder output", trading),
         (_timestamped_backtest, "bar_folder output", {"strategies": "basic,multifactor"} | multifactor),
         (_series_backtest, "data_dir rule output", vars(DEFAULT_THRESHOLDS) | trading),
-        (_tick_backtest, "data_dir output", thresholds | {"capital": BASIC_RULES.capital}),
+        (_tick_backtest, "data_dir output", thresholds | vars(BASIC_RULES)),
         (_session_bars, "data_dir output", {"gap": "8h", "intervals": ",".join(sessions.SESSION_INTERVALS)}),
         (_value_trades, "data_dir output", {"moments": ""}),
         (_live_alerts, "data_dir landing output", thresholds),
@@ -247,7 +247,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(_flag(option), required=True, help=_REQUIRED[option], **choices)
         for option, default in optional.items():
             hint = _WITHOUT_DEFAULT.get(option, f"default: {default}")
-            command.add_argument(_flag(option), type=type(default), default=default, help=hint)
+            kind = float if default is None else type(default)
+            command.add_argument(_flag(option), type=kind, default=default, help=hint)
     return parser
 
 

@@ -21,7 +21,7 @@ from sparkbars.operators.account import ACCOUNT_FIELDS, Account
 from sparkbars.operators.indicators import RSI_PERIOD
 from sparkbars.operators.ledger import Backtest, Trigger
 from sparkbars.operators.series import Series
-from sparkbars.operators.signals import with_basic_signals
+from sparkbars.operators.signals import indicator_exit, with_basic_signals
 from sparkbars.operators.slicing import MIN_SLICE_ROWS, Slices
 from sparkbars.operators.ticks import TICKS, priced_ticks
 from sparkbars.settings import BASIC_RULES, DEFAULT_THRESHOLDS, Thresholds, TradingRules
@@ -29,7 +29,8 @@ from sparkbars.sources.scratch import checkpointed
 
 TICK_LEDGER_COLUMNS = ("symbol", "seq", "tick_id", "ts", "action", "price", "shares", "pnl")
 
-_EXIT = "exit"
+# All that an account needs to know of a bar, in the order in which `Account.trade` takes it.
+_MOVE = ("close", "enter", "reason")
 
 
 def trade_ticks(
@@ -38,13 +39,14 @@ def trade_ticks(
     rules: TradingRules = BASIC_RULES,
     min_slice_rows: int = MIN_SLICE_ROWS,
 ) -> DataFrame:
-    """One row per trade when each distinct priced print is a bar. Where the series are cut changes nothing.
+    """The `TICK_LEDGER_COLUMNS` and `exit_reason` of every trade when each distinct priced print is a bar.
 
-    `rules` may set the capital, the position fraction and costs. With a stop loss or take profit any print could trade,
-    so those are refused.
+    Where the series are cut changes nothing. `rules` may set the capital, the position fraction, costs, a stop loss and
+    a take profit. With either of the last two, more prints could trade and so reach the step that runs in order.
     """
-    if rules.stop_loss is not None or rules.take_profit is not None:
-        raise ValueError("a ledger of trade prints has no stop loss or take profit")
+    distances = [distance for distance in (rules.stop_loss, rules.take_profit) if distance is not None]
+    if any(distance < 0 for distance in distances):
+        raise ValueError("a stop loss or take profit must not be negative")
     priced = priced_ticks(ticks).select(*TICKS.keys, *TICKS.order, F.col("price").alias("close"))
     slices = Slices.plan(priced, TICKS, min_slice_rows, most_rows=ticks.count())
     reach = max(thresholds.sma_long, RSI_PERIOD + 1)
@@ -52,12 +54,12 @@ def trade_ticks(
 
     series = Series(slices.per_slice.keys, ("bar_no",))
     signals = with_basic_signals(bars, series, thresholds).where("NOT is_overlap")
-    needed = (*series.keys, *TICKS.order, "bar_no", "close", "enter")
-    decisive = checkpointed(decisive_bars(signals, series).select(*needed))
+    decisive = (decisive_bars_with_price_exits if distances else decisive_bars)(signals, series)
+    decisive = decisive.withColumn("reason", indicator_exit(decisive))
+    decisive = checkpointed(decisive.select(*series.keys, *TICKS.order, "bar_no", *_MOVE))
     opened = slices.attach(decisive, _opening_accounts(decisive, slices, rules), "left")
-    trigger = Trigger(F.col("enter"), F.when(~F.col("enter"), _EXIT))
-    backtest = Backtest(opened, series, [trigger], [rules], opening="opening")
-    return backtest.trades(*TICKS.order).select(*TICK_LEDGER_COLUMNS)
+    backtest = Backtest(opened, series, [Trigger(F.col("enter"), F.col("reason"))], [rules], opening="opening")
+    return backtest.trades(*TICKS.order).select(*TICK_LEDGER_COLUMNS, "exit_reason")
 
 
 def decisive_bars(signals: DataFrame, series: Series) -> DataFrame:
@@ -80,6 +82,25 @@ def decisive_bars(signals: DataFrame, series: Series) -> DataFrame:
     return judged.drop("_follows_exit", "_exits", "_is_futile")
 
 
+def decisive_bars_with_price_exits(signals: DataFrame, series: Series) -> DataFrame:
+    """As `decisive_bars`, for an account that also has a stop loss or a take profit, at whatever distance.
+
+    Those can close a position between any two signals, so every signal counts. The first price beyond either level is
+    beyond all since the purchase, and hence a new low or high since the last signal. After an exit flag, nothing is
+    held until the next signal.
+    """
+    enter, close = F.col("signal") == 1, F.col("close")
+    since_signal = Series((*series.keys, "_signals"), series.order).earlier
+    is_inside = close.between(F.min(close).over(since_signal), F.max(close).over(since_signal)).eqNullSafe(True)
+    may_hold = F.count_if("exit_flag").over(since_signal) == 0
+    return (
+        signals.withColumns({"enter": enter, "_signals": F.count_if(enter).over(series.so_far)})
+        .withColumn("_is_decisive", may_hold & (F.col("exit_flag") | ~is_inside))
+        .where("_is_decisive")
+        .drop("_signals", "_is_decisive")
+    )
+
+
 def _opening_accounts(decisive: DataFrame, slices: Slices, rules: TradingRules) -> DataFrame:
     """(symbol, slice, opening) for the slices of cut series. A task holds one batch of slices at a time."""
     schema = StructType.fromDDL(f"symbol string, slice int, opening struct<{ACCOUNT_FIELDS}>")
@@ -93,10 +114,9 @@ def _opening_accounts(decisive: DataFrame, slices: Slices, rules: TradingRules)
                 if account is None or symbol != owner:
                     account, owner = Account(rules, float(rules.capital)), symbol
                 openings.append(account.saved())
-                closes, entries = (bars.values.field(name).to_pylist() for name in ("close", "enter"))
-                account.trade(closes, entries, [None if enter else _EXIT for enter in entries])
+                account.trade(*(bars.values.field(name).to_pylist() for name in _MOVE))
             yield pa.record_batch([batch["symbol"], batch["slice"], openings], schema=arrow_schema)
 
-    keys, bars = slices.per_slice.keys, F.sort_array(F.collect_list(F.struct("bar_no", "close", "enter")))
+    keys, bars = slices.per_slice.keys, F.sort_array(F.collect_list(F.struct("bar_no", *_MOVE)))
     packed = slices.only_cut_series(decisive).groupBy(*keys).agg(bars.alias("bars"))
     return packed.repartition("symbol").sortWithinPartitions(*keys).mapInArrow(compose, schema)

@@ -8,7 +8,7 @@ from sparkbars.jobs.series_backtest import run_series_backtest
 from sparkbars.operators import backtests, signals
 from sparkbars.operators.bars import BAR_KEY
 from sparkbars.operators.series_rules import trailing_line_rule
-from sparkbars.operators.tick_ledger import trade_ticks
+from sparkbars.operators.tick_ledger import TICK_LEDGER_COLUMNS, trade_ticks
 from sparkbars.operators.ticks import interval_bars
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -55,7 +55,7 @@ def intraday_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tick_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic strategy's buys and sales when every trade print is a bar."""
-    return trade_ticks(load_table(spark, data_dir, "ticks"))
+    return trade_ticks(load_table(spark, data_dir, "ticks")).select(*TICK_LEDGER_COLUMNS)
 
 
 def risk_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

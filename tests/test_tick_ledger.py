@@ -16,9 +16,14 @@ from sparkbars.operators.bars import number_bars
 from sparkbars.operators.series import Series
 from sparkbars.operators.signals import with_basic_signals
 from sparkbars.operators.slicing import Slices
-from sparkbars.operators.tick_ledger import TICK_LEDGER_COLUMNS, decisive_bars, trade_ticks
+from sparkbars.operators.tick_ledger import (
+    TICK_LEDGER_COLUMNS,
+    decisive_bars,
+    decisive_bars_with_price_exits,
+    trade_ticks,
+)
 from sparkbars.operators.ticks import TICKS, priced_ticks
-from sparkbars.settings import BASIC_RULES, DEFAULT_THRESHOLDS, RISK_RULES, Thresholds
+from sparkbars.settings import BASIC_RULES, DEFAULT_THRESHOLDS, Thresholds
 from sparkbars.sources.scratch import checkpointed
 from sparkbars.sources.stored_table import read_stored
 from sparkbars.sources.tables import SCHEMAS, load_table
@@ -30,6 +35,8 @@ COSTLY = dataclasses.replace(BASIC_RULES, position_fraction=0.3, fee_rate=0.001,
 # About the price of one share, so that the account has to let many signals pass.
 POOR = dataclasses.replace(BASIC_RULES, capital=98.0)
 
+GUARDED = dataclasses.replace(COSTLY, stop_loss=0.004, take_profit=0.015)
+
 
 @pytest.fixture(scope="module")
 def ticks(spark):
@@ -53,13 +60,18 @@ def as_bars(ticks):
         (8, 100, DEFAULT_THRESHOLDS, POOR),
         (8, 1000, Thresholds(rsi_oversold=45, sma_short=3, sma_long=8), COSTLY),
         (150, 1, DEFAULT_THRESHOLDS, BASIC_RULES),
+        (30, 1, Thresholds(rsi_oversold=45), GUARDED),
+        (8, 100, DEFAULT_THRESHOLDS, dataclasses.replace(POOR, stop_loss=0.0)),
     ],
 )
 def test_any_slicing_gives_the_very_same_trades(ticks, set_conf, partitions, min_slice_rows, thresholds, rules):
-    expected = basic_backtest(as_bars(ticks), TICKS, thresholds, rules).trades().select(*TICK_LEDGER_COLUMNS).collect()
+    in_one_pass = basic_backtest(as_bars(ticks), TICKS, thresholds, rules).trades()
+    expected = in_one_pass.select(*TICK_LEDGER_COLUMNS, "exit_reason").collect()
     set_conf("spark.sql.shuffle.partitions", partitions)
     assert sorted(trade_ticks(ticks, thresholds, rules, min_slice_rows).collect()) == sorted(expected)
     assert len(expected) > 50
+    reasons = {trade.exit_reason for trade in expected}
+    assert ("stop" in reasons, "take" in reasons) == (rules.stop_loss is not None, rules.take_profit is not None)
 
 
 def test_a_lead_in_reaches_back_through_slices_that_are_shorter_than_it(spark):
@@ -73,11 +85,20 @@ def test_a_lead_in_reaches_back_through_slices_that_are_shorter_than_it(spark):
         assert part["bar_no"].tolist() == list(range(1, len(part) + 1))
 
 
-def test_only_first_exits_and_ever_cheaper_signals_are_decisive(spark):
-    moves = "x5 x5 b9 b9 -1 b8 b9 x1 -1 x1 b9".split()
-    rows = [(0, number, float(move[1]), float(move[0] == "b"), move[0] == "x") for number, move in enumerate(moves)]
+def kept_moves(spark, keep, moves):
+    """The places that `keep` leaves of moves like b9, x5 and -1: a buy signal, an exit flag or neither, and a price."""
+    rows = [(0, place, float(price), float(kind == "b"), kind == "x") for place, (kind, price) in enumerate(moves)]
     signals = table(spark, rows, "key int, bar_no int, close double, signal double, exit_flag boolean")
-    assert column(decisive_bars(signals, Series(("key",), ("bar_no",))), "bar_no", "bar_no") == [0, 2, 5, 7, 10]
+    return column(keep(signals, Series(("key",), ("bar_no",))), "bar_no", "bar_no")
+
+
+def test_only_first_exits_and_ever_cheaper_signals_are_decisive(spark):
+    assert kept_moves(spark, decisive_bars, "x5 x5 b9 b9 -1 b8 b9 x1 -1 x1 b9".split()) == [0, 2, 5, 7, 10]
+
+
+def test_with_price_exits_all_signals_and_the_new_lows_and_highs_after_them_are_decisive(spark):
+    moves = "-5 -5 -4 b5 b5 -5 -6 -4 -5 x5 -1 x9 b3 -3 -2".split()
+    assert kept_moves(spark, decisive_bars_with_price_exits, moves) == [0, 2, 3, 4, 6, 7, 9, 12, 14]
 
 
 def test_few_of_the_sample_prints_reach_the_sequential_step(spark, data_dir):
@@ -85,12 +106,14 @@ def test_few_of_the_sample_prints_reach_the_sequential_step(spark, data_dir):
     assert decisive_bars(with_basic_signals(as_bars(ticks), TICKS), TICKS).count() < ticks.count() / 15
 
 
-def test_price_exits_are_refused(ticks):
+def test_a_stop_above_the_entry_is_refused(ticks):
     with pytest.raises(ValueError, match="stop loss"):
-        trade_ticks(ticks, rules=RISK_RULES)
+        trade_ticks(ticks, rules=dataclasses.replace(BASIC_RULES, stop_loss=-0.01))
 
 
-def test_the_command_line_takes_the_capital(spark, ticks, tmp_path):
+def test_the_command_line_takes_the_capital_and_a_take_profit(spark, ticks, tmp_path):
     ticks.write.parquet(f"{tmp_path}/ticks.parquet")
-    main(["tick-backtest", "--data-dir", str(tmp_path), "--output", str(tmp_path), "--capital", "150"])
-    assert column(read_stored(spark, f"{tmp_path}/ledger").where("seq = 1"), "shares") == [1, 1]
+    options = ["--capital", "150", "--take-profit", "0.001"]
+    main(["tick-backtest", "--data-dir", str(tmp_path), "--output", str(tmp_path), *options])
+    ledger = read_stored(spark, f"{tmp_path}/ledger")
+    assert column(ledger.where("seq = 1"), "shares") == [1, 1] and "take" in column(ledger, "exit_reason")
