@@ -86,12 +86,15 @@ class TradeLog:
     def possible_matches(self, log_rows: DataFrame) -> DataFrame:
         """Logged rows, among them all that have the symbol, date and action of one of `log_rows`.
 
-        Only the months of those rows are read, and for a few rows only the row groups whose Bloom filter has one.
+        Only the months of those rows are read. Within them, a few rows need only the row groups whose Bloom filter has
+        one, and many rows only those that reach into their dates, so one day's trades do not read the days before it.
         """
         offered = _with_key(log_rows)
         logged = self._table.read_beside(offered)
         keys = [key for (key,) in offered.select(_KEY).distinct().take(MAX_PROBED_TRADES + 1)]
-        return logged.where(F.col(_KEY).isin(keys)) if len(keys) <= MAX_PROBED_TRADES else logged
+        if len(keys) <= MAX_PROBED_TRADES:
+            return logged.where(F.col(_KEY).isin(keys))
+        return logged.where(F.col("trade_date").between(*offered.agg(F.min("trade_date"), F.max("trade_date")).first()))
 
     def append(self, ledger: DataFrame, run_id: str | None = None) -> None:
         """Log every trade of `ledger`, even one that is there already. A given `run_id` is logged only once."""

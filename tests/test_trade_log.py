@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sparkbars.cli import main
 from sparkbars.jobs import trade_logging
 from sparkbars.jobs.trade_logging import LogSummaries, TradeLog, repair_log
+from sparkbars.operators.trade_log import as_log_rows
 from sparkbars.sources.stored_table import StoredTable, read_stored
 from sparkbars.sources.tables import SCHEMAS
 from tests.builders import table
@@ -66,6 +67,20 @@ def test_an_offer_too_large_to_probe_reads_only_its_months(spark, large_log, mon
     assert 40_000 <= counts["read"] < 41_000
 
 
+def test_a_large_offer_of_one_day_does_not_read_the_days_logged_before(spark, tmp_path):
+    log, size = TradeLog(spark, str(tmp_path)), 2 * trade_logging.MAX_PROBED_TRADES
+
+    def of_day(day, count):
+        return buys(spark, *((f"S{number}", date(2024, 1, day)) for number in range(count)))
+
+    for day in (2, 3, 4):
+        log.append(of_day(day, size))
+    with counting_rows(spark) as counts:
+        matches = log.possible_matches(as_log_rows(of_day(4, size + 1))).count()
+    assert counts["read"] == matches == size
+    assert column(log.append_new(of_day(4, size + 1)), "symbol") == [f"S{size}"]
+
+
 def test_a_stop_before_the_rows_are_stored_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     log = TradeLog.starting_from(table(spark, EDITED_LOG, SCHEMAS["trade_log"]), str(tmp_path))
     offer = buys(spark, ("A", date(2024, 1, 5)))
