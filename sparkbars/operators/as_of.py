@@ -36,10 +36,10 @@ def as_of_join(
     """
     time = series.order[0]
     asked = rows.select(*series.keys, F.col(at).alias("_time"), F.struct("*").alias("_row"))
-    asked = asked.withColumn("_row_key", F.xxhash64("_row"))
-    timeline = asked.unionByName(_reachable(versions, series, asked, bucket), allowMissingColumns=True)
+    keyed = asked.withColumn("_row_key", F.monotonically_increasing_id())
+    timeline = keyed.unionByName(_reachable(versions, series, asked, bucket), allowMissingColumns=True)
 
-    # A version has no row key, and so comes before the rows of its instant.
+    # Row keys only let a cut fall between equal rows. A version has none, and so comes before the rows of its instant.
     order = Series(series.keys, ("_time", "_row_key"))
     met = with_earlier(timeline, order, {"_met": running_max(F.col("_version"))}, min_slice_rows)
     age = F.unix_micros("_time") - F.unix_micros(F.col("_met")[time])

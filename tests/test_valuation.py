@@ -61,13 +61,15 @@ def test_each_row_meets_the_version_that_a_search_finds(spark, bucket, max_age):
     assert found == [(number, search(key, time)) for number, key, time, _ in sorted(rows, key=lambda row: row[0])]
 
 
-def test_one_instant_of_one_key_spans_many_tasks(spark, set_conf):
+@pytest.mark.parametrize("content", ["id", "map('all rows', 'equal') AS tags"])
+def test_one_instant_of_one_key_spans_many_tasks(spark, set_conf, content):
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", False)
-    rows = spark.range(6000).withColumns({"key": F.lit(0), "time": F.lit(at(5))})
+    rows = spark.range(6000).selectExpr(content).withColumns({"key": F.lit(0), "time": F.lit(at(5))})
     versions = table(spark, [(0, at(number), number) for number in range(9)], "key int, since timestamp, number int")
     joined = as_of_join(rows, "time", versions, VERSIONS, "version", min_slice_rows=100)
     loads = joined.groupBy(F.spark_partition_id(), "version.number").count().collect()
     assert {number for _, number, _ in loads} == {5} and max(count for *_, count in loads) < 6000 / 3
+    assert sum(count for *_, count in loads) == 6000
 
 
 def test_range_totals_equal_plain_sums_and_forget_a_huge_value(spark):
