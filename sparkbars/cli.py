@@ -126,6 +126,12 @@ def _value_trades(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return valuation.value_accounts_as_of(trades, ticks, bars, args.output, moments)
 
 
+def _statements(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rebuild each account's cash, profit and value at the end of every day, week, month, quarter or year."""
+    tables = (load_table(spark, args.data_dir, name) for name in ("accounts", "trades", "ticks"))
+    return valuation.write_statements(*tables, load_series(spark, args.data_dir), args.output, args.period)
+
+
 def _live_alerts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Raise buy alerts for the bars that have landed since the last call. The first call stores the history."""
     history = f"{args.output}/history"
@@ -228,6 +234,7 @@ def build_parser() -> argparse.ArgumentParser:
         (_tick_backtest, "data_dir output", thresholds | vars(BASIC_RULES)),
         (_session_bars, "data_dir output", {"gap": "8h", "intervals": ",".join(sessions.SESSION_INTERVALS)}),
         (_value_trades, "data_dir output", {"moments": ""}),
+        (_statements, "data_dir output", {"period": "month"}),
         (_live_alerts, "data_dir landing output", thresholds),
         (_repair_log, "data_dir output", {"log_folder": ""}),
         (_log_trades, "bar_folder log_folder run_id", {}),

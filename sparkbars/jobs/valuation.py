@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from sparkbars.operators.balances import account_balances, period_end_moments, with_period_results
 from sparkbars.operators.valuation import entry_and_hourly_moments, market_quotes, value_open_trades
 from sparkbars.sources.stored_table import publish
 
@@ -19,3 +20,15 @@ def value_accounts_as_of(
     if moments is None:
         moments = entry_and_hourly_moments(trades, ticks)
     return publish(value_open_trades(trades, market_quotes(ticks, bars), moments), f"{output}/valuations")
+
+
+def write_statements(
+    accounts: DataFrame, trades: DataFrame, ticks: DataFrame, bars: DataFrame, output: str, period: str = "month"
+) -> DataFrame:
+    """Write to `<output>/statements` each account's cash, profit, value, return and drawdown as every `period` ends.
+
+    The last period may still be running, and is then valued at the latest prices.
+    """
+    moments = period_end_moments(accounts, bars, period)
+    balances = account_balances(accounts, trades, market_quotes(ticks, bars), moments)
+    return publish(with_period_results(balances), f"{output}/statements")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparkbars.jobs.merges import TradeStore
 from sparkbars.jobs.risk_report import report_holdings_risk
-from sparkbars.jobs.valuation import value_accounts_as_of
+from sparkbars.jobs.valuation import value_accounts_as_of, write_statements
 from sparkbars.operators import positions, sizing, trades
 from sparkbars.plans.inputs import load_series
 from sparkbars.sources.scratch import new_scratch_folder
@@ -52,6 +52,12 @@ def open_trades_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_accounts_as_of(recorded, ticks, load_series(spark, data_dir), new_scratch_folder(spark, "valuation"))
 
 
+def account_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's cash, realized and unrealized profit, value, return and drawdown at the end of every month."""
+    tables = (load_table(spark, data_dir, name) for name in ("accounts", "trades", "ticks"))
+    return write_statements(*tables, load_series(spark, data_dir), new_scratch_folder(spark, "statements"))
+
+
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every holding valued at its symbol's latest close."""
     prices = positions.last_closes(load_series(spark, data_dir))

@@ -1,11 +1,5 @@
--- with: usable_ticks, current_bars, daily_series as series
-WITH quotes AS (
-    FROM (
-        SELECT symbol, epoch_us(ts) AS quoted, tick_id, price FROM usable_ticks
-        UNION ALL SELECT symbol, epoch_us(bar_date + 1), NULL, close FROM series
-    )
-    QUALIFY row_number() OVER (PARTITION BY symbol, quoted ORDER BY tick_id DESC NULLS LAST) = 1
-), moments AS (
+-- with: usable_ticks, current_bars, daily_series as series, quotes
+WITH moments AS (
     SELECT account_id, epoch_us(entry_date) AS moment FROM trades
     UNION
     FROM (SELECT DISTINCT account_id FROM trades),

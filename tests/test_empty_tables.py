@@ -16,6 +16,7 @@ from sparkbars.plans import ingestion, learning, positions, research, runs, stra
         learning.walk_forward_retraining,
         ingestion.ingest_intraday_bars,
         ingestion.session_bars,
+        positions.account_statements,
         positions.holdings_risk_report,
         positions.open_trades_as_of,
         research.correlated_pairs,
