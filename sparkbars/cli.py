@@ -33,6 +33,7 @@ from sparkbars.settings import BARS_PER_YEAR, BASIC_RULES, DEFAULT_THRESHOLDS, R
 from sparkbars.sources.stored_table import StoredTable, publish, read_stored
 from sparkbars.sources.tables import load_table
 from sparkbars.streaming.feeds import catch_up
+from sparkbars.streaming.sessions import live_session_closes
 
 Settings = TypeVar("Settings")
 
@@ -46,7 +47,7 @@ _REQUIRED = {
     "run_id": "names the run; repeat it to finish a stopped one",
     "table": "path of a stored table",
     "rule": "<file>:<name> of a SeriesRule, or of a function from a series to its signals",
-    "landing": "folder in which new daily bars arrive as Parquet files",
+    "landing": "folder in which the feed's new rows arrive as Parquet files",
 }
 
 _WITHOUT_DEFAULT = {
@@ -143,6 +144,14 @@ def _live_alerts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return alerts.read()
 
 
+def _live_sessions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the bars of the sessions that the trade prints landed since the last call show to be over."""
+    durations = map(parse_duration, (args.gap, args.allowed_delay, args.landing_delay))
+    closes = live_session_closes(spark, args.landing, args.output, *durations)
+    catch_up(closes.writer)
+    return closes.read()
+
+
 def _repair_log(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a copy of the trade log without repeats and unusable rows, with its quarantine and summaries."""
     stored = args.log_folder and trade_logging.TradeLog(spark, args.log_folder)
@@ -236,6 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
         (_value_trades, "data_dir output", {"moments": ""}),
         (_statements, "data_dir output", {"period": "month"}),
         (_live_alerts, "data_dir landing output", thresholds),
+        (_live_sessions, "landing output", {"gap": "8h", "allowed_delay": "10m", "landing_delay": "1h"}),
         (_repair_log, "data_dir output", {"log_folder": ""}),
         (_log_trades, "bar_folder log_folder run_id", {}),
         (_daily, "data_dir bar_folder log_folder output run_id", {"tickers": "", "period": "6mo"}),

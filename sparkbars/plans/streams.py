@@ -19,6 +19,7 @@ from sparkbars.streaming.accounts import live_drawdown_alerts, live_log_summary
 from sparkbars.streaming.accuracy import live_accuracy
 from sparkbars.streaming.bars import live_buy_alerts, live_forecasts, live_ledger
 from sparkbars.streaming.feeds import Replay, play
+from sparkbars.streaming.sessions import live_session_closes
 from sparkbars.streaming.sinks import LiveTable, appended_to
 from sparkbars.streaming.ticks import live_account_values, live_interval_bars
 
@@ -70,6 +71,15 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, live_interval_bars, "ticks")
 
 
+def stream_session_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's session bar, published once from the tick feed as soon as that session is known to be over."""
+    folder = new_scratch_folder(spark, "stream")
+    arrivals = Replay(load_table(spark, data_dir, "ticks"), "ticks", f"{folder}/ticks")
+    live = live_session_closes(spark, arrivals.landing, f"{folder}/output")
+    play(live.writer, arrivals)
+    return live.read()
+
+
 def stream_mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's market value and unrealized profit, kept current from the tick feed."""
     holdings = load_table(spark, data_dir, "holdings")

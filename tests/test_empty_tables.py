@@ -34,6 +34,7 @@ from sparkbars.plans import ingestion, learning, positions, research, runs, stra
         streams.stream_mark_to_market,
         streams.stream_minute_bars,
         streams.stream_model_accuracy,
+        streams.stream_session_closes,
     ],
 )
 def test_no_rows_in_no_rows_out(spark, empty_dir, query):
