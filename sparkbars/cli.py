@@ -95,9 +95,11 @@ def _backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _timestamped_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Backtest CSV files of any bar interval, which may hold times of day and quoted fields."""
-    settings = args.strategies.split(","), _settings(DEFAULT_THRESHOLDS, args)
-    return timestamped_backtests.run_timestamped_backtest(spark, args.bar_folder, args.output, *settings).results
+    """Backtest CSV files with times of day or quoted fields. A strategy is basic, multifactor or a <file>:<rule>."""
+    names, thresholds = args.strategies.split(","), _settings(DEFAULT_THRESHOLDS, args)
+    own_rules = {name: series_backtest.load_rule(name) for name in names if ":" in name}
+    run = partial(timestamped_backtests.run_timestamped_backtest, spark, args.bar_folder, args.output)
+    return run(names, thresholds, own_rules=own_rules).results
 
 
 def _series_backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -238,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
         (_audit, "bar_folder output", {}),
         (_basic_backtest, "bar_folder output", thresholds | {"capital": BASIC_RULES.capital}),
         (_backtest, "bar_folder output", trading),
-        (_timestamped_backtest, "bar_folder output", {"strategies": "basic,multifactor"} | multifactor),
+        (_timestamped_backtest, "bar_folder output", {"strategies": "basic,multifactor"} | vars(DEFAULT_THRESHOLDS)),
         (_series_backtest, "data_dir rule output", vars(DEFAULT_THRESHOLDS) | trading),
         (_tick_backtest, "data_dir output", thresholds | vars(BASIC_RULES)),
         (_session_bars, "data_dir output", {"gap": "8h", "intervals": ",".join(sessions.SESSION_INTERVALS)}),

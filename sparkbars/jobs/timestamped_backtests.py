@@ -37,17 +37,23 @@ def run_timestamped_backtest(
     strategies: Sequence[str] | Mapping[str, TradingRules] = tuple(STRATEGY_RULES),
     thresholds: Thresholds = DEFAULT_THRESHOLDS,
     files: DataFrame | None = None,
+    own_rules: Mapping[str, backtests.SignalRule] | None = None,
 ) -> TimestampedBacktest:
     """Trade every '.csv' file apart under each of `strategies`, which may also map their names to other rules.
 
     Files are read as `cleaning.scan_timestamped_lines` describes. Under `output` it writes the `ledger` with each
     trade's time, the `results` per file and strategy, and the `files_without_bars` with why their lines were dropped.
     `files` is the table of the folder's file names, if it is at hand; it saves listing the folder.
+
+    `own_rules` names further strategies to choose from. Each enters by your rule, which may be written over a file's
+    whole series, and leaves by the multi-factor exits.
     """
-    if not strategies or not STRATEGY_RULES.keys() >= set(strategies):
-        raise ValueError(f"choose one or more of the strategies {', '.join(STRATEGY_RULES)}")
+    own_rules = own_rules or {}
+    known = STRATEGY_RULES | dict.fromkeys(own_rules, RISK_RULES)
+    if not strategies or not known.keys() >= set(strategies):
+        raise ValueError(f"choose one or more of the strategies {', '.join(known)}")
     if not isinstance(strategies, Mapping):
-        strategies = {name: STRATEGY_RULES[name] for name in strategies}
+        strategies = {name: known[name] for name in strategies}
 
     lines = scratch_table(cleaning.scan_timestamped_lines(read_files(spark, bar_folder)), "lines")
     bars = cleaning.timestamped_bars(lines)
@@ -56,10 +62,13 @@ def run_timestamped_backtest(
     barren = listed.join(contents, "file_name", "left").fillna(0).where("bars = 0")
     barren = publish(barren.select("file_name", *cleaning.DROP_REASONS), f"{output}/files_without_bars")
 
-    trades = (
-        _BACKTESTS[name](bars, PER_FILE, thresholds, rules).trades("ts").withColumn("strategy", F.lit(name))
-        for name, rules in strategies.items()
-    )
+    def trades_of(name: str) -> DataFrame:
+        settings = PER_FILE, thresholds, strategies[name]
+        if name in own_rules:
+            return backtests.signal_rule_backtest(bars, own_rules[name], *settings).trades("ts")
+        return _BACKTESTS[name](bars, *settings).trades("ts")
+
+    trades = (trades_of(name).withColumn("strategy", F.lit(name)) for name in strategies)
     ledger = publish(reduce(DataFrame.unionByName, trades).select(*_LEDGER_COLUMNS), f"{output}/ledger")
     results = publish(_results(contents.where("bars > 0"), ledger, strategies), f"{output}/results")
     return TimestampedBacktest(results, ledger, barren)

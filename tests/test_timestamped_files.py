@@ -83,6 +83,33 @@ def test_ingested_intraday_files_trade_like_the_bars_that_went_into_them(spark,
     assert ledger.count() > 10
 
 
+def test_a_users_rule_gets_each_files_series_in_order_of_time(spark, tmp_path):
+    (rules := tmp_path / "rules.py").write_text(
+        "def first_rise_of_the_day(bars):\n"
+        "    days = bars.index.tz_convert('UTC').date\n"
+        "    rises = bars['close'] > bars['close'].groupby(days).transform('first')\n"
+        "    return rises & (rises.groupby(days).cumsum() == 1)\n"
+    )
+    (folder := tmp_path / "bars").mkdir()
+    times = [f"2024-01-0{day}T09:{minute}:00Z" for day in (2, 3) for minute in (15, 20, 25, 30)]
+    for name, closes in {"A": [10, 9, 11, 10, 10, 12, 14, 15], "B": [9, 8, 7, 6, 5, 4, 3, 6]}.items():
+        lines = [f'"{time}",{close},1' for time, close in zip(times, closes)]
+        (folder / f"{name}.csv").write_text("\n".join(["Datetime,Close,Volume", *lines[::-1]]))
+
+    own = f"{rules}:first_rise_of_the_day"
+    options = ["--bar-folder", str(folder), "--output", str(tmp_path), "--strategies", f"basic,{own}"]
+    main(["timestamped-backtest", *options])
+    ledger = read_stored(spark, f"{tmp_path}/ledger").orderBy("file_name", "seq")
+    assert ledger.select("file_name", "strategy", "price", "exit_reason").collect() == [
+        ("A.csv", own, 11, None),
+        ("A.csv", own, 10, "stop"),
+        ("A.csv", own, 12, None),
+        ("A.csv", own, 14, "take"),
+        ("B.csv", own, 6, None),
+    ]
+    assert read_stored(spark, f"{tmp_path}/results").count() == 4
+
+
 def test_files_without_a_bar_are_reported_and_the_others_are_traded(spark, tmp_path):
     files = {
         "GOOD.csv": "Datetime,Close,Volume\n2024-01-02 09:15:00,5,1\n",
