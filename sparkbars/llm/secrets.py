@@ -70,11 +70,14 @@ _SUM_BLOCK = 256
 _BYTE_ORDER_MARK = bytes.fromhex("0000feff")
 
 
-def secret_spans(text: Column | str, false_discovery_rate: float = FALSE_DISCOVERY_RATE) -> Column:
+def secret_spans(
+    text: Column | str, false_discovery_rate: float = FALSE_DISCOVERY_RATE, whole_matches: bool = False
+) -> Column:
     """An array of (kind, start, end), ordered by start and then as in `KINDS`; empty for a null text.
 
     Positions count code points from 0, and ends are excluded. Each pattern's matches are the leftmost that do not
     overlap; those of different kinds may. A random token is left out if a pattern found just the same span.
+    The span of an assignment is its value, which is what to redact. With `whole_matches` it starts at the name.
     """
     text = or_empty(text)
 
@@ -94,7 +97,7 @@ def secret_spans(text: Column | str, false_discovery_rate: float = FALSE_DISCOVE
 
         return F.filter(ordered, is_news)
 
-    found = [spans(kind, _matches(text, pattern)) for kind, pattern in PATTERNS.items()]
+    found = [spans(kind, _matches(text, pattern, whole_matches)) for kind, pattern in PATTERNS.items()]
     found.append(spans(RANDOM, _random_tokens(text, false_discovery_rate)))
     return F.transform(_let(F.sort_array(F.concat(*found)), without_echoes), named)
 
@@ -198,22 +201,22 @@ def _ordinary_text_p_value(tests: Column) -> Column:
     return F.when(distance <= _MAX_RANDOM_DISTANCE, p_value).otherwise(1.0)
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
-    """An array of (value, start, end) for the secrets that a pattern finds."""
+def _matches(text: Column, pattern: Pattern, whole: bool = False) -> Column:
+    """An array of (value, start, end) for the secrets that a pattern finds. With `whole`, the span is the match's."""
     regex = F.lit(pattern.regex)
 
-    def locate(values: Column) -> Column:
-        gaps = F.slice(F.split(text, regex), 1, F.size(values))
-        steps = F.zip_with(gaps, F.regexp_extract_all(text, regex, 0), lambda gap, hit: F.length(gap) + F.length(hit))
-        ends = F.when(F.size(values) > 0, _running_sums(steps)).otherwise(F.array())
-        return F.zip_with(
-            values,
-            ends,
-            lambda value, end: F.struct(value.alias("value"), (end - F.length(value)).alias("start"), end.alias("end")),
-        )
+    def located(hit: Column, end: Column) -> Column:
+        value = F.regexp_extract(hit, pattern.regex, 1)
+        start = end - F.length(hit if whole else value)
+        return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
+
+    def locate(hits: Column) -> Column:
+        gaps = F.slice(F.split(text, regex), 1, F.size(hits))
+        steps = F.zip_with(gaps, hits, lambda gap, hit: F.length(gap) + F.length(hit))
+        return F.zip_with(hits, F.when(F.size(hits) > 0, _running_sums(steps)).otherwise(F.array()), located)
 
-    found = _let(F.regexp_extract_all(text, regex, 1), locate)
-    return F.filter(found, lambda one: one["end"] - one["start"] >= pattern.min_chars)
+    found = _let(F.regexp_extract_all(text, regex, 0), locate)
+    return F.filter(found, lambda one: F.length(one["value"]) >= pattern.min_chars)
 
 
 def _running_sums(numbers: Column) -> Column:

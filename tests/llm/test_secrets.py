@@ -37,9 +37,9 @@ ORDINARY_TOKENS = [
 ]
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(group), order, kind, match.end(group))
+        (match.start(0 if whole_matches else group), order, kind, match.end(group))
         for order, (kind, regex, group, least) in enumerate(PLAIN_PATTERNS)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -81,7 +81,7 @@ def scanned(spark, texts) -> list[list[tuple]]:
 def test_the_query_equals_plain_matching_and_runs_no_python(spark, data_dir):
     expected = []
     for doc_id, text in table_rows(data_dir, "documents", "doc_id", "text"):
-        spans = plain_spans(text)
+        spans = plain_spans(text, whole_matches=True)
         counts, listed = Counter(kind for kind, _, _ in spans), ",".join("%s:%d:%d" % span for span in spans)
         expected.append((doc_id, counts["assign"], counts["access"], counts["hex"], sha256(listed), listed, 0))
     found = queries.secret_findings(spark, data_dir)
@@ -89,6 +89,13 @@ def test_the_query_equals_plain_matching_and_runs_no_python(spark, data_dir):
     assert not re.search("Python|Arrow|Pandas|Exchange", found._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_reported_assignment_starts_at_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    text = f'😀 Token = "{"0a" * 12}" password=short'
+    documents(spark, [(1, text)]).write.parquet(f"{tmp_path}/documents.parquet")
+    row, listed = queries.secret_findings(spark, str(tmp_path)).first(), "assign:2:35,hex:11:35"
+    assert row[1:6] == (1, 0, 1, sha256(listed), listed)
+
+
 def test_patterns_on_odd_and_crowded_texts(spark):
     random = Random(4)
     parts = ["token", "PASSWD", "Api_Key", "ſecret", ":", "=", " ", '"', "😀", "\n", "AKIA", "Q7" * 4, "0af" * 4, "abc"]
