@@ -168,6 +168,21 @@ def test_a_deep_forest_is_bounded_by_its_rows_and_not_by_its_leaves(planted):
     assert Forest(1, 30, 100).fit(examples).predict(planted.test).count() == planted.test.count()
 
 
+def test_a_forest_on_many_rows_grows_in_groves_and_every_tree_votes_alike(spark, planted, monkeypatch, tmp_path):
+    monkeypatch.setattr("sparkbars.ml.models._MAX_DRAWS_AT_ONCE", 1)
+    monkeypatch.setattr("sparkbars.ml.models._MIN_GROVE_TREES", 3)
+    model = Forest(trees=5, depth=3).fit(Examples(planted.train, planted.features))
+    assembler, *groves, _, _ = model.pipeline.stages
+    assert [len(grove.trees) for grove in groves] == [2, 3]
+    assert not any(grove.getCacheNodeIds() for grove in groves)
+
+    trees = [tree for grove in groves for tree in grove.trees]
+    for row in assembler.transform(model.predict(planted.test)).take(10):
+        assert row.p_up == pytest.approx(np.mean([tree.predictProbability(row.features)[1] for tree in trees]))
+    ModelBundle(model).save(spark, str(tmp_path))
+    assert ModelBundle.load(spark, str(tmp_path)).predicts_like(model, planted.test)
+
+
 def test_each_saved_bundle_replaces_the_last_and_predicts_the_same(spark, planted, models, tmp_path):
     for model in models:
         ModelBundle(model, 0.6, 0.7).save(spark, str(tmp_path))
