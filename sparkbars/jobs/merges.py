@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sparkbars.functions.clock import utc_day
 from sparkbars.operators.bars import as_bar_versions, merge_bar_versions, number_bars, tradable_bars
 from sparkbars.operators.feature_refresh import (
+    TAIL_COLUMNS,
     before_restart,
     beyond_tails,
     from_restart,
@@ -22,11 +23,15 @@ from sparkbars.operators.feature_refresh import (
     resumable_features,
     resume_features,
 )
+from sparkbars.operators.joins import lookup_side
+from sparkbars.operators.series import DAILY, Series, tasks_for
 from sparkbars.operators.trades import as_mergeable, rejected_exits, trades_changed_by
 from sparkbars.sources.scratch import checkpointed
 from sparkbars.sources.stored_table import BUCKETS, Once, StoredTable, bucket_of
 from sparkbars.sources.tables import cut_into_loads
 
+_FEATURE_OPTIONS = {"compression": "zstd"}
+
 
 class BarStore:
     """The table `bars` in a folder: the current version of every daily bar, also one that lacks a close."""
@@ -54,10 +59,10 @@ class FeatureStore:
     """The table `features` in a folder, which follows the `BarStore` beside it. `tails` has the symbols' last rows."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS) -> None:
-        self._bucket = bucket_of("symbol", buckets)
+        self._bucket, partition = bucket_of("symbol", buckets), _bucket_and_month(buckets)
         self._bars = BarStore(spark, folder, buckets)
-        self._table = StoredTable(spark, f"{folder}/features", _bucket_and_month(buckets))
-        self._tails = StoredTable(spark, f"{folder}/tails", self._bucket)
+        self._table = StoredTable(spark, f"{folder}/features", partition, _FEATURE_OPTIONS, is_grouped=True)
+        self._tails = StoredTable(spark, f"{folder}/tails", self._bucket, _FEATURE_OPTIONS, is_grouped=True)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -75,33 +80,44 @@ class FeatureStore:
         """
         self._bars.apply(load)
         if not self._tails.exists():
-            features = self._table.replace(resumable_features(number_bars(tradable_bars(self._bars.read()))))
-            self._tails.replace(last_rows(features))
+            self._tails.replace(last_rows(self._table.replace(self._all_features())))
             return
 
         restarts = restart_dates(load)
         is_reached = self._reached_by(restarts)
-        earlier = checkpointed(self._rows_before(restarts))
+        earlier = self._rows_before(restarts)
         recomputed = checkpointed(resume_features(earlier, self._bars.read_partitions(is_reached), restarts))
 
         def restate(stored: DataFrame, _: DataFrame) -> DataFrame:
-            return before_restart(stored, restarts).unionByName(recomputed)
+            return before_restart(stored, restarts).unionByName(self._table.grouped(recomputed))
 
         def renew(stored: DataFrame, _: DataFrame) -> DataFrame:
-            return stored.join(restarts, "symbol", "left_anti").unionByName(last_rows(earlier.unionByName(recomputed)))
+            renewed = last_rows(earlier.unionByName(self._tails.grouped(recomputed.select(*TAIL_COLUMNS))))
+            return stored.join(restarts, "symbol", "left_anti").select(*TAIL_COLUMNS).unionByName(renewed)
 
         outdated = from_restart(self._table.read_partitions(is_reached), restarts)
         self._table.merge(recomputed.unionByName(outdated), restate)
         self._tails.merge(restarts, renew)
 
+    def _all_features(self) -> DataFrame:
+        """The features of all stored bars. The narrow bars are grouped by bucket, so the wide result need not be."""
+        bars, series = self._bars.read(), Series(("_bucket", *DAILY.keys), DAILY.order)
+        tasks = max(tasks_for(bars), bars.sparkSession.sparkContext.defaultParallelism)
+        grouped = tradable_bars(bars).withColumn("_bucket", self._bucket).repartitionByRange(tasks, *series.keys)
+        return resumable_features(number_bars(grouped, series), series)
+
     def _rows_before(self, restarts: DataFrame) -> DataFrame:
         """Each restarting symbol's last rows before its restart date, from its tail if that has enough of them."""
+
+        def earlier(rows: DataFrame) -> DataFrame:
+            return rows.join(restarts, "symbol").where("bar_date < restart_date").select(*TAIL_COLUMNS)
+
         tails = self._tails.read_beside(restarts)
-        distant = checkpointed(beyond_tails(tails, restarts))
+        distant = lookup_side(beyond_tails(tails, restarts))
         buckets = self._first_months(distant)
         history = self._table.read_partitions(lambda label: label.partition("-")[0] in buckets)
-        rows = tails.join(distant, "symbol", "left_anti").unionByName(history.join(distant, "symbol", "left_semi"))
-        return last_rows(rows.join(restarts, "symbol").where("bar_date < restart_date").drop("restart_date"))
+        recalled = checkpointed(last_rows(earlier(history.join(distant, "symbol", "left_semi"))))
+        return earlier(tails.join(distant, "symbol", "left_anti")).unionByName(recalled)
 
     def _first_months(self, restarts: DataFrame) -> dict[str, str]:
         """For each bucket in which a symbol restarts, the earliest month in which one does."""

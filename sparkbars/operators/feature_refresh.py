@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkbars.operators.bars import BAR_KEY, tradable_bars
@@ -15,15 +15,18 @@ from sparkbars.operators.indicators import (
     with_features,
 )
 from sparkbars.operators.joins import lookup_side
-from sparkbars.operators.series import DAILY
+from sparkbars.operators.series import DAILY, Series
 
 # How many of a symbol's last rows are kept at hand: enough to restart at any of its last fifty bars.
 TAIL_BARS = 2 * FEATURE_LOOKBACK
 
+# All that continuing after a stored row needs of it.
+TAIL_COLUMNS = (*BAR_KEY, "bar_no", *FEATURE_INPUTS, "state")
 
-def resumable_features(bars: DataFrame) -> DataFrame:
+
+def resumable_features(bars: DataFrame, series: Series = DAILY) -> DataFrame:
     """The features of numbered daily bars, with the inputs and the running `state` needed to continue after each."""
-    return _stored_layout(with_features(bars))
+    return _stored_layout(with_features(bars, series))
 
 
 def restart_dates(load: DataFrame) -> DataFrame:
@@ -43,9 +46,9 @@ def before_restart(rows: DataFrame, restarts: DataFrame) -> DataFrame:
 
 
 def last_rows(features: DataFrame, count: int = TAIL_BARS) -> DataFrame:
-    """Each symbol's last `count` rows."""
-    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("bar_date")))
-    return features.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+    """The `TAIL_COLUMNS` of each symbol's last `count` rows. They are picked by their numbers, without a sort."""
+    ends = lookup_side(features.groupBy("symbol").agg(F.max("bar_no").alias("last_no")))
+    return features.join(ends, "symbol").where(F.col("last_no") - F.col("bar_no") < count).select(*TAIL_COLUMNS)
 
 
 def beyond_tails(tails: DataFrame, restarts: DataFrame) -> DataFrame:

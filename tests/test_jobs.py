@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 import pytest
-from pyspark.sql import DataFrameReader
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
 
 from sparkbars.jobs import file_backtests, ingest
@@ -22,7 +22,7 @@ from sparkbars.plans.sql import statement
 from sparkbars.sources.stored_table import read_stored
 from sparkbars.sources.tables import SCHEMAS, load_table
 from tests.builders import day, market_of, table
-from tests.comparing import assert_same_rows, column, partition_folders, run_sql
+from tests.comparing import assert_same_rows, column, partition_folders, plan_of, run_sql
 from tests.odd_tables import DAYS
 
 
@@ -193,6 +193,20 @@ def test_a_refresh_reads_and_rewrites_only_what_its_load_reaches(spark, tmp_path
     assert_same_rows(*(rows.select(*BAR_KEY, *FEATURES) for rows in (store.read(), at_once)))
 
 
+def test_the_first_features_and_their_tails_are_written_where_they_are_computed(spark, landed, tmp_path, monkeypatch):
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def write(writer, path):
+        plans[path.split("/")[-2]] = plan_of(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write)
+    FeatureStore(spark, str(tmp_path), buckets=2).apply(landed.where(F.col("fetched_at") < DAYS[8]))
+    assert "Window" in plans["features"] and "Exchange" not in plans["features"].partition("Window")[0]
+    assert "Exchange hashpartitioning" not in plans["tails"]
+    assert not set(read_stored(spark, f"{tmp_path}/tails").columns) & set(FEATURES)
+
+
 def test_exit_reports_may_come_twice_and_out_of_order(spark, odd_dir, tmp_path):
     exits = load_table(spark, odd_dir, "trade_exits")
     for load in (1, 0, 1):
