@@ -7,7 +7,7 @@ import re
 import pytest
 
 from sparkbars.operators import ticks
-from sparkbars.plans import indicators, performance, research, strategies
+from sparkbars.plans import indicators, learning, performance, research, strategies
 from sparkbars.sources.tables import load_table
 from tests.comparing import plan_of
 
@@ -49,3 +49,8 @@ def test_unused_prices_are_not_read(spark, data_dir):
 
 def test_the_benchmark_filter_reaches_the_scan(spark, data_dir):
     assert "EqualTo(symbol," in plan_of(performance.benchmark_relative_metrics(spark, data_dir))
+
+
+def test_features_are_ranked_without_a_row_per_bar_and_feature(spark, data_dir):
+    plan = plan_of(learning.anova_feature_ranking(spark, data_dir))
+    assert "Expand" not in plan and "Exchange hashpartitioning(target" in plan
