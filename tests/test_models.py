@@ -25,7 +25,7 @@ from sparkbars.plans.streams import stream_direction_scores
 from sparkbars.sources.scratch import checkpointed
 from sparkbars.sources.stored_table import read_stored
 from tests.builders import day, table
-from tests.comparing import assert_same_rows, column, run_sql
+from tests.comparing import assert_same_rows, column, plan_of, run_sql
 
 SMALL_LEARNERS = (Logistic(), Forest(trees=12, depth=4), Boosting(trees=4, depth=2))
 KEY = list(BAR_KEY)
@@ -211,6 +211,19 @@ def test_validation_trains_each_fold_on_earlier_rows_only(planted):
     assert result["accuracy_std"] == pytest.approx([np.std(accuracies)] * 5)
 
 
+def test_a_fold_asks_its_scan_for_its_own_rows_only(planted, set_conf):
+    set_conf("spark.sql.maxMetadataStringLength", 1_000)
+    plans = []
+
+    class Watched(Logistic):
+        def fit(self, examples):
+            plans.append(plan_of(examples.rows))
+            return super().fit(examples)
+
+    cross_validate(planted, [Watched()], folds=1)
+    assert f"LessThan(row_no,{planted.train.count() // 2})" in plans[0]
+
+
 def test_nothing_is_fitted_on_a_single_target(planted):
     one_sided = dataclasses.replace(planted, rows=planted.rows.withColumn("target", F.lit(1)))
     assert fit_models(one_sided) == []
