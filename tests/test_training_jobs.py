@@ -8,7 +8,7 @@ import pytest
 
 from sparkbars.cli import main
 from sparkbars.jobs.full_run import run_everything
-from sparkbars.jobs.training import Curriculum, store_training_rows
+from sparkbars.jobs.training import Curriculum, store_training_rows, train_models
 from sparkbars.ml import dataset
 from sparkbars.ml.bundle import ModelBundle
 from sparkbars.ml.models import Boosting, Examples, Forest, Logistic
@@ -51,6 +51,16 @@ def test_a_full_run_saves_the_best_model_and_all_that_led_to_it(spark, data_dir,
     assert_same_rows(*(rows.select("file_name", "bar_no", "p_up") for rows in (again, first)))
 
 
+def test_training_on_many_rows_validates_saves_and_reloads_binned_trees(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("sparkbars.ml.models._MIN_BINNED_ROWS", 1)
+    monkeypatch.delattr(Examples, "arranged")
+    trees = SHORT_CURRICULUM.final[1:]
+    comparison = train_models(spark, restore_bar_folder(spark, data_dir), str(tmp_path), Curriculum(trees, trees, 2))
+    assert min(column(comparison, "auc")) > 0.5
+    assert read_stored(spark, f"{tmp_path}/validation").count() == 4
+    assert ModelBundle.load(spark, f"{tmp_path}/best").auc == max(column(comparison, "auc"))
+
+
 def test_settings_reach_every_stage_of_a_full_run(spark, odd_dir, tmp_path):
     def outcome(name, seed, **settings):
         curriculum = Curriculum([Forest(1, 1)], [Forest(2, 3)], folds=2, feature_count=4, seed=seed)
