@@ -86,6 +86,14 @@ def test_a_full_run_outlives_a_failed_fetch_and_a_failed_training(spark, odd_dir
     assert column(read_stored(spark, f"{tmp_path}/failures"), "stage", "stage") == ["refresh", "training"]
 
 
+@pytest.mark.parametrize("unusable", [Forest(depth=-1), Boosting(trees=1, learning_rate=0.0)])
+def test_a_full_run_on_many_rows_records_unusable_tree_settings(spark, odd_dir, tmp_path, monkeypatch, unusable):
+    monkeypatch.setattr("sparkbars.ml.models._MIN_BINNED_ROWS", 1)
+    assert run(spark, odd_dir, tmp_path, Curriculum([], [unusable], folds=1)).best_model is None
+    (failure,) = read_stored(spark, f"{tmp_path}/failures").collect()
+    assert failure.stage == "training" and "a depth from 0 to 30" in failure.error
+
+
 def test_the_profile_is_gathered_by_the_one_scan_that_writes_the_rows(spark, data_dir, tmp_path):
     with counting_rows(spark) as counts:
         main(["training-table", "--data-dir", data_dir, "--output", str(tmp_path)])
